@@ -23,7 +23,7 @@ def recommend_by_profile(baskets: DataFrame, bags: DataFrame, k: int = PAGE_SIZE
     title_counts = postings(bags, keep_empty=True).groupBy("title", "token").agg(F.sum("tf").alias("tf"))
     seeds = seed_sets.selectExpr("*", "explode(excluded) AS title")
     profiles = join_tiled(settle(seeds), settle(title_counts), ["title"])
-    profiles = profiles.groupBy("key", "excluded", "token").agg(F.sum("tf").alias("tf"))
+    profiles = profiles.groupBy("key", "excluded", "token").agg(F.sum("tf").alias("weight"))
     lists = search_neighbors(profiles, bags, k, MAX_SEEDS)
     answered = join_spread(settle(join_spread(baskets, seed_sets, ["excluded"]).drop("excluded")), lists, ["key"])
     return answered.selectExpr("basket_id", "rank", "neighbor_key AS key", "neighbor_title AS title", "score")

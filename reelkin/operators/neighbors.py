@@ -1,121 +1,78 @@
 """Exact top-k neighbor lists, at a cost per item that does not grow with the catalog.
 
-An item's candidates are the items it shares a rare token with, and the *leaders* of its buckets (see
-:mod:`reelkin.operators.signatures`): the first members by title and key. That is exact. A neighbor that shares
-only common tokens is in the bucket of just those tokens, and every member ahead of it there scores at least as
-much and wins the tie. So it is a leader, or it is not in the top k. The bucket of no tokens supplies the zeros.
+An item finds the neighbors it shares a rare token with in that token's block. All others score by signature, so of
+each signature only the first few items by title can win. These *representatives* are offered to everyone as one
+more block while they are few, and are searched through :mod:`reelkin.operators.buckets` when they are many.
 
 Lists have the columns ``key``, ``rank``, ``neighbor_key``, ``neighbor_title`` and ``score``, and are ordered by
 score descending, then title, then key. Items without a title take no part.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.tokens import token_score
 from reelkin.operators.bags import postings
-from reelkin.operators.pairs import pair_dot_product
-from reelkin.operators.ranking import LIST_LENGTH, row_number, top_k
-from reelkin.operators.signatures import (
-    COSINE,
-    DOT,
-    MAX_SIGNATURE,
-    WEIGHTED_DOT,
-    Measure,
-    buckets_of,
-    common_tokens,
-    grow_bucket,
-    rare_holders,
-    rare_matches,
-    split_items,
-    with_empty_bucket,
-)
-from reelkin.operators.skew import fan_out, hot_keys, join_spread, rows_per_task, settle
+from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
+from reelkin.operators.buckets import Search, leading, search_buckets
+from reelkin.operators.ranking import LIST_LENGTH, top_k
+from reelkin.operators.signatures import SIGNATURE, CommonTokens, count_vectors, fold_vectors, rare_token_seats
+from reelkin.operators.skew import Salting, hot_keys, join_spread, join_tiled, task_count
 from reelkin.operators.vocabulary import with_rarity
+from reelkin.settings import BLOCK_SIZE, FEW_BEARERS
 from reelkin.sources.scratch import materialize
 
-# A query with more distinct tokens than this is scored against the postings instead of the buckets.
-MAX_QUERY_TOKENS = 128
+# A query's vector goes to the block of each of its tokens. With more tokens than this, it scans the corpus instead.
+MAX_QUERY_TOKENS = 256
 
-_CANDIDATE = ("key", "norm", "neighbor_key", "neighbor_title", "neighbor_norm")
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What a search asks for: ``k`` items, after each asker has struck out up to ``n_excluded`` titles."""
-
-    k: int
-    n_excluded: int = 1
-    measure: Measure = DOT
-
-    @property
-    def enough_titles(self) -> int:
-        """A list with this many titles serves any asker."""
-        return self.k + self.n_excluded
-
-    @property
-    def enough_rows(self) -> int:
-        """So does one with this many rows, if no title has more than ``k`` of them."""
-        return self.k * (self.n_excluded + 1)
+# Representatives are offered to everyone while they fill no more than this many blocks.
+_REPRESENTATIVE_BLOCKS = 8
 
 
 def all_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` best items of another title by the dot product of token counts. Zero scores fill the list."""
-    return _self_search(postings(materialize(bags), keep_empty=True), _Search(k))
+    return merge_entries(_candidates(_corpus(count_vectors(bags)), None, Search(k)), k)
 
 
 def cosine_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each item's ``k`` best items of another title by true cosine, among those that share a token with it."""
-    return _self_search(postings(materialize(bags)), _Search(k, measure=COSINE)).where("score > 0")
+    """Each item's ``k`` best items of another title by true cosine, to nine places, among those it shares a token with."""
+    measured = count_vectors(bags).selectExpr("*", "sqrt(aggregate(terms, 0D, (sum, t) -> sum + t.weight * t.weight)) AS length")
+    unit = measured.selectExpr("key", "title", "transform(terms, t -> struct(t.token, t.weight / length AS weight)) AS terms")
+    lists = merge_entries(_candidates(_corpus(unit), None, Search(k, decimals=9)), k)
+    return lists.where("score > 0").withColumn("score", F.expr("least(score, 1D)"))
 
 
 def rarity_weighted_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each item's ``k`` best items with a positive score when a token's count is multiplied by ln(items / holders)."""
+    """Each item's ``k`` best items with a positive score, to six places, when counts are weighted by ln(items / holders)."""
     bags = materialize(bags)
-    terms = with_rarity(postings(bags), bags.count())
-    weighted = terms.selectExpr("key", "title", "token", "tf", "tf * idf * idf AS weight")
-    return _self_search(weighted, _Search(k, measure=WEIGHTED_DOT)).where("score > 0")
+    weighted = with_rarity(postings(bags), bags.count()).selectExpr("key", "title", "token", "tf * idf AS weight")
+    return merge_entries(_candidates(_corpus(fold_vectors(weighted)), None, Search(k, decimals=6)), k).where("score > 0")
 
 
 def neighbors_among(askers: DataFrame, bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each bag in ``askers``, the ``k`` best of ``bags`` that have another title, zero scores included."""
     queries = askers.where("title IS NOT NULL").selectExpr("key", "array(title) AS excluded", "tokens")
-    return _search(postings(queries, keep_empty=True), materialize(bags), _Search(k))
+    return merge_entries(_candidates(_corpus(count_vectors(bags)), count_vectors(queries), Search(k)), k)
 
 
 def search_neighbors(queries: DataFrame, bags: DataFrame, k: int, n_excluded: int) -> DataFrame:
     """The ``k`` best of ``bags`` for query vectors of any length, zero scores included.
 
-    ``queries`` has one row per ``key`` and ``token``, with its count ``tf`` and the query's list of up to
+    ``queries`` has one row per ``key`` and ``token``, with its ``weight`` and the query's list of up to
     ``n_excluded`` titles that are ``excluded``. A query without tokens has one row with a null token.
     """
-    queries, bags, search = materialize(queries), materialize(bags), _Search(k, n_excluded)
-    wide = queries.groupBy("key", "excluded").count().where(f"count > {MAX_QUERY_TOKENS}").drop("count")
+    queries, corpus, search = materialize(queries), _corpus(count_vectors(bags)), Search(k, n_excluded)
+    wide = queries.groupBy("key").count().where(f"count > {MAX_QUERY_TOKENS}").selectExpr("key", "true AS wide")
     if wide.isEmpty():
-        return _search(queries, bags, search)
-    wide = materialize(wide)
-    # Wide queries go through the buckets without their tokens, which gives them their zero scores.
-    narrowed = join_spread(queries, wide.select("key"), ["key"], "left_anti").unionByName(wide, True)
-    held = postings(bags.where("title IS NOT NULL").selectExpr("key AS neighbor_key", "title AS neighbor_title", "tokens"))
-    scanned = pair_dot_product(join_spread(queries, wide.select("key"), ["key"], "left_semi"), held)
-    scanned = scanned.where("NOT array_contains(excluded, neighbor_title)").drop("excluded")
-    found = _search(narrowed, bags, search).drop("rank").unionByName(scanned)
-    return best_of(found, k)
-
-
-def best_of(candidates: DataFrame, k: int) -> DataFrame:
-    """Merge scored candidates into lists. One that is offered twice keeps its higher score."""
-    merged = candidates.groupBy("key", "neighbor_key", "neighbor_title").agg(F.max("score").alias("score"))
-    ranked = top_k(merged, ["key"], "score DESC, neighbor_title, neighbor_key", k)
-    return ranked.select("key", "rank", "neighbor_key", "neighbor_title", "score")
-
-
-def as_film_lists(lists: DataFrame) -> DataFrame:
-    """Name the keys of lists of films ``id`` and ``neighbor_id``."""
-    return lists.withColumnsRenamed({"key": "id", "neighbor_key": "neighbor_id"})
+        return merge_entries(_candidates(corpus, fold_vectors(queries), search), k)
+    marked = join_spread(queries, materialize(wide), ["key"], "left")
+    # Wide queries also take the usual way, without their tokens, which gives them their zero scores.
+    emptied = marked.where("wide").select("key", "excluded").distinct()
+    narrow = marked.where("wide IS NULL").drop("wide").unionByName(emptied, allowMissingColumns=True)
+    scanned = _scan(marked.where("wide AND token IS NOT NULL").drop("wide"), corpus, search)
+    return merge_entries(_candidates(corpus, fold_vectors(narrow), search).union(scanned), k)
 
 
 def recommend_for_item(bags: DataFrame, title: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -126,7 +83,7 @@ def recommend_for_item(bags: DataFrame, title: str, k: int = LIST_LENGTH) -> Dat
     """
     bags = materialize(bags)
     seeds, others = bags.where(F.col("title") == title), bags.where(F.col("title") != title)
-    few = rare_holders(bags.sparkSession)
+    few = FEW_BEARERS.get(bags.sparkSession)
     seed_rows = seeds.select("tokens").take(few + 1)
     if len(seed_rows) <= few:
         seed_tokens = F.lit([row.tokens for row in seed_rows]).cast("array<array<string>>")
@@ -137,122 +94,59 @@ def recommend_for_item(bags: DataFrame, title: str, k: int = LIST_LENGTH) -> Dat
     return top_k(scored, [], "score DESC, title, key", k).select("rank", "key", "title", "score")
 
 
-def _self_search(terms: DataFrame, search: _Search) -> DataFrame:
-    terms = terms.where("title IS NOT NULL")
-    items = split_items(terms, common_tokens(terms), search.measure)
-    leaders = _bucket_leaders(items, search)
-    shortlists = _shortlists(buckets_of(_signatures(items), "weight"), leaders, search)
-    askers = items.selectExpr("*", "array(title) AS excluded")
-    return _rank(askers, rare_matches(askers), shortlists, search)
-
-
-def _search(queries: DataFrame, bags: DataFrame, search: _Search) -> DataFrame:
-    terms = postings(bags.where("title IS NOT NULL").select("key", "title", "tokens"), keep_empty=True)
-    common = common_tokens(terms)
-    items, askers = split_items(terms, common), split_items(queries, common)
-    leaders = _bucket_leaders(items, search)
-    shortlists = _shortlists(_probes(_signatures(askers), leaders), leaders, search)
-    return _rank(askers, rare_matches(items, askers), shortlists, search)
-
-
-def _signatures(askers: DataFrame) -> DataFrame:
-    return fan_out(askers.select("signature", "norm", "common").dropDuplicates(["signature"]), "signature")
-
-
-def _bucket_leaders(items: DataFrame, search: _Search) -> DataFrame:
-    """Per bucket and kind of member, the ``leaders``, and whether they are ``enough`` to fill any asker's list."""
-    has_hot_title = hot_keys(items, ["title"]) is not None
-
-    def leading(members: DataFrame, group: list[str]) -> DataFrame:
-        # Spark applies each rank limit before its shuffle, so a crowded group is cut down where it is read.
-        if has_hot_title:
-            members = top_k(members, [*group, "title"], "key", search.k).drop("rank")
-        title_rank = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(group)} ORDER BY title)")
-        members = members.withColumn("title_rank", title_rank).where(f"title_rank <= {search.enough_titles}")
-        members = top_k(members, [*group, "title"], "key", search.k)
-        return top_k(members, group, "title, key", search.enough_rows)
+def as_film_lists(lists: DataFrame) -> DataFrame:
+    """Name the keys of lists of films ``id`` and ``neighbor_id``."""
+    return lists.withColumnsRenamed({"key": "id", "neighbor_key": "neighbor_id"})
 
-    members = leading(items.select("signature", "norm", "common", "title", "key"), ["signature"])
-    members = buckets_of(fan_out(members.select("norm", "common", "title", "key"), "key"), "tf")
-    leaders = (
-        leading(members, ["bucket", "counts", "norm"])
-        .groupBy("bucket", "counts", "norm")
-        .agg(
-            F.expr("collect_list(struct(key AS neighbor_key, title AS neighbor_title)) AS leaders"),
-            F.expr(f"max(title_rank) = {search.enough_titles} OR count(*) = {search.enough_rows} AS enough"),
-        )
-    )
-    return materialize(leaders.withColumnRenamed("norm", "neighbor_norm"))
 
+def _corpus(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.where("title IS NOT NULL").select("key", "title", "terms"))
 
-def _probes(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The buckets of query signatures, which can be much longer than an item's.
 
-    While there are too many subsets to list outright, they grow a token at a time, and only as long as some item
-    has them. No item has more than a few common tokens, so that ends after a few steps.
-    """
-    budget = 4 * rows_per_task(signatures.sparkSession)
-    frontier, found, occupied = with_empty_bucket(signatures, "weight"), [], None
-    while True:
-        outlook = frontier.selectExpr(
-            "count(*) AS rows", "max(size(common)) AS longest", "sum(pow(2, size(common))) AS subsets"
-        ).first()
-        if not outlook.rows or (outlook.longest <= MAX_SIGNATURE and outlook.subsets <= budget + 4 * outlook.rows):
-            return reduce(DataFrame.unionByName, found, buckets_of(frontier, "weight"))
-        if occupied is None:
-            occupied = materialize(leaders.select("bucket"))
-        found.append(frontier.drop("common"))
-        grown = frontier.selectExpr("*", "posexplode(common) AS (pos, term)").selectExpr(
-            "signature",
-            "norm",
-            f"{grow_bucket('bucket', 'term.token')} AS bucket",
-            "array_append(weights, term.weight) AS weights",
-            "slice(common, pos + 2, size(common)) AS common",
-        )
-        frontier = materialize(join_spread(grown, occupied, ["bucket"], "left_semi"))
-
-
-def _shortlists(probes: DataFrame, leaders: DataFrame, search: _Search) -> DataFrame:
-    """Per signature, the best items by common tokens alone: just enough for any asker with that signature."""
-    offers = join_spread(probes, leaders.drop("leaders"), ["bucket"]).selectExpr(
-        "* EXCEPT (weights)",
-        "aggregate(zip_with(weights, counts, (w, n) -> w * n), 0D, (total, part) -> total + part) AS dot",
-    )
-    # A bucket that can fill the list by itself makes all lower-scoring buckets pointless.
-    offers = offers.withColumn("merit", F.expr(search.measure.sort_key)).withColumn(
-        "bar", F.expr("max(if(enough, merit, 0D)) OVER (PARTITION BY signature)")
-    )
-    offers = offers.where("merit >= bar").select("signature", "bucket", "counts", "neighbor_norm", "dot", "merit")
-    members = join_spread(settle(offers), leaders, ["bucket", "counts", "neighbor_norm"])
-    members = (
-        fan_out(members, "signature")
-        .selectExpr("signature", "neighbor_norm", "dot", "merit", "inline(leaders)")
-        .groupBy("signature", "neighbor_key", "neighbor_title", "neighbor_norm")
-        .agg(F.max("dot").alias("common_dot"), F.max("merit").alias("merit"))
-    )
-    order = "merit DESC, neighbor_title, neighbor_key"
-    members = top_k(members, ["signature", "neighbor_title"], "merit DESC, neighbor_key", search.k).withColumns(
-        {
-            "n_rows": row_number(["signature"], order),
-            "n_titles": F.expr(f"count_if(rank = 1) OVER (PARTITION BY signature ORDER BY {order} ROWS UNBOUNDED PRECEDING)"),
-        }
-    )
-    return (
-        members.where(f"n_rows <= {search.enough_rows} AND n_titles <= {search.enough_titles}")
-        .groupBy("signature")
-        .agg(F.expr("collect_list(struct(neighbor_key, neighbor_title, neighbor_norm, common_dot)) AS shortlist"))
-    )
-
-
-def _rank(askers: DataFrame, matches: DataFrame, shortlists: DataFrame, search: _Search) -> DataFrame:
-    """Merge both kinds of candidate. An asker has a bounded number of them, so one shuffle by key does it."""
-    listed = join_spread(askers.select("key", "norm", "excluded", "signature"), shortlists, ["signature"])
-    listed = listed.selectExpr("key", "norm", "excluded", "0D AS rare_dot", "inline(shortlist)")
-    candidates = listed.unionByName(matches.select(*listed.columns))
-    scored = (
-        fan_out(candidates.where("NOT array_contains(excluded, neighbor_title)").drop("excluded"), "key")
-        .groupBy(*_CANDIDATE)
-        .agg(F.expr("sum(rare_dot) + max(common_dot) AS dot"))
-    )
-    ranked = top_k(scored, ["key"], f"{search.measure.sort_key} DESC, neighbor_title, neighbor_key", search.k)
-    return ranked.selectExpr("key", "rank", "neighbor_key", "neighbor_title", f"{search.measure.formula} AS score")
+def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) -> DataFrame:
+    """A few lists of ``entries`` per query that together hold its top k. Without ``queries``, the corpus asks."""
+    common, has_hot_title = CommonTokens.of(corpus), hot_keys(corpus, ["title"]) is not None
+    items = common.split(corpus)
+    if queries is None:
+        askers, seated = items.withColumn("excluded", F.array("title")), rare_token_seats(items)
+    else:
+        askers = common.split(materialize(queries))
+        seated = _query_seats(askers, items, search)
+    signed = items.selectExpr("key", "title", "common", SIGNATURE)
+    representatives = leading(signed, ["signature"], search, has_hot_title).select("key", "title", "common")
+    if common:
+        representatives = materialize(representatives)
+    if not common or representatives.count() <= _REPRESENTATIVE_BLOCKS * BLOCK_SIZE.get(corpus.sparkSession):
+        return best_in_blocks(seated.union(_open_seats(askers, representatives, search)), search.k, search.decimals)
+    by_signature = search_buckets(askers, representatives, search, has_hot_title)
+    return best_in_blocks(seated, search.k, search.decimals).union(by_signature)
+
+
+def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """The blocks of rare tokens. A token can be rare among the items and hot among the askers; its block is salted."""
+    asking = seats(askers, "explode(rare)", asks=True, offered=False, n_excluded=search.n_excluded)
+    offered = seats(items, "explode(rare)", asks=False, offered=True, n_excluded=search.n_excluded)
+    salting = Salting(asking, ["block"])
+    salted = salting.split(asking).unionByName(salting.replicate(offered))
+    return salted.withColumn("block", F.xxhash64(*salting.join_keys)).drop("_salt")
+
+
+def _open_seats(askers: DataFrame, representatives: DataFrame, search: Search) -> DataFrame:
+    """One block per task, each with all representatives and a share of the askers, over common terms only."""
+    tasks = task_count(askers.sparkSession)
+    askers, representatives = (side.withColumn("terms", F.col("common")) for side in (askers, representatives))
+    asking = seats(askers, f"pmod(xxhash64(key), {tasks})", asks=True, offered=False, n_excluded=search.n_excluded)
+    everywhere = f"explode(sequence(0L, {tasks - 1}L))"
+    return asking.union(seats(representatives, everywhere, asks=False, offered=True, n_excluded=search.n_excluded))
+
+
+def _scan(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
+    """Deal the corpus into blocks, and send to each the part of every query that its items can match."""
+    blocks = max(1, math.ceil(corpus.count() / BLOCK_SIZE.get(corpus.sparkSession)))
+    dealt = corpus.withColumn("home", F.expr(f"pmod(xxhash64(key), {blocks})"))
+    held = materialize(dealt.selectExpr("home", "explode(terms.token) AS hash").distinct())
+    parts = fold_vectors(join_tiled(queries.withColumn("hash", F.xxhash64("token")), held, ["hash"]).drop("hash"))
+    asking = seats(parts, "home", asks=True, offered=False, n_excluded=search.n_excluded)
+    offered = seats(dealt, "home", asks=False, offered=True, n_excluded=search.n_excluded)
+    found = best_in_blocks(asking.union(offered), search.k, search.decimals).selectExpr("key", "explode(entries) AS entry")
+    return top_k(found, ["key"], "entry", search.k).selectExpr("key", "array(entry) AS entries")

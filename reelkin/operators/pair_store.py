@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelkin.functions.tokens import token_score
 from reelkin.operators.neighbors import neighbors_among
 from reelkin.operators.ranking import LIST_LENGTH, top_k, topk_by_score
-from reelkin.operators.signatures import rare_holders
 from reelkin.operators.skew import join_spread, join_tiled, settle
+from reelkin.settings import FEW_BEARERS
 from reelkin.sources.scratch import materialize
 
 PAIR = ("title_i", "title_j")
@@ -134,7 +134,7 @@ def rescore_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     The fresh score is null if a title has no item. Titles with few bags are compared bag by bag. For a crowded
     title that would be quadratic, so its best bag is found by a neighbor search instead.
     """
-    few = rare_holders(bags.sparkSession)
+    few = FEW_BEARERS.get(bags.sparkSession)
     variants = materialize(bags.where("title IS NOT NULL").selectExpr("title", "sort_array(tokens) AS tokens").distinct())
     titles = materialize(
         top_k(variants, ["title"], "tokens", few + 1)

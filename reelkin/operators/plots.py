@@ -5,120 +5,53 @@ in which it weighs most, and a plot is compared with the champions of its own he
 is exact; only the choice of candidates is approximate.
 """
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.tokens import words
+from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
 from reelkin.operators.ranking import top_k
-from reelkin.operators.skew import fan_out, task_count
+from reelkin.operators.skew import fan_out
 from reelkin.operators.vocabulary import with_rarity
+from reelkin.settings import BLOCK_SIZE
 from reelkin.sources.scratch import materialize
 
-# A word's askers are split into blocks of about this size, and blocks reach Python in groups of about this many plots.
-ASKERS_PER_BLOCK = 2048
-PLOTS_PER_GROUP = 4096
+_DECIMALS = 12
 
 
-def plot_neighbors(docs: DataFrame, k: int = 10, champions: int = 256, comparisons: int = 768) -> DataFrame:
+def plot_neighbors(docs: DataFrame, k: int = 10, champions: int = 512, comparisons: int = 1536) -> DataFrame:
     """Per ``doc_oid``, up to ``k`` other documents (``neighbor_oid``) with a positive ``cosine``, by ``rank``.
 
     A plot consults its words, heaviest first, until it has made about ``comparisons`` comparisons.
     """
-    texts = fan_out(docs.select("doc_oid", "plot"), "doc_oid")
-    counts = texts.select("doc_oid", F.explode(words("plot")).alias("token")).groupBy("doc_oid", "token").count()
-    n_plots = docs.where(F.col("plot").rlike(r"\p{L}")).count()
-    vectors = materialize(_unit_vectors(with_rarity(materialize(counts), n_plots), champions, comparisons))
-    groups = max(task_count(docs.sparkSession) * 4, math.ceil(n_plots / PLOTS_PER_GROUP))
-    rows = _blocks(vectors, champions).withColumn("group", F.pmod("block", F.lit(groups)))
-    found = (
-        fan_out(rows, "group")
-        .groupBy("group")
-        .applyInArrow(_block_search(k), "doc_oid string, neighbor_oid string, cosine double")
-    )
-    merged = fan_out(found, "doc_oid").groupBy("doc_oid", "neighbor_oid").agg(F.max("cosine").alias("cosine"))
-    return top_k(merged, ["doc_oid"], "cosine DESC, neighbor_oid", k).select("doc_oid", "rank", "neighbor_oid", "cosine")
+    vectors = plot_vectors(docs)
+    lists = merge_entries(best_in_blocks(_champion_seats(vectors, champions, comparisons), k, _DECIMALS), k)
+    cosine = f"least(rint(score * 1e{_DECIMALS}D) / 1e{_DECIMALS}D, 1D) AS cosine"
+    return lists.selectExpr("key AS doc_oid", "rank", "neighbor_key AS neighbor_oid", cosine).where("cosine > 0")
 
 
-def _unit_vectors(terms: DataFrame, champions: int, comparisons: int) -> DataFrame:
-    """Per plot, the words it shares with others, heaviest first, and how many of them it consults."""
-    weighted = terms.where("idf > 0").selectExpr("doc_oid", "count * idf AS weight", "xxhash64(token) AS word", "holders")
-    plots = weighted.groupBy("doc_oid").agg(
+def plot_vectors(docs: DataFrame) -> DataFrame:
+    """Unit vectors, stored: per ``key``, the ``terms`` it shares with other plots, heaviest first, with their holders."""
+    texts = fan_out(docs.selectExpr("doc_oid AS key", "plot"), "key")
+    counts = texts.select("key", F.explode(words("plot")).alias("word")).groupBy("key", F.xxhash64("word").alias("token"))
+    n_plots = docs.where(F.col("plot").rlike(r"\p{L}")).count()
+    weighted = with_rarity(materialize(counts.count()), n_plots).where("idf > 0").withColumn("weight", F.expr("count * idf"))
+    plots = weighted.groupBy("key").agg(
         F.expr("sqrt(sum(weight * weight)) AS length"),
-        F.expr("sort_array(collect_list(struct(weight, word, holders)) FILTER (WHERE holders > 1), false) AS terms"),
+        F.expr("sort_array(collect_list(struct(weight, token, holders)) FILTER (WHERE holders > 1), false) AS terms"),
     )
+    return materialize(plots.selectExpr("key", "transform(terms, t -> struct(t.weight / length AS weight, t.token, t.holders)) AS terms"))
+
+
+def _champion_seats(vectors: DataFrame, champions: int, comparisons: int) -> DataFrame:
+    """A word's askers are split over as many blocks as its holders would fill, each with all its champions."""
+    parts = f"int(ceil(holders / {BLOCK_SIZE.get(vectors.sparkSession)}))"
     consulted = (
         "aggregate(terms, struct(0 AS n, 0L AS cost), (so_far, term) -> if(so_far.cost < "
         f"{comparisons}, struct(so_far.n + 1 AS n, so_far.cost + least(term.holders, {champions}) AS cost), so_far)).n"
     )
-    return plots.selectExpr(
-        "doc_oid",
-        "terms.word AS words",
-        "transform(terms, term -> term.weight / length) AS weights",
-        "terms.holders AS holders",
-        f"{consulted} AS consulted",
-    )
-
-
-def _blocks(vectors: DataFrame, champions: int) -> DataFrame:
-    """Each plot's vector, once per ``block`` in which it ``asks`` or is a champion."""
-    terms = vectors.selectExpr("doc_oid", "consulted", "posexplode(arrays_zip(words, weights, holders)) AS (pos, term)")
-    terms = terms.selectExpr(
-        "doc_oid",
-        "pos < consulted AS asks",
-        "term.words AS word",
-        "term.weights AS weight",
-        f"int(ceil(term.holders / {ASKERS_PER_BLOCK})) AS parts",
-    )
-    askers = terms.where("asks").selectExpr("doc_oid", "asks", "word", "pmod(hash(doc_oid), parts) AS part")
-    offered = top_k(terms, ["word"], "weight DESC, doc_oid", champions).selectExpr(
-        "doc_oid", "false AS asks", "word", "explode(sequence(0, parts - 1)) AS part"
-    )
-    seats = askers.unionByName(offered).selectExpr("doc_oid", "asks", "xxhash64(word, part) AS block")
-    return seats.join(vectors.select("doc_oid", "words", "weights").hint("merge"), "doc_oid")
-
-
-def _block_search(k: int) -> Callable[[pa.Table], pa.Table]:
-    """The task that finds each asker's ``k`` best champions per block. It is self-contained, to ship by value."""
-    words_per_slab = 4096
-
-    def cells(rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = offsets[rows + 1] - offsets[rows]
-        starts = np.repeat(offsets[rows] - np.cumsum(lengths) + lengths, lengths)
-        return np.repeat(np.arange(len(rows)), lengths), starts + np.arange(lengths.sum())
-
-    def cosines(row: np.ndarray, word: np.ndarray, weight: np.ndarray, asks: np.ndarray) -> np.ndarray:
-        shared = np.intersect1d(word[asks[row]], word[~asks[row]])
-        column = np.searchsorted(shared, word).clip(max=len(shared) - 1)
-        result = np.zeros((asks.sum(), (~asks).sum()))
-        for first in range(0, len(shared), words_per_slab):
-            inside = (shared[column] == word) & (column >= first) & (column < first + words_per_slab)
-            slab = np.zeros((len(asks), min(words_per_slab, len(shared) - first)))
-            slab[row[inside], column[inside] - first] = weight[inside]
-            result += slab[asks] @ slab[~asks].T
-        return result
-
-    def search(table: pa.Table) -> pa.Table:
-        plots = table["doc_oid"].combine_chunks().dictionary_encode()
-        plot, asks, block = plots.indices.to_numpy(), table["asks"].to_numpy(), table["block"].to_numpy()
-        word_lists, weight_lists = table["words"].combine_chunks(), table["weights"].combine_chunks()
-        offsets, word, weight = (part.to_numpy() for part in (word_lists.offsets, word_lists.values, weight_lists.values))
-        order = np.argsort(block)
-        found = [(plot[:0], plot[:0], weight[:0])]
-        for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-            askers, offered = plot[rows[asks[rows]]], plot[rows[~asks[rows]]]
-            if len(askers) and len(offered):
-                row, cell = cells(rows, offsets)
-                scores = cosines(row, word[cell], weight[cell], asks[rows]) * (askers[:, None] != offered)
-                best = np.argpartition(-scores, min(k, len(offered)) - 1, axis=1)[:, :k]
-                top = np.take_along_axis(scores, best, axis=1)
-                found.append((askers[np.nonzero(top)[0]], offered[best[top > 0]], top[top > 0]))
-        asker, neighbor, cosine = map(np.concatenate, zip(*found, strict=True))
-        names = plots.dictionary
-        return pa.table({"doc_oid": names.take(asker), "neighbor_oid": names.take(neighbor), "cosine": cosine.clip(max=1)})
-
-    return search
+    askers = vectors.selectExpr("key", "key AS title", "terms", f"inline(slice(terms, 1, {consulted}))")
+    chosen = top_k(vectors.selectExpr("key", "inline(terms)"), ["token"], "weight DESC, key", champions)
+    offered = chosen.join(vectors.hint("merge"), "key").selectExpr("*", "key AS title", f"explode(sequence(0, {parts} - 1)) AS part")
+    asking = seats(askers, f"xxhash64(token, pmod(hash(key), {parts}))", asks=True, offered=False)
+    return asking.union(seats(offered, "xxhash64(token, part)", asks=False, offered=True))

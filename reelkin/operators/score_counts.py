@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.bags import postings
-from reelkin.operators.signatures import buckets_of, common_tokens, rare_matches, split_items
+from reelkin.operators.blocks import shifts_in_blocks
+from reelkin.operators.signatures import SIGNATURE, CommonTokens, buckets_of, count_vectors, rare_token_seats
 from reelkin.operators.skew import fan_out, join_spread
 from reelkin.sources.files import source_literal_rows
 from reelkin.sources.scratch import materialize
@@ -16,19 +17,13 @@ _WIDE = "decimal(38, 0)"
 def score_histogram(bags: DataFrame) -> DataFrame:
     """The exact number of pairs (``n_pairs``) with each ``score`` that occurs, zero included.
 
-    All pairs are first counted by their common tokens alone. The few that also share a rare token are then listed
-    and moved to their true score.
+    All pairs are first counted by their common tokens alone. Those that also share a rare token are then moved to
+    their true score, in that token's block.
     """
-    terms = postings(materialize(bags).where("title IS NOT NULL"), keep_empty=True)
-    items = split_items(terms, common_tokens(terms))
-    moves = (
-        rare_matches(items)
-        .where("title < neighbor_title")
-        .groupBy("key", "neighbor_key")
-        .agg(F.sum("rare_dot").alias("rare_dot"), F.max("common_dot").alias("common_dot"))
-        .selectExpr("stack(2, common_dot, -1, common_dot + rare_dot, 1) AS (score, n_pairs)")
-    )
-    counts = _counts_by_common_tokens(items).unionByName(moves).groupBy("score")
+    vectors = materialize(count_vectors(bags.where("title IS NOT NULL")))
+    items = CommonTokens.of(vectors).split(vectors)
+    by_common_tokens = _counts_by_common_tokens(items.selectExpr("key", "title", "common", SIGNATURE))
+    counts = by_common_tokens.unionByName(shifts_in_blocks(rare_token_seats(items))).groupBy("score")
     return counts.agg(F.sum("n_pairs").cast("bigint").alias("n_pairs")).where("n_pairs > 0")
 
 
@@ -45,8 +40,8 @@ def _counts_by_common_tokens(items: DataFrame) -> DataFrame:
     scoped = items.select("signature", "common").unionByName(namesakes.drop("key"), allowMissingColumns=True)
     signatures = scoped.groupBy("title", "signature").agg(F.first("common").alias("common"), F.count("*").alias("n"))
     kinds = (
-        buckets_of(fan_out(signatures, "signature"), "tf")
-        .groupBy("title", "bucket", "counts")
+        buckets_of(fan_out(signatures, "signature"))
+        .groupBy("title", "bucket", F.col("weights").cast("array<int>").alias("counts"))
         .agg(F.sum("n").alias("n"))
         .groupBy("title", "bucket")
         .agg(F.expr("collect_list(struct(counts, n)) AS kinds"))

@@ -1,6 +1,6 @@
 """Regular-expression search, for one pattern or for a whole log of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,14 +10,18 @@ from pyspark.sql.types import ArrayType
 
 from reelkin.functions.patterns import IGNORE_CASE, fold_case, ignoring_case, is_valid_pattern, required_literals
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, paginate, top_k
-from reelkin.operators.skew import fan_out, hot_keys, join_spread, join_tiled, settle
+from reelkin.operators.skew import fan_out, fits_broadcast, hot_keys, join_spread, join_tiled, settle
 from reelkin.schemas import CARD_COLUMNS
 from reelkin.sources.scratch import materialize
 
 DOCUMENT_SEARCH_FIELDS = ("title", "cast_names", "genres", "plot", "directors")
 
-# Lengths of the indexed pieces of text. A pattern uses the longest that its literal text allows.
-GRAM_SIZES = (2, 4, 8)
+# Lengths in bytes of the pieces of text that patterns are joined on. Each uses the longest that it can.
+GRAM_SIZES = (2, 3, 4, 6, 10)
+
+# A search for the first few documents reads about this many first, and this many times more in each later wave.
+FIRST_WAVE = 8192
+WAVE_GROWTH = 32
 
 
 def filter_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
@@ -48,37 +52,34 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """
     valid = patterns.select("query_text").distinct().where(is_valid_pattern("query_text"))
     needs = materialize(_required_grams(valid))
-    texts = texts.where("text IS NOT NULL")
-    texts = materialize(fan_out(texts, *texts.columns).withColumn("text_id", F.monotonically_increasing_id()))
-    index = materialize(join_spread(_text_grams(texts), needs.select("gram").distinct(), ["gram"], "left_semi"))
-    frequencies = join_spread(needs, index.groupBy("gram").count(), ["gram"], "left")
-    rarest = top_k(frequencies, ["query_text", "alternative"], "count NULLS FIRST, gram", 1)
-    candidates = join_tiled(settle(rarest.select("query_text", "gram")), index, ["gram"])
-    candidates = fan_out(candidates.select("query_text", "text_id"), "text_id").distinct()
-    matches = candidates.join(texts, "text_id").where(F.regexp_like("text", ignoring_case("query_text")))
-    return matches.drop("text_id", "text")
+    texts = materialize(texts.where("text IS NOT NULL").withColumn("text_id", F.monotonically_increasing_id()))
+    grams = _text_grams(texts)
+    frequencies = join_spread(grams, needs.select("gram").distinct(), ["gram"], "left_semi").groupBy("gram").count()
+    rarest = top_k(join_spread(needs, frequencies, ["gram"], "left"), ["query_text", "alternative"], "count NULLS FIRST, gram", 1)
+    keys = materialize(rarest.where("count > 0").select("query_text", "gram"))
+    index = settle(join_spread(grams, keys.select("gram").distinct(), ["gram"], "left_semi"))
+    candidates = fan_out(join_tiled(index, keys, ["gram"]).select("query_text", "text_id"), "text_id").distinct()
+    matches = candidates.join(texts.hint("broadcast" if fits_broadcast(texts) else "merge"), "text_id")
+    return matches.where(F.regexp_like("text", ignoring_case("query_text"))).drop("text_id", "text")
 
 
 def _required_grams(patterns: DataFrame) -> DataFrame:
-    """Per pattern and ``alternative``, hashes of pieces that cover its literal text."""
-    alternatives = patterns.select(
-        "query_text", F.posexplode(required_literals("query_text")).alias("alternative", "literals")
-    )
-    longest = "array_max(transform(literals, text -> length(text)))"
+    """Per pattern and ``alternative``, the hashes of the pieces of its literal text."""
+    alternatives = patterns.select("query_text", F.posexplode(required_literals("query_text")).alias("alternative", "literals"))
+    longest = "array_max(transform(literals, text -> octet_length(text)))"
     sized = alternatives.withColumn("n", F.expr(f"array_max(filter(array{(0, *GRAM_SIZES)}, n -> n <= {longest}))"))
-    pieces = sized.selectExpr("*", "explode(literals) AS text").where("length(text) >= n")
-    starts = "array_union(sequence(1, length(text) - n + 1, greatest(n DIV 2, 1)), array(length(text) - n + 1))"
-    return pieces.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-        "query_text", "alternative", "xxhash64(substring(text, int(start), n)) AS gram"
-    )
+    return _pieces(sized.selectExpr("query_text", "alternative", "n", "explode(CAST(literals AS array<binary>)) AS bytes"))
 
 
 def _text_grams(texts: DataFrame) -> DataFrame:
-    """The hashes of each text's distinct pieces. A look-ahead finds them all in one pass over the text."""
-    folded = fan_out(texts.select("text_id", "text"), "text_id").select("text_id", fold_case("text").alias("folded"))
-    pieces = (F.regexp_extract_all("folded", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_SIZES)
-    grams = F.array_distinct(F.transform(F.concat(F.lit([""]), *pieces), lambda piece: F.xxhash64(piece)))
-    return folded.select("text_id", F.explode(grams).alias("gram"))
+    folded = fan_out(texts.select("text_id", "text"), "text_id").select("text_id", fold_case("text").cast("binary").alias("bytes"))
+    return _pieces(folded.withColumn("n", F.explode(F.lit([0, *GRAM_SIZES]))))
+
+
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Replace ``bytes`` by a ``gram`` for each run of ``n``. Unlike characters, bytes are sliced in constant time."""
+    starts = texts.where("length(bytes) >= n").selectExpr("*", "explode(sequence(1, if(n = 0, 1, length(bytes) - n + 1))) AS start")
+    return starts.selectExpr("* EXCEPT (bytes, n, start)", "xxhash64(substring(bytes, start, n)) AS gram")
 
 
 def distinct_searches(requests: DataFrame) -> DataFrame:
@@ -142,14 +143,40 @@ def hit_counts(requests: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE) -
 def search_documents(
     patterns: DataFrame, docs: DataFrame, fields: Sequence[str] = DOCUMENT_SEARCH_FIELDS, k: int = 10
 ) -> DataFrame:
-    """Per pattern, the first ``k`` documents by ``doc_oid`` that match in any field, and the fields they match in."""
+    """Per pattern, the first ``k`` documents by ``doc_oid`` that match in any field, and the fields they match in.
+
+    Documents are searched in growing waves, in order of ``doc_oid``. A pattern that has its ``k`` sits out the later
+    waves, so a common word does not pay for matches that could never be reported.
+    """
+    pending, firsts = patterns.select("query_text").distinct(), None
+    for wave in _waves(docs):
+        if firsts is not None:
+            firsts = materialize(firsts)
+            pending = pending.join(firsts.where(f"rank = {k}"), "query_text", "left_anti")
+        found = _matched_fields(pending, wave, fields)
+        firsts = top_k(found if firsts is None else found.union(firsts.drop("rank")), ["query_text"], "doc_oid", k)
+    titled = join_spread(settle(firsts), docs.select("doc_oid", "title"), ["doc_oid"])
+    return titled.select("query_text", "rank", "doc_oid", "title", "matched_in")
+
+
+def _waves(docs: DataFrame) -> Iterator[DataFrame]:
+    """Consecutive ranges of ``doc_oid`` that cover all documents. Their borders need not be exact, so are estimated."""
+    total, size, probes = docs.count(), FIRST_WAVE, 64
+    while 4 * size < total:
+        lowest = docs.select("doc_oid").sample(min(1.0, probes / size), seed=0).orderBy("doc_oid").take(probes)
+        if lowest:
+            inside = F.col("doc_oid") <= lowest[-1].doc_oid
+            yield docs.where(inside)
+            docs = docs.where(~inside)
+        size *= WAVE_GROWTH
+    yield docs
+
+
+def _matched_fields(patterns: DataFrame, docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     entries = ", ".join(f"'{field}', {field if _is_list(docs, field) else f'array({field})'}" for field in fields)
     texts = docs.selectExpr("doc_oid", f"explode(map({entries})) AS (field, entries)")
     matches = match_patterns(patterns, texts.selectExpr("doc_oid", "field", "explode(entries) AS text"))
-    found = matches.groupBy("query_text", "doc_oid").agg(F.expr("sort_array(collect_set(field)) AS matched_in"))
-    firsts = settle(top_k(found, ["query_text"], "doc_oid", k))
-    titled = join_spread(firsts, docs.select("doc_oid", "title"), ["doc_oid"])
-    return titled.select("query_text", "rank", "doc_oid", "title", "matched_in")
+    return matches.groupBy("query_text", "doc_oid").agg(F.expr("sort_array(collect_set(field)) AS matched_in"))
 
 
 def _is_list(df: DataFrame, column: str) -> bool:

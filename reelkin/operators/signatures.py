@@ -2,134 +2,104 @@
 
 Joining items on their tokens is quadratic, because a genre is shared by a large part of the catalog. So:
 
-* A *rare* token has few holders. Items that share one are joined on it directly, at a bounded cost per item.
-* An item's *common* tokens, with their counts, are its *signature*. Items that share nothing rare score by their
+* A *rare* token has a bounded number of holders. They form a block (see :mod:`reelkin.operators.blocks`), in which
+  they are scored directly, at a bounded cost per item.
+* An item's *common* tokens, with their weights, are its *signature*. Items that share nothing rare score by their
   signatures alone. Each subset of a signature names a *bucket*; any two items meet in the bucket of exactly the
-  common tokens they share, and all members of a bucket with equal counts are interchangeable there.
+  common tokens they share, and all members of a bucket with equal weights are interchangeable there.
 
 Top-k lists, threshold joins and score histograms can then be worked out per bucket instead of per pair. An item
-is in at most 2^n buckets for n common tokens, whatever the size of the catalog. Where the line between rare and
-common is drawn changes the cost, never the result.
+with n common tokens is in 2^n buckets, whatever the size of the catalog; the token recipes keep n small. Where the
+line between rare and common is drawn changes the cost, never the result.
+
+A *vector* is a row with ``terms``, a list of ``token`` (a 64-bit hash) and ``weight``, sorted by token.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import fan_out, join_spread
+from reelkin.operators.blocks import seats
+from reelkin.operators.skew import join_spread
+from reelkin.settings import BLOCK_SIZE, INLINE_TOKENS
 from reelkin.sources.scratch import materialize
 
-RARE_HOLDERS = "spark.reelkin.rareTokenHolders"
-
-# The built-in recipes give at most 15 tokens. Far longer signatures have too many subsets to list.
-MAX_SIGNATURE = 18
-
-_TERM_COLUMNS = ("token", "tf", "weight")
-_LIST_OF = {"tf": ("counts", "int"), "weight": ("weights", "double")}
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A similarity, as SQL over ``dot`` and the squared lengths ``norm`` and ``neighbor_norm``.
-
-    It must not fall as ``dot`` rises. Fractional scores are compared after rounding to ``decimals``.
-    """
-
-    formula: str
-    decimals: int | None = None
+SIGNATURE = "concat(string(common.token), xxhash64(common.weight)) AS signature"
+DOT_OF_WEIGHTS = "aggregate(zip_with(weights, neighbor_weights, (a, b) -> a * b), 0D, (total, part) -> total + part)"
 
-    @property
-    def uses_norms(self) -> bool:
-        """Whether items of different lengths score differently on the same shared tokens."""
-        return "norm" in self.formula
 
-    @property
-    def sort_key(self) -> str:
-        """The value by which scores are compared."""
-        return self.formula if self.decimals is None else f"round({self.formula}, {self.decimals})"
+def count_vectors(bags: DataFrame) -> DataFrame:
+    """Replace the ``tokens`` of bags by ``terms`` that weigh each token by its count."""
+    count = "double(size(hashes) - size(array_remove(hashes, token)))"
+    terms = f"transform(sort_array(array_distinct(hashes)), token -> struct(token, {count} AS weight)) AS terms"
+    hashed = bags.selectExpr("* EXCEPT (tokens)", "transform(tokens, token -> xxhash64(token)) AS hashes")
+    return hashed.selectExpr("* EXCEPT (hashes)", terms)
 
 
-DOT = Measure("dot")
-WEIGHTED_DOT = Measure("dot", decimals=6)
-COSINE = Measure("if(dot > 0, dot / sqrt(norm * neighbor_norm), 0D)", decimals=9)
-OVERLAP = Measure("if(dot > 0, dot / (norm + neighbor_norm - dot), 0D)")
+def fold_vectors(weighted: DataFrame) -> DataFrame:
+    """Fold rows of ``token`` and ``weight`` into one vector per value of the other columns. Null tokens add nothing."""
+    term = "if(token IS NULL, NULL, struct(xxhash64(token) AS token, double(weight) AS weight))"
+    owner = [name for name in weighted.columns if name not in ("token", "weight")]
+    return weighted.groupBy(*owner).agg(F.expr(f"sort_array(collect_list({term})) AS terms"))
 
 
-def rare_holders(spark: SparkSession) -> int:
-    """The most holders that a rare token can have."""
-    return int(spark.conf.get(RARE_HOLDERS, "64"))
-
-
-def common_tokens(terms: DataFrame) -> DataFrame:
-    """The stored list of the common tokens in a table of postings."""
-    holders = terms.where("token IS NOT NULL").groupBy("token").count()
-    return materialize(holders.where(f"count > {rare_holders(terms.sparkSession)}").selectExpr("token", "true AS hot"))
-
+@dataclass(frozen=True)
+class CommonTokens:
+    """The common tokens of a corpus: as ``values`` if they are few enough to write into a filter, else as a ``table``."""
+
+    values: tuple[int, ...] = ()
+    table: DataFrame | None = None
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "CommonTokens":
+        """Find the tokens with too many holders for one block."""
+        spark = vectors.sparkSession
+        holders = vectors.selectExpr("explode(terms.token) AS token").groupBy("token").count()
+        common = holders.where(f"count > {BLOCK_SIZE.get(spark)}").select("token")
+        found = common.take(INLINE_TOKENS.get(spark) + 1)
+        if len(found) > INLINE_TOKENS.get(spark):
+            return cls(table=materialize(common))
+        return cls(tuple(row.token for row in found))
+
+    def __bool__(self) -> bool:
+        return bool(self.values) or self.table is not None
+
+    def split(self, vectors: DataFrame) -> DataFrame:
+        """Add each vector's ``rare`` tokens and ``common`` terms, and move the common ones to the end of ``terms``."""
+        if self.table is None:
+            listed = f"term.token IN ({', '.join(f'{value}L' for value in self.values)})" if self else "false"
+            marked = vectors.selectExpr("*", f"filter(terms, term -> {listed}) AS common")
+        else:
+            held = join_spread(vectors.selectExpr("key", "inline(terms)"), self.table, ["token"], "left_semi")
+            common = held.groupBy("key").agg(F.expr("sort_array(collect_list(struct(token, weight))) AS common"))
+            joined = vectors.join(common.hint("merge"), "key", "left")
+            marked = materialize(joined.withColumn("common", F.expr("coalesce(common, array())")))
+        rare = "filter(terms, term -> NOT array_contains(common.token, term.token))"
+        return marked.withColumn("rare", F.expr(rare)).selectExpr(
+            "* EXCEPT (terms, rare)", "rare || common AS terms", "rare.token AS rare"
+        )
 
-def split_items(terms: DataFrame, common: DataFrame, measure: Measure = DOT) -> DataFrame:
-    """Fold postings into one stored row per item, with its ``rare`` and ``common`` terms, ``norm`` and ``signature``.
 
-    A pair's dot product sums one item's ``weight`` times the other's ``tf``. The weight defaults to ``tf``.
-    """
-    item = [name for name in terms.columns if name not in _TERM_COLUMNS]
-    term = f"struct(token, int(tf) AS tf, double({'weight' if 'weight' in terms.columns else 'tf'}) AS weight)"
-    items = (
-        join_spread(terms, common, ["token"], "left")
-        .groupBy(*item)
-        .agg(
-            F.expr(f"collect_list({term}) FILTER (WHERE hot IS NULL AND token IS NOT NULL) AS rare"),
-            F.expr(f"sort_array(collect_list({term}) FILTER (WHERE hot)) AS common"),
-            F.expr("coalesce(sum(tf * tf), 0L) AS norm" if measure.uses_norms else "0L AS norm"),
-        )
-    )
-    return materialize(items.selectExpr("*", "unhex(sha2(to_json(struct(common, norm)), 256)) AS signature"))
+def rare_token_seats(items: DataFrame) -> DataFrame:
+    """Seat each split vector in the blocks of its rare tokens, both asking and offered."""
+    return seats(items, "explode(rare)", asks=True, offered=True)
 
 
 def grow_bucket(bucket: str, token: str) -> str:
-    """SQL for the name of a bucket with one more token. Lengths keep the names of different sets apart."""
-    return f"concat({bucket}, string(octet_length({token})), ':', {token})"
+    """SQL for the name of a bucket with one more token."""
+    return f"concat({bucket}, unhex(hex({token})))"
 
 
-def with_empty_bucket(signatures: DataFrame, value: str) -> DataFrame:
+def in_empty_bucket(signatures: DataFrame) -> DataFrame:
     """Start each signature in the bucket of no tokens, which holds every item."""
-    values, value_type = _LIST_OF[value]
-    return signatures.selectExpr("*", "'' AS bucket", f"CAST(array() AS array<{value_type}>) AS {values}")
-
+    return signatures.selectExpr("*", "X'' AS bucket", "CAST(array() AS array<double>) AS weights")
 
-def buckets_of(signatures: DataFrame, value: str) -> DataFrame:
-    """One row per subset of ``common``: its ``bucket``, and its ``counts`` for ``"tf"`` or ``weights`` for ``"weight"``.
 
-    Rows that already have a bucket are extended from there.
-    """
-    values, _ = _LIST_OF[value]
+def buckets_of(signatures: DataFrame) -> DataFrame:
+    """One row per subset of ``common``, with its ``bucket`` and ``weights``. Rows that have a bucket extend it."""
     if "bucket" not in signatures.columns:
-        signatures = with_empty_bucket(signatures, value)
-    grown = f"struct({grow_bucket('s.bucket', 't.token')} AS bucket, array_append(s.{values}, t.{value}) AS {values})"
-    subsets = f"aggregate(common, array(struct(bucket, {values})), (so_far, t) -> so_far || transform(so_far, s -> {grown}))"
-    return signatures.selectExpr(f"* EXCEPT (common, bucket, {values})", f"inline({subsets})")
-
-
-def rare_matches(items: DataFrame, askers: DataFrame | None = None) -> DataFrame:
-    """One row per rare token that an asker shares with an item; without ``askers``, the items ask.
-
-    A row has the asker's columns, ``neighbor_key``, ``neighbor_title`` and ``neighbor_norm``. The pair's dot product
-    is the sum of ``rare_dot`` over its rows plus ``common_dot``, which is the same in each.
-    """
-    held = items.selectExpr(
-        "key AS neighbor_key",
-        "title AS neighbor_title",
-        "norm AS neighbor_norm",
-        "map_from_arrays(common.token, common.tf) AS neighbor_counts",
-        "inline(rare)",
-    ).drop("weight")
-    asked = (items if askers is None else askers).selectExpr("* EXCEPT (rare, signature)", "inline(rare)").drop("tf")
-    if askers is None:
-        matches = fan_out(asked, "token").join(fan_out(held, "token").hint("merge"), "token")
-    else:
-        matches = join_spread(fan_out(asked, "key"), held, ["token"])
-    return matches.selectExpr(
-        "* EXCEPT (token, tf, weight, common, neighbor_counts)",
-        "weight * tf AS rare_dot",
-        "aggregate(common, 0D, (dot, t) -> dot + t.weight * coalesce(neighbor_counts[t.token], 0)) AS common_dot",
-    )
+        signatures = in_empty_bucket(signatures)
+    grown = f"struct({grow_bucket('s.bucket', 't.token')} AS bucket, array_append(s.weights, t.weight) AS weights)"
+    subsets = f"aggregate(common, array(struct(bucket, weights)), (so_far, t) -> so_far || transform(so_far, s -> {grown}))"
+    return signatures.selectExpr("* EXCEPT (common, bucket, weights)", f"inline({subsets})")

@@ -9,20 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from reelkin.sources.scratch import cut_lineage, materialize
 
-ROWS_PER_TASK = "spark.reelkin.rowsPerTask"
-BROADCAST_BYTES = "spark.reelkin.broadcastBytes"
-
 # The broadcast list of hot keys is at most this long. A key beyond it has under 1/10,000 of the work, and joins whole.
 MAX_HOT_KEYS = 10_000
 
-_STORED_BYTES_PER_ROW = 16
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key a single task may get."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+_STORED_BYTES_PER_ROW = 8
 
 
 def task_count(spark: SparkSession) -> int:
@@ -47,7 +40,7 @@ def input_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` reads so little that looking for hot keys would cost more than they can."""
-    return input_bytes(df) <= rows_per_task(df.sparkSession) * _STORED_BYTES_PER_ROW
+    return input_bytes(df) <= ROWS_PER_TASK.get(df.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -57,7 +50,7 @@ def settle(df: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a written table is small enough, by its measured size, to send to every executor."""
-    return input_bytes(table) <= int(table.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20)))
+    return input_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -65,7 +58,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if is_small(df):
         return None
     salts = _key_counts(df, keys, "rows").selectExpr(
-        "_key", f"int(ceil(rows / {rows_per_task(df.sparkSession)})) AS _salts"
+        "_key", f"int(ceil(rows / {ROWS_PER_TASK.get(df.sparkSession)})) AS _salts"
     )
     return _heaviest(salts, "_salts")
 
@@ -96,9 +89,10 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """An inner, left, semi or anti join where ``left`` may have hot keys and ``right`` has few rows per key.
 
     ``right`` is written and measured. It is broadcast if it fits; otherwise the hot keys of ``left`` are salted.
+    Both steps are skipped if ``left`` reads only a few megabytes.
     """
     if is_small(left):
-        return left.join(right, list(keys), how)
+        return left.join(F.broadcast(right) if is_small(right) else right, list(keys), how)
     right = materialize(right)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
@@ -112,17 +106,17 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The matches of such a key form a rectangle, which is cut into near-square tiles of one task's worth each.
     """
     if is_small(left) and is_small(right):
-        return left.join(right, list(keys))
+        return left.join(F.broadcast(right), list(keys))
     counts = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right").hint("merge"), "_key")
     grids = counts.selectExpr(
         "_key",
-        f"ceil(double(n_left) * n_right / {rows_per_task(left.sparkSession)}) AS tiles",
+        f"ceil(double(n_left) * n_right / {ROWS_PER_TASK.get(left.sparkSession)}) AS tiles",
         "int(least(tiles, ceil(sqrt(double(tiles) * n_left / n_right)))) AS _rows",
         "int(ceil(tiles / _rows)) AS _columns",
     )
     hot = _heaviest(grids, "tiles")
     if hot is None:
-        return left.join(right, list(keys))
+        return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
     tiled_left = (
         _with_splits(left, keys, hot)
         .withColumn("_row", F.pmod(F.hash(*left.columns), "_rows"))
