@@ -124,8 +124,8 @@ def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) ->
 
 def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """The blocks of rare tokens. A token can be rare among the items and hot among the askers; its block is salted."""
-    asking = seats(askers, "explode(rare)", asks=True, offered=False, n_excluded=search.n_excluded)
-    offered = seats(items, "explode(rare)", asks=False, offered=True, n_excluded=search.n_excluded)
+    asking = rare_token_seats(askers, offered=False, n_excluded=search.n_excluded)
+    offered = rare_token_seats(items, asks=False, n_excluded=search.n_excluded)
     salting = Salting(asking, ["block"])
     salted = salting.split(asking).unionByName(salting.replicate(offered))
     return salted.withColumn("block", F.xxhash64(*salting.join_keys)).drop("_salt")

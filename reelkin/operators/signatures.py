@@ -28,6 +28,8 @@ from reelkin.sources.scratch import materialize
 SIGNATURE = "concat(string(common.token), xxhash64(common.weight)) AS signature"
 DOT_OF_WEIGHTS = "aggregate(zip_with(weights, neighbor_weights, (a, b) -> a * b), 0D, (total, part) -> total + part)"
 
+_NO_TERMS = "CAST(array() AS array<struct<token:bigint, weight:double>>)"
+
 
 def count_vectors(bags: DataFrame) -> DataFrame:
     """Replace the ``tokens`` of bags by ``terms`` that weigh each token by its count."""
@@ -66,24 +68,26 @@ class CommonTokens:
         return bool(self.values) or self.table is not None
 
     def split(self, vectors: DataFrame) -> DataFrame:
-        """Add each vector's ``rare`` tokens and ``common`` terms, and move the common ones to the end of ``terms``."""
+        """Add each vector's ``rare`` and ``common`` terms, and move the common ones to the end of ``terms``."""
+        if not self:
+            return vectors.selectExpr("*", "terms AS rare", f"{_NO_TERMS} AS common")
         if self.table is None:
-            listed = f"term.token IN ({', '.join(f'{value}L' for value in self.values)})" if self else "false"
-            marked = vectors.selectExpr("*", f"filter(terms, term -> {listed}) AS common")
+            listed = f"term.token IN ({', '.join(f'{value}L' for value in self.values)})"
+            parted = vectors.selectExpr(
+                "*", f"filter(terms, term -> NOT {listed}) AS rare", f"filter(terms, term -> {listed}) AS common"
+            )
         else:
             held = join_spread(vectors.selectExpr("key", "inline(terms)"), self.table, ["token"], "left_semi")
             common = held.groupBy("key").agg(F.expr("sort_array(collect_list(struct(token, weight))) AS common"))
             joined = vectors.join(common.hint("merge"), "key", "left")
-            marked = materialize(joined.withColumn("common", F.expr("coalesce(common, array())")))
-        rare = "filter(terms, term -> NOT array_contains(common.token, term.token))"
-        return marked.withColumn("rare", F.expr(rare)).selectExpr(
-            "* EXCEPT (terms, rare)", "rare || common AS terms", "rare.token AS rare"
-        )
+            joined = joined.withColumn("common", F.expr(f"coalesce(common, {_NO_TERMS})"))
+            parted = materialize(joined.withColumn("rare", F.array_except("terms", "common")))
+        return parted.withColumn("terms", F.concat("rare", "common"))
 
 
-def rare_token_seats(items: DataFrame) -> DataFrame:
-    """Seat each split vector in the blocks of its rare tokens, both asking and offered."""
-    return seats(items, "explode(rare)", asks=True, offered=True)
+def rare_token_seats(items: DataFrame, asks: bool = True, offered: bool = True, n_excluded: int = 1) -> DataFrame:
+    """Seat each split vector in the blocks of its rare tokens."""
+    return seats(items, "explode(rare.token)", asks, offered, n_excluded)
 
 
 def grow_bucket(bucket: str, token: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.clock import wall_clock
-from reelkin.jobs.rebuild import rebuild
+from reelkin.jobs.rebuild import rebuild_recommender
 from reelkin.jobs.refresh import build_neighbor_store, refresh_neighbor_store
 from reelkin.jobs.scoring import store_neighbors
 from reelkin.operators import content, neighbors, pairs, score_counts
@@ -141,7 +141,7 @@ revised AS (FROM current_listings UNION ALL BY NAME FROM films ANTI JOIN current
 def recommender_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Twelve cards per title, rebuilt from the raw catalogs. With the same ``output_dir``, a stopped run resumes."""
     sources = read_tables(spark, data_dir, "film_listings", "film_docs", "film_credits")
-    return rebuild(*sources, output_dir or scratch_path(spark, "rebuild")).rows
+    return rebuild_recommender(*sources, output_dir or scratch_path(spark, "rebuild")).rows
 
 
 RECOMMENDER_REBUILD_SQL = f"""
