@@ -12,7 +12,7 @@ _BLANK_OUT = (
     (r"\A\(([^()?][^()]*)\)\z", "$1"),  # a group around the whole pattern hides nothing
     (r"\((?!\?[^:=!<>])[^()]*\)", "."),  # innermost groups, unless they set flags
     (r"\((?!\?[^:=!<>])[^()]*\)", "."),  # the groups around those
-    (r"[^|]?(?:[?*+]|\{[^}]*\})+", "."),  # whatever is quantified
+    (r"[^|\\\[\]()]?(?:[?*+]|\{[0-9,]*\})+", "."),  # whatever is quantified
 )
 _LEFTOVER_SYNTAX = r"[\\\[\]()]"
 

@@ -22,7 +22,8 @@ def cluster_bags(bags: DataFrame, k: int = 20, max_steps: int = 10, seed: int =
     if bags.isEmpty():
         return bags.selectExpr("key", "0 AS cluster", "0D AS squared_distance")
     hashed = HashingTF(numFeatures=HASHED_TOKENS, inputCol="tokens", outputCol="features").transform(bags)
-    model = KMeans(k=k, maxIter=max_steps, seed=seed, predictionCol="cluster").fit(hashed)
+    # The row solver suits sparse vectors, and unlike the block solver it copes with fewer than k distinct ones.
+    model = KMeans(k=k, maxIter=max_steps, seed=seed, solver="row", predictionCol="cluster").fit(hashed)
     return distances_to_means(materialize(model.transform(hashed).drop("features")))
 
 

@@ -14,7 +14,8 @@ NEWEST_LISTING = "revised_at DESC, listing_id DESC"
 def join_on_id(films: DataFrame, credits: DataFrame) -> DataFrame:
     """Each film with each of its credits rows, whose id and title become ``credits_id`` and ``credits_title``."""
     renamed = credits.withColumnsRenamed({"movie_id": "credits_id", "title": "credits_title"})
-    return films.join(renamed, F.col("id") == F.col("credits_id"))
+    joined = join_spread(renamed.withColumn("id", F.col("credits_id")), films, ["id"])
+    return joined.select(*films.columns, *renamed.columns)
 
 
 def join_on_title(left: DataFrame, right: DataFrame, key: str = "title") -> DataFrame:

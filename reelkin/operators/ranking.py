@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import task_count
+from reelkin.operators.skew import join_spread, row_hash, task_count
 from reelkin.sources.scratch import materialize
 
 LIST_LENGTH = 20
@@ -30,7 +30,7 @@ def top_k(df: DataFrame, by: Sequence[str], order: str, k: int, rank: str = "ran
     if not by:
         return sort_by(df, order).limit(k).withColumn(rank, row_number(by, order))
     if k >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(task_count(spark))))
+        salted = df.withColumn("_salt", F.pmod(row_hash(df), F.lit(task_count(spark))))
         df = salted.withColumn(rank, row_number([*by, "_salt"], order)).where(f"{rank} <= {k}").drop("_salt", rank)
     return df.withColumn(rank, row_number(by, order)).where(f"{rank} <= {k}")
 
@@ -59,7 +59,7 @@ def number_rows(df: DataFrame, by: Sequence[str], order: str, name: str, large_g
     offsets = runs.selectExpr(
         *by, "_run", f"sum(_size) OVER (PARTITION BY {', '.join(by) or 'true'} ORDER BY _run) - _last AS _offset"
     )
-    return placed.join(offsets, [*by, "_run"]).select(*df.columns, F.expr("_at + _offset").alias(name))
+    return join_spread(placed, offsets, [*by, "_run"]).select(*df.columns, F.expr("_at + _offset").alias(name))
 
 
 def paginate(df: DataFrame, order: str, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:

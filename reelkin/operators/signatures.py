@@ -28,8 +28,6 @@ from reelkin.sources.scratch import materialize
 SIGNATURE = "concat(string(common.token), xxhash64(common.weight)) AS signature"
 DOT_OF_WEIGHTS = "aggregate(zip_with(weights, neighbor_weights, (a, b) -> a * b), 0D, (total, part) -> total + part)"
 
-_NO_TERMS = "CAST(array() AS array<struct<token:bigint, weight:double>>)"
-
 
 def count_vectors(bags: DataFrame) -> DataFrame:
     """Replace the ``tokens`` of bags by ``terms`` that weigh each token by its count."""
@@ -70,7 +68,7 @@ class CommonTokens:
     def split(self, vectors: DataFrame) -> DataFrame:
         """Add each vector's ``rare`` and ``common`` terms, and move the common ones to the end of ``terms``."""
         if not self:
-            return vectors.selectExpr("*", "terms AS rare", f"{_NO_TERMS} AS common")
+            return vectors.selectExpr("*", "terms AS rare", "slice(terms, 1, 0) AS common")
         if self.table is None:
             listed = f"term.token IN ({', '.join(f'{value}L' for value in self.values)})"
             parted = vectors.selectExpr(
@@ -80,7 +78,7 @@ class CommonTokens:
             held = join_spread(vectors.selectExpr("key", "inline(terms)"), self.table, ["token"], "left_semi")
             common = held.groupBy("key").agg(F.expr("sort_array(collect_list(struct(token, weight))) AS common"))
             joined = vectors.join(common.hint("merge"), "key", "left")
-            joined = joined.withColumn("common", F.expr(f"coalesce(common, {_NO_TERMS})"))
+            joined = joined.withColumn("common", F.expr("coalesce(common, array())"))
             parted = materialize(joined.withColumn("rare", F.array_except("terms", "common")))
         return parted.withColumn("terms", F.concat("rare", "common"))
 

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Salts are hashes of a row's values, never random numbers, so a task that is run again sends its rows the same way.
-Exact copies of a row share their salt: count or drop them before the join.
+A row's salt is a hash of its values and of the partition it is in, which spreads even exact copies. Unlike a random
+number or a row counter, neither changes when a lost task is run again, so no row is dropped or doubled.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from reelkin.sources.scratch import cut_lineage, materialize
+from reelkin.sources.scratch import cut_lineage, is_written, materialize
 
 # The broadcast list of hot keys is at most this long. A key beyond it has under 1/10,000 of the work, and joins whole.
 MAX_HOT_KEYS = 10_000
@@ -49,8 +49,13 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table is small enough, by its measured size, to send to every executor."""
-    return input_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+    """Whether this is a written table that is small enough, by its measured size, to send to every executor."""
+    return is_written(table) and input_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+
+
+def row_hash(df: DataFrame) -> Column:
+    """The number from which a row's salt is taken."""
+    return F.hash(*df.columns, F.spark_partition_id())
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -73,7 +78,7 @@ class Salting:
 
     def split(self, df: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its salts."""
-        return self._salted(df, F.pmod(F.hash(*df.columns), "_salts"))
+        return self._salted(df, F.pmod(row_hash(df), "_salts"))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat the other side's rows for each salt of their key."""
@@ -85,6 +90,13 @@ class Salting:
         return _with_splits(df, self._keys, self._hot).withColumn("_salt", salt).drop("_salts")
 
 
+def join_measured(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join without hot keys. It broadcasts by measured size only, as estimates ignore exploded lists."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
+
+
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join where ``left`` may have hot keys and ``right`` has few rows per key.
 
@@ -116,15 +128,15 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     )
     hot = _heaviest(grids, "tiles")
     if hot is None:
-        return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
+        return join_measured(left, right, keys)
     tiled_left = (
         _with_splits(left, keys, hot)
-        .withColumn("_row", F.pmod(F.hash(*left.columns), "_rows"))
+        .withColumn("_row", F.pmod(row_hash(left), "_rows"))
         .select(*left.columns, "_row", F.expr("explode(sequence(0, _columns - 1)) AS _column"))
     )
     tiled_right = (
         _with_splits(right, keys, hot)
-        .withColumn("_column", F.pmod(F.hash(*right.columns), "_columns"))
+        .withColumn("_column", F.pmod(row_hash(right), "_columns"))
         .select(*right.columns, "_column", F.expr("explode(sequence(0, _rows - 1)) AS _row"))
     )
     tile = [*keys, "_row", "_column"]

@@ -82,7 +82,7 @@ def export_json_array(df: DataFrame, path: str, files: int) -> None:
         raise ValueError("files must be at least 1")
     record = F.to_json(F.struct("*"), {**_MICROSECONDS, "ignoreNullFields": "false"})
     records = df.select(record.alias("line")).selectExpr(
-        f"int(pmod(xxhash64(line), {files})) AS file", "1 AS section", "line"
+        f"int(pmod(xxhash64(line, spark_partition_id()), {files})) AS file", "1 AS section", "line"
     )
     brackets = df.sparkSession.range(files, numPartitions=1).selectExpr(
         "int(id) AS file", "stack(2, 0, '[', 2, ']') AS (section, line)"

@@ -11,13 +11,14 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.sources.filesystem import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_written: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,19 +65,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(folder, True)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table, noting that it needs no :func:`materialize` and that its size is known."""
+    table = spark.read.schema(schema).parquet(path)
+    _written.add(table)
+    return table
+
+
+def is_written(df: DataFrame) -> bool:
+    """Whether ``df`` is a table just as it lies on disk."""
+    return df in _written
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a scratch Parquet table.
 
     Use it for results with several readers: each reads only its columns, and joins see the table's true size.
     """
-    if df in _materialized:
+    if is_written(df):
         return df
     spark = df.sparkSession
     path = scratch_path(spark, "table")
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
-    _materialized.add(table)
-    return table
+    return read_written(spark, path, df.schema)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

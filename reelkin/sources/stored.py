@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.sources.files import Schema, source_literal_rows
 from reelkin.sources.filesystem import exists, list_names
+from reelkin.sources.scratch import read_written
 
 # A table is rewritten as one folder once it has this many changes, so that reads stay cheap.
 MAX_CHANGES = 32
@@ -49,7 +50,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full"))
+        return read_written(self.spark, self._write(rows, "full"), rows.schema)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append ``rows``, or upsert them if the table has a key; they must then be unique by it.

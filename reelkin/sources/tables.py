@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.schemas import TABLES
+from reelkin.sources.scratch import read_written
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_written(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -9,7 +9,6 @@ from reelkin.operators.pair_store import PAIR, both_directions
 from reelkin.operators.ranking import PAGE_SIZE
 from reelkin.operators.vocabulary import token_counts
 from reelkin.schemas import FILM_LISTINGS, PAIR_LINES
-from reelkin.sources.scratch import materialize
 from reelkin.sources.stored import StoredTable
 from reelkin.streaming.leaderboard import Leaderboard
 from reelkin.streaming.runner import run_stream
@@ -24,7 +23,6 @@ def load_pairs(lines: DataFrame, output_dir: str, interval: str | None = None) -
     quarantine = StoredTable(lines.sparkSession, f"{output_dir}/quarantine", PAIR_LINES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
         pairs.add(batch.where("good").select("line_id", "file_name", *PAIR, "score"), batch_id)
         quarantine.add(batch.where("NOT good").select(*lines.columns), batch_id)
 
@@ -46,7 +44,8 @@ def track_listings(listings: DataFrame, output_dir: str, interval: str | None =
     without_id = StoredTable(listings.sparkSession, f"{output_dir}/without_id", FILM_LISTINGS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read().selectExpr("id", "struct(revised_at, listing_id) AS stored")
+        touched = table.read().join(batch.select("id").distinct(), "id", "left_semi")
+        stored = touched.selectExpr("id", "struct(revised_at, listing_id) AS stored")
         compared = current_listings(batch).join(stored, "id", "left")
         table.add(compared.where("stored IS NULL OR struct(revised_at, listing_id) > stored").drop("stored"), batch_id)
         without_id.add(batch.where("id IS NULL"), batch_id)

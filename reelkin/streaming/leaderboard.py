@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import top_k
-from reelkin.sources.scratch import materialize
 from reelkin.sources.stored import StoredTable
 
 
@@ -26,19 +25,15 @@ class Leaderboard:
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch of ``board``, ``title`` and ``value`` into the lists."""
-        arrivals = materialize(self._best(rows).drop("rank"))
-        current = self.read().drop("rank").join(arrivals, "board", "left_semi")
-        lists = self._best(current.unionByName(arrivals)).groupBy("board")
+        current = self.read().drop("rank").join(rows.select("board").distinct(), "board", "left_semi")
+        highest = current.unionByName(rows).groupBy("board", "title").agg(F.max("value").alias("value"))
+        lists = top_k(highest, ["board"], "value DESC, title", self.k).groupBy("board")
         self._table.add(lists.agg(F.expr("collect_list(struct(rank, title, value)) AS entries")), batch_id)
 
     def read(self) -> DataFrame:
         """``board``, ``rank``, ``title`` and ``value``."""
         return self._table.read().selectExpr("board", "inline(entries)")
 
-    def _best(self, rows: DataFrame) -> DataFrame:
-        highest = rows.groupBy("board", "title").agg(F.max("value").alias("value"))
-        return top_k(highest, ["board"], "value DESC, title", self.k)
-
     @property
     def _table(self) -> StoredTable:
         schema = f"board {self.board_type}, entries array<struct<rank:int, title:string, value:{self.value_type}>>"

@@ -27,7 +27,7 @@ def recommend_baskets(
         shortlists = materialize(seed_shortlists(from_stored(pairs), k))
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            answers.add(recommend_from_shortlists(shortlists, films, materialize(batch), k), batch_id)
+            answers.add(recommend_from_shortlists(shortlists, films, batch, k), batch_id)
 
         run_stream(requested_seeds(requests).select("basket_id", "seeds"), store, output_dir, interval)
     return answers.read()
@@ -39,7 +39,7 @@ def count_statuses(requests: DataFrame, films: DataFrame, output_dir: str, inter
     table = StoredTable(requests.sparkSession, f"{output_dir}/status_counts", _STATUS_COUNTS, key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals = request_statuses(materialize(batch), films).groupBy(*key).count()
+        arrivals = request_statuses(batch, films).groupBy(*key).count()
         totals = arrivals.join(table.read(), list(key), "left")
         table.add(totals.selectExpr(*key, "count + coalesce(n_baskets, 0) AS n_baskets"), batch_id)
 
@@ -71,12 +71,11 @@ def track_conversions(
     conversions = StoredTable(spark, f"{output_dir}/conversions", _CONVERSIONS, ("search_id",))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.distinct())
         first, last = batch.selectExpr("min(slot)", "max(slot)").first()
         nearby = events.read().where(F.col("slot").between(first, last))
-        earlier = nearby.join(batch, ["visitor_id", "slot"], "left_semi")
+        earlier = nearby.join(batch.select("visitor_id", "slot").distinct(), ["visitor_id", "slot"], "left_semi")
         conversions.add(next_staged_basket(batch.unionByName(earlier), wait_minutes), batch_id)
-        events.add(batch.where("visitor_id IS NOT NULL").sortWithinPartitions("slot"), batch_id)
+        events.add(batch.where("visitor_id IS NOT NULL").distinct().sortWithinPartitions("slot"), batch_id)
 
     run_stream(stream, store, output_dir, interval)
     return conversions.read()

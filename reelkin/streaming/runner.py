@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.sources.scratch import scratch_scope
+from reelkin.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,11 +23,15 @@ def run_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Process what has arrived and return or, given an ``interval`` such as ``"1 minute"``, run until stopped."""
+    """Process what has arrived and return or, given an ``interval`` such as ``"1 minute"``, run until stopped.
+
+    Each batch is materialized before it is handed on. That commits the stream's state even when a replayed batch
+    has nothing left to write, and lets ``store_batch`` read it several times.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            store_batch(batch, batch_id)
+            store_batch(materialize(batch), batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -99,12 +99,11 @@ def test_upserts_survive_replays_and_folding(spark, table, tmp_path, monkeypatch
     assert_rows(stored.read(), [(0, 4), (1, 5), (2, 2), (3, 3)])
 
 
-def test_scratch_goes_to_the_shared_folder_and_only_its_own_tables_are_removed(spark, configure, tmp_path):
-    configure({CHECKPOINT_DIR: str(tmp_path)})
+def test_scratch_goes_to_the_shared_folder_and_only_its_own_tables_are_removed(spark):
     earlier = materialize(spark.range(2))
     with scratch_scope(spark):
         written = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
-        assert written.exists() and written.is_relative_to(tmp_path)
+        assert written.exists() and written.is_relative_to(spark.conf.get(CHECKPOINT_DIR))
     assert not written.exists() and earlier.count() == 2
 
 

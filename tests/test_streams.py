@@ -44,7 +44,7 @@ def test_shuffled_batches_with_a_crash_between_write_and_commit(spark, configure
             awkward.write_part(inbox, table, tables[table][rows], part)
 
     def catch_up():
-        return commands.stream(spark, name, str(inbox), str(tmp_path / "output"), files_per_batch=1).rows
+        commands.stream(spark, name, str(inbox), str(tmp_path / "output"), files_per_batch=1)
 
     deliver(0, slice(0, None, 3))
     catch_up()
@@ -53,4 +53,6 @@ def test_shuffled_batches_with_a_crash_between_write_and_commit(spark, configure
         catch_up()
     deliver(2, slice(0))
     deliver(3, slice(2, None, 3))
-    assert_matches_sql(catch_up(), CASES[name][1], str(inbox))
+    catch_up()
+    query, statement = CASES[name]
+    assert_matches_sql(query(spark, str(inbox), str(tmp_path / "output")), statement, str(inbox))
