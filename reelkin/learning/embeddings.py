@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.bags import postings
-from reelkin.operators.skew import join_spread
+from reelkin.operators.skew import fan_out, join_spread
 from reelkin.sources.scratch import materialize
 
 # Directions with less than this share of the strongest one's energy are rounding noise.
 _NOISE = 1e-11
 
+# Iterating on a few more directions than are kept makes the kept ones converge much sooner.
+_SPARE_DIRECTIONS = 16
+
 
 def embed_bags(bags: DataFrame, dimensions: int = 32, min_gain: float = 0.005, max_steps: int = 10) -> DataFrame:
     """Per ``key``, an ``embedding``: its token counts projected on the ``dimensions`` strongest orthonormal directions.
@@ -27,34 +30,34 @@ def embed_bags(bags: DataFrame, dimensions: int = 32, min_gain: float = 0.005, m
     """
     bags = materialize(bags.selectExpr("key", "tokens", "unhex(sha2(to_json(sort_array(tokens)), 256)) AS bag"))
     distinct = bags.groupBy("bag").agg(F.first("tokens").alias("tokens"), F.sqrt(F.count("*")).alias("scale"))
-    cells = materialize(postings(distinct).selectExpr("bag", "scale", "token", "tf * scale AS cell"))
-    width = 2 * dimensions
+    cells = materialize(postings(fan_out(distinct, "bag")).selectExpr("bag", "token", "tf * scale AS cell"))
+    width = dimensions + _SPARE_DIRECTIONS
     random_start = f"transform(sequence(1, {width}), i -> hash(i, token) / 2147483648D)"
-    by_bag = _weighted_sums(cells.withColumn("vector", F.expr(random_start)), ["bag", "scale"], width)
+    by_bag = materialize(_weighted_sums(cells.withColumn("vector", F.expr(random_start)), "bag", width))
     energies, axes = _principal_axes(by_bag, width)
     for _ in range(max_steps):
-        by_token = _multiply(cells, by_bag.drop("scale"), axes / np.sqrt(energies), ["token"], width)
+        by_token = _multiply(cells, by_bag, axes / np.sqrt(energies), "token", width)
         earlier, axes = _principal_axes(by_token, width)
-        by_bag = _multiply(cells, by_token, axes / np.sqrt(earlier), ["bag", "scale"], width)
+        by_bag = _multiply(cells, by_token, axes / np.sqrt(earlier), "bag", width)
         energies, axes = _principal_axes(by_bag, width)
         if energies[:dimensions].sum() <= (1 + min_gain) * earlier[:dimensions].sum():
             break
     rotated = _times(by_bag, axes[:, :dimensions], dimensions)
-    embedded = rotated.selectExpr("bag", "transform(vector, x -> x / scale) AS embedding")
+    embedded = rotated.join(distinct.select("bag", "scale"), "bag").selectExpr("bag", "transform(vector, x -> x / scale) AS embedding")
     return join_spread(bags.select("key", "bag"), embedded, ["bag"], "left").selectExpr(
         "key", f"coalesce(embedding, array_repeat(0D, {dimensions})) AS embedding"
     )
 
 
-def _multiply(cells: DataFrame, block: DataFrame, to_orthonormal: np.ndarray, onto: list[str], width: int) -> DataFrame:
-    """Make a block of vectors orthonormal and carry it through the count matrix to the other side."""
-    basis = materialize(_times(block, to_orthonormal, width))
-    return _weighted_sums(join_spread(cells, basis, block.columns[:1]), onto, width)
+def _multiply(cells: DataFrame, block: DataFrame, to_orthonormal: np.ndarray, onto: str, width: int) -> DataFrame:
+    """Carry a block of vectors through the count matrix to the other side, as if it had been made orthonormal."""
+    carried = _weighted_sums(join_spread(cells, block, block.columns[:1]), onto, width)
+    return materialize(_times(carried, to_orthonormal, width))
 
 
-def _weighted_sums(rows: DataFrame, by: list[str], width: int) -> DataFrame:
+def _weighted_sums(rows: DataFrame, by: str, width: int) -> DataFrame:
     sums = ", ".join(f"sum(cell * get(vector, {i}))" for i in range(width))
-    return materialize(rows.groupBy(*by).agg(F.expr(f"array({sums}) AS vector")))
+    return rows.groupBy(by).agg(F.expr(f"array({sums}) AS vector"))
 
 
 def _principal_axes(block: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:

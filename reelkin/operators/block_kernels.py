@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
 # Small blocks are scored together, about this many seats at a time. Large ones go in slices of this many cells.
 PACKED_SEATS = 128
-SLICE_CELLS = 1 << 18
+SLICE_CELLS = 1 << 17
 
 # A token that more than one in this many offered seats hold goes through a matrix product, the others one by one.
 DENSE_SHARE = 32
@@ -40,22 +41,21 @@ class Offers:
         self.entries = entries.where(np.argsort(entries.token))
         self.tokens, self.first, self.holders = np.unique(self.entries.token, return_index=True, return_counts=True)
         self.dense = self.holders * DENSE_SHARE > n_seats
-        self.matrix = self._dense_part(self.entries.where(np.repeat(self.dense, self.holders)), n_seats).T
+        self.matrix = self._dense_part(self.entries.where(np.repeat(self.dense, self.holders)), n_seats).T.copy()
 
     def dot(self, askers: Entries, n_askers: int) -> np.ndarray:
         """The dot product of each asker with each offered seat."""
-        askers = askers.where(np.searchsorted(self.tokens, askers.token, "right") > self._index(askers))
-        dense = self.dense[self._index(askers)]
+        index = np.searchsorted(self.tokens, askers.token)
+        held = np.searchsorted(self.tokens, askers.token, "right") > index
+        askers, index = askers.where(held), index[held]
+        dense = self.dense[index]
         scores = self._dense_part(askers.where(dense), n_askers) @ self.matrix
-        sparse = askers.where(~dense)
-        own, other = _ranges(self.first[self._index(sparse)], self.holders[self._index(sparse)])
+        sparse, index = askers.where(~dense), index[~dense]
+        own, other = _ranges(self.first[index], self.holders[index])
         cells = sparse.seat[own] * scores.shape[1] + self.entries.seat[other]
         np.add.at(scores.reshape(-1), cells, sparse.weight[own] * self.entries.weight[other])
         return scores
 
-    def _index(self, entries: Entries) -> np.ndarray:
-        return np.searchsorted(self.tokens, entries.token)
-
     def _dense_part(self, entries: Entries, n_seats: int) -> np.ndarray:
         columns = self.tokens[self.dense]
         matrix = np.zeros((n_seats, len(columns)))
@@ -112,6 +112,17 @@ def pairs_from_threshold(batches: Batches, threshold: float, as_overlap: bool) -
             yield pa.record_batch([*columns, score], ["key", "neighbor_key", "title", "neighbor_title", "score"])
 
 
+def all_scores(batches: Batches) -> Batches:
+    """The score of every asker with every offered seat of a higher title, zeros included."""
+    for seats in _whole_blocks(batches):
+        titles = seats["title"]
+        rank = pc.rank(titles, tiebreaker="dense").to_numpy()
+        for part in _slices(seats):
+            row, column = np.nonzero((rank[part.askers, None] < rank[part.offered]) & ~part.barred)
+            ends = titles.take(part.askers[row]), titles.take(part.offered[column])
+            yield pa.record_batch([*ends, part.dot()[row, column]], ["title_i", "title_j", "score"])
+
+
 def score_shifts(batches: Batches) -> Batches:
     """Per whole ``score``, how many pairs have it, less how many would have it by their common tokens alone."""
     shifts = np.zeros(1, np.int64)

@@ -24,7 +24,7 @@ def seats(vectors: DataFrame, block: str, asks: bool, offered: bool, n_excluded:
     An asker is never matched with its own title or, if the vectors have that column, with the titles ``excluded``.
     """
     excluded = "excluded" if "excluded" in vectors.columns else "array(title)"
-    title = "title" if offered else "NULL"
+    title = "title" if "title" in vectors.columns else "NULL"
     return vectors.selectExpr(
         "*",
         f"xxhash64({title}) AS title_hash",
@@ -64,6 +64,11 @@ def pairs_in_blocks(seated: DataFrame, threshold: float, as_overlap: bool) -> Da
     return _routed(seated).mapInArrow(kernel, f"key {key}, neighbor_key {key}, title {title}, neighbor_title {title}, score double")
 
 
+def all_in_blocks(seated: DataFrame) -> DataFrame:
+    """``title_i``, ``title_j`` and ``score`` for every asker and every offered seat of its block with a higher title."""
+    return _routed(seated).mapInArrow(block_kernels.all_scores, "title_i string, title_j string, score double")
+
+
 def shifts_in_blocks(seated: DataFrame) -> DataFrame:
     """Signed ``n_pairs`` per ``score`` that move the pairs with a shared rare token to their full score."""
     return _routed(seated).mapInArrow(block_kernels.score_shifts, "score double, n_pairs bigint")

@@ -3,12 +3,14 @@
 This is the Louvain method (Blondel and others, 2008) in bulk steps. Nodes move to the neighboring community that
 gains most, then each community becomes a node of a smaller graph. Modularity discounts links to well-connected
 nodes, so one title that is linked to everything does not pull the catalog onto a single shelf.
+
+Nodes are hashes of titles, in the columns ``title`` and ``neighbor``, which keeps the passes on fixed-width rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.graph import Links, rename_ends
+from reelkin.operators.graph import Links, all_titles, rename_ends
 from reelkin.operators.pair_store import best_scores, both_directions
 from reelkin.operators.skew import join_spread
 from reelkin.sources.scratch import materialize
@@ -17,61 +19,81 @@ from reelkin.sources.scratch import materialize
 _ONE_IN = 4
 
 
-def find_communities(pairs: DataFrame, resolution: float = 1.0, passes: int = 6, min_gain: float = 0.02) -> DataFrame:
+def find_communities(pairs: DataFrame, resolution: float = 1.0, passes: int = 3, min_gain: float = 0.05) -> DataFrame:
     """Per title, its ``community``, named after its best-connected title, and ``community_size``.
 
     A higher ``resolution`` gives more and smaller communities. Each level makes ``passes`` passes, and the search
     ends with the first level that adds less than ``min_gain`` to the modularity. Unlinked titles stand alone.
     """
-    edges = materialize(both_directions(best_scores(pairs.where("score > 0"))).toDF("title", "neighbor", "score"))
-    members = materialize(edges.groupBy("title").agg(F.sum("score").alias("strength")).withColumn("node", F.col("title")))
-    total = members.agg(F.sum("strength")).first()[0]
-    quality = _modularity(edges, total, resolution) if total else None
+    hashed = pairs.where("score > 0").selectExpr("xxhash64(title_i) AS title_i", "xxhash64(title_j) AS title_j", "score")
+    edges = materialize(both_directions(best_scores(hashed)).toDF("title", "neighbor", "score"))
+    nodes = _nodes(edges)
+    members = all_titles(pairs).withColumn("node", F.xxhash64("title"))
+    members = materialize(members.join(nodes.selectExpr("title AS node", "strength"), "node", "left"))
+    total = nodes.agg(F.sum("strength")).first()[0]
+    quality = _modularity(nodes, resolution)
     while total:
-        moves = _local_moves(edges, resolution / total, passes)
-        renamed = rename_ends(edges, moves, ("title", "neighbor"))
-        edges = materialize(renamed.groupBy("title", "neighbor").agg(F.sum("score").alias("score")))
-        gain = _modularity(edges, total, resolution) - quality
+        moves = _local_moves(edges, nodes, resolution / total, passes)
+        merged = rename_ends(edges, moves, ("title", "neighbor")).groupBy("title", "neighbor")
+        edges = materialize(merged.agg(F.sum("score").alias("score")))
+        nodes = _nodes(edges)
+        gain = _modularity(nodes, resolution) - quality
         if gain > 0:
-            moved = join_spread(members, moves.toDF("node", "community"), ["node"])
-            members, quality = moved.selectExpr("title", "strength", "community AS node"), quality + gain
+            moved = join_spread(members, moves.toDF("node", "community"), ["node"], "left")
+            members, quality = moved.selectExpr("title", "strength", "coalesce(community, node) AS node"), quality + gain
         if gain < min_gain:
             break
     members = materialize(members)
     shelves = members.groupBy("node").agg(
         F.expr("min(struct(-strength, title)).title AS community"), F.count("*").alias("community_size")
     )
-    titles = pairs.selectExpr("stack(2, title_i, title_j) AS title").distinct()
-    return titles.join(join_spread(members, shelves, ["node"]), "title", "left").selectExpr(
-        "title", "coalesce(community, title) AS community", "coalesce(community_size, 1) AS community_size"
-    )
+    return join_spread(members, shelves, ["node"]).select("title", "community", "community_size")
 
 
-def _modularity(edges: DataFrame, total: float, resolution: float) -> float:
-    """The modularity of a graph whose nodes are the communities, so that links inside one are loops."""
-    shares = edges.groupBy("title").agg(
-        F.expr(f"sum(if(title = neighbor, score, 0)) / double({total}) AS inside"),
-        F.expr(f"sum(score) / double({total}) AS attached"),
-    )
-    return shares.selectExpr(f"sum(inside - {resolution} * attached * attached)").first()[0]
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``strength``, and the part of it that is ``inside``: the links that merging has made loops."""
+    inside = F.expr("sum(if(title = neighbor, score, 0)) AS inside")
+    return materialize(edges.groupBy("title").agg(F.sum("score").alias("strength"), inside))
+
+
+def _modularity(nodes: DataFrame, resolution: float) -> float | None:
+    expected = f"{resolution} * sum(strength * strength) / sum(strength)"
+    return nodes.selectExpr(f"(sum(inside) - {expected}) / sum(strength)").first()[0]
 
 
-def _local_moves(edges: DataFrame, penalty: float, passes: int) -> DataFrame:
-    """The ``community`` of each node, ``title``, after some passes from a start in which every node is alone."""
-    with Links(edges) as links:
-        nodes = materialize(links.degrees().selectExpr("title", "strength", "title AS community"))
+def _local_moves(edges: DataFrame, nodes: DataFrame, penalty: float, passes: int) -> DataFrame:
+    """The ``community`` of each node. All start by following their best link, then reconsider ``passes`` times."""
+    weighed = join_spread(edges.where("title <> neighbor"), nodes.selectExpr("title AS neighbor", "strength"), ["neighbor"])
+    with Links(weighed) as links:
+        alone = nodes.selectExpr("title", "strength", "title AS community", "strength AS volume")
+        placed = _follow_picks(_best_moves(links, alone, penalty, "true"))
         for step in range(passes):
-            offers = links.leaving(nodes.drop("strength")).where("title <> neighbor")
-            options = (
-                offers.selectExpr("neighbor AS title", "community", "score")
-                .union(nodes.selectExpr("title", "community", "0D"))
-                .groupBy("title", F.col("community").alias("target"))
-                .agg(F.sum("score").alias("pull"))
-            )
-            volumes = nodes.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"))
-            options = join_spread(join_spread(options, nodes, ["title"]), volumes, ["target"])
-            allowed = options.where(f"target = community OR pmod(xxhash64(title, {step}), {_ONE_IN}) > 0")
-            gain = f"pull - double({penalty}) * strength * (volume - if(target = community, strength, 0))"
-            choice = F.expr(f"max(struct({gain}, xxhash64(target), target)).target AS community")
-            nodes = materialize(allowed.groupBy("title", "strength").agg(choice))
-    return nodes.select("title", "community")
+            volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
+            may_move = f"pmod(xxhash64(neighbor, {step}), {_ONE_IN}) > 0"
+            placed = _best_moves(links, join_spread(placed, volumes, ["community"]), penalty, may_move)
+    return placed.select("title", "community")
+
+
+def _follow_picks(picks: DataFrame) -> DataFrame:
+    """Two nodes that pick each other meet under the lower name. Any other node goes where its pick goes."""
+    for destination in ("if(next = title, least(title, community), community)", "next"):
+        ahead = join_spread(picks, picks.selectExpr("title AS community", "community AS next"), ["community"])
+        picks = ahead.selectExpr("title", "strength", f"{destination} AS community")
+    return materialize(picks)
+
+
+def _best_moves(links: Links, placed: DataFrame, penalty: float, may_move: str) -> DataFrame:
+    """Put each node in the community, its own or a neighbor's, where its links most exceed what chance would give."""
+    offers = links.leaving(placed.drop("strength")).where(may_move)
+    options = (
+        offers.selectExpr("neighbor AS title", "strength", "community", "volume", "score", "0D AS own")
+        .union(placed.selectExpr("title", "strength", "community", "volume", "0D", "strength"))
+        .groupBy("title", "community")
+        .agg(
+            F.expr("max(strength) AS strength"),
+            F.expr(f"sum(score) - double({penalty}) * max(strength) * (max(volume) - max(own)) AS gain"),
+        )
+    )
+    # The tiny hashed term settles ties the same way in every run.
+    choice = F.expr("max_by(community, gain + strength * hash(community) * 1e-19D) AS community")
+    return materialize(options.groupBy("title").agg(F.max("strength").alias("strength"), choice))

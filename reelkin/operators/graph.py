@@ -44,13 +44,17 @@ def links_of(pairs: DataFrame) -> Links:
     return Links(both_directions(best_scores(pairs)).toDF("title", "neighbor", "score"))
 
 
+def all_titles(pairs: DataFrame) -> DataFrame:
+    """Each ``title`` at either end of any row, once."""
+    return pairs.selectExpr("stack(2, title_i, title_j) AS title").distinct()
+
+
 def title_families(pairs: DataFrame, min_score: float = 5) -> DataFrame:
     """Per title, the lowest title (``family``) and size of its connected component among links of ``min_score``."""
     edges = best_scores(pairs.where(F.col("score") >= min_score)).select(*PAIR)
-    titles = pairs.selectExpr("stack(2, title_i, title_j) AS title").distinct()
     roots = materialize(connected_components(edges))
     families = roots.groupBy("root").agg(F.min("title").alias("family"), F.count("*").alias("family_size"))
-    return titles.join(join_spread(roots, families, ["root"]), "title", "left").selectExpr(
+    return all_titles(pairs).join(join_spread(roots, families, ["root"]), "title", "left").selectExpr(
         "title", "coalesce(family, title) AS family", "coalesce(family_size, 1) AS family_size"
     )
 

@@ -10,7 +10,7 @@ import regex
 from reelkin import settings
 from reelkin.operators import neighbors
 from reelkin.operators.content import recommend_by_profile, serving_pairs
-from reelkin.operators.pairs import build_pair_table, overlapping_pairs, strong_pairs
+from reelkin.operators.pairs import build_pair_table, join_self_theta, overlapping_pairs, strong_pairs
 from reelkin.operators.plots import plot_neighbors
 from reelkin.operators.recommend import recommend_for_basket
 from reelkin.operators.score_counts import estimate_pair_counts, score_histogram
@@ -77,6 +77,7 @@ def test_overlapping_pairs(table, any_plan):
 def test_complete_pair_table(table, any_limits):
     bags = random_bags(7, 50)
     pairs = [pair[2:] for pair in scored_pairs(bags)]
+    assert_rows(join_self_theta(table(BAGS, bags), "title").select("i.key", "j.key"), [pair[:2] for pair in scored_pairs(bags)])
     assert_rows(build_pair_table(table(BAGS, bags)), pairs)
     assert_rows(build_pair_table(table(BAGS, bags), include_zero=False), [pair for pair in pairs if pair[-1]])
 
