@@ -85,7 +85,9 @@ def fit_vocabulary(spark: SparkSession, data_dir: str, table_dir: str, size: int
 
 def build_neighbors(spark: SparkSession, data_dir: str, store_dir: str, k: int = LIST_LENGTH) -> Outcome:
     """Store every film's tokens and best neighbors, as of the listings delivered so far."""
-    return refresh.build_neighbor_store(*read_tables(spark, data_dir, "films", "film_credits", "film_listings"), store_dir, k)
+    return refresh.build_neighbor_store(
+        *read_tables(spark, data_dir, "films", "film_credits", "film_listings"), store_dir, k
+    )
 
 
 def refresh_neighbors(spark: SparkSession, data_dir: str, store_dir: str, k: int = LIST_LENGTH) -> Outcome:
@@ -95,12 +97,16 @@ def refresh_neighbors(spark: SparkSession, data_dir: str, store_dir: str, k: int
 
 def rebuild(spark: SparkSession, data_dir: str, output_dir: str, k: int = PAGE_SIZE) -> Outcome:
     """Run the chain from raw catalogs to recommendation cards, skipping the stages that are finished."""
-    return rebuild_recommender(*read_tables(spark, data_dir, "film_listings", "film_docs", "film_credits"), output_dir, k)
+    return rebuild_recommender(
+        *read_tables(spark, data_dir, "film_listings", "film_docs", "film_credits"), output_dir, k
+    )
 
 
 def answer_baskets(spark: SparkSession, data_dir: str, output_dir: str, k: int = PAGE_SIZE) -> Outcome:
     """Store recommendation cards for every logged basket."""
-    return serving.answer_baskets(*read_tables(spark, data_dir, "basket_requests", "stored_pairs", "films"), output_dir, k)
+    return serving.answer_baskets(
+        *read_tables(spark, data_dir, "basket_requests", "stored_pairs", "films"), output_dir, k
+    )
 
 
 def answer_searches(spark: SparkSession, data_dir: str, output_dir: str, page_size: int = PAGE_SIZE) -> Outcome:
@@ -108,13 +114,17 @@ def answer_searches(spark: SparkSession, data_dir: str, output_dir: str, page_si
     return serving.answer_searches(*read_tables(spark, data_dir, "search_requests", "films"), output_dir, page_size)
 
 
-def recommend(spark: SparkSession, data_dir: str, titles: Sequence[str], k: int = PAGE_SIZE, combine: str = "last_seen") -> Outcome:
+def recommend(
+    spark: SparkSession, data_dir: str, titles: Sequence[str], k: int = PAGE_SIZE, combine: str = "last_seen"
+) -> Outcome:
     """Recommend cards for one to three titles, from the stored scores."""
     basket = source_literal_rows(spark, [(0, list(titles))], "basket_id bigint, titles array<string>")
     if refused := skipped_baskets(basket).first():
         raise ValueError(f"A basket needs one to three titles: {refused.reason}")
     pairs, films = read_tables(spark, data_dir, "stored_pairs", "films")
-    cards = recommend_for_basket(filter_pairs_touching(from_stored(pairs), titles), films, seeded_baskets(basket), k, combine)
+    cards = recommend_for_basket(
+        filter_pairs_touching(from_stored(pairs), titles), films, seeded_baskets(basket), k, combine
+    )
     return Outcome(cards.drop("basket_id").orderBy("rank"))
 
 
@@ -135,7 +145,12 @@ def query(spark: SparkSession, name: str, data_dir: str) -> Outcome:
 
 
 def stream(
-    spark: SparkSession, name: str, data_dir: str, output_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> Outcome:
     """Run a stream over the files that have arrived or, with an interval such as '1 minute', until it is stopped."""
     job, followed, fixed = _choose(STREAMS, name)

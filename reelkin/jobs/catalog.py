@@ -53,7 +53,9 @@ def upsert_catalog(listings: DataFrame, table_dir: str, rejects_dir: str) -> Out
 
 def ingest_credits(spark: SparkSession, credits_dir: str, table_dir: str, infer_schema: bool = False) -> Outcome:
     """Store one record per film from the credits CSV export, with the state of its embedded JSON."""
-    return Outcome(StoredTable(spark, table_dir).replace(validate_credits(read_credits(spark, credits_dir, infer_schema))))
+    return Outcome(
+        StoredTable(spark, table_dir).replace(validate_credits(read_credits(spark, credits_dir, infer_schema)))
+    )
 
 
 def ingest_document_lines(lines: DataFrame, output_dir: str) -> Outcome:

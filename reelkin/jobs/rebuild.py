@@ -15,7 +15,9 @@ from reelkin.schemas import CARD_COLUMNS
 from reelkin.sources.stored import StoredTable
 
 
-def rebuild_recommender(listings: DataFrame, docs: DataFrame, credits: DataFrame, output_dir: str, k: int = PAGE_SIZE) -> Outcome:
+def rebuild_recommender(
+    listings: DataFrame, docs: DataFrame, credits: DataFrame, output_dir: str, k: int = PAGE_SIZE
+) -> Outcome:
     """Store the merged ``catalog``, the ``pairs`` that serving needs and each title's ``recommendations``.
 
     Each stage reads only stored tables and is skipped if its own exists, so running again with the same folder

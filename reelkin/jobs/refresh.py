@@ -70,7 +70,9 @@ def _newer_bags(stored: DataFrame, credits: DataFrame, listings: DataFrame) -> D
     bags = tokens_from_json_columns(current, credits).join(_revisions(current), "key")
     compared = bags.join(stored.selectExpr("key", "struct(title, tokens, revision) AS old"), "key", "left")
     newer = compared.where("old.revision IS NULL OR revision > old.revision")
-    return materialize(newer.selectExpr("* EXCEPT (old)", "NOT (title <=> old.title AND tokens <=> old.tokens) AS changed"))
+    return materialize(
+        newer.selectExpr("* EXCEPT (old)", "NOT (title <=> old.title AND tokens <=> old.tokens) AS changed")
+    )
 
 
 def _changed_lists(old: DataFrame, unchanged: DataFrame, changed: DataFrame, k: int) -> DataFrame:

@@ -12,7 +12,9 @@ from reelkin.sources.scratch import materialize
 from reelkin.sources.stored import StoredTable
 
 
-def answer_baskets(requests: DataFrame, pairs: DataFrame, films: DataFrame, output_dir: str, k: int = PAGE_SIZE) -> Outcome:
+def answer_baskets(
+    requests: DataFrame, pairs: DataFrame, films: DataFrame, output_dir: str, k: int = PAGE_SIZE
+) -> Outcome:
     """Store the cards recommended to each basket in ``answers``, and the baskets of the wrong size in ``skipped``."""
     spark = requests.sparkSession
     baskets = baskets_on_route(requests, GENERATE)

@@ -43,7 +43,9 @@ def embed_bags(bags: DataFrame, dimensions: int = 32, min_gain: float = 0.005, m
         if energies[:dimensions].sum() <= (1 + min_gain) * earlier[:dimensions].sum():
             break
     rotated = _times(by_bag, axes[:, :dimensions], dimensions)
-    embedded = rotated.join(distinct.select("bag", "scale"), "bag").selectExpr("bag", "transform(vector, x -> x / scale) AS embedding")
+    embedded = rotated.join(distinct.select("bag", "scale"), "bag").selectExpr(
+        "bag", "transform(vector, x -> x / scale) AS embedding"
+    )
     return join_spread(bags.select("key", "bag"), embedded, ["bag"], "left").selectExpr(
         "key", f"coalesce(embedding, array_repeat(0D, {dimensions})) AS embedding"
     )

@@ -26,7 +26,9 @@ def fit_field_weights(names: DataFrame, pairs: DataFrame, baskets: DataFrame, pe
     the 5 x 5 normal equations. The result has ``feature``, ``weight`` and ``n_examples``.
     """
     films = dedup_by_key(names, ["title"], "key")
-    films = materialize(films.select("title", F.struct(*(normalize_spaces(f).alias(f) for f in FILM_FIELDS)).alias("film")))
+    films = materialize(
+        films.select("title", F.struct(*(normalize_spaces(f).alias(f) for f in FILM_FIELDS)).alias("film"))
+    )
     stored = materialize(lower_title_first(pairs.select(*PAIR).where("title_i <> title_j")).distinct())
     examples = stored.join(listed_together(stored, baskets).withColumn("picked", F.lit(1.0)), list(PAIR), "left")
     examples = fan_out(settle(examples), *PAIR)
@@ -53,7 +55,9 @@ def listed_together(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     for end in "ij":
         pairs = join_spread(pairs, counts.toDF(f"title_{end}", f"n_{end}"), [f"title_{end}"])
     # A pair visits the long baskets of its less requested title and looks for the other one there.
-    probes = pairs.selectExpr(*PAIR, "if(n_i <= n_j, title_i, title_j) AS title", "if(n_i <= n_j, title_j, title_i) AS other")
+    probes = pairs.selectExpr(
+        *PAIR, "if(n_i <= n_j, title_i, title_j) AS title", "if(n_i <= n_j, title_j, title_i) AS other"
+    )
     visited = join_tiled(settle(probes), entries, ["title"])
     in_long = visited.join(entries.withColumnRenamed("title", "other"), ["basket_id", "other"], "left_semi")
     return in_short.union(in_long.select(*PAIR)).distinct()

@@ -39,4 +39,6 @@ def predict_genres(docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MODEL_WORDS)
         model = Pipeline(stages=[counter, NaiveBayes(labelCol="target", smoothing=smoothing)]).fit(examples)
         guessed = model.transform(plots)
-    return guessed.select("doc_oid", "label", "data_split", F.get(genres, F.col("prediction").cast("int")).alias("predicted"))
+    return guessed.select(
+        "doc_oid", "label", "data_split", F.get(genres, F.col("prediction").cast("int")).alias("predicted")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.baskets import seed_pairs
 from reelkin.operators.pair_store import PAIR, both_directions
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, top_k
-from reelkin.operators.skew import hot_keys, join_spread, join_tiled, settle
+from reelkin.operators.skew import join_spread, join_tiled, settle
 from reelkin.sources.scratch import materialize
 
 # Seeds are never empty, so the empty title can stand for the list of popular titles that every visitor consults.
@@ -26,10 +26,12 @@ def recommend_to_visitors(baskets: DataFrame, k: int = PAGE_SIZE, caution: float
     baskets = materialize(baskets.where("visitor_id IS NOT NULL").select("visitor_id", "seeds"))
     picks = materialize(baskets.selectExpr("visitor_id", "explode(seeds) AS title").distinct())
     ties = materialize(_ties(baskets, picks, caution))
-    placed = number_rows(ties, ["seed"], "score DESC, title", "place", large_groups=hot_keys(ties, ["seed"]) is not None)
+    placed = number_rows(ties, ["seed"], "score DESC, title", "place")
     tiers = placed.selectExpr("seed", f"{_tier('place', k)} AS tier", "title", "score")
     visitors = picks.groupBy("visitor_id").agg(F.expr(f"{_tier(f'count(*) + {k}', k)} AS last_tier"))
-    consulted = join_spread(picks, visitors, ["visitor_id"]).unionByName(visitors.selectExpr("*", f"{_EVERYONE} AS title"))
+    consulted = join_spread(picks, visitors, ["visitor_id"]).unionByName(
+        visitors.selectExpr("*", f"{_EVERYONE} AS title")
+    )
     consulted = consulted.selectExpr("visitor_id", "title AS seed", "explode(sequence(0, last_tier)) AS tier")
     offers = join_tiled(settle(consulted), settle(tiers), ["seed", "tier"]).select("visitor_id", "title", "score")
     best = (

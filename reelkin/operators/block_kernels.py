@@ -78,7 +78,10 @@ class Slice(NamedTuple):
 
 
 def best_per_seat(batches: Batches, k: int, decimals: int) -> Batches:
-    """For each asking seat, its ``key`` and the ``k`` best offered ``entries``. Ties go to the earlier seat."""
+    """For each asking seat, its ``key`` and the ``k`` best offered ``entries``. Ties go to the earlier seat.
+
+    An entry starts with its ``cost``, the rounded score negated, so that entries sort in the order of a list.
+    """
     for seats in _whole_blocks(batches):
         found = []
         for part in _slices(seats):
@@ -90,7 +93,8 @@ def best_per_seat(batches: Batches, k: int, decimals: int) -> Batches:
             found.append((part.askers[row], part.offered[best[row, place]], scores[row, best[row, place]]))
         if found:
             asker, neighbor, score = map(np.concatenate, zip(*found, strict=True))
-            fields = (0 - np.rint(score * 10.0**decimals), seats["title"].take(neighbor), seats["key"].take(neighbor), score)
+            cost = 0 - np.rint(score * 10.0**decimals)
+            fields = cost, seats["title"].take(neighbor), seats["key"].take(neighbor), score
             entries = pa.StructArray.from_arrays(fields, ("cost", "neighbor_title", "neighbor_key", "score"))
             askers, starts = np.unique(asker, return_index=True)
             lists = pa.ListArray.from_arrays(np.append(starts, len(asker)).astype(np.int32), entries)
@@ -164,7 +168,8 @@ def _slices(seats: pa.RecordBatch) -> Iterator[Slice]:
         return
     excluded = seats["excluded_hashes"].flatten().to_numpy().reshape(len(seats), -1)
     sizes = seats["tokens"].value_lengths().to_numpy()
-    firsts, token, weight = np.cumsum(sizes) - sizes, *(seats[name].flatten().to_numpy() for name in ("tokens", "weights"))
+    firsts = np.cumsum(sizes) - sizes
+    token, weight = (seats[name].flatten().to_numpy() for name in ("tokens", "weights"))
 
     def entries_of(rows: np.ndarray) -> Entries:
         seat, cell = _ranges(firsts[rows], sizes[rows])

@@ -52,7 +52,9 @@ def best_in_blocks(seated: DataFrame, k: int, decimals: int) -> DataFrame:
 def merge_entries(lists: DataFrame, k: int) -> DataFrame:
     """Merge each key's few lists of ``entries`` into ranked rows. A neighbor listed twice keeps its better entry."""
     merged = fan_out(lists, "key").groupBy("key").agg(F.expr("sort_array(flatten(collect_list(entries))) AS entries"))
-    firsts = f"transform(slice(array_distinct(keys), 1, {k}), neighbor -> entries[int(array_position(keys, neighbor)) - 1])"
+    firsts = (
+        f"transform(slice(array_distinct(keys), 1, {k}), neighbor -> entries[int(array_position(keys, neighbor)) - 1])"
+    )
     ranked = merged.selectExpr("key", f"posexplode(transform(array(entries.neighbor_key), keys -> {firsts})[0])")
     return ranked.selectExpr("key", "pos + 1 AS rank", "col.neighbor_key", "col.neighbor_title", "col.score")
 
@@ -61,11 +63,13 @@ def pairs_in_blocks(seated: DataFrame, threshold: float, as_overlap: bool) -> Da
     """The pairs that reach a threshold in the blocks of rare tokens, each once, with the lower title first."""
     key, title = _types(seated)
     kernel = partial(block_kernels.pairs_from_threshold, threshold=threshold, as_overlap=as_overlap)
-    return _routed(seated).mapInArrow(kernel, f"key {key}, neighbor_key {key}, title {title}, neighbor_title {title}, score double")
+    return _routed(seated).mapInArrow(
+        kernel, f"key {key}, neighbor_key {key}, title {title}, neighbor_title {title}, score double"
+    )
 
 
 def all_in_blocks(seated: DataFrame) -> DataFrame:
-    """``title_i``, ``title_j`` and ``score`` for every asker and every offered seat of its block with a higher title."""
+    """``title_i``, ``title_j`` and ``score`` for each asker and offered seat of its block with a higher title."""
     return _routed(seated).mapInArrow(block_kernels.all_scores, "title_i string, title_j string, score double")
 
 

@@ -70,7 +70,9 @@ def search_buckets(askers: DataFrame, members: DataFrame, search: Search, has_ho
 
 def _bucket_leaders(members: DataFrame, search: Search, has_hot_title: bool) -> DataFrame:
     """Per bucket and ``kind`` of weights, the ``leaders``, and whether they are ``enough`` to fill any list."""
-    seated = buckets_of(fan_out(members.select("common", "title", "key"), "key")).withColumn("kind", F.xxhash64("weights"))
+    seated = buckets_of(fan_out(members.select("common", "title", "key"), "key")).withColumn(
+        "kind", F.xxhash64("weights")
+    )
     leaders = (
         leading(seated, ["bucket", "kind"], search, has_hot_title)
         .groupBy("bucket", "kind")
@@ -92,7 +94,9 @@ def _probes(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
     budget = 4 * ROWS_PER_TASK.get(signatures.sparkSession)
     frontier, found, occupied = in_empty_bucket(signatures), [], None
     while True:
-        rows, longest, subsets = frontier.selectExpr("count(*)", "max(size(common))", "sum(pow(2, size(common)))").first()
+        rows, longest, subsets = frontier.selectExpr(
+            "count(*)", "max(size(common))", "sum(pow(2, size(common)))"
+        ).first()
         if not rows or (longest <= _MAX_LISTED_TOKENS and subsets <= budget + (8 if found else 128) * rows):
             return reduce(DataFrame.unionByName, found, buckets_of(frontier))
         if occupied is None:

@@ -25,7 +25,9 @@ def find_communities(pairs: DataFrame, resolution: float = 1.0, passes: int = 3,
     A higher ``resolution`` gives more and smaller communities. Each level makes ``passes`` passes, and the search
     ends with the first level that adds less than ``min_gain`` to the modularity. Unlinked titles stand alone.
     """
-    hashed = pairs.where("score > 0").selectExpr("xxhash64(title_i) AS title_i", "xxhash64(title_j) AS title_j", "score")
+    hashed = pairs.where("score > 0").selectExpr(
+        "xxhash64(title_i) AS title_i", "xxhash64(title_j) AS title_j", "score"
+    )
     edges = materialize(both_directions(best_scores(hashed)).toDF("title", "neighbor", "score"))
     nodes = _nodes(edges)
     members = all_titles(pairs).withColumn("node", F.xxhash64("title"))
@@ -40,7 +42,8 @@ def find_communities(pairs: DataFrame, resolution: float = 1.0, passes: int = 3,
         gain = _modularity(nodes, resolution) - quality
         if gain > 0:
             moved = join_spread(members, moves.toDF("node", "community"), ["node"], "left")
-            members, quality = moved.selectExpr("title", "strength", "coalesce(community, node) AS node"), quality + gain
+            members = moved.selectExpr("title", "strength", "coalesce(community, node) AS node")
+            quality += gain
         if gain < min_gain:
             break
     members = materialize(members)
@@ -63,7 +66,9 @@ def _modularity(nodes: DataFrame, resolution: float) -> float | None:
 
 def _local_moves(edges: DataFrame, nodes: DataFrame, penalty: float, passes: int) -> DataFrame:
     """The ``community`` of each node. All start by following their best link, then reconsider ``passes`` times."""
-    weighed = join_spread(edges.where("title <> neighbor"), nodes.selectExpr("title AS neighbor", "strength"), ["neighbor"])
+    weighed = join_spread(
+        edges.where("title <> neighbor"), nodes.selectExpr("title AS neighbor", "strength"), ["neighbor"]
+    )
     with Links(weighed) as links:
         alone = nodes.selectExpr("title", "strength", "title AS community", "strength AS volume")
         placed = _follow_picks(_best_moves(links, alone, penalty, "true"))

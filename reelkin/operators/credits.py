@@ -42,14 +42,18 @@ def unpack_credits(credits: DataFrame) -> DataFrame:
 def unpack_tags(films: DataFrame, n_used: int = 3) -> DataFrame:
     """One row per film and non-null keyword or genre entry. ``used`` marks those that become tokens."""
     lists = films.select(
-        "id", parse_json_array("keywords", TAG_LIST).alias("keyword"), parse_json_array("genres", TAG_LIST).alias("genre")
+        "id",
+        parse_json_array("keywords", TAG_LIST).alias("keyword"),
+        parse_json_array("genres", TAG_LIST).alias("genre"),
     ).unpivot("id", ["keyword", "genre"], "kind", "entries")
     named_positions = "array_compact(transform(entries, (entry, pos) -> if(entry.name <> '', pos, NULL)))"
     marked = lists.withColumn("used_positions", F.expr(f"slice({named_positions}, 1, {n_used})"))
     return (
         marked.selectExpr("id", "kind", "used_positions", "posexplode(entries) AS (pos, entry)")
         .where("entry IS NOT NULL")
-        .selectExpr("id", "kind", "pos", "entry.id AS tag_id", "entry.name", "array_contains(used_positions, pos) AS used")
+        .selectExpr(
+            "id", "kind", "pos", "entry.id AS tag_id", "entry.name", "array_contains(used_positions, pos) AS used"
+        )
     )
 
 

@@ -16,7 +16,7 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 class Links:
-    """Links in both directions (``title``, ``neighbor``, ``score``), laid out once for a loop that keeps joining them."""
+    """Links in both directions (``title``, ``neighbor``, ``score``), laid out once for a loop to join."""
 
     def __init__(self, directed: DataFrame):
         self.table = materialize(directed)
@@ -26,7 +26,8 @@ class Links:
     def leaving(self, state: DataFrame) -> DataFrame:
         """Join one row per ``title`` to the links that leave it. Only ``state`` moves; a hub spans many tasks."""
         keys = self._salting.join_keys
-        return self._layout.join(fan_out(self._salting.replicate(state), *keys).hint("shuffle_hash"), keys).drop("_salt")
+        routed = fan_out(self._salting.replicate(state), *keys)
+        return self._layout.join(routed.hint("shuffle_hash"), keys).drop("_salt")
 
     def degrees(self) -> DataFrame:
         """Per title, ``n_links`` and their total score, ``strength``."""
@@ -68,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, merges = materialize(edges), []
     while not merges or not edges.isEmpty():
-        merges.append(_local_roots(edges, seed=len(merges)))
+        merges.append(_local_roots(edges, step=len(merges)))
         edges = materialize(lower_title_first(rename_ends(edges, merges[-1])).where("title_i <> title_j").distinct())
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -77,10 +78,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, step: int) -> DataFrame:
     """Point each title at the first of itself and its neighbors in a hashed order, then follow the pointers on."""
-    first = f"min(least(struct(xxhash64(seed, {seed}) AS h, seed AS t), struct(xxhash64(title, {seed}) AS h, title AS t))).t"
-    pointers = materialize(both_directions(edges).groupBy("seed").agg(F.expr(first)).toDF("title", "root"))
+    ends = (
+        F.struct(F.xxhash64(end, F.lit(step)).alias("place"), F.col(end).alias("name")) for end in ("seed", "title")
+    )
+    first = F.min(F.least(*ends))["name"]
+    pointers = materialize(both_directions(edges).groupBy("seed").agg(first).toDF("title", "root"))
     roots = pointers
     for _ in range(2):
         roots = join_spread(roots, pointers.toDF("root", "next"), ["root"]).selectExpr("title", "next AS root")
@@ -105,7 +109,9 @@ def hop_distances(pairs: DataFrame, start: str, min_score: float = 4) -> DataFra
             # In an undirected graph, a visited neighbor can only be on this level or the one before.
             for level in levels[-2:]:
                 offers = offers.union(level.selectExpr("title", "NULL"))
-            reached = offers.groupBy("title").agg(F.min("via").alias("previous_title"), F.expr("any(via IS NULL) AS seen"))
+            reached = offers.groupBy("title").agg(
+                F.min("via").alias("previous_title"), F.expr("any(via IS NULL) AS seen")
+            )
             level, totals = checkpoint_with_totals(reached.where("NOT seen").drop("seen"), "count(*) AS size")
             if not totals.size:
                 break
@@ -142,7 +148,9 @@ def centrality(pairs: DataFrame, tolerance: float = 1e-8, max_steps: int = 200)
     with links_of(pairs.where("score > 0")) as links:
         degrees, totals = checkpoint_with_totals(links.degrees(), "count(*) AS titles")
         floor = RESTART_CHANCE / max(totals.titles, 1)
-        state = degrees.selectExpr("*", "0D AS centrality", f"double({floor}) AS residual", "0D AS heading", "0D AS pull")
+        state = degrees.selectExpr(
+            "*", "0D AS centrality", f"double({floor}) AS residual", "0D AS heading", "0D AS pull"
+        )
         step_size = previous_norm = None
         for _ in range(max_steps):
             state, totals = checkpoint_with_totals(

@@ -40,7 +40,9 @@ def parse_document_lines(lines: DataFrame) -> DataFrame:
         oid = string_at(value, "$._id['$oid']")
         is_object = value.isNotNull() & opens_object("line_text")
         status = F.when(oid.isNotNull(), "ok").when(is_object, "no_id").otherwise("unreadable")
-        values = (F.try_variant_get(value, f"$.{field}", kind).alias(column) for column, field, kind in _DOCUMENT_FIELDS)
+        values = (
+            F.try_variant_get(value, f"$.{field}", kind).alias(column) for column, field, kind in _DOCUMENT_FIELDS
+        )
         document = F.when(oid.isNotNull(), F.struct(oid.alias("doc_oid"), *values))
         return F.struct(status.alias("status"), document.alias("document"))
 

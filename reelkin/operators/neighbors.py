@@ -19,7 +19,7 @@ from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
 from reelkin.operators.buckets import Search, leading, search_buckets
 from reelkin.operators.ranking import LIST_LENGTH, top_k
 from reelkin.operators.signatures import SIGNATURE, CommonTokens, count_vectors, fold_vectors, rare_token_seats
-from reelkin.operators.skew import Salting, hot_keys, join_spread, join_tiled, task_count
+from reelkin.operators.skew import Salting, has_hot_key, join_spread, join_tiled, task_count
 from reelkin.operators.vocabulary import with_rarity
 from reelkin.settings import BLOCK_SIZE, FEW_BEARERS
 from reelkin.sources.scratch import materialize
@@ -33,22 +33,26 @@ _REPRESENTATIVE_BLOCKS = 8
 
 def all_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` best items of another title by the dot product of token counts. Zero scores fill the list."""
-    return merge_entries(_candidates(_corpus(count_vectors(bags)), None, Search(k)), k)
+    return _among_themselves(count_vectors(bags), Search(k))
 
 
 def cosine_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each item's ``k`` best items of another title by true cosine, to nine places, among those it shares a token with."""
-    measured = count_vectors(bags).selectExpr("*", "sqrt(aggregate(terms, 0D, (sum, t) -> sum + t.weight * t.weight)) AS length")
-    unit = measured.selectExpr("key", "title", "transform(terms, t -> struct(t.token, t.weight / length AS weight)) AS terms")
-    lists = merge_entries(_candidates(_corpus(unit), None, Search(k, decimals=9)), k)
+    """Each item's ``k`` best items of another title with a positive cosine, compared to nine places."""
+    length = "sqrt(aggregate(terms, 0D, (total, t) -> total + t.weight * t.weight)) AS length"
+    unit_terms = "transform(terms, t -> struct(t.token, t.weight / length AS weight)) AS terms"
+    vectors = count_vectors(bags).selectExpr("*", length).selectExpr("key", "title", unit_terms)
+    lists = _among_themselves(vectors, Search(k, decimals=9))
     return lists.where("score > 0").withColumn("score", F.expr("least(score, 1D)"))
 
 
 def rarity_weighted_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each item's ``k`` best items with a positive score, to six places, when counts are weighted by ln(items / holders)."""
+    """Each item's ``k`` best items of another title when counts are weighted by ln(items / holders of the token).
+
+    Only positive scores count, and they are compared to six places.
+    """
     bags = materialize(bags)
     weighted = with_rarity(postings(bags), bags.count()).selectExpr("key", "title", "token", "tf * idf AS weight")
-    return merge_entries(_candidates(_corpus(fold_vectors(weighted)), None, Search(k, decimals=6)), k).where("score > 0")
+    return _among_themselves(fold_vectors(weighted), Search(k, decimals=6)).where("score > 0")
 
 
 def neighbors_among(askers: DataFrame, bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -99,13 +103,17 @@ def as_film_lists(lists: DataFrame) -> DataFrame:
     return lists.withColumnsRenamed({"key": "id", "neighbor_key": "neighbor_id"})
 
 
+def _among_themselves(vectors: DataFrame, search: Search) -> DataFrame:
+    return merge_entries(_candidates(_corpus(vectors), None, search), search.k)
+
+
 def _corpus(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.where("title IS NOT NULL").select("key", "title", "terms"))
 
 
 def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) -> DataFrame:
     """A few lists of ``entries`` per query that together hold its top k. Without ``queries``, the corpus asks."""
-    common, has_hot_title = CommonTokens.of(corpus), hot_keys(corpus, ["title"]) is not None
+    common, has_hot_title = CommonTokens.of(corpus), has_hot_key(corpus, ["title"])
     items = common.split(corpus)
     if queries is None:
         askers, seated = items.withColumn("excluded", F.array("title")), rare_token_seats(items)
@@ -148,5 +156,7 @@ def _scan(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
     parts = fold_vectors(join_tiled(queries.withColumn("hash", F.xxhash64("token")), held, ["hash"]).drop("hash"))
     asking = seats(parts, "home", asks=True, offered=False, n_excluded=search.n_excluded)
     offered = seats(dealt, "home", asks=False, offered=True, n_excluded=search.n_excluded)
-    found = best_in_blocks(asking.union(offered), search.k, search.decimals).selectExpr("key", "explode(entries) AS entry")
+    found = best_in_blocks(asking.union(offered), search.k, search.decimals).selectExpr(
+        "key", "explode(entries) AS entry"
+    )
     return top_k(found, ["key"], "entry", search.k).selectExpr("key", "array(entry) AS entries")

@@ -135,7 +135,9 @@ def rescore_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     title that would be quadratic, so its best bag is found by a neighbor search instead.
     """
     few = FEW_BEARERS.get(bags.sparkSession)
-    variants = materialize(bags.where("title IS NOT NULL").selectExpr("title", "sort_array(tokens) AS tokens").distinct())
+    variants = materialize(
+        bags.where("title IS NOT NULL").selectExpr("title", "sort_array(tokens) AS tokens").distinct()
+    )
     titles = materialize(
         top_k(variants, ["title"], "tokens", few + 1)
         .groupBy("title")
@@ -161,5 +163,7 @@ def _best_in_crowd(pairs: DataFrame, variants: DataFrame) -> DataFrame:
     members = join_spread(variants.toDF("crowd", "tokens"), pairs.select("crowd").distinct(), ["crowd"], "left_semi")
     askers = join_tiled(pairs, variants, ["title"])
     askers = materialize(askers.selectExpr("monotonically_increasing_id() AS key", "crowd", "title", scoped))
-    nearest = neighbors_among(askers, members.selectExpr("monotonically_increasing_id() AS key", "crowd AS title", scoped), 1)
+    nearest = neighbors_among(
+        askers, members.selectExpr("monotonically_increasing_id() AS key", "crowd AS title", scoped), 1
+    )
     return best_scores(askers.join(nearest, "key").selectExpr("crowd AS title_i", "title AS title_j", "score"))

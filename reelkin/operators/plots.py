@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.tokens import words
 from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
-from reelkin.operators.ranking import top_k
+from reelkin.operators.ranking import row_number, top_k
 from reelkin.operators.skew import fan_out
 from reelkin.operators.vocabulary import with_rarity
 from reelkin.settings import BLOCK_SIZE
@@ -26,21 +26,23 @@ def plot_neighbors(docs: DataFrame, k: int = 10, champions: int = 512, compariso
     """
     vectors = plot_vectors(docs)
     lists = merge_entries(best_in_blocks(_champion_seats(vectors, champions, comparisons), k, _DECIMALS), k)
-    cosine = f"least(rint(score * 1e{_DECIMALS}D) / 1e{_DECIMALS}D, 1D) AS cosine"
-    return lists.selectExpr("key AS doc_oid", "rank", "neighbor_key AS neighbor_oid", cosine).where("cosine > 0")
+    ranked = lists.where("score > 0").withColumn("rank", row_number(["key"], "score DESC, neighbor_key"))
+    return ranked.selectExpr("key AS doc_oid", "rank", "neighbor_key AS neighbor_oid", "least(score, 1D) AS cosine")
 
 
 def plot_vectors(docs: DataFrame) -> DataFrame:
-    """Unit vectors, stored: per ``key``, the ``terms`` it shares with other plots, heaviest first, with their holders."""
+    """Stored unit vectors: per ``key``, the ``terms`` it shares with other plots, heaviest first, with holders."""
     texts = fan_out(docs.selectExpr("doc_oid AS key", "plot"), "key")
-    counts = texts.select("key", F.explode(words("plot")).alias("word")).groupBy("key", F.xxhash64("word").alias("token"))
+    uses = texts.select("key", F.explode(words("plot")).alias("word"))
+    counts = materialize(uses.groupBy("key", F.xxhash64("word").alias("token")).count())
     n_plots = docs.where(F.col("plot").rlike(r"\p{L}")).count()
-    weighted = with_rarity(materialize(counts.count()), n_plots).where("idf > 0").withColumn("weight", F.expr("count * idf"))
+    weighted = with_rarity(counts, n_plots).where("idf > 0").withColumn("weight", F.expr("count * idf"))
     plots = weighted.groupBy("key").agg(
         F.expr("sqrt(sum(weight * weight)) AS length"),
         F.expr("sort_array(collect_list(struct(weight, token, holders)) FILTER (WHERE holders > 1), false) AS terms"),
     )
-    return materialize(plots.selectExpr("key", "transform(terms, t -> struct(t.weight / length AS weight, t.token, t.holders)) AS terms"))
+    unit_terms = "transform(terms, t -> struct(t.weight / length AS weight, t.token, t.holders)) AS terms"
+    return materialize(plots.selectExpr("key", unit_terms))
 
 
 def _champion_seats(vectors: DataFrame, champions: int, comparisons: int) -> DataFrame:
@@ -52,6 +54,8 @@ def _champion_seats(vectors: DataFrame, champions: int, comparisons: int) -> Dat
     )
     askers = vectors.selectExpr("key", "key AS title", "terms", f"inline(slice(terms, 1, {consulted}))")
     chosen = top_k(vectors.selectExpr("key", "inline(terms)"), ["token"], "weight DESC, key", champions)
-    offered = chosen.join(vectors.hint("merge"), "key").selectExpr("*", "key AS title", f"explode(sequence(0, {parts} - 1)) AS part")
+    offered = chosen.join(vectors.hint("merge"), "key").selectExpr(
+        "*", "key AS title", f"explode(sequence(0, {parts} - 1)) AS part"
+    )
     asking = seats(askers, f"xxhash64(token, pmod(hash(key), {parts}))", asks=True, offered=False)
     return asking.union(seats(offered, "xxhash64(token, part)", asks=False, offered=True))

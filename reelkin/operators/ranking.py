@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import join_spread, row_hash, task_count
+from reelkin.operators.skew import has_hot_key, join_spread, row_hash, task_count
 from reelkin.sources.scratch import materialize
 
 LIST_LENGTH = 20
@@ -45,12 +45,15 @@ def sort_by(df: DataFrame, order: str) -> DataFrame:
     return df.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=df)
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: str, name: str, large_groups: bool) -> DataFrame:
+def number_rows(df: DataFrame, by: Sequence[str], order: str, name: str, large_groups: bool | None = None) -> DataFrame:
     """Number all rows of each group from 1, as ``bigint``. The ``by`` columns must not be null.
 
     With ``large_groups``, a range sort spreads each group over as many partitions as it needs. A row's number is
-    then its place in its partition plus the size of the group's earlier runs.
+    then its place in its partition plus the size of the group's earlier runs. Unless the caller says whether
+    there are large groups, their sizes are counted.
     """
+    if large_groups is None:
+        large_groups = not by or has_hot_key(df, by)
     if not large_groups:
         return df.withColumn(name, row_number(by, order).cast("bigint"))
     ranged = sort_by(materialize(df), ", ".join([*by, order]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.baskets import MAX_SEEDS, without_blanks
 from reelkin.operators.pair_store import BEST_PAIR_FIRST, PAIR, TOP_PAIRS, both_directions, lower_title_first
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, row_number, top_k
-from reelkin.operators.skew import hot_keys, join_spread, join_tiled, settle
+from reelkin.operators.skew import has_hot_key, join_spread, join_tiled, settle
 from reelkin.schemas import CARD_COLUMNS
 from reelkin.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ def merge_seed_scores(edges: DataFrame, k: int = PAGE_SIZE, combine: str = "last
 def join_lookup_cards(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ranked cards for each basket's scored titles. Unknown titles drop out and shared ones give several cards."""
     cards = join_tiled(settle(scored.select("basket_id", "title", "score")), catalog.select(*CARD_COLUMNS), ["title"])
-    long_lists = hot_keys(catalog, ["title"]) is not None
+    long_lists = has_hot_key(catalog, ["title"])
     ranked = number_rows(cards, ["basket_id"], "score DESC, title, id", "rank", large_groups=long_lists)
     return ranked.selectExpr("basket_id", "int(rank) AS rank", *CARD_COLUMNS, "score")
 
@@ -92,7 +92,7 @@ def best_candidates(pairs: DataFrame, baskets: DataFrame, k: int = PAGE_SIZE) ->
 
 
 def top_pairs_for_baskets(pairs: DataFrame, baskets: DataFrame, max_seeds: int = 2, k: int = TOP_PAIRS) -> DataFrame:
-    """Per basket, the ``k`` best stored rows that touch one of its first ``max_seeds`` ``titles``. Copies each count."""
+    """Per basket, the ``k`` best stored rows that touch one of its first ``max_seeds`` titles. Copies count."""
     by_end = pairs.selectExpr(*PAIR, "score", "explode(array_distinct(array(title_i, title_j))) AS seed")
     best_rows = top_k(by_end, ["seed"], BEST_PAIR_FIRST, k).drop("rank")
     seeds = baskets.selectExpr("basket_id", f"array_distinct(array_compact(slice(titles, 1, {max_seeds}))) AS seeds")

@@ -73,7 +73,9 @@ def title_pair_counts(items: DataFrame) -> tuple[int, int]:
     return (n, (n * n - int(squares)) // 2) if n else (0, 0)
 
 
-def estimate_pair_counts(bags: DataFrame, min_scores: tuple[int, ...] = (1, 2, 3), sample_size: int = 250_000) -> DataFrame:
+def estimate_pair_counts(
+    bags: DataFrame, min_scores: tuple[int, ...] = (1, 2, 3), sample_size: int = 250_000
+) -> DataFrame:
     """Per ``min_score``, the exact ``n_all_pairs`` and ``est_pairs``, how many of them reach that score.
 
     The estimate scales up the exact histogram of a uniform sample of items, so its cost stops growing at
@@ -85,8 +87,12 @@ def estimate_pair_counts(bags: DataFrame, min_scores: tuple[int, ...] = (1, 2, 3
     if n_items > sample_size:
         sample = materialize(bags.sample(sample_size / n_items, seed=0))
         _, n_sampled_pairs = title_pair_counts(sample)
-    reached = score_histogram(sample).withColumn("min_score", F.explode(F.lit(list(min_scores)))).where("score >= min_score")
-    floor = source_literal_rows(bags.sparkSession, [(score, 0) for score in min_scores], "min_score int, n_pairs bigint")
+    reached = (
+        score_histogram(sample).withColumn("min_score", F.explode(F.lit(list(min_scores)))).where("score >= min_score")
+    )
+    floor = source_literal_rows(
+        bags.sparkSession, [(score, 0) for score in min_scores], "min_score int, n_pairs bigint"
+    )
     scale = n_pairs / max(n_sampled_pairs, 1)
     return (
         floor.unionByName(reached.drop("score"))
@@ -107,7 +113,9 @@ def score_totals(bags: DataFrame) -> DataFrame:
     own_title = terms.groupBy("title", "token").agg(F.sum("tf").alias("in_title"), F.count("*").alias("bearers"))
     totals = terms.groupBy("token").agg(F.sum("tf").alias("in_catalog"))
     joined = join_spread(terms, own_title.where("bearers > 1").drop("bearers"), ["title", "token"], "left")
-    parts = join_spread(joined, totals, ["token"]).withColumn("part", F.expr("tf * (in_catalog - coalesce(in_title, tf))"))
+    parts = join_spread(joined, totals, ["token"]).withColumn(
+        "part", F.expr("tf * (in_catalog - coalesce(in_title, tf))")
+    )
     sums = parts.groupBy("key", "title").agg(
         F.expr("sum(if(token = '', part, 0)) AS n_pairs"), F.expr("sum(if(token = '', 0, part)) AS score_sum")
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from reelkin.functions.patterns import IGNORE_CASE, fold_case, ignoring_case, is_valid_pattern, required_literals
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, paginate, top_k
-from reelkin.operators.skew import fan_out, fits_broadcast, hot_keys, join_spread, join_tiled, settle
+from reelkin.operators.skew import fan_out, fits_broadcast, join_spread, join_tiled, settle
 from reelkin.schemas import CARD_COLUMNS
 from reelkin.sources.scratch import materialize
 
@@ -55,7 +55,9 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     texts = materialize(texts.where("text IS NOT NULL").withColumn("text_id", F.monotonically_increasing_id()))
     grams = _text_grams(texts)
     frequencies = join_spread(grams, needs.select("gram").distinct(), ["gram"], "left_semi").groupBy("gram").count()
-    rarest = top_k(join_spread(needs, frequencies, ["gram"], "left"), ["query_text", "alternative"], "count NULLS FIRST, gram", 1)
+    rarest = top_k(
+        join_spread(needs, frequencies, ["gram"], "left"), ["query_text", "alternative"], "count NULLS FIRST, gram", 1
+    )
     keys = materialize(rarest.where("count > 0").select("query_text", "gram"))
     index = settle(join_spread(grams, keys.select("gram").distinct(), ["gram"], "left_semi"))
     candidates = fan_out(join_tiled(index, keys, ["gram"]).select("query_text", "text_id"), "text_id").distinct()
@@ -65,20 +67,28 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _required_grams(patterns: DataFrame) -> DataFrame:
     """Per pattern and ``alternative``, the hashes of the pieces of its literal text."""
-    alternatives = patterns.select("query_text", F.posexplode(required_literals("query_text")).alias("alternative", "literals"))
+    alternatives = patterns.select(
+        "query_text", F.posexplode(required_literals("query_text")).alias("alternative", "literals")
+    )
     longest = "array_max(transform(literals, text -> octet_length(text)))"
     sized = alternatives.withColumn("n", F.expr(f"array_max(filter(array{(0, *GRAM_SIZES)}, n -> n <= {longest}))"))
-    return _pieces(sized.selectExpr("query_text", "alternative", "n", "explode(CAST(literals AS array<binary>)) AS bytes"))
+    return _pieces(
+        sized.selectExpr("query_text", "alternative", "n", "explode(CAST(literals AS array<binary>)) AS bytes")
+    )
 
 
 def _text_grams(texts: DataFrame) -> DataFrame:
-    folded = fan_out(texts.select("text_id", "text"), "text_id").select("text_id", fold_case("text").cast("binary").alias("bytes"))
+    folded = fan_out(texts.select("text_id", "text"), "text_id").select(
+        "text_id", fold_case("text").cast("binary").alias("bytes")
+    )
     return _pieces(folded.withColumn("n", F.explode(F.lit([0, *GRAM_SIZES]))))
 
 
 def _pieces(texts: DataFrame) -> DataFrame:
     """Replace ``bytes`` by a ``gram`` for each run of ``n``. Unlike characters, bytes are sliced in constant time."""
-    starts = texts.where("length(bytes) >= n").selectExpr("*", "explode(sequence(1, if(n = 0, 1, length(bytes) - n + 1))) AS start")
+    starts = texts.where("length(bytes) >= n").selectExpr(
+        "*", "explode(sequence(1, if(n = 0, 1, length(bytes) - n + 1))) AS start"
+    )
     return starts.selectExpr("* EXCEPT (bytes, n, start)", "xxhash64(substring(bytes, start, n)) AS gram")
 
 
@@ -102,14 +112,13 @@ def search_pages(searches: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE)
     if size < 1:
         raise ValueError("the page size must be at least 1")
     matches = materialize(match_patterns(searches, catalog.selectExpr("id", "title AS text")))
-    numbered = number_rows(matches, ["query_text"], "id", "n", large_groups=hot_keys(matches, ["query_text"]) is not None)
+    numbered = number_rows(matches, ["query_text"], "id", "n")
+    placed = numbered.selectExpr(
+        "query_text", "id", f"(n - 1) DIV {size} AS page", f"int((n - 1) % {size}) + 1 AS slot"
+    )
     # The first match of a page also goes to the page before, one slot past its end, to show that more follow.
-    slots = numbered.selectExpr(
-        "query_text",
-        "id",
-        f"stack(2, (n - 1) DIV {size}, int((n - 1) % {size}) + 1, (n - 1) DIV {size} - 1, int((n - 1) % {size}) + {size + 1})"
-        " AS (page, slot)",
-    ).where(f"slot <= {size + 1}")
+    both_pages = f"stack(2, page, slot, page - 1, slot + {size}) AS (page, slot)"
+    slots = placed.selectExpr("query_text", "id", both_pages).where(f"slot <= {size + 1}")
     page = ["query_text", "page"]
     pages = (
         slots.join(searches.select(*page).distinct(), page, "left_semi")
@@ -122,7 +131,7 @@ def search_pages(searches: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE)
 
 
 def hit_counts(requests: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """Per logged pattern, ``n_searches``, a ``status`` (``invalid``, ``no_hits``, ``ok``), ``n_hits`` and ``n_pages``."""
+    """Per logged pattern, ``n_searches``, ``n_hits``, ``n_pages`` and a ``status``: invalid, no_hits or ok."""
     searches = requests.where("query_text IS NOT NULL").select("search_id", "query_text").distinct()
     asked = searches.groupBy("query_text").agg(F.count("*").alias("n_searches"))
     titles = catalog.groupBy(F.col("title").alias("text")).count()

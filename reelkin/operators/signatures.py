@@ -46,7 +46,7 @@ def fold_vectors(weighted: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CommonTokens:
-    """The common tokens of a corpus: as ``values`` if they are few enough to write into a filter, else as a ``table``."""
+    """The common tokens of a corpus: ``values`` if they are few enough to write into a filter, else a ``table``."""
 
     values: tuple[int, ...] = ()
     table: DataFrame | None = None
@@ -103,5 +103,7 @@ def buckets_of(signatures: DataFrame) -> DataFrame:
     if "bucket" not in signatures.columns:
         signatures = in_empty_bucket(signatures)
     grown = f"struct({grow_bucket('s.bucket', 't.token')} AS bucket, array_append(s.weights, t.weight) AS weights)"
-    subsets = f"aggregate(common, array(struct(bucket, weights)), (so_far, t) -> so_far || transform(so_far, s -> {grown}))"
+    subsets = (
+        f"aggregate(common, array(struct(bucket, weights)), (so_far, t) -> so_far || transform(so_far, s -> {grown}))"
+    )
     return signatures.selectExpr("* EXCEPT (common, bucket, weights)", f"inline({subsets})")

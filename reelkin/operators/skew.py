@@ -68,6 +68,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return _heaviest(salts, "_salts")
 
 
+def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has too many rows for one task."""
+    return hot_keys(df, keys) is not None
+
+
 class Salting:
     """The salts that one table's hot keys need. Build it once to join that table many times."""
 

@@ -33,8 +33,12 @@ def suggest_titles(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
     shifts = {(i, j, a if j > i + 1 else 0, a + b) for i, j in _GAPS for a in (-1, 0, 1) for b in (-1, 0, 1)}
     asked = _remnants(unknown.selectExpr("title_id", "lower(title) AS text"), "title_id", sorted(shifts))
     held = _remnants(known, "known_id", [(i, j, 0, 0) for i, j in _GAPS])
-    candidates = join_tiled(materialize(asked), materialize(held), ["remnant"]).select("title_id", "known_id").distinct()
-    compared = join_spread(settle(candidates), known, ["known_id"]).join(unknown.select("title_id", "title"), "title_id")
+    candidates = (
+        join_tiled(materialize(asked), materialize(held), ["remnant"]).select("title_id", "known_id").distinct()
+    )
+    compared = join_spread(settle(candidates), known, ["known_id"]).join(
+        unknown.select("title_id", "title"), "title_id"
+    )
     nearest = (
         compared.withColumn("distance", F.levenshtein(F.lower("title"), "text", MAX_DISTANCE))
         .where("distance >= 0")

@@ -56,7 +56,11 @@ def _slot_summaries(requests: DataFrame) -> DataFrame:
         "min(requested_at) FILTER (WHERE route = 'stage' AND requested_at >= searched_at) AS stage_after_search",
         "max(requested_at) FILTER (WHERE route = 'generate') AS last_generate",
     )
-    return requests.withColumn("searched_at", F.expr(first_search)).groupBy("visitor_id", "slot").agg(*map(F.expr, summaries))
+    return (
+        requests.withColumn("searched_at", F.expr(first_search))
+        .groupBy("visitor_id", "slot")
+        .agg(*map(F.expr, summaries))
+    )
 
 
 def staging_events(searches: DataFrame, baskets: DataFrame, wait_minutes: int = 10) -> DataFrame:
@@ -65,10 +69,14 @@ def staging_events(searches: DataFrame, baskets: DataFrame, wait_minutes: int =
     A basket is also put in the slot before its own, so a search finds all its possible answers in its own slot.
     """
     width = wait_minutes * MICROS_PER_MINUTE
-    asked = _in_slots(searches, width).selectExpr("visitor_id", "slot", "micros", "search_id", "bigint(NULL) AS basket_id")
+    asked = _in_slots(searches, width).selectExpr(
+        "visitor_id", "slot", "micros", "search_id", "bigint(NULL) AS basket_id"
+    )
     staged = _in_slots(baskets.where(F.col("route") == STAGE).where("visitor_id IS NOT NULL"), width)
     return asked.unionByName(
-        staged.selectExpr("visitor_id", "stack(2, slot - 1, slot) AS slot", "micros", "bigint(NULL) AS search_id", "basket_id")
+        staged.selectExpr(
+            "visitor_id", "stack(2, slot - 1, slot) AS slot", "micros", "bigint(NULL) AS search_id", "basket_id"
+        )
     )
 
 

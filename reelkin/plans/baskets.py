@@ -14,7 +14,8 @@ from reelkin.sources.scratch import scratch_path
 from reelkin.sources.tables import read_table, read_tables
 
 _STAGED = """
-staged AS (SELECT DISTINCT basket_id, [coalesce(t, '') FOR t IN titles] AS titles FROM basket_requests WHERE route = 'stage'),
+staged AS (SELECT DISTINCT basket_id, [coalesce(t, '') FOR t IN titles] AS titles FROM basket_requests
+  WHERE route = 'stage'),
 entries AS (SELECT basket_id, generate_subscripts(titles, 1)::INT - 1 AS pos, unnest(titles) AS title FROM staged),
 absent AS (FROM entries ANTI JOIN films USING (title)),
 absent_lists AS (SELECT basket_id, string_agg(title, ',' ORDER BY pos) AS missing FROM absent GROUP BY basket_id),
@@ -87,7 +88,9 @@ def basket_stage_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 BASKET_STAGE_CARDS_SQL = f"WITH {_STAGED} SELECT found.* FROM found JOIN checked USING (basket_id) WHERE status = 'ok'"
 
 
-def basket_recommend(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE, output_dir: str | None = None) -> DataFrame:
+def basket_recommend(
+    spark: SparkSession, data_dir: str, k: int = PAGE_SIZE, output_dir: str | None = None
+) -> DataFrame:
     """The cards recommended to every basket of one to three seeds, from the stored pair table."""
     tables = read_tables(spark, data_dir, "basket_requests", "stored_pairs", "films")
     return answer_baskets(*tables, output_dir or scratch_path(spark, "baskets"), k).rows
@@ -98,7 +101,9 @@ BASKET_RECOMMEND_SQL = f"WITH {_ANSWERED} {_cards('merged')}"
 
 def basket_title_scores(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE) -> DataFrame:
     """The titles chosen for every basket and the score they are shown by, before the catalog is consulted."""
-    edges = recommend.basket_edges(seed_baskets(spark, data_dir), recommend.seed_shortlists(pair_rows(spark, data_dir), k))
+    edges = recommend.basket_edges(
+        seed_baskets(spark, data_dir), recommend.seed_shortlists(pair_rows(spark, data_dir), k)
+    )
     return recommend.merge_seed_scores(edges, k)
 
 
@@ -133,7 +138,8 @@ def seed_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 SEED_TOP_PAIRS_SQL = """
 WITH seeds AS (SELECT DISTINCT basket_id, unnest(titles[:2]) AS seed FROM basket_requests),
 ends AS (SELECT *, unnest([title_i, title_j]) AS seed FROM (SELECT row_number() OVER () AS row, * FROM stored_pairs)),
-touched AS (SELECT DISTINCT basket_id, row, title_i, title_j, cosine_similarity AS score FROM seeds JOIN ends USING (seed))
+touched AS (SELECT DISTINCT basket_id, row, title_i, title_j, cosine_similarity AS score FROM seeds
+  JOIN ends USING (seed))
 SELECT basket_id, row_number() OVER (PARTITION BY basket_id ORDER BY score DESC, title_i, title_j)::INT AS rank,
        title_i, title_j, score
 FROM touched QUALIFY rank <= 10
@@ -179,7 +185,8 @@ def titles_picked_together(spark: SparkSession, data_dir: str) -> DataFrame:
 TITLES_PICKED_TOGETHER_SQL = f"""
 WITH {sql.SEED_BASKETS},
 picks AS (
-  SELECT *, count(*) OVER (PARTITION BY title) AS n FROM (SELECT DISTINCT basket_id, unnest(seeds) AS title FROM baskets))
+  SELECT *, count(*) OVER (PARTITION BY title) AS n
+  FROM (SELECT DISTINCT basket_id, unnest(seeds) AS title FROM baskets))
 SELECT i.title AS title_i, j.title AS title_j, count(*) AS n_both, i.n AS n_i, j.n AS n_j,
        count(*) * (SELECT count(*) FROM baskets) / (i.n * j.n) AS lift
 FROM picks i JOIN picks j ON i.basket_id = j.basket_id AND i.title < j.title

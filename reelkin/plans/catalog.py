@@ -60,7 +60,9 @@ SELECT id, title, poster, tagline FROM films WHERE title IN (SELECT unnest(title
 
 def credited_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and title of each credits row, under the catalog's column names."""
-    return relational.project_rename(read_table(spark, data_dir, "film_credits"), ["movie_id", "title"], {"movie_id": "id"})
+    return relational.project_rename(
+        read_table(spark, data_dir, "film_credits"), ["movie_id", "title"], {"movie_id": "id"}
+    )
 
 
 CREDITED_TITLES_SQL = "SELECT movie_id AS id, title FROM film_credits"
@@ -68,7 +70,9 @@ CREDITED_TITLES_SQL = "SELECT movie_id AS id, title FROM film_credits"
 
 def conformed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, cut to the declared nested schema that scoring reads."""
-    return flatten_documents(relational.conform_schema(nest_documents(read_table(spark, data_dir, "film_docs")), DOCUMENT))
+    return flatten_documents(
+        relational.conform_schema(nest_documents(read_table(spark, data_dir, "film_docs")), DOCUMENT)
+    )
 
 
 CONFORMED_DOCUMENTS_SQL = "SELECT doc_oid, title, genres, plot, cast_names, directors FROM film_docs"
@@ -106,7 +110,9 @@ FROM films f JOIN film_credits c ON id = movie_id
 def catalog_title_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing row with every document of the same title: all candidate matches between the two catalogs."""
     listings, docs = read_tables(spark, data_dir, "film_listings", "film_docs")
-    return catalog.join_on_title(listings.select("title", "listing_id", "id"), docs.select("title", "doc_oid", "poster"))
+    return catalog.join_on_title(
+        listings.select("title", "listing_id", "id"), docs.select("title", "doc_oid", "poster")
+    )
 
 
 CATALOG_TITLE_JOIN_SQL = "SELECT title, listing_id, id, doc_oid, poster FROM film_listings JOIN film_docs USING (title)"
@@ -189,7 +195,9 @@ def approx_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sketch(name: str) -> DataFrame:
         titles = PAIR if name == "stored_pairs" else ("title",)
-        return profiling.sketch_duplicates(read_table(spark, data_dir, name), titles).selectExpr(f"'{name}' AS source", "*")
+        return profiling.sketch_duplicates(read_table(spark, data_dir, name), titles).selectExpr(
+            f"'{name}' AS source", "*"
+        )
 
     return reduce(DataFrame.union, map(sketch, ("films", "film_credits", "film_listings", "film_docs", "stored_pairs")))
 

@@ -51,7 +51,9 @@ def pairs_jsonl_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 ALL_PAIRS_SQL = "SELECT * FROM stored_pairs"
 
 
-def catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
+def catalog_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The catalog, written over a table of the given format."""
     output_dir = output_dir or scratch_path(spark, "catalog")
     files.sink_overwrite(read_table(spark, data_dir, "films"), output_dir, file_format)

@@ -28,7 +28,9 @@ SELECT title, min(relative) AS family, count(*) AS family_size FROM reach GROUP
 """
 
 
-def title_hop_distances(spark: SparkSession, data_dir: str, start: str = DEFAULT_TITLE, min_score: float = 4) -> DataFrame:
+def title_hop_distances(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_TITLE, min_score: float = 4
+) -> DataFrame:
     """How many good recommendations it takes to get from one title to every other, and by which path."""
     return graph.hop_distances(pair_rows(spark, data_dir), start, min_score)
 

@@ -37,7 +37,8 @@ def films_like_title(spark: SparkSession, data_dir: str, title: str = DEFAULT_TI
 
 FILMS_LIKE_TITLE_SQL = f"""
 WITH {sql.FILM_SCORES}
-SELECT row_number() OVER (ORDER BY score DESC, other_title, other)::INT AS rank, other AS id, other_title AS title, score
+SELECT row_number() OVER (ORDER BY score DESC, other_title, other)::INT AS rank, other AS id, other_title AS title,
+       score
 FROM scores s WHERE s.title = '{DEFAULT_TITLE}' QUALIFY rank <= 20
 """
 
@@ -58,7 +59,9 @@ FROM postings a JOIN postings b USING (token) WHERE a.title = '{DEFAULT_TITLE}'
 
 def film_neighbors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """The stored top list of every film: the serving table that stays small when the catalog grows."""
-    return store_neighbors(*read_tables(spark, data_dir, "films", "film_credits"), scratch_path(spark, "neighbors"), k).rows
+    return store_neighbors(
+        *read_tables(spark, data_dir, "films", "film_credits"), scratch_path(spark, "neighbors"), k
+    ).rows
 
 
 FILM_NEIGHBORS_SQL = f"WITH {sql.FILM_SCORES} {_lists()}"
@@ -75,7 +78,9 @@ def doc_neighbors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> D
     return lists.withColumnsRenamed({"key": "doc_oid", "neighbor_key": "neighbor_oid"})
 
 
-DOC_NEIGHBORS_SQL = f"WITH {sql.DOC_SCORES} SELECT * RENAME (id AS doc_oid, neighbor_id AS neighbor_oid) FROM ({_lists()})"
+DOC_NEIGHBORS_SQL = (
+    f"WITH {sql.DOC_SCORES} SELECT * RENAME (id AS doc_oid, neighbor_id AS neighbor_oid) FROM ({_lists()})"
+)
 
 
 def cosine_neighbors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -123,7 +128,9 @@ known AS (FROM films UNION ALL BY NAME FROM current_listings ANTI JOIN films USI
 """
 
 
-def neighbors_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 29)) -> DataFrame:
+def neighbors_incremental_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 29)
+) -> DataFrame:
     """Top lists stored as of the listings delivered before ``cutoff``, then refreshed with the later ones."""
     films, credits, listings = read_tables(spark, data_dir, "films", "film_credits", "film_listings")
     early, store_dir = F.col("delivered_at") < wall_clock(cutoff), scratch_path(spark, "neighbor_store")
@@ -160,7 +167,8 @@ def serving_pair_table(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE) -
 SERVING_PAIR_TABLE_SQL = f"""
 WITH {sql.FILM_SCORES}
 SELECT least(title, other_title) AS title_i, greatest(title, other_title) AS title_j, max(score) AS score
-FROM (FROM scores QUALIFY row_number() OVER (PARTITION BY key ORDER BY score DESC, other_title, other) <= 14) GROUP BY ALL
+FROM (FROM scores QUALIFY row_number() OVER (PARTITION BY key ORDER BY score DESC, other_title, other) <= 14)
+GROUP BY ALL
 """
 
 
@@ -212,7 +220,8 @@ seeds AS (SELECT DISTINCT basket_id, seeds, unnest(seeds) AS seed FROM baskets),
 summed AS (
   SELECT basket_id, other AS id, other_title AS title, sum(score) AS score
   FROM seeds JOIN scores s ON s.title = seed WHERE NOT list_contains(seeds, other_title) GROUP BY ALL)
-SELECT basket_id, row_number() OVER (PARTITION BY basket_id ORDER BY score DESC, title, id)::INT AS rank, id, title, score
+SELECT basket_id, row_number() OVER (PARTITION BY basket_id ORDER BY score DESC, title, id)::INT AS rank, id, title,
+       score
 FROM summed QUALIFY rank <= 12
 """
 
@@ -237,7 +246,8 @@ def film_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILM_SCORE_TOTALS_SQL = f"""
 WITH {sql.FILM_SCORES}
-SELECT key AS id, b.title, count(score) AS n_pairs, coalesce(sum(score), 0)::BIGINT AS score_sum, avg(score) AS mean_score
+SELECT key AS id, b.title, count(score) AS n_pairs, coalesce(sum(score), 0)::BIGINT AS score_sum,
+       avg(score) AS mean_score
 FROM bags b LEFT JOIN scores USING (key) WHERE b.title IS NOT NULL GROUP BY ALL
 """
 

@@ -72,7 +72,9 @@ WHERE '{DEFAULT_TITLE}' IN (title_i, title_j) AND title <> '{DEFAULT_TITLE}'
 """
 
 
-def best_partners_of_title(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = LIST_LENGTH) -> DataFrame:
+def best_partners_of_title(
+    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = LIST_LENGTH
+) -> DataFrame:
     """The top list of one title, from the stored scores."""
     return topk_by_score(partners_of_title(spark, data_dir, title), k)
 
@@ -84,7 +86,9 @@ SELECT *, row_number() OVER (ORDER BY score DESC, title)::INT AS rank FROM ({PAR
 
 def stored_title_neighbors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """The top list of every title, from the stored scores."""
-    return pair_store.title_lists(pair_rows(spark, data_dir), k).selectExpr("seed AS seed_title", "rank", "title", "score")
+    return pair_store.title_lists(pair_rows(spark, data_dir), k).selectExpr(
+        "seed AS seed_title", "rank", "title", "score"
+    )
 
 
 STORED_TITLE_NEIGHBORS_SQL = """
@@ -123,7 +127,8 @@ WITH {_ORDERED}
 SELECT loaded_at, count(*) AS n_rows, count(*) FILTER (title_i = title_j) AS n_self,
        count(*) FILTER (title_i > title_j) AS n_reversed, count(*) FILTER (score = 0) AS n_zero,
        count(*) FILTER (NOT known) AS n_orphaned, count(DISTINCT (low, high)) FILTER (loaded_at = debut) AS n_new_pairs
-FROM (SELECT *, {_KNOWN} AS known, min(loaded_at) OVER (PARTITION BY low, high) AS debut FROM ordered) GROUP BY loaded_at
+FROM (SELECT *, {_KNOWN} AS known, min(loaded_at) OVER (PARTITION BY low, high) AS debut FROM ordered)
+GROUP BY loaded_at
 """
 
 
@@ -147,7 +152,8 @@ def pair_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_FILE_LOAD_SQL = f"""
 WITH {sql.PARSED_PAIR_LINES},
 files AS (
-  SELECT file_name, count(*) AS n_lines, count(*) FILTER (NOT good) AS n_bad, if(n_bad = 0, 'loaded', 'rejected') AS status,
+  SELECT file_name, count(*) AS n_lines, count(*) FILTER (NOT good) AS n_bad,
+         if(n_bad = 0, 'loaded', 'rejected') AS status,
          if(n_bad = 0, n_lines, 0) AS n_appended, if(n_bad = 0, sum(score), 0) AS score_sum
   FROM parsed GROUP BY file_name)
 SELECT *, ((SELECT count(*) FROM stored_pairs) + sum(n_appended) OVER ())::BIGINT AS table_rows FROM files

@@ -43,7 +43,8 @@ def matching_documents(spark: SparkSession, data_dir: str, pattern: str = r"\bwa
 
 
 MATCHING_DOCUMENTS_SQL = r"""
-SELECT DISTINCT doc_oid, title FROM film_docs, unnest(list_concat([title, plot], cast_names, genres, directors)) AS t(text)
+SELECT DISTINCT doc_oid, title FROM film_docs,
+       unnest(list_concat([title, plot], cast_names, genres, directors)) AS t(text)
 WHERE regexp_matches(text, '\bwar\b', 'i')
 """
 
@@ -66,7 +67,9 @@ def search_page(
 SEARCH_PAGE_SQL = _first_page(f"title ILIKE '%{DEFAULT_PATTERN}%'")
 
 
-def title_search(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE, output_dir: str | None = None) -> DataFrame:
+def title_search(
+    spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE, output_dir: str | None = None
+) -> DataFrame:
     """Every logged title search with its page of cards and the previous and next page numbers."""
     tables = read_tables(spark, data_dir, "search_requests", "films")
     return answer_searches(*tables, output_dir or scratch_path(spark, "searches"), page_size).rows

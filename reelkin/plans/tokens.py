@@ -29,7 +29,8 @@ WITH lists AS (
   SELECT movie_id, 'cast' AS section, cast_json AS list FROM film_credits
   UNION SELECT movie_id, 'crew', crew_json FROM film_credits)
 SELECT movie_id, section, (n - 1)::INT AS pos, e ->> 'credit_id' AS credit_id, {_integer("id")} AS person_id,
-       e ->> 'name' AS name, {_integer("gender")} AS gender, if(section = 'cast', {_integer("cast_id")}, NULL) AS cast_id,
+       e ->> 'name' AS name, {_integer("gender")} AS gender,
+       if(section = 'cast', {_integer("cast_id")}, NULL) AS cast_id,
        if(section = 'cast', e ->> 'character', NULL) AS character_name,
        if(section = 'cast', {_integer("order")}, NULL) AS cast_order,
        if(section = 'crew', e ->> 'department', NULL) AS department, if(section = 'crew', e ->> 'job', NULL) AS job
@@ -72,7 +73,9 @@ LEADING_CAST_SQL = f"SELECT movie_id, {sql.first(sql.names('cast_json'), 3)} AS
 
 def leading_doc_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five named cast members of each document."""
-    return read_table(spark, data_dir, "film_docs").select("doc_oid", tokens.first_n_strings("cast_names").alias("names"))
+    return read_table(spark, data_dir, "film_docs").select(
+        "doc_oid", tokens.first_n_strings("cast_names").alias("names")
+    )
 
 
 LEADING_DOC_CAST_SQL = f"SELECT doc_oid, {sql.first('cast_names', 5)} AS names FROM film_docs"
@@ -89,7 +92,9 @@ CLEANED_KEYWORDS_SQL = f"SELECT id, {sql.spaceless(sql.names('keywords'))} AS to
 
 def cleaned_doc_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cast of each document, stripped to lowercase ASCII letters and digits."""
-    return read_table(spark, data_dir, "film_docs").select("doc_oid", tokens.normalize_alnum("cast_names").alias("tokens"))
+    return read_table(spark, data_dir, "film_docs").select(
+        "doc_oid", tokens.normalize_alnum("cast_names").alias("tokens")
+    )
 
 
 CLEANED_DOC_CAST_SQL = f"SELECT doc_oid, {sql.alphanumeric('cast_names')} AS tokens FROM film_docs"
@@ -97,7 +102,9 @@ CLEANED_DOC_CAST_SQL = f"SELECT doc_oid, {sql.alphanumeric('cast_names')} AS tok
 
 def all_doc_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's genres, cast and directors as one list."""
-    return read_table(spark, data_dir, "film_docs").select("doc_oid", tokens.concat_tokens(*DOCUMENT_FIELDS).alias("names"))
+    return read_table(spark, data_dir, "film_docs").select(
+        "doc_oid", tokens.concat_tokens(*DOCUMENT_FIELDS).alias("names")
+    )
 
 
 ALL_DOC_NAMES_SQL = "SELECT doc_oid, coalesce(list_concat(genres, cast_names, directors), []) AS names FROM film_docs"

@@ -9,7 +9,7 @@ from reelkin.sources.files import Schema, source_literal_rows
 from reelkin.sources.filesystem import exists, list_names
 from reelkin.sources.scratch import read_written
 
-# A table is rewritten as one folder once it has this many changes, so that reads stay cheap.
+# A table with a key is rewritten as one folder once it has this many changes, since every read has to merge them.
 MAX_CHANGES = 32
 
 
@@ -62,7 +62,7 @@ class StoredTable:
             name.endswith(f"-{kind}") and self._finished(name) for name in self._all_folders()
         ):
             return
-        if len(self._current_folders()) > MAX_CHANGES:
+        if self.key and len(self._current_folders()) > MAX_CHANGES:
             self.replace(self.read())
         self._write(rows, kind)
 

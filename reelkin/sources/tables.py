@@ -18,7 +18,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as they arrive."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark skips a file that is dated more than a week before the newest it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain stream path must be a folder; written as a glob, it may also be a single file.

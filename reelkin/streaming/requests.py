@@ -19,7 +19,12 @@ _CONVERSIONS = "search_id bigint, visitor_id bigint, basket_id bigint, wait_micr
 
 
 def recommend_baskets(
-    requests: DataFrame, pairs: DataFrame, films: DataFrame, output_dir: str, k: int = PAGE_SIZE, interval: str | None = None
+    requests: DataFrame,
+    pairs: DataFrame,
+    films: DataFrame,
+    output_dir: str,
+    k: int = PAGE_SIZE,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append the cards for each new basket to ``answers``. The pair table is cut to shortlists once per start."""
     answers = StoredTable(requests.sparkSession, f"{output_dir}/answers", _ANSWERS)
@@ -44,7 +49,9 @@ def count_statuses(requests: DataFrame, films: DataFrame, output_dir: str, inter
         table.add(totals.selectExpr(*key, "count + coalesce(n_baskets, 0) AS n_baskets"), batch_id)
 
     hour = F.window("requested_at", "1 hour")["start"].alias("hour_start")
-    run_stream(requests.select("basket_id", hour, "route", "titles").dropDuplicates(["basket_id"]), store, output_dir, interval)
+    run_stream(
+        requests.select("basket_id", hour, "route", "titles").dropDuplicates(["basket_id"]), store, output_dir, interval
+    )
     return table.read()
 
 
@@ -53,7 +60,13 @@ def track_trending(requests: DataFrame, output_dir: str, k: int = 10, interval:
     lists = Leaderboard(requests.sparkSession, f"{output_dir}/trending", "timestamp_ntz", "bigint", k)
     picks = requested_seeds(requests).selectExpr("requested_at", "explode(seeds) AS title")
     counts = picks.groupBy(F.window("requested_at", "24 hours", "6 hours"), "title").count()
-    run_stream(counts.selectExpr("window.start AS board", "title", "count AS value"), lists.update, output_dir, interval, "update")
+    run_stream(
+        counts.selectExpr("window.start AS board", "title", "count AS value"),
+        lists.update,
+        output_dir,
+        interval,
+        "update",
+    )
     return lists.read().toDF("window_start", "rank", "title", "n_baskets")
 
 

@@ -10,10 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.operators.skew import task_count
 from reelkin.sources.scratch import materialize, scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_stream(
@@ -35,19 +35,27 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{output_dir}/checkpoint")
     query.awaitTermination()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark only grows, so keep it off the heap unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a stream starts, the settings that it keeps for life and that the session has left open.
+
+    State without a watermark only grows, so it belongs on disk. Adaptive execution does not size its partitions.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

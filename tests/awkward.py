@@ -22,9 +22,23 @@ TITLES = [
     *(f"The Tide {n}" for n in range(24)),
     *("", " ", "the tide 1", "The-Tide 2!", 'Say "No", Twice', "Été", "Été", "夜の橋", "＊ Star", "🎬 War", "a\\b"),
 ]
-PEOPLE = ["Ann Lee", "ann lee", "Bo Kim", "Cy Oh", "Di Fox", "Zoë Ray", "李安", " ", "", None, *(f"Extra {n}" for n in range(40))]
+PEOPLE = [
+    "Ann Lee",
+    "ann lee",
+    "Bo Kim",
+    "Cy Oh",
+    "Di Fox",
+    "Zoë Ray",
+    "李安",
+    " ",
+    "",
+    None,
+    *(f"Extra {n}" for n in range(40)),
+]
 TAGS = ["Drama", "Drama", "drama", "War", "Sci-Fi", "Road\tTrip", "Ann Lee", "", None]
-PATTERNS = ["the", "", None, "tide 1", "^the .*2$", "(war|star)", "ÉTÉ", "夜", "[tide", "*", "a\\\\b", "nothing", "^.{1,3}$"]
+PATTERNS = [
+    "the", "", None, "tide 1", "^the .*2$", "(war|star)", "ÉTÉ", "夜", "[tide", "*", "a\\\\b", "nothing", "^.{1,3}$"
+]
 
 # In New York, clocks skip from 02:00 to 03:00 on this night.
 START = datetime(2025, 3, 9, 1)
@@ -44,14 +58,18 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         return rng.choices(pool, k=rng.randint(0, most))
 
     def list_text(entries: list[dict]) -> str | None:
-        text = json.dumps([maybe(entry) for entry in entries], indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
+        text = json.dumps(
+            [maybe(entry) for entry in entries], indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5
+        )
         return rng.choice([None, "", text[:-1], json.dumps(entries[0] if entries else {}), *[text] * 12])
 
     def tags() -> str | None:
         return list_text([{"id": rng.choice([7, "seven"]), "name": name} for name in some(TAGS, 4)])
 
     def details() -> tuple:
-        return maybe(" Tag,\n line "), tags(), tags(), maybe('A "plot"\\'), maybe(date(rng.randint(1950, 2020), 1, 1)), 90, 6.5, None
+        return maybe(" Tag,\n line "), tags(), tags(), maybe('A "plot"\\'), maybe(
+            date(rng.randint(1950, 2020), 1, 1)
+        ), 90, 6.5, None
 
     def moment() -> datetime:
         return START + timedelta(minutes=5 * rng.randrange(60), microseconds=rng.choice([0, 0, 1]))
@@ -66,7 +84,10 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def credit(film: int) -> tuple:
         cast = [{"id": 1, "name": name, "order": 3, "job": "Lead"} for name in some(PEOPLE, 5)]
-        crew = [{"job": rng.choice(["Director", "Director", "director", None]), "name": name} for name in some(PEOPLE[:10], 3)]
+        crew = [
+            {"job": rng.choice(["Director", "Director", "director", None]), "name": name}
+            for name in some(PEOPLE[:10], 3)
+        ]
         return film, maybe(title()), list_text(cast), list_text(crew)
 
     def listing(n: int) -> tuple:
@@ -75,25 +96,36 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def doc(n: int) -> tuple:
         cast, directors = maybe(some(PEOPLE, 7)), maybe(some(PEOPLE, 2))
-        return f"{n:024x}", maybe(title()), maybe(some(TAGS, 3)), maybe("A war\nof tides."), cast, directors, maybe("p.jpg"), 1999
+        return f"{n:024x}", maybe(title()), maybe(some(TAGS, 3)), maybe("A war\nof tides."), cast, directors, maybe(
+            "p.jpg"
+        ), 1999
 
     def doc_line(n: int) -> tuple:
         oid = rng.choice([{"$oid": "ab"}, {"$oid": "cd"}, {"$oid": 5}, "ab", None])
-        return n, "docs.jsonl", line({"title": rng.choice([title(), 1917]), "_id": oid, "genres": rng.choice(["War", some(TAGS, 3)])})
+        return n, "docs.jsonl", line(
+            {"title": rng.choice([title(), 1917]), "_id": oid, "genres": rng.choice(["War", some(TAGS, 3)])}
+        )
 
     def pair_line(n: int) -> tuple:
         score = rng.choice([*range(6), *[2.5] * 30, "3", True])
         file = rng.choice([0, rng.randrange(20), rng.randrange(20)])
-        return n, f"{file}.jsonl", START + timedelta(file % 3), line({"title_i": title(), "title_j": title(), "cosine_similarity": score})
+        return n, f"{file}.jsonl", START + timedelta(file % 3), line(
+            {"title_i": title(), "title_j": title(), "cosine_similarity": score}
+        )
 
     def request(n: int) -> tuple:
         return n, maybe(rng.choice([1, rng.randrange(8), rng.randrange(8)])), moment(), moment()
 
     def basket() -> list:
-        return [rng.choice([title(), title(), title(), maybe("Unlisted")]) for _ in range(rng.choice([0, 1, 2, 2, 3, 3, 4, 12]))]
+        return [
+            rng.choice([title(), title(), title(), maybe("Unlisted")])
+            for _ in range(rng.choice([0, 1, 2, 2, 3, 3, 4, 12]))
+        ]
 
     def pair() -> tuple:
-        return title(), rng.choice([*TITLES, "Unlisted"]), float(int(rng.expovariate(0.7))), START - timedelta(rng.randrange(3))
+        return title(), rng.choice([*TITLES, "Unlisted"]), float(
+            int(rng.expovariate(0.7))
+        ), START - timedelta(rng.randrange(3))
 
     return {
         "films": [(n, maybe(title()), maybe("f.jpg"), *details()) for n in [*range(60), 2**40]],
@@ -103,8 +135,12 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "doc_lines": [doc_line(n) for n in range(80)],
         "stored_pairs": with_copies([pair() for _ in range(500)]),
         "pair_lines": [pair_line(n) for n in range(120)],
-        "search_requests": with_copies([(*request(n), rng.choice(PATTERNS), rng.choice([None, 0, 1, 2, -1, 99])) for n in range(90)]),
-        "basket_requests": with_copies([(*request(n), rng.choice(["stage", "generate"]), basket()) for n in range(160)]),
+        "search_requests": with_copies(
+            [(*request(n), rng.choice(PATTERNS), rng.choice([None, 0, 1, 2, -1, 99])) for n in range(90)]
+        ),
+        "basket_requests": with_copies(
+            [(*request(n), rng.choice(["stage", "generate"]), basket()) for n in range(160)]
+        ),
     }
 
 

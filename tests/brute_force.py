@@ -30,12 +30,19 @@ def dot(left: Mapping[str, float], right: Mapping[str, float]) -> float:
 
 def best(query: Mapping[str, float], excluded: Collection[str], bags: list[Bag], k: int) -> list[tuple]:
     """``(rank, key, title, score)`` of the best bags for a query."""
-    scored = [(-dot(query, Counter(tokens)), title, key) for key, title, tokens in bags if title not in (None, *excluded)]
+    scored = [
+        (-dot(query, Counter(tokens)), title, key) for key, title, tokens in bags if title not in (None, *excluded)
+    ]
     return [(rank, key, title, abs(cost)) for rank, (cost, title, key) in enumerate(sorted(scored)[:k], 1)]
 
 
 def neighbor_lists(askers: list[Bag], bags: list[Bag], k: int) -> list[tuple]:
-    return [(key, *row) for key, title, tokens in askers if title is not None for row in best(Counter(tokens), [title], bags, k)]
+    return [
+        (key, *row)
+        for key, title, tokens in askers
+        if title is not None
+        for row in best(Counter(tokens), [title], bags, k)
+    ]
 
 
 def scored_pairs(bags: list[Bag]) -> list[tuple]:

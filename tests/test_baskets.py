@@ -14,7 +14,9 @@ from tests.compare import assert_rows, rows_of
 
 PAIRS = "title_i string, title_j string, score double"
 CARDS = "id bigint, title string, poster string, tagline string"
-SCORES = [("S1", "S2", 9), ("A", "S1", 5), ("B", "S2", 4), ("A", "S2", 3), ("S1", "Z", 2), ("B", "S1", 1), ("S2", "Z", 0)]
+SCORES = [
+    ("S1", "S2", 9), ("A", "S1", 5), ("B", "S2", 4), ("A", "S2", 3), ("S1", "Z", 2), ("B", "S1", 1), ("S2", "Z", 0)
+]
 
 
 def recommended(table, titles, k, combine="last_seen"):
@@ -24,7 +26,9 @@ def recommended(table, titles, k, combine="last_seen"):
     return " ".join(f"{row.title}{row.score:.0f}" for row in found)
 
 
-@pytest.mark.parametrize(("k", "last_seen", "best"), [(2, "A5 B4", "A5 B4"), (3, "B4 A3 Z2", "A5 B4 Z2"), (4, "A3 B1 Z0", "A5 B4 Z2")])
+@pytest.mark.parametrize(
+    ("k", "last_seen", "best"), [(2, "A5 B4", "A5 B4"), (3, "B4 A3 Z2", "A5 B4 Z2"), (4, "A3 B1 Z0", "A5 B4 Z2")]
+)
 def test_a_title_scores_by_its_last_pair_before_the_list_is_full(table, k, last_seen, best):
     assert recommended(table, "ABZ", k) == last_seen
     assert recommended(table, "ABZ", k, "max") == best
@@ -71,7 +75,9 @@ def edit_distance(a, b):
 
 def nearest(title, catalog):
     similar_length = (known for known in catalog if known and abs(len(known.lower()) - len(title.lower())) <= 2)
-    distance, suggestion = min(((edit_distance(title.lower(), known.lower()), known) for known in similar_length), default=(3, ""))
+    distance, suggestion = min(
+        ((edit_distance(title.lower(), known.lower()), known) for known in similar_length), default=(3, "")
+    )
     return (suggestion, distance) if distance <= 2 else (None, None)
 
 
@@ -84,7 +90,9 @@ def test_suggestions_miss_no_title_within_two_edits(table):
             title = title[:at] + rng.choice(["", rng.choice(letters)]) + title[at + rng.randint(0, 1) :]
         return title
 
-    catalog = ["".join(rng.choices(letters, k=length)) for length in [0, 1, 2, *range(3, 25), *range(3, 25), 90]] + [None]
+    catalog = (
+        ["".join(rng.choices(letters, k=length)) for length in [0, 1, 2, *range(3, 25), *range(3, 25), 90]] + [None]
+    )
     asked = {misspell(title) for title in catalog[1:-1] for _ in range(60)} - {""}
     found = suggest_titles(table("title string", list(zip(asked))), table("title string", list(zip(catalog))))
     assert_rows(found, [(title, *nearest(title, catalog)) for title in asked])

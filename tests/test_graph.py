@@ -35,7 +35,10 @@ def test_centrality_solves_the_linear_system(spark, data_dir):
     titles, weights = weight_matrix(pair_rows(spark, data_dir))
     n = len(titles)
     shares = np.linalg.solve(np.eye(n) - 0.85 * weights / weights.sum(0), np.full(n, 0.15 / n))
-    assert_rows(queries.title_centrality(spark, data_dir), zip(titles, (weights > 0).sum(0).tolist(), shares.tolist(), strict=True))
+    assert_rows(
+        queries.title_centrality(spark, data_dir),
+        zip(titles, (weights > 0).sum(0).tolist(), shares.tolist(), strict=True),
+    )
 
 
 def test_affinity_is_the_distribution_after_ten_steps(spark, data_dir):
@@ -67,7 +70,12 @@ def test_graphs_with_next_to_no_links(table):
 def test_planted_communities_are_found_despite_a_hub(table):
     rng = random.Random(0)
     titles = [f"{group}{n}" for group in "abcd" for n in range(15)]
-    links = [(a, b, 3 if a[0] == b[0] else 1) for a in titles for b in titles if a < b and rng.random() < (0.7 if a[0] == b[0] else 0.04)]
+    links = [
+        (a, b, 3 if a[0] == b[0] else 1)
+        for a in titles
+        for b in titles
+        if a < b and rng.random() < (0.7 if a[0] == b[0] else 0.04)
+    ]
     found = rows_of(find_communities(table(PAIRS, links + [("hub", title, 2) for title in titles])))
     shelves = {(title[0], community) for title, community, _ in found if title != "hub"}
     assert len(shelves) == len({community for _, community in shelves}) == 4
@@ -77,6 +85,8 @@ def test_communities_of_the_sample_graph_have_high_modularity(spark, medium_dir)
     titles, weights = weight_matrix(pair_rows(spark, medium_dir))
     found = rows_of(queries.similarity_communities(spark, medium_dir))
     community, sizes = {title: name for title, name, _ in found}, Counter(name for _, name, _ in found)
-    assert len(community) == len(found) and all(size == sizes[name] and community[name] == name for _, name, size in found)
+    assert len(community) == len(found) and all(
+        size == sizes[name] and community[name] == name for _, name, size in found
+    )
     labels, shares = np.array([community[title] for title in titles]), weights / weights.sum()
     assert (shares - np.outer(shares.sum(0), shares.sum(0)))[labels[:, None] == labels].sum() > 0.37

@@ -22,7 +22,9 @@ from tests.stops import stop_after_writing
 @pytest.fixture(scope="module")
 def delivery(spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("delivery")
-    films, credits, listings, docs = read_tables(spark, awkward_dir, "films", "film_credits", "film_listings", "film_docs")
+    films, credits, listings, docs = read_tables(
+        spark, awkward_dir, "films", "film_credits", "film_listings", "film_docs"
+    )
     sink_jsonl(films, str(folder / "films"))
     sink_jsonl(nest_documents(docs), str(folder / "docs"))
     sink_csv(credits.toDF("movie_id", "title", "cast", "crew"), str(folder / "credits"))
@@ -91,19 +93,28 @@ def test_loading_replaces_the_catalog_unless_a_file_is_broken(run, stored, tmp_p
         run("load-catalog", inbox, serving)
     assert_rows(stored(serving).select("id", "title"), [(1, " New\n"), (2, "")])
     (tmp_path / "nothing").mkdir()
-    assert run("load-catalog", tmp_path / "nothing", serving)[1] == {"rows": 0} and "vote_count" in stored(serving).columns
+    assert run(
+        "load-catalog", tmp_path / "nothing", serving
+    )[1] == {"rows": 0} and "vote_count" in stored(serving).columns
 
 
 def test_credits_ingest_accounts_for_every_record(spark, run, delivery, awkward_dir, tmp_path):
     rows, _ = run("ingest-credits", delivery / "credits", tmp_path)
-    assert_rows(rows.select("movie_id", "n_copies"), rows_of(read_table(spark, awkward_dir, "film_credits").groupBy("movie_id").count()))
+    assert_rows(
+        rows.select("movie_id", "n_copies"),
+        rows_of(read_table(spark, awkward_dir, "film_credits").groupBy("movie_id").count()),
+    )
     assert_rows(rows.select("cast_state").distinct(), zip(["ok", "missing", "broken"]))
 
 
 def test_each_document_line_is_stored_or_quarantined(run, stored, awkward_dir, tmp_path):
     rows, _ = run("ingest-documents", awkward_dir, tmp_path)
-    assert_rows(stored(tmp_path / "documents").select("_id.$oid"), rows_of(rows.where("status = 'ok'").select("doc_oid")))
-    assert_rows(stored(tmp_path / "quarantine").select("line_id"), rows_of(rows.where("status <> 'ok'").select("line_id")))
+    assert_rows(
+        stored(tmp_path / "documents").select("_id.$oid"), rows_of(rows.where("status = 'ok'").select("doc_oid"))
+    )
+    assert_rows(
+        stored(tmp_path / "quarantine").select("line_id"), rows_of(rows.where("status <> 'ok'").select("line_id"))
+    )
 
 
 @pytest.mark.parametrize(("command", "source"), [("upsert-catalog", "films"), ("upsert-pairs", "stored_pairs")])
@@ -162,7 +173,10 @@ def test_unanswerable_requests_are_set_aside_with_a_reason(run, stored, awkward_
     pages, _ = run("answer-searches", awkward_dir, tmp_path / "searches", "--page-size", 2)
     assert_rows(pages.select("slot").distinct(), [(1,), (2,)])
     assert_rows(stored(tmp_path / "baskets/skipped").select("reason").distinct(), zip(["too_many", "empty"]))
-    assert_rows(stored(tmp_path / "searches/skipped").select("reason").distinct(), zip(["null_pattern", "invalid_pattern", "negative_page"]))
+    assert_rows(
+        stored(tmp_path / "searches/skipped").select("reason").distinct(),
+        zip(["null_pattern", "invalid_pattern", "negative_page"]),
+    )
 
 
 def test_single_requests(run, small_dir):
@@ -170,11 +184,20 @@ def test_single_requests(run, small_dir):
     with pytest.raises(ValueError, match="too_many"):
         run("recommend", small_dir, *"abcd")
     assert_rows(run("search", small_dir, "^a bell for o")[0].select("title").distinct(), [(DEFAULT_TITLE,)])
-    found, _ = run("sql", small_dir, "SELECT DISTINCT title FROM films WHERE title = :t", "films", "--bind", f"t={DEFAULT_SEEDS[1]}")
+    found, _ = run(
+        "sql",
+        small_dir,
+        "SELECT DISTINCT title FROM films WHERE title = :t",
+        "films",
+        "--bind",
+        f"t={DEFAULT_SEEDS[1]}",
+    )
     assert_rows(found, [(DEFAULT_SEEDS[1],)])
 
 
-@pytest.mark.parametrize("command", ["export-documents", "export-listings", "fit-vocabulary", "build-neighbors", "load-pair-files"])
+@pytest.mark.parametrize(
+    "command", ["export-documents", "export-listings", "fit-vocabulary", "build-neighbors", "load-pair-files"]
+)
 def test_commands_fill_their_folder(run, small_dir, tmp_path, command):
     assert not run(command, small_dir, tmp_path)[0].isEmpty() and list(tmp_path.rglob("part-*"))
 

@@ -20,7 +20,9 @@ from tests.brute_force import BAGS, dot
 from tests.compare import assert_rows, rows_of
 from tests.conftest import STRAINED
 
-TINY_CATALOGS = [[], [(1, None, [])], [(1, "A", ["x", "x", ""]), (2, "A", ["", "x", "x"]), (3, "B", []), (4, "C", ["y"])]]
+TINY_CATALOGS = [
+    [], [(1, None, [])], [(1, "A", ["x", "x", ""]), (2, "A", ["", "x", "x"]), (3, "B", []), (4, "C", ["y"])]
+]
 DOCS = "doc_oid string, genres array<string>, plot string"
 
 
@@ -78,7 +80,9 @@ def test_genres_of_held_out_plots(spark, medium_dir):
     trained = Counter(label for _, label, split, _ in found if split == "train")
     tested = [(label, predicted) for _, label, split, predicted in found if split == "test"]
     assert len(tested) >= 50 and {predicted for *_, predicted in found} <= set(trained)
-    assert sum(label != predicted for label, predicted in tested) <= 0.4 * sum(label != trained.most_common(1)[0][0] for label, _ in tested)
+    assert sum(label != predicted for label, predicted in tested) <= 0.4 * sum(
+        label != trained.most_common(1)[0][0] for label, _ in tested
+    )
 
 
 def test_genres_with_little_to_learn_from(table):
@@ -91,20 +95,26 @@ def test_genres_with_little_to_learn_from(table):
 
 def picks_by_visitor(spark, data_dir):
     early, late, together = defaultdict(set), defaultdict(set), set()
-    for visitor, moment, seeds in rows_of(seed_baskets(spark, data_dir).select("visitor_id", "requested_at", "seeds").dropna()):
+    for visitor, moment, seeds in rows_of(
+        seed_baskets(spark, data_dir).select("visitor_id", "requested_at", "seeds").dropna()
+    ):
         if moment < datetime(2025, 3, 24):
             early[visitor].update(seeds)
             together.update((visitor, pair) for pair in permutations(seeds, 2))
         else:
             late[visitor].update(seeds)
-    return early, late, Counter(title for picks in early.values() for title in picks), Counter(pair for _, pair in together)
+    return early, late, Counter(title for picks in early.values() for title in picks), Counter(
+        pair for _, pair in together
+    )
 
 
 def test_visitor_lists_are_exact_for_the_model(spark, data_dir):
     early, _, fans, together = picks_by_visitor(spark, data_dir)
     expected = []
     for visitor, picks in early.items():
-        ties = {title: max(together[pick, title] / (fans[pick] + 10) for pick in picks) for title in fans.keys() - picks}
+        ties = {
+            title: max(together[pick, title] / (fans[pick] + 10) for pick in picks) for title in fans.keys() - picks
+        }
         ranked = sorted((-(fans[title] / len(early) + tie), title) for title, tie in ties.items())
         expected += [(visitor, rank, title) for rank, (_, title) in enumerate(ranked[:12], 1)]
     assert_rows(learning.visitor_recommend(spark, data_dir), expected)
@@ -113,8 +123,12 @@ def test_visitor_lists_are_exact_for_the_model(spark, data_dir):
 def test_visitor_lists_beat_the_popular_titles_on_later_baskets(spark, large_dir):
     early, late, fans, _ = picks_by_visitor(spark, large_dir)
     popular = sorted(fans, key=lambda title: (-fans[title], title))
-    by_popularity = sum(bool(late[v].intersection([t for t in popular if t not in picks][:12])) for v, picks in early.items())
-    by_model = {visitor for visitor, _, title in rows_of(learning.visitor_recommend(spark, large_dir)) if title in late[visitor]}
+    by_popularity = sum(
+        bool(late[v].intersection([t for t in popular if t not in picks][:12])) for v, picks in early.items()
+    )
+    by_model = {
+        visitor for visitor, _, title in rows_of(learning.visitor_recommend(spark, large_dir)) if title in late[visitor]
+    }
     assert len(by_model) > 1.2 * by_popularity
 
 
@@ -124,7 +138,13 @@ def test_field_weights_minimize_the_penalized_error(spark, data_dir):
         films.setdefault(title, [Counter(name.replace(" ", "").lower() for name in names) for names in fields])
     lists = rows_of(read_table(spark, data_dir, "basket_requests").select("titles"))
     listed = {pair for (titles,) in lists for pair in combinations(sorted(set(titles) - {None}), 2)}
-    examples = list({(min(a, b), max(a, b)) for a, b, *_ in rows_of(pair_rows(spark, data_dir)) if a != b and {a, b} <= films.keys()})
+    examples = list(
+        {
+            (min(a, b), max(a, b))
+            for a, b, *_ in rows_of(pair_rows(spark, data_dir))
+            if a != b and {a, b} <= films.keys()
+        }
+    )
     features = np.vstack([[[*map(dot, films[a], films[b]), 1] for a, b in examples], np.eye(5)])
     weights = np.linalg.lstsq(features, [float(pair in listed) for pair in examples] + [0] * 5)[0].tolist()
     names = ("keywords", "cast", "director", "genres", "intercept")
@@ -149,4 +169,6 @@ def test_score_quantiles_are_close_in_rank(spark, data_dir):
     assert {title: n for title, n, *_ in found} == {title: len(values) for title, values in scores.items()}
     for title, n, *estimates in found:
         for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            assert estimate in [score for place, score in enumerate(sorted(scores[title]), 1) if abs(place - q * n) <= 0.002 * n + 1]
+            assert estimate in [
+                score for place, score in enumerate(sorted(scores[title]), 1) if abs(place - q * n) <= 0.002 * n + 1
+            ]

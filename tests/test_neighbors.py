@@ -41,7 +41,9 @@ def test_neighbors_among_other_bags(table, any_plan):
     assert_rows(neighbors.neighbors_among(table(BAGS, askers), table(BAGS, bags), 3), neighbor_lists(askers, bags, 3))
 
 
-@pytest.mark.parametrize("bags", [[], [(1, "A", ["x"])], [(1, "A", ["x"]), (2, "A", ["x"])], [(1, "A", []), (2, "B", [])]])
+@pytest.mark.parametrize(
+    "bags", [[], [(1, "A", ["x"])], [(1, "A", ["x"]), (2, "A", ["x"])], [(1, "A", []), (2, "B", [])]]
+)
 def test_catalogs_with_next_to_nothing(table, bags):
     assert_rows(neighbors.all_neighbors(table(BAGS, bags)), neighbor_lists(bags, bags, 20))
     assert_rows(score_histogram(table(BAGS, bags)), Counter(pair[-1] for pair in scored_pairs(bags)).items())
@@ -55,7 +57,9 @@ def test_profiles_of_any_width(table, any_plan, monkeypatch):
     expected = [
         (basket, *row)
         for basket, seeds in baskets[:-1]
-        for row in best(Counter(token for _, title, tokens in bags if title in seeds for token in tokens), seeds, bags, 3)
+        for row in best(
+            Counter(token for _, title, tokens in bags if title in seeds for token in tokens), seeds, bags, 3
+        )
     ]
     assert_rows(recommend_by_profile(table(BASKETS, baskets), table(BAGS, bags), 3), expected)
 
@@ -77,7 +81,9 @@ def test_overlapping_pairs(table, any_plan):
 def test_complete_pair_table(table, any_limits):
     bags = random_bags(7, 50)
     pairs = [pair[2:] for pair in scored_pairs(bags)]
-    assert_rows(join_self_theta(table(BAGS, bags), "title").select("i.key", "j.key"), [pair[:2] for pair in scored_pairs(bags)])
+    assert_rows(
+        join_self_theta(table(BAGS, bags), "title").select("i.key", "j.key"), [pair[:2] for pair in scored_pairs(bags)]
+    )
     assert_rows(build_pair_table(table(BAGS, bags)), pairs)
     assert_rows(build_pair_table(table(BAGS, bags), include_zero=False), [pair for pair in pairs if pair[-1]])
 
@@ -88,7 +94,10 @@ def test_serving_pairs_answer_baskets_like_the_complete_table(table):
     baskets = table(BASKETS, [(n, [f"t{(n * step) % 80}" for step in (1, 3, 7)[: 1 + n % 3]]) for n in range(1, 19)])
     pruned = serving_pairs(bags, 4)
     assert pruned.count() <= 80 * 6
-    assert_rows(recommend_for_basket(pruned, cards, baskets, 4), rows_of(recommend_for_basket(build_pair_table(bags), cards, baskets, 4)))
+    assert_rows(
+        recommend_for_basket(pruned, cards, baskets, 4),
+        rows_of(recommend_for_basket(build_pair_table(bags), cards, baskets, 4)),
+    )
 
 
 def test_lists_of_ids_are_the_exact_lists(spark, small_dir):
@@ -139,6 +148,8 @@ def test_plot_neighbors_find_nearly_the_best(spark, large_dir):
 
 def test_plot_neighbors_on_odd_plots(table, strained):
     long_plot = "the " + "filler " * 20_000 + "lighthouse"
-    plots = [None, "", "1917 ...", "The", "THE ÉTÉ", "the été\nlighthouse", long_plot, "the alone", *["the same tide"] * 14]
+    plots = [
+        None, "", "1917 ...", "The", "THE ÉTÉ", "the été\nlighthouse", long_plot, "the alone", *["the same tide"] * 14
+    ]
     docs = table("doc_oid string, plot string", [(f"{n:02}", plot) for n, plot in enumerate(plots)])
     assert share_of_best_cosines(docs, plot_neighbors(docs)) == pytest.approx(1)

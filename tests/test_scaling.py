@@ -78,7 +78,9 @@ def test_lists_too_long_for_that_are_cut_by_salt(spark):
 )
 def test_no_nested_loops_row_udfs_or_single_partitions(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
-    assert not [node for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython", "SinglePartition") if node in plan]
+    assert not [
+        node for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython", "SinglePartition") if node in plan
+    ]
 
 
 def test_lookups_reach_the_file_scan(spark, small_dir, plan_of):

@@ -14,7 +14,10 @@ from reelkin.sources.tables import read_tables
 from tests.compare import assert_rows, rows_of
 
 WORDS = ["the", "tide", "War", "ÉTÉ", "straße", "İz", "ıs", "ΟΔΟΣ", "夜の", "🎬", " ", "a", "2", "\n", "]", "}", "-"]
-SYNTAX = r"( ) ( ) | | ? * + {0} {0,2} ^ $ . [ ] [^ [ab] [^]a] [a[b]] \b \d \. \\ \Q \E \x61 \p{L} \1 (?: (?! (?<= (?x) (?-i) #".split()
+SYNTAX = r"""
+( ) ( ) | | ? * + {0} {0,2} ^ $ . [ ] [^ [ab] [^]a] [a[b]]
+\b \d \. \\ \Q \E \x61 \p{L} \1 (?: (?! (?<= (?x) (?-i) #
+""".split()
 
 
 def valid_only(patterns):
@@ -24,8 +27,12 @@ def valid_only(patterns):
 def test_the_index_loses_no_match_of_random_patterns(table):
     rng = random.Random(0)
     patterns = ["".join(rng.choices(WORDS * 3 + SYNTAX, k=rng.randint(0, 7))) for _ in range(12_000)]
-    spellings = WORDS + [word.upper() for word in WORDS] + [word.lower() for word in WORDS] + ["iz", "is", "(", ".", "\\"]
-    texts = table("id int, text string", [(n, "".join(rng.choices(spellings, k=n % 9))) for n in range(150)] + [(-1, None)])
+    spellings = (
+        WORDS + [word.upper() for word in WORDS] + [word.lower() for word in WORDS] + ["iz", "is", "(", ".", "\\"]
+    )
+    texts = table(
+        "id int, text string", [(n, "".join(rng.choices(spellings, k=n % 9))) for n in range(150)] + [(-1, None)]
+    )
     patterns = table("query_text string", list(zip([None, *patterns])))
     everything = valid_only(patterns).crossJoin(texts).where(F.regexp_like("text", ignoring_case("query_text")))
     assert_rows(search.match_patterns(patterns, texts).select("query_text", "id"), rows_of(everything.drop("text")))
@@ -34,7 +41,11 @@ def test_the_index_loses_no_match_of_random_patterns(table):
 def test_folding_joins_all_characters_that_a_search_treats_as_equal(table):
     cased = [chr(code) for code in range(0x1F000) if chr(code).lower() != chr(code).upper()]
     letters = materialize(table("letter string", list(zip(cased))).withColumn("folded", fold_case("letter")))
-    pairs = letters.repartition(4).crossJoin(F.broadcast(letters.toDF("other", "other_folded"))).where("folded <> other_folded")
+    pairs = (
+        letters.repartition(4)
+        .crossJoin(F.broadcast(letters.toDF("other", "other_folded")))
+        .where("folded <> other_folded")
+    )
     assert pairs.where(F.regexp_instr(F.repeat("other", 2), ignoring_case(F.repeat("letter", 2))) > 0).isEmpty()
 
 
@@ -53,19 +64,33 @@ def test_required_literals(table, pattern, required):
     assert [list(filter(None, alternative)) for alternative in found] == required
 
 
-@pytest.mark.parametrize(("folder", "first_wave"), [("medium_dir", search.FIRST_WAVE), ("medium_dir", 100), ("awkward_dir", 2)])
+@pytest.mark.parametrize(
+    ("folder", "first_wave"), [("medium_dir", search.FIRST_WAVE), ("medium_dir", 100), ("awkward_dir", 2)]
+)
 def test_first_documents_in_any_field(spark, request, monkeypatch, folder, first_wave):
     monkeypatch.setattr(search, "FIRST_WAVE", first_wave)
     data_dir = request.getfixturevalue(folder)
     patterns, docs = read_tables(spark, data_dir, "search_requests", "film_docs")
-    lists = {"cast_names": "cast_names", "directors": "directors", "genres": "genres", "plot": "array(plot)", "title": "array(title)"}
-    hits = ", ".join(f"if(exists({texts}, t -> t RLIKE '(?iu)' || query_text), '{name}', NULL)" for name, texts in lists.items())
+    lists = {
+        "cast_names": "cast_names",
+        "directors": "directors",
+        "genres": "genres",
+        "plot": "array(plot)",
+        "title": "array(title)",
+    }
+    hits = ", ".join(
+        f"if(exists({texts}, t -> t RLIKE '(?iu)' || query_text), '{name}', NULL)" for name, texts in lists.items()
+    )
     expected = (
         docs.repartition(4)
         .crossJoin(valid_only(patterns))
         .selectExpr("query_text", "doc_oid", "title", f"array_compact(array({hits})) AS fields")
         .where("size(fields) > 0")
-        .selectExpr("query_text", "row_number() OVER (PARTITION BY query_text ORDER BY doc_oid) AS rank", "* EXCEPT (query_text)")
+        .selectExpr(
+            "query_text",
+            "row_number() OVER (PARTITION BY query_text ORDER BY doc_oid) AS rank",
+            "* EXCEPT (query_text)",
+        )
     )
     assert_rows(any_field_search(spark, data_dir), rows_of(expected.where("rank <= 10")))
 
@@ -75,7 +100,10 @@ def test_a_match_at_the_end_of_a_long_text_is_found(table):
     assert_rows(search.match_patterns(table("query_text string", [("LIGHTHOUSE$",)]), texts), [("LIGHTHOUSE$", 1)])
 
 
-@pytest.mark.parametrize(("matches", "page", "ids", "links"), [(12, 0, range(12), (-1, -1)), (13, 0, range(12), (-1, 1)), (13, 1, [12], (0, -1)), (13, 2, [], ())])
+@pytest.mark.parametrize(
+    ("matches", "page", "ids", "links"),
+    [(12, 0, range(12), (-1, -1)), (13, 0, range(12), (-1, 1)), (13, 1, [12], (0, -1)), (13, 2, [], ())],
+)
 def test_page_edges(spark, matches, page, ids, links):
     assert_rows(paginate(spark.range(matches), "id", page), [(n, slot, *links) for slot, n in enumerate(ids, 1)])
 
@@ -88,6 +116,8 @@ def test_a_negative_page_is_refused(spark):
 @pytest.mark.parametrize("size", [1, 3])
 def test_the_pages_of_a_pattern_hold_each_match_once(spark, table, size):
     catalog = spark.range(6).selectExpr("id", "'Tide' AS title", "'' AS poster", "'' AS tagline")
-    searches = table("search_id bigint, query_text string, page int", [(page, "tide", page) for page in [*range(8), 2**31 - 1]])
+    searches = table(
+        "search_id bigint, query_text string, page int", [(page, "tide", page) for page in [*range(8), 2**31 - 1]]
+    )
     found = search.search_pages(searches, catalog, size).select("search_id", "slot", "id", "next_page")
     assert_rows(found, [(n // size, n % size + 1, n, n // size + 1 if n < 6 - size else -1) for n in range(6)])

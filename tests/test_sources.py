@@ -47,25 +47,34 @@ def test_other_tools_read_the_csv(table, tmp_path):
 def test_each_exported_file_is_one_json_array(spark, tmp_path, n_rows, n_files):
     files.export_json_array(spark.range(n_rows), str(tmp_path), n_files)
     arrays = [json.loads(path.read_text()) for path in tmp_path.glob("part-*")]
-    assert len(arrays) == n_files and sorted(record["id"] for array in arrays for record in array) == list(range(n_rows))
+    assert len(arrays) == n_files and sorted(
+        record["id"] for array in arrays for record in array
+    ) == list(range(n_rows))
 
 
 def test_text_export_keeps_one_value_per_line(table, tmp_path):
     files.sink_text_column(table("title string", [('a, "b"',), ("c\nd",), (None,)]), "title", str(tmp_path))
-    assert sorted(line for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()) == ['a, "b"', "c d"]
+    assert sorted(
+        line for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()
+    ) == ['a, "b"', "c d"]
 
 
 def test_only_one_complete_object_is_a_good_score_line(table):
     # These corrupted lines are made up for the test.
     good = '{"title_i": "a", "title_j": "\\u00e9", "cosine_similarity": 2}'
-    bad = [good * 2, f"{good},{good}", f"{good}]", f"[{good}]", good.replace('"', "'"), good.replace('"a"', "1"), "", None]
+    bad = [
+        good * 2, f"{good},{good}", f"{good}]", f"[{good}]", good.replace('"', "'"), good.replace('"a"', "1"), "", None
+    ]
     bad += [good.replace("2", score) for score in ('"2"', "NaN", "true", "null", "[2]")]
     parsed = parse_pair_lines(table("line_text string", list(zip([f" {good}\r", good.replace("2", "2.5e-1"), *bad]))))
     assert_rows(parsed.where("good").select("title_i", "title_j", "score"), [("a", "é", 2), ("a", "é", 0.25)])
 
 
 def test_conforming_reorders_drops_and_fills(table):
-    assert_rows(conform_schema(table("extra int, b int, a string", [(0, 1, "x")]), "a string, b bigint, c string"), [("x", 1, None)])
+    assert_rows(
+        conform_schema(table("extra int, b int, a string", [(0, 1, "x")]), "a string, b bigint, c string"),
+        [("x", 1, None)],
+    )
 
 
 def test_sql_takes_values_apart_and_leaves_no_views(spark, table):

@@ -1,5 +1,6 @@
 """Every stream ends with the table that SQL gives for all its input, however that input arrived."""
 
+import os
 import random
 
 import pytest
@@ -53,6 +54,8 @@ def test_shuffled_batches_with_a_crash_between_write_and_commit(spark, configure
         catch_up()
     deliver(2, slice(0))
     deliver(3, slice(2, None, 3))
+    for late_file in inbox.glob("*/part-3.parquet"):
+        os.utime(late_file, (0, late_file.stat().st_mtime - 30 * 24 * 3600))
     catch_up()
     query, statement = CASES[name]
     assert_matches_sql(query(spark, str(inbox), str(tmp_path / "output")), statement, str(inbox))

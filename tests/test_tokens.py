@@ -46,7 +46,9 @@ def bags(table):
         (5, "", None, None),
         (6, "", "[null]", "[null]"),
     ]
-    return tokens_from_json_columns(table("id bigint, title string, keywords string, genres string", films), table(FILM_CREDITS, credits))
+    return tokens_from_json_columns(
+        table("id bigint, title string, keywords string, genres string", films), table(FILM_CREDITS, credits)
+    )
 
 
 def test_film_tokens_follow_the_recipe(bags):
@@ -72,12 +74,17 @@ def test_film_tokens_follow_the_recipe(bags):
     ],
 )
 def test_cleaning(table, name, spaceless, alphanumeric):
-    cleaned = table("name string", [(name,)]).select(normalize_spaces(as_list("name")), normalize_alnum(as_list("name")))
+    cleaned = table("name string", [(name,)]).select(
+        normalize_spaces(as_list("name")), normalize_alnum(as_list("name"))
+    )
     assert_rows(cleaned, [(spaceless, alphanumeric)])
 
 
 def test_words_are_runs_of_letters(table):
-    assert_rows(table("text string", [("L'Été 2nd_try\n夜",), (None,)]).select(words("text")), [(["l", "été", "nd", "try", "夜"],), ([],)])
+    assert_rows(
+        table("text string", [("L'Été 2nd_try\n夜",), (None,)]).select(words("text")),
+        [(["l", "été", "nd", "try", "夜"],), ([],)],
+    )
 
 
 def test_vocabulary_is_cut_by_count_then_token(bags, any_limits):
@@ -106,17 +113,24 @@ def test_films_like_one_title(bags, title, expected):
 def test_scores_equal_the_dot_products_of_mllib_count_vectors(table):
     bags = table(BAGS, random_bags(seed=1, n=40))
     vectors = CountVectorizer(inputCol="tokens", outputCol="v").fit(bags).transform(bags).dropna().collect()
-    assert_rows(build_pair_table(bags), [(a.title, b.title, float(a.v.dot(b.v))) for a in vectors for b in vectors if a.title < b.title])
+    assert_rows(
+        build_pair_table(bags),
+        [(a.title, b.title, float(a.v.dot(b.v))) for a in vectors for b in vectors if a.title < b.title],
+    )
 
 
 def test_frequent_tokens_of_a_small_catalog_are_exact(spark, medium_dir):
     documents = rows_of(doc_bags(spark, medium_dir))
     holders = Counter(token for _, _, tokens in documents for token in set(tokens))
-    assert_rows(approx_frequent_tokens(spark, medium_dir), [row for row in holders.items() if row[1] >= 0.0075 * len(documents)])
+    assert_rows(
+        approx_frequent_tokens(spark, medium_dir), [row for row in holders.items() if row[1] >= 0.0075 * len(documents)]
+    )
 
 
 def test_frequent_tokens_from_a_sample(spark):
     n = 400_000
-    tokens = "array(string(id), if(id % 2 = 0, 'half', ''), if(id % 100 = 0, 'enough', ''), if(id % 210 = 0, 'few', ''))"
+    tokens = (
+        "array(string(id), if(id % 2 = 0, 'half', ''), if(id % 100 = 0, 'enough', ''), if(id % 210 = 0, 'few', ''))"
+    )
     found = dict(rows_of(frequent_tokens(spark.range(n).selectExpr(f"{tokens} AS tokens"), sample_size=n // 2)))
     assert found == pytest.approx({"half": n / 2, "enough": n / 100, "": n}, abs=0.005 * n)
