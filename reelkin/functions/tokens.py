@@ -71,8 +71,20 @@ def words(text: Column | str) -> Column:
     return or_empty(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word)))
 
 
+def hashed(tokens: Column | str) -> Column:
+    """Tokens as 64-bit hashes, which are cheaper to shuffle and to compare."""
+    return F.transform(tokens, lambda token: F.xxhash64(token))
+
+
+def occurrences(tokens: Column | str, token: Column) -> Column:
+    """How often a list has a token."""
+    return F.size(tokens) - F.size(F.array_remove(tokens, token))
+
+
 def token_score(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two token lists' counts, which is their number of equal pairs of entries."""
+    """The dot product of two token lists' counts."""
     return F.aggregate(
-        left, F.lit(0.0), lambda score, token: score + F.size(right) - F.size(F.array_remove(right, token))
+        F.array_intersect(left, right),
+        F.lit(0.0),
+        lambda score, token: score + occurrences(left, token) * occurrences(right, token),
     )

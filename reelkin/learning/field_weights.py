@@ -4,12 +4,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.tokens import normalize_spaces, token_score
+from reelkin.functions.tokens import hashed, normalize_spaces, token_score
 from reelkin.operators.bags import FILM_FIELDS
 from reelkin.operators.baskets import seed_pairs
 from reelkin.operators.pair_store import PAIR, lower_title_first
 from reelkin.operators.relational import dedup_by_key
-from reelkin.operators.skew import fan_out, join_spread, join_tiled, settle
+from reelkin.operators.skew import join_spread, join_tiled, settle
 from reelkin.sources.files import source_literal_rows
 from reelkin.sources.scratch import materialize
 
@@ -27,13 +27,13 @@ def fit_field_weights(names: DataFrame, pairs: DataFrame, baskets: DataFrame, pe
     """
     films = dedup_by_key(names, ["title"], "key")
     films = materialize(
-        films.select("title", F.struct(*(normalize_spaces(f).alias(f) for f in FILM_FIELDS)).alias("film"))
+        films.select("title", F.struct(*(hashed(normalize_spaces(f)).alias(f) for f in FILM_FIELDS)).alias("film"))
     )
     stored = materialize(lower_title_first(pairs.select(*PAIR).where("title_i <> title_j")).distinct())
-    examples = stored.join(listed_together(stored, baskets).withColumn("picked", F.lit(1.0)), list(PAIR), "left")
-    examples = fan_out(settle(examples), *PAIR)
+    picked = listed_together(stored, baskets).withColumn("picked", F.lit(1.0))
+    examples = join_spread(stored, picked, PAIR, "left")
     for end in "ij":
-        examples = join_spread(examples, films.toDF(f"title_{end}", end), [f"title_{end}"])
+        examples = join_spread(settle(examples), films.toDF(f"title_{end}", end), [f"title_{end}"])
     scores = (token_score(f"i.{field}", f"j.{field}") for field in FILM_FIELDS)
     rows = examples.select(F.array(*scores, F.lit(1.0), F.coalesce("picked", F.lit(0.0))).alias("x"))
     size = len(FEATURES)

@@ -60,9 +60,11 @@ def leading(members: DataFrame, group: list[str], search: Search, has_hot_title:
 def search_buckets(askers: DataFrame, members: DataFrame, search: Search, has_hot_title: bool) -> DataFrame:
     """For each asker, its ``key`` and the best ``entries`` among ``members``, scored by their ``common`` terms."""
     askers = askers.selectExpr("key", "excluded", "common", SIGNATURE)
-    signatures = fan_out(askers.select("signature", "common").dropDuplicates(["signature"]), "signature")
+    distinct = askers.select("signature", "common").dropDuplicates(["signature"])
+    signatures = materialize(distinct.withColumn("asker", F.monotonically_increasing_id()))
     leaders = _bucket_leaders(members, search, has_hot_title)
-    shortlists = _shortlists(_probes(signatures, leaders), leaders, search)
+    probes = _probes(fan_out(signatures.drop("signature"), "asker"), leaders)
+    shortlists = _shortlists(probes, leaders, search).join(signatures.drop("common"), "asker")
     return join_spread(askers.drop("common"), shortlists, ["signature"]).selectExpr(
         "key", "filter(entries, entry -> NOT array_contains(excluded, entry.neighbor_title)) AS entries"
     )
@@ -103,7 +105,7 @@ def _probes(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
             occupied = materialize(leaders.select("bucket"))
         found.append(frontier.drop("common"))
         grown = frontier.selectExpr("*", "posexplode(common) AS (pos, term)").selectExpr(
-            "signature",
+            "asker",
             f"{grow_bucket('bucket', 'term.token')} AS bucket",
             "array_append(weights, term.weight) AS weights",
             "slice(common, pos + 2, size(common)) AS common",
@@ -112,25 +114,25 @@ def _probes(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _shortlists(probes: DataFrame, leaders: DataFrame, search: Search) -> DataFrame:
-    """Per signature, the best ``entries``: just enough for any asker with that signature."""
+    """Per ``asker``, the number of a signature, its best ``entries``: just enough for any item that has it."""
     offers = join_spread(probes, leaders.drop("leaders"), ["bucket"]).selectExpr(
-        "signature", "kind", "enough", f"{DOT_OF_WEIGHTS} AS score", f"0 - rint(score * 1e{search.decimals}D) AS cost"
+        "asker", "kind", "enough", f"{DOT_OF_WEIGHTS} AS score", f"0 - rint(score * 1e{search.decimals}D) AS cost"
     )
     # A bucket that can fill the list by itself makes all lower-scoring buckets pointless.
-    offers = offers.withColumn("bar", F.expr("min(if(enough, cost, 0D)) OVER (PARTITION BY signature)"))
-    offers = settle(offers.where("cost <= bar").select("signature", "kind", "score", "cost"))
+    offers = offers.withColumn("bar", F.expr("min(if(enough, cost, 0D)) OVER (PARTITION BY asker)"))
+    offers = settle(offers.where("cost <= bar").select("asker", "kind", "score", "cost"))
     members = (
-        fan_out(join_spread(offers, leaders, ["kind"]), "signature")
-        .selectExpr("signature", "score", "cost", "inline(leaders)")
-        .groupBy("signature", "neighbor_title", "neighbor_key")
+        fan_out(join_spread(offers, leaders, ["kind"]), "asker")
+        .selectExpr("asker", "score", "cost", "inline(leaders)")
+        .groupBy("asker", "neighbor_title", "neighbor_key")
         .agg(F.max("score").alias("score"), F.min("cost").alias("cost"))
     )
     order = "cost, neighbor_title, neighbor_key"
-    titles_so_far = f"count_if(rank = 1) OVER (PARTITION BY signature ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    titles_so_far = f"count_if(rank = 1) OVER (PARTITION BY asker ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return (
-        top_k(members, ["signature", "neighbor_title"], "cost, neighbor_key", search.k)
-        .withColumns({"n_rows": row_number(["signature"], order), "n_titles": F.expr(titles_so_far)})
+        top_k(members, ["asker", "neighbor_title"], "cost, neighbor_key", search.k)
+        .withColumns({"n_rows": row_number(["asker"], order), "n_titles": F.expr(titles_so_far)})
         .where(f"n_rows <= {search.enough_rows} AND n_titles <= {search.enough_titles}")
-        .groupBy("signature")
+        .groupBy("asker")
         .agg(F.expr("collect_list(struct(cost, neighbor_title, neighbor_key, score)) AS entries"))
     )

@@ -4,14 +4,13 @@ This is the Louvain method (Blondel and others, 2008) in bulk steps. Nodes move
 gains most, then each community becomes a node of a smaller graph. Modularity discounts links to well-connected
 nodes, so one title that is linked to everything does not pull the catalog onto a single shelf.
 
-Nodes are hashes of titles, in the columns ``title`` and ``neighbor``, which keeps the passes on fixed-width rows.
+Nodes are hashes of titles, which keeps the passes on fixed-width rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.graph import Links, all_titles, rename_ends
-from reelkin.operators.pair_store import best_scores, both_directions
+from reelkin.operators.graph import Links, all_titles, directed_links, rename_ends
 from reelkin.operators.skew import join_spread
 from reelkin.sources.scratch import materialize
 
@@ -28,15 +27,15 @@ def find_communities(pairs: DataFrame, resolution: float = 1.0, passes: int = 3,
     hashed = pairs.where("score > 0").selectExpr(
         "xxhash64(title_i) AS title_i", "xxhash64(title_j) AS title_j", "score"
     )
-    edges = materialize(both_directions(best_scores(hashed)).toDF("title", "neighbor", "score"))
+    edges = materialize(directed_links(hashed))
     nodes = _nodes(edges)
     members = all_titles(pairs).withColumn("node", F.xxhash64("title"))
-    members = materialize(members.join(nodes.selectExpr("title AS node", "strength"), "node", "left"))
+    members = materialize(members.join(nodes.drop("inside"), "node", "left"))
     total = nodes.agg(F.sum("strength")).first()[0]
     quality = _modularity(nodes, resolution)
     while total:
         moves = _local_moves(edges, nodes, resolution / total, passes)
-        merged = rename_ends(edges, moves, ("title", "neighbor")).groupBy("title", "neighbor")
+        merged = rename_ends(edges, moves, ("node", "neighbor")).groupBy("node", "neighbor")
         edges = materialize(merged.agg(F.sum("score").alias("score")))
         nodes = _nodes(edges)
         gain = _modularity(nodes, resolution) - quality
@@ -55,8 +54,8 @@ def find_communities(pairs: DataFrame, resolution: float = 1.0, passes: int = 3,
 
 def _nodes(edges: DataFrame) -> DataFrame:
     """Each node's ``strength``, and the part of it that is ``inside``: the links that merging has made loops."""
-    inside = F.expr("sum(if(title = neighbor, score, 0)) AS inside")
-    return materialize(edges.groupBy("title").agg(F.sum("score").alias("strength"), inside))
+    inside = F.expr("sum(if(node = neighbor, score, 0)) AS inside")
+    return materialize(edges.groupBy("node").agg(F.sum("score").alias("strength"), inside))
 
 
 def _modularity(nodes: DataFrame, resolution: float) -> float | None:
@@ -67,23 +66,23 @@ def _modularity(nodes: DataFrame, resolution: float) -> float | None:
 def _local_moves(edges: DataFrame, nodes: DataFrame, penalty: float, passes: int) -> DataFrame:
     """The ``community`` of each node. All start by following their best link, then reconsider ``passes`` times."""
     weighed = join_spread(
-        edges.where("title <> neighbor"), nodes.selectExpr("title AS neighbor", "strength"), ["neighbor"]
+        edges.where("node <> neighbor"), nodes.selectExpr("node AS neighbor", "strength"), ["neighbor"]
     )
     with Links(weighed) as links:
-        alone = nodes.selectExpr("title", "strength", "title AS community", "strength AS volume")
+        alone = nodes.selectExpr("node", "strength", "node AS community", "strength AS volume")
         placed = _follow_picks(_best_moves(links, alone, penalty, "true"))
         for step in range(passes):
             volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
             may_move = f"pmod(xxhash64(neighbor, {step}), {_ONE_IN}) > 0"
             placed = _best_moves(links, join_spread(placed, volumes, ["community"]), penalty, may_move)
-    return placed.select("title", "community")
+    return placed.select("node", "community")
 
 
 def _follow_picks(picks: DataFrame) -> DataFrame:
     """Two nodes that pick each other meet under the lower name. Any other node goes where its pick goes."""
-    for destination in ("if(next = title, least(title, community), community)", "next"):
-        ahead = join_spread(picks, picks.selectExpr("title AS community", "community AS next"), ["community"])
-        picks = ahead.selectExpr("title", "strength", f"{destination} AS community")
+    for destination in ("if(next = node, least(node, community), community)", "next"):
+        ahead = join_spread(picks, picks.selectExpr("node AS community", "community AS next"), ["community"])
+        picks = ahead.selectExpr("node", "strength", f"{destination} AS community")
     return materialize(picks)
 
 
@@ -91,9 +90,9 @@ def _best_moves(links: Links, placed: DataFrame, penalty: float, may_move: str)
     """Put each node in the community, its own or a neighbor's, where its links most exceed what chance would give."""
     offers = links.leaving(placed.drop("strength")).where(may_move)
     options = (
-        offers.selectExpr("neighbor AS title", "strength", "community", "volume", "score", "0D AS own")
-        .union(placed.selectExpr("title", "strength", "community", "volume", "0D", "strength"))
-        .groupBy("title", "community")
+        offers.selectExpr("neighbor AS node", "strength", "community", "volume", "score", "0D AS own")
+        .union(placed.selectExpr("node", "strength", "community", "volume", "0D", "strength"))
+        .groupBy("node", "community")
         .agg(
             F.expr("max(strength) AS strength"),
             F.expr(f"sum(score) - double({penalty}) * max(strength) * (max(volume) - max(own)) AS gain"),
@@ -101,4 +100,4 @@ def _best_moves(links: Links, placed: DataFrame, penalty: float, may_move: str)
     )
     # The tiny hashed term settles ties the same way in every run.
     choice = F.expr("max_by(community, gain + strength * hash(community) * 1e-19D) AS community")
-    return materialize(options.groupBy("title").agg(F.max("strength").alias("strength"), choice))
+    return materialize(options.groupBy("node").agg(F.max("strength").alias("strength"), choice))

@@ -16,23 +16,22 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 class Links:
-    """Links in both directions (``title``, ``neighbor``, ``score``), laid out once for a loop to join."""
+    """Links from a ``node`` to a ``neighbor``, laid out once for a loop to join.
+
+    Use it in a ``with`` block, which drops the cached layout at its end. A lost part is rebuilt from a written table.
+    """
 
     def __init__(self, directed: DataFrame):
-        self.table = materialize(directed)
-        self._salting = Salting(self.table, ["title"])
-        self._layout = fan_out(self._salting.split(self.table), *self._salting.join_keys).persist()
+        table = materialize(directed)
+        self._salting = Salting(table, ["node"])
+        self._layout = fan_out(self._salting.split(table), *self._salting.join_keys).persist()
 
     def leaving(self, state: DataFrame) -> DataFrame:
-        """Join one row per ``title`` to the links that leave it. Only ``state`` moves; a hub spans many tasks."""
+        """Join one row per ``node`` to the links that leave it. Only ``state`` moves; a hub spans many tasks."""
         keys = self._salting.join_keys
         routed = fan_out(self._salting.replicate(state), *keys)
         return self._layout.join(routed.hint("shuffle_hash"), keys).drop("_salt")
 
-    def degrees(self) -> DataFrame:
-        """Per title, ``n_links`` and their total score, ``strength``."""
-        return self.table.groupBy("title").agg(F.count("*").alias("n_links"), F.sum("score").alias("strength"))
-
     def __enter__(self) -> "Links":
         return self
 
@@ -40,9 +39,9 @@ class Links:
         self._layout.unpersist()
 
 
-def links_of(pairs: DataFrame) -> Links:
-    """The graph of a pair table. Use it in a ``with`` block, which drops the cached layout at its end."""
-    return Links(both_directions(best_scores(pairs)).toDF("title", "neighbor", "score"))
+def directed_links(pairs: DataFrame) -> DataFrame:
+    """``node``, ``neighbor`` and best ``score`` of each pair of different titles, in both directions."""
+    return both_directions(best_scores(pairs)).toDF("node", "neighbor", "score")
 
 
 def all_titles(pairs: DataFrame) -> DataFrame:
@@ -103,9 +102,11 @@ def hop_distances(pairs: DataFrame, start: str, min_score: float = 4) -> DataFra
     """The ``hops`` from ``start`` to each title it reaches over links of ``min_score``, and the ``previous_title``."""
     origin = filter_pairs_touching(pairs, [start]).limit(1)
     levels = [cut_lineage(origin.select(F.lit(start).alias("title"), F.expr("string(NULL) AS previous_title")))]
-    with links_of(pairs.where(F.col("score") >= min_score)) as links:
+    with Links(directed_links(pairs.where(F.col("score") >= min_score))) as links:
         while True:
-            offers = links.leaving(levels[-1].select("title")).selectExpr("neighbor AS title", "title AS via")
+            offers = links.leaving(levels[-1].selectExpr("title AS node")).selectExpr(
+                "neighbor AS title", "node AS via"
+            )
             # In an undirected graph, a visited neighbor can only be on this level or the one before.
             for level in levels[-2:]:
                 offers = offers.union(level.selectExpr("title", "NULL"))
@@ -120,37 +121,42 @@ def hop_distances(pairs: DataFrame, start: str, min_score: float = 4) -> DataFra
     return reduce(DataFrame.union, numbered)
 
 
+def _walk(pairs: DataFrame) -> tuple[DataFrame, Links]:
+    """The titles with a positive link, numbered as ``node``, and the ``chance`` that a walker there takes each link."""
+    links = materialize(directed_links(pairs.where("score > 0")).withColumnRenamed("node", "title"))
+    degrees = links.groupBy("title").agg(F.count("*").alias("n_links"), F.sum("score").alias("strength"))
+    nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
+    numbered = join_spread(links, nodes.selectExpr("title AS neighbor", "node AS target"), ["neighbor"])
+    chance = f"(1 - {RESTART_CHANCE}D) * score / strength AS chance"
+    return nodes, Links(join_spread(numbered, nodes, ["title"]).selectExpr("node", "target AS neighbor", chance))
+
+
 def walk_affinity(pairs: DataFrame, seeds: Sequence[str], steps: int = 10) -> DataFrame:
     """The exact chance (``affinity``) of being at each title after ``steps`` of a walk that restarts at the seeds."""
     is_seed = F.col("title").isin(list(seeds))
-    with links_of(pairs.where("score > 0")) as links:
-        degrees = materialize(links.degrees().drop("n_links"))
-        starts = degrees.where(is_seed)
-        position = start = starts.selectExpr("title", f"1D / {max(starts.count(), 1)} AS affinity")
-        restart = start.selectExpr("title", f"affinity * {RESTART_CHANCE}D")
-        for step in range(1, steps + 1):
-            moves = links.leaving(position.join(degrees, "title")).selectExpr(
-                "neighbor AS title", f"(1 - {RESTART_CHANCE}D) * affinity * score / strength AS affinity"
-            )
-            position = moves.union(restart).groupBy("title").agg(F.sum("affinity").alias("affinity"))
-            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                position = cut_lineage(position)
-    return position.select("title", is_seed.alias("is_seed"), "affinity")
+    nodes, links = _walk(pairs)
+    with links:
+        starts = nodes.where(is_seed)
+        position = starts.selectExpr("node", f"1D / {max(starts.count(), 1)} AS affinity")
+        restart = position.selectExpr("node", f"affinity * {RESTART_CHANCE}D")
+        for _ in range(steps):
+            moves = links.leaving(position).selectExpr("neighbor AS node", "affinity * chance AS affinity")
+            position = cut_lineage(moves.union(restart).groupBy("node").agg(F.sum("affinity").alias("affinity")))
+    return position.join(nodes, "node").select("title", is_seed.alias("is_seed"), "affinity")
 
 
 def centrality(pairs: DataFrame, tolerance: float = 1e-8, max_steps: int = 200) -> DataFrame:
     """Weighted PageRank over links with a positive score: ``title``, ``n_links`` and ``centrality``.
 
-    On an undirected graph PageRank solves a symmetric linear system, so conjugate gradients need about a third of
-    the passes of power iteration. This is the variant with one reduction per pass (Chronopoulos and Gear, 1989).
+    On an undirected graph PageRank solves a symmetric linear system, so conjugate gradients need less than half the
+    passes of power iteration. This is the variant with one reduction per pass (Chronopoulos and Gear, 1989).
     It stops once the residual proves every value to be within the relative ``tolerance``.
     """
-    with links_of(pairs.where("score > 0")) as links:
-        degrees, totals = checkpoint_with_totals(links.degrees(), "count(*) AS titles")
-        floor = RESTART_CHANCE / max(totals.titles, 1)
-        state = degrees.selectExpr(
-            "*", "0D AS centrality", f"double({floor}) AS residual", "0D AS heading", "0D AS pull"
-        )
+    nodes, links = _walk(pairs)
+    with links:
+        floor = RESTART_CHANCE / max(nodes.count(), 1)
+        zeros = (f"0D AS {name}" for name in ("centrality", "heading", "pull"))
+        state = nodes.selectExpr("node", "strength", f"double({floor}) AS residual", *zeros)
         step_size = previous_norm = None
         for _ in range(max_steps):
             state, totals = checkpoint_with_totals(
@@ -160,25 +166,30 @@ def centrality(pairs: DataFrame, tolerance: float = 1e-8, max_steps: int = 200)
                 "max(abs(residual)) AS worst",
             )
             if (totals.worst or 0) <= tolerance * floor:
-                return state.select("title", "n_links", "centrality")
+                return state.join(nodes, "node").select("title", "n_links", "centrality")
             carry = totals.norm / previous_norm if previous_norm else 0.0
             step_size = totals.norm / (totals.curvature - (carry * totals.norm / step_size if carry else 0.0))
-            previous_norm = totals.norm
-            heading, pull = f"(residual + double({carry}) * heading)", f"(response + double({carry}) * pull)"
-            state = state.selectExpr(
-                *degrees.columns,
-                f"centrality + double({step_size}) * {heading} AS centrality",
-                f"residual - double({step_size}) * {pull} AS residual",
-                f"{heading} AS heading",
-                f"{pull} AS pull",
-            )
+            state, previous_norm = _advance(state, step_size, carry), totals.norm
     raise RuntimeError(f"centrality did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
 def _with_response(state: DataFrame, links: Links) -> DataFrame:
-    """Apply the system's matrix to ``residual``: subtract the damped inflow that one step of the walk brings."""
-    flows = links.leaving(state.selectExpr("title", "residual / strength AS share"))
-    inflow = flows.groupBy(F.col("neighbor").alias("title")).agg(F.expr("sum(share * score) AS inflow"))
-    return state.join(inflow.hint("shuffle_hash"), "title").selectExpr(
-        "* EXCEPT (inflow)", f"residual - (1 - {RESTART_CHANCE}D) * inflow AS response"
+    """Apply the system's matrix to ``residual``: subtract the inflow that one step of the walk brings."""
+    inflow = links.leaving(state.select("node", "residual")).selectExpr(
+        "neighbor AS node", "-residual * chance AS response"
+    )
+    parts = state.withColumn("response", F.col("residual")).unionByName(inflow, allowMissingColumns=True)
+    return parts.groupBy("node").agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.columns if name != "node"))
+
+
+def _advance(state: DataFrame, step_size: float, carry: float) -> DataFrame:
+    """Step along the new ``heading``. ``pull`` is the matrix applied to it, kept up without another pass."""
+    heading, pull = f"(residual + double({carry}) * heading)", f"(response + double({carry}) * pull)"
+    return state.selectExpr(
+        "node",
+        "strength",
+        f"centrality + double({step_size}) * {heading} AS centrality",
+        f"residual - double({step_size}) * {pull} AS residual",
+        f"{heading} AS heading",
+        f"{pull} AS pull",
     )

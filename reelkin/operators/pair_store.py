@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.tokens import token_score
+from reelkin.functions.tokens import hashed, token_score
 from reelkin.operators.neighbors import neighbors_among
-from reelkin.operators.ranking import LIST_LENGTH, top_k, topk_by_score
+from reelkin.operators.ranking import LIST_LENGTH, top_k
 from reelkin.operators.skew import join_spread, join_tiled, settle
 from reelkin.settings import FEW_BEARERS
 from reelkin.sources.scratch import materialize
@@ -19,6 +19,9 @@ PAIR = ("title_i", "title_j")
 BEST_PAIR_FIRST = "score DESC, title_i, title_j"
 TOP_PAIRS = 10
 
+# Spark sorts by a key's first eight bytes, which many titles share. Led by a hash, the same groups sort much faster.
+BY_SEED = ("seed_hash", "seed")
+
 _IN_ORDER = ("least(title_i, title_j) AS title_i", "greatest(title_i, title_j) AS title_j")
 
 
@@ -49,6 +52,11 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     )
 
 
+def top_per_seed(rows: DataFrame, order: str, k: int) -> DataFrame:
+    """The first ``k`` rows of each ``seed``, with their ``rank`` and a ``seed_hash``."""
+    return top_k(rows.withColumn("seed_hash", F.xxhash64("seed")), BY_SEED, order, k)
+
+
 def filter_pairs_touching(pairs: DataFrame, seeds: Sequence[str]) -> DataFrame:
     """The rows with a seed at either end. The filter reaches the file scan."""
     return pairs.where(F.col("title_i").isin(list(seeds)) | F.col("title_j").isin(list(seeds)))
@@ -72,7 +80,7 @@ def top_pairs_for_seeds(pairs: DataFrame, seeds: Sequence[str], max_seeds: int =
 
 def title_lists(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` best rows of each title as ``seed``. Nothing is merged, so a title can come several times."""
-    return topk_by_score(both_directions(pairs.select(*PAIR, "score")), k, ["seed"])
+    return top_per_seed(both_directions(pairs.select(*PAIR, "score")), "score DESC, title", k).drop("seed_hash")
 
 
 def score_quantiles(pairs: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -103,7 +111,7 @@ def audit_loads(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def compact_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per unordered pair of different catalog titles: the highest score of its latest load."""
-    latest = lower_title_first(pairs.where("title_i <> title_j")).groupBy(*PAIR)
+    latest = lower_title_first(pairs.where("title_i <> title_j")).groupBy(F.xxhash64(*PAIR), *PAIR)
     current = latest.agg(F.expr("max(struct(loaded_at, score)) AS row")).select(*PAIR, "row.score", "row.loaded_at")
     return _mark_known(settle(current), catalog).where("known").select(*current.columns)
 
@@ -135,9 +143,8 @@ def rescore_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     title that would be quadratic, so its best bag is found by a neighbor search instead.
     """
     few = FEW_BEARERS.get(bags.sparkSession)
-    variants = materialize(
-        bags.where("title IS NOT NULL").selectExpr("title", "sort_array(tokens) AS tokens").distinct()
-    )
+    variants = bags.where("title IS NOT NULL").select("title", F.sort_array(hashed("tokens")).alias("tokens"))
+    variants = materialize(variants.distinct())
     titles = materialize(
         top_k(variants, ["title"], "tokens", few + 1)
         .groupBy("title")
@@ -147,19 +154,20 @@ def rescore_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     for end, name in zip(PAIR, ("bags_i", "bags_j"), strict=True):
         paired = join_spread(paired, titles.toDF(end, name), [end], "left")
     best = F.array_max(F.transform("bags_i", lambda a: F.array_max(F.transform("bags_j", lambda b: token_score(a, b)))))
+    crowd = "CASE WHEN array_size(bags_i) = 0 THEN title_i WHEN array_size(bags_j) = 0 THEN title_j END AS crowd"
+    scored = paired.select(*PAIR, "stored_score", best.alias("fresh_score"), F.expr(crowd))
     if titles.where("size(bags) = 0").isEmpty():
-        return paired.select(*PAIR, "stored_score", best.alias("fresh_score"))
-    paired = materialize(paired)
-    crowded = paired.where("array_size(bags_i) * array_size(bags_j) = 0").selectExpr(
-        "if(size(bags_i) = 0, title_i, title_j) AS crowd", "if(size(bags_i) = 0, title_j, title_i) AS title"
-    )
-    searched = paired.join(_best_in_crowd(crowded, variants), list(PAIR), "left")
-    return searched.select(*PAIR, "stored_score", F.coalesce("score", best).alias("fresh_score"))
+        return scored.drop("crowd")
+    scored = materialize(scored)
+    crowded = scored.where("crowd IS NOT NULL")
+    found = _best_in_crowd(crowded.selectExpr("crowd", "if(crowd = title_i, title_j, title_i) AS title"), variants)
+    searched = crowded.join(found, list(PAIR), "left").select(*PAIR, "stored_score", "score")
+    return scored.where("crowd IS NULL").drop("crowd").union(searched)
 
 
 def _best_in_crowd(pairs: DataFrame, variants: DataFrame) -> DataFrame:
     """The best score between a ``title`` and a ``crowd``. Tokens carry the crowd's name, so one search serves all."""
-    scoped = "transform(tokens, token -> to_json(array(crowd, token))) AS tokens"
+    scoped = "transform(tokens, token -> xxhash64(crowd, token)) AS tokens"
     members = join_spread(variants.toDF("crowd", "tokens"), pairs.select("crowd").distinct(), ["crowd"], "left_semi")
     askers = join_tiled(pairs, variants, ["title"])
     askers = materialize(askers.selectExpr("monotonically_increasing_id() AS key", "crowd", "title", scoped))

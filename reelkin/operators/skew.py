@@ -48,9 +48,9 @@ def settle(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether this is a written table that is small enough, by its measured size, to send to every executor."""
-    return is_written(table) and input_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+def fits_broadcast(table: DataFrame, shares: int = 1) -> bool:
+    """Whether this is a written table whose measured size, cut into ``shares``, fits in any executor."""
+    return is_written(table) and input_bytes(table) <= shares * BROADCAST_BYTES.get(table.sparkSession)
 
 
 def row_hash(df: DataFrame) -> Column:
@@ -113,8 +113,10 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     right = materialize(right)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
+    # Hashing spares sorting the large side, and is safe while a task's share of the other could be broadcast.
+    method = "shuffle_hash" if fits_broadcast(right, shares=task_count(right.sparkSession)) else "merge"
     salting = Salting(left, keys)
-    return salting.split(left).join(salting.replicate(right).hint("merge"), salting.join_keys, how).drop("_salt")
+    return salting.split(left).join(salting.replicate(right).hint(method), salting.join_keys, how).drop("_salt")
 
 
 def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
