@@ -10,7 +10,7 @@ from reelkin.operators.credits import validate_credits
 from reelkin.operators.lines import DOCUMENT_COLUMNS, parse_document_lines
 from reelkin.operators.profiling import profile_title_dedup
 from reelkin.operators.relational import add_row_id, conform_schema
-from reelkin.operators.skew import task_count
+from reelkin.operators.skew import tasks_for
 from reelkin.schemas import DOCUMENT, FILMS, FULL_DOCUMENT
 from reelkin.sources.deliveries import flatten_documents, nest_documents, read_credits, read_documents, read_listings
 from reelkin.sources.files import export_json_array, scan_json, scan_json_array, sink_jsonl, sink_text_column
@@ -75,7 +75,7 @@ def export_documents(docs: DataFrame, output_dir: str, files: int | None = None)
     Readers take such a file in whole, so by default their number grows with the collection.
     """
     if files is None:
-        files = max(task_count(docs.sparkSession), math.ceil(docs.count() / DOCUMENTS_PER_FILE))
+        files = max(tasks_for(docs), math.ceil(docs.count() / DOCUMENTS_PER_FILE))
     export_json_array(nest_documents(docs), output_dir, files)
     return Outcome(flatten_documents(scan_json_array(docs.sparkSession, output_dir, FULL_DOCUMENT)))
 

@@ -1,7 +1,7 @@
 """Groups of items with similar tokens."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +9,23 @@ from reelkin.operators.bags import postings
 from reelkin.operators.skew import join_spread
 from reelkin.sources.scratch import materialize
 
-HASHED_TOKENS = 4096
+TOKENS_PER_CLUSTER = 2
 
 
 def cluster_bags(bags: DataFrame, k: int = 20, max_steps: int = 10, seed: int = 0) -> DataFrame:
     """Per ``key``, a ``cluster`` from 0 and the ``squared_distance`` of its token counts from the cluster's mean.
 
-    K-means runs on hashed counts, which keeps the centers small whatever the vocabulary. The distances are then
-    measured on the real tokens.
+    K-means runs on the most frequent tokens only. Rare ones separate no large groups, and would leave each starting
+    center alone with the item it was drawn from. The distances are then measured on all tokens.
     """
     bags = materialize(bags.select("key", "tokens"))
-    if bags.isEmpty():
+    if bags.where("size(tokens) > 0").isEmpty():
         return bags.selectExpr("key", "0 AS cluster", "0D AS squared_distance")
-    hashed = HashingTF(numFeatures=HASHED_TOKENS, inputCol="tokens", outputCol="features").transform(bags)
+    counter = CountVectorizer(vocabSize=TOKENS_PER_CLUSTER * k, inputCol="tokens", outputCol="features")
+    counted = counter.fit(bags).transform(bags)
     # The row solver suits sparse vectors, and unlike the block solver it copes with fewer than k distinct ones.
-    model = KMeans(k=k, maxIter=max_steps, seed=seed, solver="row", predictionCol="cluster").fit(hashed)
-    return distances_to_means(materialize(model.transform(hashed).drop("features")))
+    model = KMeans(k=k, maxIter=max_steps, seed=seed, solver="row", predictionCol="cluster").fit(counted)
+    return distances_to_means(materialize(model.transform(counted).drop("features")))
 
 
 def distances_to_means(assigned: DataFrame) -> DataFrame:

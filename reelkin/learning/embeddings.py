@@ -22,7 +22,7 @@ _NOISE = 1e-11
 _SPARE_DIRECTIONS = 16
 
 
-def embed_bags(bags: DataFrame, dimensions: int = 32, min_gain: float = 0.005, max_steps: int = 10) -> DataFrame:
+def embed_bags(bags: DataFrame, dimensions: int = 32, min_gain: float = 0.02, max_steps: int = 10) -> DataFrame:
     """Per ``key``, an ``embedding``: its token counts projected on the ``dimensions`` strongest orthonormal directions.
 
     The iteration ends when a step raises the captured energy by less than the share ``min_gain``. Equal bags are

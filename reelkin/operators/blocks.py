@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import block_kernels
-from reelkin.operators.skew import fan_out, task_count
+from reelkin.operators.skew import fan_out, tasks_for
 
 cloudpickle.register_pickle_by_value(block_kernels)
 
@@ -79,7 +79,7 @@ def shifts_in_blocks(seated: DataFrame) -> DataFrame:
 
 
 def _routed(seated: DataFrame) -> DataFrame:
-    tasks = task_count(seated.sparkSession)
+    tasks = tasks_for(seated)
     routed = seated.repartitionById(tasks, F.expr(f"int(pmod(block, {tasks}))"))
     return routed.sortWithinPartitions("block", F.desc("offered"), "title", "key")
 

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.pair_store import PAIR, best_scores, both_directions, filter_pairs_touching, lower_title_first
-from reelkin.operators.skew import Salting, fan_out, join_spread, settle
+from reelkin.operators.skew import Salting, join_spread, settle, tasks_for
 from reelkin.sources.scratch import checkpoint_with_totals, cut_lineage, materialize
 
 RESTART_CHANCE = 0.15
 
-_STEPS_PER_CHECKPOINT = 5
-
 
 class Links:
     """Links from a ``node`` to a ``neighbor``, laid out once for a loop to join.
@@ -24,12 +22,13 @@ class Links:
     def __init__(self, directed: DataFrame):
         table = materialize(directed)
         self._salting = Salting(table, ["node"])
-        self._layout = fan_out(self._salting.split(table), *self._salting.join_keys).persist()
+        self._tasks = tasks_for(table)
+        self._layout = self._salting.split(table).repartition(self._tasks, *self._salting.join_keys).persist()
 
     def leaving(self, state: DataFrame) -> DataFrame:
         """Join one row per ``node`` to the links that leave it. Only ``state`` moves; a hub spans many tasks."""
         keys = self._salting.join_keys
-        routed = fan_out(self._salting.replicate(state), *keys)
+        routed = self._salting.replicate(state).repartition(self._tasks, *keys)
         return self._layout.join(routed.hint("shuffle_hash"), keys).drop("_salt")
 
     def __enter__(self) -> "Links":
@@ -154,9 +153,17 @@ def centrality(pairs: DataFrame, tolerance: float = 1e-8, max_steps: int = 200)
     """
     nodes, links = _walk(pairs)
     with links:
-        floor = RESTART_CHANCE / max(nodes.count(), 1)
-        zeros = (f"0D AS {name}" for name in ("centrality", "heading", "pull"))
-        state = nodes.selectExpr("node", "strength", f"double({floor}) AS residual", *zeros)
+        n_nodes, total = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(strength), 1D)").first()
+        floor = RESTART_CHANCE / n_nodes
+        # Without restarts the shares would follow strength. Starting there removes the slowest part of the error.
+        state = nodes.selectExpr(
+            "node",
+            "strength",
+            f"strength / double({total}) AS centrality",
+            f"double({floor}) - {RESTART_CHANCE}D * centrality AS residual",
+            "0D AS heading",
+            "0D AS pull",
+        )
         step_size = previous_norm = None
         for _ in range(max_steps):
             state, totals = checkpoint_with_totals(
@@ -175,11 +182,9 @@ def centrality(pairs: DataFrame, tolerance: float = 1e-8, max_steps: int = 200)
 
 def _with_response(state: DataFrame, links: Links) -> DataFrame:
     """Apply the system's matrix to ``residual``: subtract the inflow that one step of the walk brings."""
-    inflow = links.leaving(state.select("node", "residual")).selectExpr(
-        "neighbor AS node", "-residual * chance AS response"
-    )
-    parts = state.withColumn("response", F.col("residual")).unionByName(inflow, allowMissingColumns=True)
-    return parts.groupBy("node").agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.columns if name != "node"))
+    flows = links.leaving(state.select("node", "residual"))
+    inflow = flows.groupBy(F.expr("neighbor AS node")).agg(F.expr("sum(residual * chance) AS inflow"))
+    return state.join(inflow.hint("shuffle_hash"), "node").selectExpr("*", "residual - inflow AS response")
 
 
 def _advance(state: DataFrame, step_size: float, carry: float) -> DataFrame:

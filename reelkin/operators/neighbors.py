@@ -19,7 +19,7 @@ from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
 from reelkin.operators.buckets import Search, leading, search_buckets
 from reelkin.operators.ranking import LIST_LENGTH, top_k
 from reelkin.operators.signatures import SIGNATURE, CommonTokens, count_vectors, fold_vectors, rare_token_seats
-from reelkin.operators.skew import Salting, has_hot_key, join_spread, join_tiled, task_count
+from reelkin.operators.skew import Salting, has_hot_key, join_spread, join_tiled, tasks_for
 from reelkin.operators.vocabulary import with_rarity
 from reelkin.settings import BLOCK_SIZE, FEW_BEARERS
 from reelkin.sources.scratch import materialize
@@ -141,7 +141,7 @@ def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFra
 
 def _open_seats(askers: DataFrame, representatives: DataFrame, search: Search) -> DataFrame:
     """One block per task, each with all representatives and a share of the askers, over common terms only."""
-    tasks = task_count(askers.sparkSession)
+    tasks = tasks_for(askers)
     askers, representatives = (side.withColumn("terms", F.col("common")) for side in (askers, representatives))
     asking = seats(askers, f"pmod(xxhash64(key), {tasks})", asks=True, offered=False, n_excluded=search.n_excluded)
     everywhere = f"explode(sequence(0L, {tasks - 1}L))"

@@ -8,15 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.baskets import MAX_SEEDS, without_blanks
-from reelkin.operators.pair_store import (
-    BEST_PAIR_FIRST,
-    BY_SEED,
-    PAIR,
-    TOP_PAIRS,
-    both_directions,
-    lower_title_first,
-    top_per_seed,
-)
+from reelkin.operators.pair_store import BEST_PAIR_FIRST, PAIR, TOP_PAIRS, both_directions, lower_title_first
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, row_number, top_k
 from reelkin.operators.skew import has_hot_key, join_spread, join_tiled, settle
 from reelkin.schemas import CARD_COLUMNS
@@ -31,11 +23,10 @@ def seed_shortlists(pairs: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     These are its best ``k`` and one more for each other seed of the basket, which might be among them. Scores count
     matches between short token lists, so a pair has few distinct ones however often it was loaded.
     """
-    by_pair = lower_title_first(pairs.select(*PAIR, "score")).groupBy(F.xxhash64(*PAIR), *PAIR)
-    scores = by_pair.agg(F.collect_set("score").alias("scores")).select(*PAIR, "scores")
+    scores = lower_title_first(pairs.select(*PAIR, "score")).groupBy(*PAIR).agg(F.collect_set("score").alias("scores"))
     partners = both_directions(scores.withColumn("best", F.array_max("scores")))
-    shortlisted = top_per_seed(partners, "best DESC, title", k + MAX_SEEDS - 1)
-    return shortlisted.groupBy(*BY_SEED).agg(F.expr("collect_list(struct(title, scores)) AS partners"))
+    shortlisted = top_k(partners, ["seed"], "best DESC, title", k + MAX_SEEDS - 1)
+    return shortlisted.groupBy("seed").agg(F.expr("collect_list(struct(title, scores)) AS partners"))
 
 
 def basket_edges(baskets: DataFrame, shortlists: DataFrame) -> DataFrame:
@@ -104,8 +95,8 @@ def best_candidates(pairs: DataFrame, baskets: DataFrame, k: int = PAGE_SIZE) ->
 def top_pairs_for_baskets(pairs: DataFrame, baskets: DataFrame, max_seeds: int = 2, k: int = TOP_PAIRS) -> DataFrame:
     """Per basket, the ``k`` best stored rows that touch one of its first ``max_seeds`` titles. Copies count."""
     by_end = pairs.selectExpr(*PAIR, "score", "explode(array_distinct(array(title_i, title_j))) AS seed")
-    lists = top_per_seed(by_end, BEST_PAIR_FIRST, k).groupBy(*BY_SEED)
-    best_rows = lists.agg(F.collect_list(F.struct(*PAIR, "score")).alias("best_rows")).drop("seed_hash")
+    lists = top_k(by_end, ["seed"], BEST_PAIR_FIRST, k).groupBy("seed")
+    best_rows = lists.agg(F.collect_list(F.struct(*PAIR, "score")).alias("best_rows"))
     seeds = baskets.selectExpr("basket_id", f"array_distinct(array_compact(slice(titles, 1, {max_seeds}))) AS seeds")
     touching = join_spread(seeds.selectExpr("*", "explode(seeds) AS seed"), best_rows, ["seed"])
     touching = touching.repartition("basket_id").selectExpr("basket_id", "seeds", "seed", "inline(best_rows)")

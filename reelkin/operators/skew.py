@@ -24,12 +24,18 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", str(cores))))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """:func:`task_count`, except that a small input gets only one task per core."""
+    tasks, cores = task_count(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
+    return cores if tasks > cores and is_small(df) else tasks
+
+
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, before a step that multiplies rows.
 
     Adaptive execution sizes a stage by its input, and would give a small input with a large output to one task.
     """
-    return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartition(tasks_for(df), *keys)
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -95,13 +101,6 @@ class Salting:
         return _with_splits(df, self._keys, self._hot).withColumn("_salt", salt).drop("_salts")
 
 
-def join_measured(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join without hot keys. It broadcasts by measured size only, as estimates ignore exploded lists."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys))
-    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
-
-
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join where ``left`` may have hot keys and ``right`` has few rows per key.
 
@@ -135,7 +134,10 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     )
     hot = _heaviest(grids, "tiles")
     if hot is None:
-        return join_measured(left, right, keys)
+        # Spark's own size estimates ignore exploded lists, so they must not decide on a broadcast.
+        if fits_broadcast(right):
+            return left.join(F.broadcast(right), list(keys))
+        return _merge_on_all_cores(left, right, keys)
     tiled_left = (
         _with_splits(left, keys, hot)
         .withColumn("_row", F.pmod(row_hash(left), "_rows"))
@@ -146,8 +148,12 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         .withColumn("_column", F.pmod(row_hash(right), "_columns"))
         .select(*right.columns, "_column", F.expr("explode(sequence(0, _rows - 1)) AS _row"))
     )
-    tile = [*keys, "_row", "_column"]
-    return fan_out(tiled_left, *tile).join(fan_out(tiled_right, *tile).hint("merge"), tile).drop("_row", "_column")
+    return _merge_on_all_cores(tiled_left, tiled_right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def _merge_on_all_cores(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tasks = task_count(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 
 def _key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

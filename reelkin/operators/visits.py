@@ -12,14 +12,15 @@ def visits(searches: DataFrame, baskets: DataFrame, gap_minutes: int = 30) -> Da
 
     A visit is ``completed`` if it has a search, then a staged basket, then a request for recommendations.
     """
-    gap = gap_minutes * MICROS_PER_MINUTE
+    if gap_minutes < 1:
+        raise ValueError("the pause must be at least one minute")
     requests = (
         searches.selectExpr("visitor_id", "requested_at", "search_id AS id", "string(NULL) AS route")
         .unionByName(baskets.selectExpr("visitor_id", "requested_at", "basket_id AS id", "route"))
         .where("visitor_id IS NOT NULL")
         .distinct()
     )
-    slots = _slot_summaries(_in_slots(requests, gap))
+    slots = _slot_summaries(_in_slots(requests, MICROS_PER_MINUTE))
     previous_end = "lag(ended_at) OVER (PARTITION BY visitor_id ORDER BY slot)"
     opens = f"coalesce(started_at > {previous_end} + INTERVAL {gap_minutes} MINUTES, true)"
     numbered = slots.withColumn("opens", F.expr(opens)).selectExpr(
@@ -43,7 +44,7 @@ def _in_slots(requests: DataFrame, width: int) -> DataFrame:
 
 
 def _slot_summaries(requests: DataFrame) -> DataFrame:
-    """One row per visitor and slot. A slot is as long as the allowed pause, so it never spans two visits."""
+    """One row per visitor and slot. A slot is no longer than the allowed pause, so it never spans two visits."""
     first_search = "min(if(route IS NULL, requested_at, NULL)) OVER (PARTITION BY visitor_id, slot)"
     summaries = (
         "min(requested_at) AS started_at",

@@ -11,6 +11,12 @@ from reelkin.session import build_session
 from reelkin.sources.files import source_literal_rows
 from tests import awkward
 
+# Thousands of tiny jobs start faster with a simple collector and only the quick compiler.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -Xms2g -Xmn1g -XX:+UseTransparentHugePages "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 # With these limits a few dozen rows take the paths that billions would: salting, tiles, buckets and no broadcasts.
 STRAINED = {
     settings.ROWS_PER_TASK.key: 20,
@@ -28,6 +34,7 @@ STRAINED = {
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     local = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

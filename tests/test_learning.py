@@ -65,6 +65,11 @@ def test_clusters_explain_more_than_chance(spark, data_dir):
     assert check_clusters(bags, rows_of(learning.film_clusters(spark, data_dir))) <= 0.94 * (n - 20) / (n - 1) * spread
 
 
+def test_clusters_of_a_large_vocabulary_are_not_single_films(spark, large_dir):
+    sizes = dict(rows_of(learning.film_clusters(spark, large_dir).groupBy("cluster").count()))
+    assert len(sizes) == 20 and min(sizes.values()) > 10
+
+
 def test_embeddings_capture_nearly_the_most_possible(spark, data_dir):
     check_embeddings(rows_of(film_bags(spark, data_dir)), rows_of(learning.film_embeddings(spark, data_dir)))
 
