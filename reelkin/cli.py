@@ -75,9 +75,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, and only then start Spark."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     with build_session(f"reelkin {arguments.command}") as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except commands.UsageError as error:
+            parser.error(str(error))
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -37,6 +37,10 @@ STREAMS = {
 }
 
 
+class UsageError(ValueError):
+    """A command was given an argument that it cannot work with."""
+
+
 def start_table(spark: SparkSession, data_dir: str, name: str, table_dir: str) -> Outcome:
     """Make an input table, such as films or stored_pairs, the content of a stored table."""
     return Outcome(StoredTable(spark, table_dir).replace(read_table(spark, data_dir, name)))
@@ -120,7 +124,7 @@ def recommend(
     """Recommend cards for one to three titles, from the stored scores."""
     basket = source_literal_rows(spark, [(0, list(titles))], "basket_id bigint, titles array<string>")
     if refused := skipped_baskets(basket).first():
-        raise ValueError(f"A basket needs one to three titles: {refused.reason}")
+        raise UsageError(f"A basket needs one to three titles: {refused.reason}")
     pairs, films = read_tables(spark, data_dir, "stored_pairs", "films")
     cards = recommend_for_basket(
         filter_pairs_touching(from_stored(pairs), titles), films, seeded_baskets(basket), k, combine
@@ -171,5 +175,5 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _choose[T](options: dict[str, T], name: str) -> T:
     if name not in options:
-        raise ValueError(f"Unknown name {name!r}; choose from {', '.join(sorted(options))}")
+        raise UsageError(f"Unknown name {name!r}; choose from {', '.join(sorted(options))}")
     return options[name]

@@ -1,34 +1,16 @@
-"""Recommendations and their explanations straight from token bags, without a pair table."""
+"""Tables derived from neighbor lists: explanations, and the pairs that serving needs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelkin.functions.baskets import MAX_SEEDS
 from reelkin.operators.bags import postings
-from reelkin.operators.neighbors import all_neighbors, search_neighbors
+from reelkin.operators.neighbors import all_neighbors
 from reelkin.operators.pair_store import best_scores
 from reelkin.operators.ranking import PAGE_SIZE
-from reelkin.operators.skew import join_spread, join_tiled, settle
+from reelkin.operators.skew import join_spread, settle
 from reelkin.sources.scratch import materialize
 
 
-def recommend_by_profile(baskets: DataFrame, bags: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """Per basket, the ``k`` best items against the summed token counts of all items that bear one of its ``seeds``.
-
-    No seed title is recommended, and a basket without a known seed gets nothing. Equal baskets are searched once.
-    """
-    bags = materialize(bags)
-    baskets = materialize(baskets.selectExpr("basket_id", "sort_array(seeds) AS excluded"))
-    seed_sets = baskets.groupBy("excluded").agg(F.min("basket_id").alias("key"))
-    title_counts = postings(bags, keep_empty=True).groupBy("title", "token").agg(F.sum("tf").alias("tf"))
-    seeds = seed_sets.selectExpr("*", "explode(excluded) AS title")
-    profiles = join_tiled(settle(seeds), settle(title_counts), ["title"])
-    profiles = profiles.groupBy("key", "excluded", "token").agg(F.sum("tf").alias("weight"))
-    lists = search_neighbors(profiles, bags, k, MAX_SEEDS)
-    answered = join_spread(settle(join_spread(baskets, seed_sets, ["excluded"]).drop("excluded")), lists, ["key"])
-    return answered.selectExpr("basket_id", "rank", "neighbor_key AS key", "neighbor_title AS title", "score")
-
-
 def explain_best_neighbor(bags: DataFrame) -> DataFrame:
     """One row per item and token it shares with its best neighbor, with both counts and the pair's score."""
     bags = materialize(bags)

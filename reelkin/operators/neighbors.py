@@ -19,7 +19,7 @@ from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
 from reelkin.operators.buckets import Search, leading, search_buckets
 from reelkin.operators.ranking import LIST_LENGTH, top_k
 from reelkin.operators.signatures import SIGNATURE, CommonTokens, count_vectors, fold_vectors, rare_token_seats
-from reelkin.operators.skew import Salting, has_hot_key, join_spread, join_tiled, tasks_for
+from reelkin.operators.skew import Salting, fan_out, has_hot_key, join_spread, join_tiled, tasks_for
 from reelkin.operators.vocabulary import with_rarity
 from reelkin.settings import BLOCK_SIZE, FEW_BEARERS
 from reelkin.sources.scratch import materialize
@@ -113,7 +113,7 @@ def _corpus(vectors: DataFrame) -> DataFrame:
 
 def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) -> DataFrame:
     """A few lists of ``entries`` per query that together hold its top k. Without ``queries``, the corpus asks."""
-    common, has_hot_title = CommonTokens.of(corpus), has_hot_key(corpus, ["title"])
+    common, title_is_hot = CommonTokens.of(corpus), has_hot_key(corpus, ["title"])
     items = common.split(corpus)
     if queries is None:
         askers, seated = items.withColumn("excluded", F.array("title")), rare_token_seats(items)
@@ -121,13 +121,14 @@ def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) ->
         askers = common.split(materialize(queries))
         seated = _query_seats(askers, items, search)
     signed = items.selectExpr("key", "title", "common", SIGNATURE)
-    representatives = leading(signed, ["signature"], search, has_hot_title).select("key", "title", "common")
+    representatives = leading(signed, ["signature"], search, title_is_hot).select("key", "title", "common")
     if common:
         representatives = materialize(representatives)
-    if not common or representatives.count() <= _REPRESENTATIVE_BLOCKS * BLOCK_SIZE.get(corpus.sparkSession):
-        return best_in_blocks(seated.union(_open_seats(askers, representatives, search)), search.k, search.decimals)
-    by_signature = search_buckets(askers, representatives, search, has_hot_title)
-    return best_in_blocks(seated, search.k, search.decimals).union(by_signature)
+        if representatives.count() > _REPRESENTATIVE_BLOCKS * BLOCK_SIZE.get(corpus.sparkSession):
+            by_signature = search_buckets(askers, representatives, search, title_is_hot)
+            return best_in_blocks(seated, search.k, search.decimals).union(by_signature)
+        representatives = fan_out(representatives, "key")
+    return best_in_blocks(seated.union(_open_seats(askers, representatives, search)), search.k, search.decimals)
 
 
 def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFrame:

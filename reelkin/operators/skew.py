@@ -16,6 +16,7 @@ from reelkin.sources.scratch import cut_lineage, is_written, materialize
 MAX_HOT_KEYS = 10_000
 
 _STORED_BYTES_PER_ROW = 8
+_PARTS_PER_TASK = 16
 
 
 def task_count(spark: SparkSession) -> int:
@@ -68,9 +69,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the keys with too many rows for one task, and how many salts each needs; None without any."""
     if is_small(df):
         return None
-    salts = _key_counts(df, keys, "rows").selectExpr(
-        "_key", f"int(ceil(rows / {ROWS_PER_TASK.get(df.sparkSession)})) AS _salts"
-    )
+    salts = _key_counts(df, keys, "rows").selectExpr("_key", f"{_parts('rows', df.sparkSession)} AS _salts")
     return _heaviest(salts, "_salts")
 
 
@@ -121,14 +120,14 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join where a key may have many rows on both sides.
 
-    The matches of such a key form a rectangle, which is cut into near-square tiles of one task's worth each.
+    The matches of such a key form a rectangle, which is cut into near-square tiles for many tasks.
     """
     if is_small(left) and is_small(right):
         return left.join(F.broadcast(right), list(keys))
     counts = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right").hint("merge"), "_key")
     grids = counts.selectExpr(
         "_key",
-        f"ceil(double(n_left) * n_right / {ROWS_PER_TASK.get(left.sparkSession)}) AS tiles",
+        f"{_parts('double(n_left) * n_right', left.sparkSession)} AS tiles",
         "int(least(tiles, ceil(sqrt(double(tiles) * n_left / n_right)))) AS _rows",
         "int(ceil(tiles / _rows)) AS _columns",
     )
@@ -156,6 +155,11 @@ def _merge_on_all_cores(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 
+def _parts(rows: str, spark: SparkSession) -> str:
+    """SQL for the number of parts to cut a key into. Beyond a few per task, more would only add replication."""
+    return f"int(least(ceil({rows} / {ROWS_PER_TASK.get(spark)}), {_PARTS_PER_TASK * task_count(spark)}))"
+
+
 def _key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(_key_hash(keys)).agg(F.count("*").alias(name))
 

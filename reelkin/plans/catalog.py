@@ -286,7 +286,7 @@ WHERE director <> '' AND actor <> '' GROUP BY ALL HAVING n_films >= 2
 
 
 def title_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Films and documents of the same title, judged by the people they share."""
+    """Films and documents of the same title, compared by the people they share."""
     return credits.audit_title_matches(*read_tables(spark, data_dir, "films", "film_credits", "film_docs"))
 
 

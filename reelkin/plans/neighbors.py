@@ -13,6 +13,7 @@ from reelkin.operators import content, neighbors, pairs, score_counts
 from reelkin.operators.bags import postings, tokens_from_json_columns
 from reelkin.operators.catalog import current_listings
 from reelkin.operators.plots import plot_neighbors
+from reelkin.operators.profiles import recommend_by_profile
 from reelkin.operators.ranking import LIST_LENGTH, PAGE_SIZE
 from reelkin.operators.vocabulary import within_vocabulary
 from reelkin.plans import sql_parts as sql
@@ -210,7 +211,7 @@ FROM dots d JOIN bags a ON a.key = d.key JOIN bags b ON b.key = d.other WHERE id
 
 def basket_profile_recommend(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE) -> DataFrame:
     """Films for each basket straight from tokens, favoring those close to several seeds."""
-    lists = content.recommend_by_profile(seed_baskets(spark, data_dir), film_bags(spark, data_dir), k)
+    lists = recommend_by_profile(seed_baskets(spark, data_dir), film_bags(spark, data_dir), k)
     return lists.withColumnRenamed("key", "id")
 
 

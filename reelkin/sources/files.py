@@ -24,9 +24,9 @@ def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def scan_json(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """Read JSON Lines, inferring the schema if none is given. A malformed record fails the job."""
-    return spark.read.json(path, schema=schema, mode="FAILFAST")
+def scan_json(spark: SparkSession, path: str, schema: Schema | None = None, mode: str = "FAILFAST") -> DataFrame:
+    """Read JSON Lines, inferring the schema if none is given. By default a malformed record fails the job."""
+    return spark.read.json(path, schema=schema, mode=mode)
 
 
 def scan_json_array(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -45,6 +45,15 @@ def neighbor_lists(askers: list[Bag], bags: list[Bag], k: int) -> list[tuple]:
     ]
 
 
+def profile_lists(baskets: list[tuple[int, list[str]]], bags: list[Bag], k: int) -> list[tuple]:
+    rows = []
+    for basket, seeds in baskets:
+        bearers = [Counter(tokens) for _, title, tokens in bags if title in seeds]
+        if bearers:
+            rows += [(basket, *row) for row in best(sum(bearers, Counter()), seeds, bags, k)]
+    return rows
+
+
 def scored_pairs(bags: list[Bag]) -> list[tuple]:
     """``(key, key, title, title, score)`` of every pair, the lower title first."""
     titled = [(key, title, Counter(tokens)) for key, title, tokens in bags if title is not None]

@@ -1,6 +1,7 @@
 """Top-k lists, threshold joins and histograms against brute force, on each of the plans they can take."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,16 +9,17 @@ import pytest
 import regex
 
 from reelkin import settings
-from reelkin.operators import neighbors
-from reelkin.operators.content import recommend_by_profile, serving_pairs
+from reelkin.operators import neighbors, profiles
+from reelkin.operators.content import serving_pairs
 from reelkin.operators.pairs import build_pair_table, join_self_theta, overlapping_pairs, strong_pairs
 from reelkin.operators.plots import plot_neighbors
+from reelkin.operators.profiles import recommend_by_profile
 from reelkin.operators.recommend import recommend_for_basket
 from reelkin.operators.score_counts import estimate_pair_counts, score_histogram
 from reelkin.plans import neighbors as queries
 from reelkin.plans.inputs import film_bags
 from reelkin.sources.tables import read_table
-from tests.brute_force import BAGS, best, neighbor_lists, random_bags, scored_pairs
+from tests.brute_force import BAGS, neighbor_lists, profile_lists, random_bags, scored_pairs
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.conftest import STRAINED
 
@@ -54,14 +56,23 @@ def test_profiles_of_any_width(table, any_plan, monkeypatch):
     bags = random_bags(4)
     titles = [title for _, title, _ in bags if title is not None]
     baskets = [(n, sorted(set(titles[n : n + 1 + n % 3]))) for n in range(60)] + [(60, ["unknown"])]
-    expected = [
-        (basket, *row)
-        for basket, seeds in baskets[:-1]
-        for row in best(
-            Counter(token for _, title, tokens in bags if title in seeds for token in tokens), seeds, bags, 3
-        )
-    ]
-    assert_rows(recommend_by_profile(table(BASKETS, baskets), table(BAGS, bags), 3), expected)
+    assert_rows(recommend_by_profile(table(BASKETS, baskets), table(BAGS, bags), 3), profile_lists(baskets, bags, 3))
+
+
+def test_a_crowded_seed_is_cut_to_its_deciding_tokens(table, configure, monkeypatch):
+    configure({settings.ROWS_PER_TASK.key: 200})
+    rng, sizes = random.Random(0), []
+    genres = [f"genre{n}" for n in range(8) for _ in range(16 - 2 * n)]
+    bags = [(n, f"t{n}" if n % 3 else "hot", [*rng.choices(genres, k=2), f"actor{n // 4}"]) for n in range(900)]
+    baskets = [(n, ["hot", f"t{n}"]) for n in range(1, 120, 3)]
+
+    def measured_search(queries, *arguments):
+        sizes.append(queries.count())
+        return neighbors.search_neighbors(queries, *arguments)
+
+    monkeypatch.setattr(profiles, "search_neighbors", measured_search)
+    assert_rows(recommend_by_profile(table(BASKETS, baskets), table(BAGS, bags), 3), profile_lists(baskets, bags, 3))
+    assert sizes[0] < len(baskets) * len({token for _, title, tokens in bags if title == "hot" for token in tokens}) / 2
 
 
 def test_strong_pairs_and_histogram(table, any_plan):
