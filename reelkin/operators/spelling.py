@@ -2,7 +2,8 @@
 
 A title is cut into segments. Two edits damage at most two of them, so a near title contains all the others, in
 order and shifted by at most two places. Both sides therefore meet in an equi-join on "the title with two segments
-left out". That key holds most of the title, so common beginnings such as "The Last" do not pile up.
+left out". That key holds most of the title, so common beginnings such as "The Last" do not pile up. Where many
+titles still share a key, as in a numbered series, the same is done again with the text that was left out.
 """
 
 from itertools import combinations
@@ -10,13 +11,20 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import fan_out, join_spread, join_tiled, settle
+from reelkin.operators.skew import fan_out, join_spread, settle
 from reelkin.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 SEGMENTS = 7
 
+# A key that more titles share than this is refined before it is joined.
+MAX_SHARING = 512
+
+# Layouts are (i, j, middle_shift, end_shift): the segments left out, and how far edits there have moved the text
+# between and after them. Each gap changes by one place at most; adjacent gaps are one, so only their total matters.
 _GAPS = list(combinations(range(SEGMENTS), MAX_DISTANCE))
+_AS_WRITTEN = [(i, j, 0, 0) for i, j in _GAPS]
+_AS_EDITED = sorted({(i, j, a if j > i + 1 else 0, a + b) for i, j in _GAPS for a in (-1, 0, 1) for b in (-1, 0, 1)})
 
 
 def suggest_titles(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -29,18 +37,11 @@ def suggest_titles(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
     known = materialize(
         spellings.agg(F.min("title").alias("suggestion")).withColumn("known_id", F.monotonically_increasing_id())
     )
-    # Each gap grows or shrinks by one place at most. Adjacent gaps are one, so only their total matters.
-    shifts = {(i, j, a if j > i + 1 else 0, a + b) for i, j in _GAPS for a in (-1, 0, 1) for b in (-1, 0, 1)}
-    asked = _remnants(unknown.selectExpr("title_id", "lower(title) AS text"), "title_id", sorted(shifts))
-    held = _remnants(known, "known_id", [(i, j, 0, 0) for i, j in _GAPS])
-    candidates = (
-        join_tiled(materialize(asked), materialize(held), ["remnant"]).select("title_id", "known_id").distinct()
-    )
-    compared = join_spread(settle(candidates), known, ["known_id"]).join(
-        unknown.select("title_id", "title"), "title_id"
-    )
+    asked = unknown.selectExpr("title_id", "lower(title) AS text")
+    candidates = settle(_candidates(asked, known.select("known_id", "text")).distinct())
+    compared = join_spread(candidates, known, ["known_id"]).join(asked.toDF("title_id", "asked"), "title_id")
     nearest = (
-        compared.withColumn("distance", F.levenshtein(F.lower("title"), "text", MAX_DISTANCE))
+        compared.withColumn("distance", F.levenshtein("asked", "text", MAX_DISTANCE))
         .where("distance >= 0")
         .groupBy("title_id")
         .agg(F.expr("min(struct(distance, suggestion)) AS nearest"))
@@ -50,20 +51,38 @@ def suggest_titles(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _remnants(texts: DataFrame, key: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Hash what is left of ``text`` without segments i and j of the title it may have come from.
+def _candidates(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """``title_id`` and ``known_id`` of at least all pairs whose texts are within two edits."""
+    asked, known = _remnants(asked, "title_id", _AS_EDITED), _remnants(known, "known_id", _AS_WRITTEN)
+    probes = materialize(asked.drop("text"))
+    index = materialize(known.selectExpr("known_id", "remnant", f"length(text) > {MAX_DISTANCE} AS refinable"))
+    crowded = index.where("refinable").groupBy("remnant").count().where(f"count > {MAX_SHARING}").select("remnant")
+    if crowded.isEmpty():
+        return join_spread(probes, index, ["remnant"]).select("title_id", "known_id")
+    crowded = materialize(crowded)
+    sparse = join_spread(index, crowded, ["remnant"], "left_anti")
+    refined = _candidates(
+        *(materialize(join_spread(side, crowded, ["remnant"], "left_semi")) for side in (asked, known))
+    )
+    return join_spread(probes, sparse, ["remnant"]).select("title_id", "known_id").union(refined)
 
-    A layout is ``(i, j, middle_shift, end_shift)``: how far edits have moved the text between and after the gaps.
-    """
+
+def _remnants(texts: DataFrame, key: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Per layout, the ``text`` in its two gaps and ``remnant``, a hash of the rest and of any earlier remnant."""
+    earlier = "remnant" if "remnant" in texts.columns else "0L AS remnant"
     laid_out = fan_out(texts, key).selectExpr(
-        key, "text", "length(text) AS n", f"inline(array{tuple(layouts)}) AS (i, j, middle_shift, end_shift)"
+        key, earlier, "text", "length(text) AS n", f"inline(array{tuple(layouts)}) AS (i, j, middle_shift, end_shift)"
     )
 
-    def border(segment: str) -> str:
-        return f"int(({segment}) * (n - end_shift) DIV {SEGMENTS})"
+    def border(segment: str, shift: str = "0") -> str:
+        return f"(int(({segment}) * (n - end_shift) DIV {SEGMENTS}) + {shift})"
 
-    head = f"left(text, {border('i')})"
-    middle = f"substring(text, {border('i + 1')} + middle_shift + 1, {border('j')} - {border('i + 1')})"
-    tail = f"right(text, n - end_shift - {border('j + 1')})"
-    remnant = f"xxhash64(n - end_shift, i, j, {head}, {middle}, {tail}) AS remnant"
-    return laid_out.where("n > end_shift").selectExpr(key, remnant)
+    def between(start: str, end: str) -> str:
+        return f"substring(text, {start} + 1, {end} - {start})"
+
+    a, b, c, d = border("i"), border("i + 1", "middle_shift"), border("j", "middle_shift"), border("j + 1", "end_shift")
+    return laid_out.where("n > end_shift").selectExpr(
+        key,
+        f"xxhash64(remnant, n - end_shift, i, j, {between('0', a)}, {between(b, c)}, {between(d, 'n')}) AS remnant",
+        f"if(j = i + 1, {between(a, d)}, {between(a, b)} || {between(c, d)}) AS text",
+    )

@@ -98,6 +98,17 @@ def test_suggestions_miss_no_title_within_two_edits(table):
     assert_rows(found, [(title, *nearest(title, catalog)) for title in asked])
 
 
+def test_suggestions_within_a_numbered_series(table, monkeypatch):
+    monkeypatch.setattr("reelkin.operators.spelling.MAX_SHARING", 8)
+    rng = random.Random(0)
+    catalog = {f"Untitled Project {rng.randrange(10**5)}" for _ in range(150)}
+    asked = {
+        f"{rng.choice(['Untitled', 'untitld'])} Project {rng.randrange(10 ** rng.randint(3, 7))}" for _ in range(150)
+    }
+    found = suggest_titles(table("title string", list(zip(asked))), table("title string", list(zip(catalog))))
+    assert_rows(found, [(title, *nearest(title, catalog)) for title in asked])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_unknown_titles_with_their_demand(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
