@@ -179,6 +179,12 @@ def test_unanswerable_requests_are_set_aside_with_a_reason(run, stored, awkward_
     )
 
 
+def test_every_catalog_row_gets_its_own_number(spark, run, awkward_dir):
+    rows, _ = run("query", "title_index", awkward_dir)
+    assert_rows(rows.drop("movie_index"), rows_of(read_table(spark, awkward_dir, "films").select("id", "title")))
+    assert rows.where("movie_index >= 0").select("movie_index").distinct().count() == rows.count()
+
+
 def test_single_requests(run, small_dir):
     assert 0 < run("recommend", small_dir, *DEFAULT_SEEDS, "--k", 5)[0].select("title").distinct().count() <= 5
     with pytest.raises(ValueError, match="too_many"):
