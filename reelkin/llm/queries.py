@@ -3,16 +3,43 @@
 Long outputs are reported as SHA-256 digests, so that two runs can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm import bpe, token_counts
+from reelkin.llm import bpe, decontamination, extraction, jaccard, pii, quality, repeats, token_counts, vector_search
+from reelkin.llm.pii_candidates import BASE_KINDS
+from reelkin.llm.pii_examples import labelled_examples
 from reelkin.llm.tables import read_corpus_table
 from reelkin.llm.vocabulary import tokenizer_file
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
+QUERY_ID_STEP = 20
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all documents labelled good, and whether to keep it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.classify(docs, quality.trusted_documents(docs, labels)).drop("identity")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty other embeddings with the largest inner product that the index finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans counted by kind, a digest of them, and all its spans as ``kind:start:end``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_classifier(labelled_examples(docs)))
+    return found.withColumn("base", F.expr("filter(spans, span -> span.probability IS NULL)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_span_list("base"), 256).alias("base_sha256"),
+        _span_list("spans").alias("spans"),
+    )
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +58,37 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it contains items of the benchmark, how many, and which one most fully."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, items)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by weights learned from pages that mark their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extraction.extract(pages, extraction.fit_weights(extraction.label_by_markup(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id and the size of its group of near duplicates."""
+    groups = jaccard.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes repeat earlier text, in how many runs, and a digest of the bytes that stay."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def _span_list(spans: str) -> Column:
+    return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
