@@ -19,12 +19,15 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> tu
     Points are inserted in growing batches. A greedy search of the graph so far proposes a point's neighbors, pruning
     keeps diverse ones, and each of those is offered the edge back. A point that ends up out of reach becomes an entry.
     """
-    points = _on_sphere(vectors)
+    points = _inverted(vectors)
+    # With one more component on each side, the largest inner product is the smallest distance.
+    offered = np.column_stack([points, np.square(points).sum(axis=1) / -2])
+    asking = np.column_stack([points, np.ones(len(points), np.float32)])
     edges, done = np.full((len(points), degree), -1, np.int32), 1
     while done < len(points):
         end = min(done + min(done, max(len(points) // 16, _ENTRY_POINTS)), len(points))
         new = np.arange(done, end)
-        proposed = beam_search(points, edges, np.arange(min(done, _ENTRY_POINTS)), points[new], beam)
+        proposed = beam_search(offered, edges, np.arange(min(done, _ENTRY_POINTS)), asking[new], beam)
         edges[new] = robust_prune(points, new, proposed, degree, alpha)
         _link_back(points, edges, new, alpha)
         done = end
@@ -69,11 +72,13 @@ def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a component that gives all vectors one length. The largest inner product is then the smallest distance."""
-    points = scaled(vectors)
-    squares = np.square(points, dtype=np.float64).sum(axis=1)
-    return np.column_stack([points, np.sqrt(squares.max() - squares).astype(np.float32)])
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Give each vector the inverse of its length (Zhou et al., "Möbius transformation", 2019).
+
+    The long vectors, which have the largest inner products, then lie close together, and edges by distance link them.
+    """
+    points = vectors / np.abs(vectors).max()
+    return (points / np.maximum(np.square(points).sum(axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
 def _search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
