@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from reelkin.sources.scratch import cut_lineage, is_written, materialize
+from reelkin.sources.scratch import checkpoint_with_totals, is_written, materialize, row_bytes
 
-# The broadcast list of hot keys is at most this long. A key beyond it has under 1/10,000 of the work, and joins whole.
-MAX_HOT_KEYS = 10_000
+# Hot keys are listed by one of this many hash slots, which bounds the broadcast list however many there are. The keys
+# of a slot are all split as far as its hottest one needs.
+KEY_SLOTS = 1 << 20
 
 _STORED_BYTES_PER_ROW = 8
 _PARTS_PER_TASK = 16
@@ -56,8 +57,9 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame, shares: int = 1) -> bool:
-    """Whether this is a written table whose measured size, cut into ``shares``, fits in any executor."""
-    return is_written(table) and input_bytes(table) <= shares * BROADCAST_BYTES.get(table.sparkSession)
+    """Whether this is a written table whose measured rows, cut into ``shares``, fit in any executor."""
+    limit = shares * BROADCAST_BYTES.get(table.sparkSession)
+    return is_written(table) and input_bytes(table) <= limit and row_bytes(table) <= limit
 
 
 def row_hash(df: DataFrame) -> Column:
@@ -66,11 +68,11 @@ def row_hash(df: DataFrame) -> Column:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys with too many rows for one task, and how many salts each needs; None without any."""
+    """The slots of the keys with too many rows for one task, and how many salts each needs; None without any."""
     if is_small(df):
         return None
     salts = _key_counts(df, keys, "rows").selectExpr("_key", f"{_parts('rows', df.sparkSession)} AS _salts")
-    return _heaviest(salts, "_salts")
+    return _by_slot(salts.where("_salts > 1"))
 
 
 def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
@@ -104,10 +106,7 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """An inner, left, semi or anti join where ``left`` may have hot keys and ``right`` has few rows per key.
 
     ``right`` is written and measured. It is broadcast if it fits; otherwise the hot keys of ``left`` are salted.
-    Both steps are skipped if ``left`` reads only a few megabytes.
     """
-    if is_small(left):
-        return left.join(F.broadcast(right) if is_small(right) else right, list(keys), how)
     right = materialize(right)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
@@ -120,10 +119,9 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join where a key may have many rows on both sides.
 
-    The matches of such a key form a rectangle, which is cut into near-square tiles for many tasks.
+    The matches of such a key form a rectangle, which is cut into near-square tiles for many tasks. Keys are counted
+    at every size, since two small tables can have a huge product.
     """
-    if is_small(left) and is_small(right):
-        return left.join(F.broadcast(right), list(keys))
     counts = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right").hint("merge"), "_key")
     grids = counts.selectExpr(
         "_key",
@@ -131,7 +129,7 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         "int(least(tiles, ceil(sqrt(double(tiles) * n_left / n_right)))) AS _rows",
         "int(ceil(tiles / _rows)) AS _columns",
     )
-    hot = _heaviest(grids, "tiles")
+    hot = _by_slot(grids.where("tiles > 1").drop("tiles"))
     if hot is None:
         # Spark's own size estimates ignore exploded lists, so they must not decide on a broadcast.
         if fits_broadcast(right):
@@ -169,11 +167,16 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key")
 
 
-def _heaviest(splits: DataFrame, parts: str) -> DataFrame | None:
-    hot = cut_lineage(splits.where(f"{parts} > 1").orderBy(F.desc(parts), "_key").limit(MAX_HOT_KEYS))
-    return None if hot.isEmpty() else hot
+def _slot(key_hash: Column) -> Column:
+    return F.pmod(key_hash, F.lit(KEY_SLOTS)).alias("_slot")
+
+
+def _by_slot(splits: DataFrame) -> DataFrame | None:
+    most = (F.max(name).alias(name) for name in splits.columns if name != "_key")
+    hot, totals = checkpoint_with_totals(splits.groupBy(_slot(F.col("_key"))).agg(*most), "count(*) AS slots")
+    return hot if totals.slots else None
 
 
 def _with_splits(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    joined = df.select("*", _key_hash(keys)).join(F.broadcast(hot), "_key", "left").drop("_key")
-    return joined.fillna(1, [name for name in hot.columns if name != "_key"])
+    joined = df.select("*", _slot(_key_hash(keys))).join(F.broadcast(hot), "_slot", "left").drop("_slot")
+    return joined.fillna(1, [name for name in hot.columns if name != "_slot"])

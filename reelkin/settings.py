@@ -20,7 +20,7 @@ class Limit:
 # How many rows of one key a single task may get before the key is split.
 ROWS_PER_TASK = Limit("spark.reelkin.rowsPerTask", 500_000)
 
-# The largest written table, by its size on disk, that is broadcast.
+# The largest table, by the measured size of its rows in memory, that is broadcast.
 BROADCAST_BYTES = Limit("spark.reelkin.broadcastBytes", 16 << 20)
 
 # The most holders that a token can have for them to be scored directly, as one block.

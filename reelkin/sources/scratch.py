@@ -4,21 +4,23 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.functions.sizes import total_bytes
 from reelkin.sources.filesystem import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-_written: WeakSet[DataFrame] = WeakSet()
+# The tables that lie on disk, each with the size of its rows in memory once that is known.
+_written: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,16 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder."""
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
-    return path
+    return _made(f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends. Store all results before that."""
+    """Remove the scratch tables and checkpoints made inside the block when it ends. Store all results before that."""
     made: list[str] = []
     outer = _made_in_scope.set(made)
     try:
@@ -68,7 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table, noting that it needs no :func:`materialize` and that its size is known."""
     table = spark.read.schema(schema).parquet(path)
-    _written.add(table)
+    _written[table] = None
     return table
 
 
@@ -77,6 +75,13 @@ def is_written(df: DataFrame) -> bool:
     return df in _written
 
 
+def row_bytes(table: DataFrame) -> int:
+    """The size in memory of a written table's rows, which can be any multiple of the size of its files."""
+    if _written[table] is None:
+        _written[table] = table.agg(total_bytes(table.schema)).first()[0]
+    return _written[table]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a scratch Parquet table.
 
@@ -84,16 +89,34 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if is_written(df):
         return df
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return read_written(spark, path, df.schema)
+    return materialize_parts([df])
+
+
+def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """Compute one or more DataFrames with the same columns, one after the other, into one scratch table."""
+    path, size = None, 0
+    for part in parts:
+        path = path or scratch_path(part.sparkSession, "table")
+        size += append_rows(part, path)
+    table = read_written(part.sparkSession, path, part.schema)
+    _written[table] = size
+    return table
+
+
+def append_rows(df: DataFrame, path: str) -> int:
+    """Add rows to a scratch folder, and return their size in memory."""
+    size = Observation()
+    writer = df.observe(size, total_bytes(df.schema).alias("bytes")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path, mode="append")
+    return size.get["bytes"]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` reliably. It is lighter than a table, so it suits the state of a loop."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    _made(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def checkpoint_with_totals(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
@@ -101,3 +124,11 @@ def checkpoint_with_totals(df: DataFrame, *aggregates: str) -> tuple[DataFrame,
     observation = Observation()
     saved = cut_lineage(df.observe(observation, *map(F.expr, aggregates)))
     return saved, Row(**observation.get)
+
+
+def _made(path: str) -> str:
+    """Note a path that this run creates, for the enclosing :func:`scratch_scope` to remove."""
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(path)
+    return path

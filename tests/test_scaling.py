@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import number_rows, top_k
-from reelkin.operators.skew import join_spread, join_tiled
+from reelkin.operators.skew import fits_broadcast, join_spread, join_tiled
 from reelkin.plans import baskets, catalog, neighbors, pair_store, search
+from reelkin.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
 
 
@@ -46,6 +47,26 @@ def test_one_key_is_joined_by_many_tasks(spark, strained, configure, join):
     assert largest_share_of_a_task(join(left, right, ["k"])) < 0.2
 
 
+def test_a_huge_product_of_two_tiny_files_is_split_with_default_settings(spark):
+    left, right = (materialize(spark.range(20_000).selectExpr("'Untitled' AS title", f"id AS {n}")) for n in "ab")
+    assert largest_share_of_a_task(join_tiled(left, right, ["title"]).where("(a + b) % 1024 = 0")) < 0.45
+
+
+def test_hot_keys_are_all_split_however_many_there_are(spark, strained, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("reelkin.operators.skew.KEY_SLOTS", 4)
+    left, right = spark.range(12_000).selectExpr("id % 40 AS k", "id"), spark.range(40).toDF("k")
+    placed = join_spread(left, right, ["k"]).withColumn("task", F.spark_partition_id())
+    tasks = dict(rows_of(placed.groupBy("k").agg(F.count_distinct("task"))))
+    assert len(tasks) == 40 and min(tasks.values()) > 4
+
+
+def test_a_broadcast_is_sized_by_its_rows_and_not_by_their_files(spark):
+    assert fits_broadcast(materialize(spark.range(2000).selectExpr("array(struct('short')) AS nested")))
+    for wide in ("repeat('x', 10000)", "array(struct(repeat('x', 10000)))", "map(0, array_repeat(0, 2000))"):
+        assert not fits_broadcast(materialize(spark.range(2000).selectExpr(f"{wide} AS wide")))
+
+
 @pytest.mark.parametrize("by", [[], ["k"]])
 def test_numbering_large_groups_equals_a_window(skewed, configure, by):
     configure({"spark.sql.adaptive.enabled": "false"})
