@@ -1,17 +1,29 @@
 """The pair table as an undirected graph of titles, weighted by each pair's best score."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.pair_store import PAIR, best_scores, both_directions, filter_pairs_touching, lower_title_first
 from reelkin.operators.skew import Salting, join_spread, settle, tasks_for
-from reelkin.sources.scratch import checkpoint_with_totals, cut_lineage, materialize
+from reelkin.sources.scratch import (
+    append_rows,
+    checkpoint_with_totals,
+    cut_lineage,
+    materialize,
+    row_bytes,
+    scratch_path,
+)
 
 RESTART_CHANCE = 0.15
 
+# A task merges the edges of this many Arrow batches at a time.
+_BATCHES_AT_ONCE = 32
+
 
 class Links:
     """Links from a ``node`` to a ``neighbor``, laid out once for a loop to join.
@@ -66,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges, merges = materialize(edges), []
-    while not merges or not edges.isEmpty():
+    while not merges or row_bytes(edges):
         merges.append(_local_roots(edges, step=len(merges)))
         edges = materialize(lower_title_first(rename_ends(edges, merges[-1])).where("title_i <> title_j").distinct())
     roots = merges.pop()
@@ -77,16 +89,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, step: int) -> DataFrame:
-    """Point each title at the first of itself and its neighbors in a hashed order, then follow the pointers on."""
-    ends = (
-        F.struct(F.xxhash64(end, F.lit(step)).alias("place"), F.col(end).alias("name")) for end in ("seed", "title")
-    )
-    first = F.min(F.least(*ends))["name"]
-    pointers = materialize(both_directions(edges).groupBy("seed").agg(first).toDF("title", "root"))
-    roots = pointers
-    for _ in range(2):
-        roots = join_spread(roots, pointers.toDF("root", "next"), ["root"]).selectExpr("title", "next AS root")
-    return materialize(roots)
+    """Point each title at the first, in a hashed order, of those it is connected to within some batch of edges."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays(rows.columns[:2]).dictionary_encode()
+            places = np.empty(len(ends.dictionary), np.int64)
+            places[ends.indices] = pa.concat_arrays(rows.columns[2:])
+            order = np.argsort(places)
+            (left, right), root = np.argsort(order)[ends.indices].reshape(2, -1), np.arange(len(order))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root != root[root]).any():
+                    root = root[root]
+            titles = ends.dictionary.take(order)
+            yield pa.record_batch({"title": titles, "place": places[order][root], "root": titles.take(root)})
+
+    kind = edges.schema["title_i"].dataType.simpleString()
+    placed = edges.select(*PAIR, *(F.xxhash64(end, F.lit(step)).alias(f"{end}_place") for end in PAIR))
+    merged = placed.mapInArrow(merge, f"title {kind}, place long, root {kind}")
+    return materialize(merged.groupBy("title").agg(F.expr("min(struct(place, root)).root AS root")))
 
 
 def rename_ends(edges: DataFrame, names: DataFrame, ends: Sequence[str] = PAIR) -> DataFrame:
@@ -98,26 +120,29 @@ def rename_ends(edges: DataFrame, names: DataFrame, ends: Sequence[str] = PAIR)
 
 
 def hop_distances(pairs: DataFrame, start: str, min_score: float = 4) -> DataFrame:
-    """The ``hops`` from ``start`` to each title it reaches over links of ``min_score``, and the ``previous_title``."""
+    """The ``hops`` from ``start`` to each title it reaches over links of ``min_score``, and the ``previous_title``.
+
+    Each level is appended to one table, as a partition of it, and a hop reads only the last two.
+    """
+    spark, columns = pairs.sparkSession, "title string, previous_title string"
     origin = filter_pairs_touching(pairs, [start]).limit(1)
-    levels = [cut_lineage(origin.select(F.lit(start).alias("title"), F.expr("string(NULL) AS previous_title")))]
+    level = origin.select(F.lit(start).alias("title"), F.expr("string(NULL) AS previous_title"))
+    table, recent = scratch_path(spark, "levels"), []
     with Links(directed_links(pairs.where(F.col("score") >= min_score))) as links:
-        while True:
-            offers = links.leaving(levels[-1].selectExpr("title AS node")).selectExpr(
-                "neighbor AS title", "node AS via"
-            )
+        for hops in count():
+            if not append_rows(level, f"{table}/hops={hops}"):
+                break
+            recent = [*recent[-1:], spark.read.schema(columns).parquet(f"{table}/hops={hops}")]
+            leaving = links.leaving(recent[-1].selectExpr("title AS node"))
+            offers = leaving.selectExpr("neighbor AS title", "node AS via")
             # In an undirected graph, a visited neighbor can only be on this level or the one before.
-            for level in levels[-2:]:
-                offers = offers.union(level.selectExpr("title", "NULL"))
+            for visited in recent:
+                offers = offers.union(visited.selectExpr("title", "NULL"))
             reached = offers.groupBy("title").agg(
                 F.min("via").alias("previous_title"), F.expr("any(via IS NULL) AS seen")
             )
-            level, totals = checkpoint_with_totals(reached.where("NOT seen").drop("seen"), "count(*) AS size")
-            if not totals.size:
-                break
-            levels.append(level)
-    numbered = (level.selectExpr("title", f"{hops} AS hops", "previous_title") for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+            level = reached.where("NOT seen").drop("seen")
+    return spark.read.schema(f"{columns}, hops int").parquet(table).select("title", "hops", "previous_title")
 
 
 def _walk(pairs: DataFrame) -> tuple[DataFrame, Links]:

@@ -90,3 +90,10 @@ def test_communities_of_the_sample_graph_have_high_modularity(spark, medium_dir)
     )
     labels, shares = np.array([community[title] for title in titles]), weights / weights.sum()
     assert (shares - np.outer(shares.sum(0), shares.sum(0)))[labels[:, None] == labels].sum() > 0.37
+
+
+def test_a_chain_of_a_hundred_hops_is_read_as_one_table(table, capsys):
+    found = graph.hop_distances(table(PAIRS, [(f"t{n}", f"t{n + 1}", 5) for n in range(100)]), "t0")
+    found.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
+    assert_rows(found, [(f"t{n}", n, f"t{n - 1}" if n else None) for n in range(101)])
