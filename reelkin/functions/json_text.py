@@ -5,10 +5,31 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json_array(text: Column | str, schema: str) -> Column:
-    """Parse a list of objects. A lone object is a list of one, broken text is null, and a mistyped field is null."""
-    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    """Parse a list of objects; a lone object is a list of one. It is null unless the text is exactly one of the two.
+
+    A mistyped field is null, and so is every field of an entry that is no object. Spark's parser ignores whatever
+    follows the first value, so the text is parsed inside an object, where its own hash must come out as the next field.
+    """
+    end_mark, is_lone = F.xxhash64(text), opens_object(text)
+    opening, closing = F.when(is_lone, '{"list":[').otherwise('{"list":'), F.when(is_lone, "]").otherwise("")
+    wrapped = F.concat(opening, text, closing, F.lit(',"end":'), end_mark.cast("string"), F.lit("}"))
+
+    def complete(parsed: Column) -> Column:
+        return F.when((parsed["end"] == end_mark) & (~is_lone | (F.size(parsed["list"]) == 1)), parsed["list"])
+
+    def parse(list_type: str) -> Column:
+        return F.transform(F.array(F.from_json(wrapped, f"list {list_type}, `end` bigint", _STRICT)), complete)[0]
+
+    def parse_entry(entry: Column) -> Column:
+        own = F.to_json(entry)
+        return F.from_json(F.when(own.startswith("{"), own).when(own != "null", "{}"), schema)[0]
+
+    # One entry that is no object fails the typed parse of its whole list. Such lists are read entry by entry.
+    return F.coalesce(parse(schema), F.transform(parse("array<variant>"), parse_entry))
 
 
 def unpack_json(text: Column | str, fields: Callable[[Column], Column]) -> Column:

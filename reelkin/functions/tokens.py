@@ -27,8 +27,9 @@ def names_by_role(crew: Column | str, role: str = DIRECTOR) -> Column:
 
 
 def first_name_by_role(crew: Column | str, role: str = DIRECTOR) -> Column:
-    """The name of the first entry with that job, as a list of one. It is empty if that entry is absent or nameless."""
-    return F.array_compact(F.slice(names_by_role(crew, role), 1, 1))
+    """The name of the first entry with that job, as a list of one. It is null if that entry is absent or nameless."""
+    lists = F.transform(names_by_role(crew, role), lambda name: F.when(name.isNotNull(), F.array(name)))
+    return F.get(lists, 0)
 
 
 def without_spaces(name: Column) -> Column:
@@ -41,19 +42,25 @@ def ascii_alnum(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, "[^a-zA-Z0-9]", ""))
 
 
-def as_list(name: Column | str) -> Column:
-    """A single name as a list, for the functions that take lists."""
-    return F.array_compact(F.array(name))
+def as_list(names: Column | str) -> Column:
+    """A list of names as it is, and a single name as a list of one.
+
+    The choice is made by the column's type when the query is planned. Both branches must be valid for either type,
+    which the way through a variant achieves.
+    """
+    names = F.col(names) if isinstance(names, str) else names
+    single = F.array_compact(F.array(names.cast("string")))
+    return F.when(F.typeof(names) == "string", single).otherwise(names.cast("variant").cast("array<string>"))
 
 
 def normalize_spaces(names: Column | str) -> Column:
-    """Apply :func:`without_spaces` to each name. A name left empty stays, as the empty token."""
-    return or_empty(F.transform(names, without_spaces))
+    """Apply :func:`without_spaces` to each of a list of names, or to one. A name left empty stays, as a token."""
+    return or_empty(F.transform(as_list(names), without_spaces))
 
 
 def normalize_alnum(names: Column | str) -> Column:
-    """Apply :func:`ascii_alnum` to each name. A name left empty stays, as the empty token."""
-    return or_empty(F.transform(names, ascii_alnum))
+    """Apply :func:`ascii_alnum` to each of a list of names, or to one. A name left empty stays, as a token."""
+    return or_empty(F.transform(as_list(names), ascii_alnum))
 
 
 def concat_tokens(*lists: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.json_text import opens_object, parse_json_array, unpack_json
+from reelkin.functions.json_text import parse_json_array
 from reelkin.functions.tokens import concat_tokens, distinct_names, names_by_role, normalize_alnum, normalize_spaces
 from reelkin.operators.catalog import join_on_title
 from reelkin.operators.skew import join_spread
@@ -71,13 +71,12 @@ def validate_credits(credits: DataFrame) -> DataFrame:
 def _list_check(section: str) -> Column:
     text = F.col(f"{section}_json")
 
-    def check(value: Column) -> Column:
-        entries = F.filter(F.try_variant_get(value, "$", "array<variant>"), lambda entry: ~F.is_variant_null(entry))
-        count = F.when(value.isNotNull() & opens_object(text), 1).otherwise(F.array_size(entries))
-        state = F.when(count.isNotNull(), "ok").when(text != "", "broken").otherwise("missing")
-        return F.struct(state.alias(f"{section}_state"), F.coalesce(count, F.lit(0)).alias(f"n_{section}"))
+    def check(entries: Column) -> Column:
+        state = F.when(entries.isNotNull(), "ok").when(text != "", "broken").otherwise("missing")
+        count = F.coalesce(F.array_size(F.array_compact(entries)), F.lit(0))
+        return F.struct(state.alias(f"{section}_state"), count.alias(f"n_{section}"))
 
-    return unpack_json(text, check)
+    return F.inline(F.transform(F.array(parse_json_array(text, NAME_LIST)), check))
 
 
 def reconcile_credits(films: DataFrame, credits: DataFrame) -> DataFrame:

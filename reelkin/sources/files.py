@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 Schema = StructType | str
 
@@ -34,15 +34,29 @@ def scan_json_array(spark: SparkSession, path: str, schema: Schema | None = None
     return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
 
 
-def scan_csv_multiline(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """Read CSV with a header, line breaks inside cells and doubled quotes.
+def scan_csv_multiline(
+    spark: SparkSession, path: str, schema: Schema | None = None, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read CSV with a header, line breaks inside cells and doubled quotes. ``renames`` maps headers to column names.
+
+    A declared schema is bound by name, so the columns may come in any order and there may be more. The job fails on a
+    declared column that the header lacks, on files with different headers, and on a malformed record.
 
     An empty cell is null and ``""`` is empty text. Spark keeps the two apart only if the null marker is some
     other text, so it gets one that no file can contain.
     """
-    return spark.read.csv(
-        path, schema=schema, inferSchema=schema is None, multiLine=True, nullValue=uuid.uuid4().hex, **_CSV_DIALECT
-    )
+    renames = dict(renames or {})
+    options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
+    options |= _CSV_DIALECT
+    if schema is None:
+        return spark.read.csv(path, inferSchema=True, **options).withColumnsRenamed(renames)
+    types = {field.name: field.dataType for field in as_struct(schema)}
+    header = list(types) if spark.read.text(path).isEmpty() else spark.read.csv(path, **options).columns
+    names = [renames.get(name, name) for name in header]
+    if absent := [name for name in types if name not in names]:
+        raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
+    in_file_order = StructType([StructField(name, types.get(renames.get(name, name), StringType())) for name in header])
+    return spark.read.csv(path, in_file_order, **options).toDF(*names).select(*types)
 
 
 def source_literal_rows(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: Schema) -> DataFrame:
