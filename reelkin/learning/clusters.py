@@ -1,31 +1,30 @@
 """Groups of items with similar tokens."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.learning.embeddings import embed_bags
 from reelkin.operators.bags import postings
 from reelkin.operators.skew import join_spread
 from reelkin.sources.scratch import materialize
 
-TOKENS_PER_CLUSTER = 2
-
 
 def cluster_bags(bags: DataFrame, k: int = 20, max_steps: int = 10, seed: int = 0) -> DataFrame:
     """Per ``key``, a ``cluster`` from 0 and the ``squared_distance`` of its token counts from the cluster's mean.
 
-    K-means runs on the most frequent tokens only. Rare ones separate no large groups, and would leave each starting
-    center alone with the item it was drawn from. The distances are then measured on all tokens.
+    K-means runs on the counts of all tokens, projected on their ``k`` strongest directions. That keeps what separates
+    ``k`` groups (Drineas et al., 2004), and drops the noise that would leave each starting center alone with the item
+    it was drawn from. The distances are then measured on the counts themselves.
     """
     bags = materialize(bags.select("key", "tokens"))
     if bags.where("size(tokens) > 0").isEmpty():
         return bags.selectExpr("key", "0 AS cluster", "0D AS squared_distance")
-    counter = CountVectorizer(vocabSize=TOKENS_PER_CLUSTER * k, inputCol="tokens", outputCol="features")
-    counted = counter.fit(bags).transform(bags)
-    # The row solver suits sparse vectors, and unlike the block solver it copes with fewer than k distinct ones.
-    model = KMeans(k=k, maxIter=max_steps, seed=seed, solver="row", predictionCol="cluster").fit(counted)
-    return distances_to_means(materialize(model.transform(counted).drop("features")))
+    points = materialize(embed_bags(bags, k).select("key", array_to_vector("embedding").alias("features")))
+    # Unlike the block solver, the row solver copes with fewer than k distinct points.
+    model = KMeans(k=k, maxIter=max_steps, seed=seed, solver="row", predictionCol="cluster").fit(points)
+    return distances_to_means(materialize(bags.join(model.transform(points).drop("features"), "key")))
 
 
 def distances_to_means(assigned: DataFrame) -> DataFrame:

@@ -1,20 +1,16 @@
 """A document's main genre from its plot, so that documents without genres can get a genre token."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.tokens import first_n_strings, normalize_alnum, words
-from reelkin.operators.skew import fan_out
+from reelkin.operators.skew import fan_out, join_spread, join_tiled, settle
 from reelkin.sources.scratch import materialize
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
-# These two bound the model, a table of genres by words that every executor holds.
-MODEL_GENRES = 256
-MODEL_WORDS = 16_384
+# Evidence is summed in whole millionths, so that the order of summing cannot make equal plots differ.
+_UNITS = 1_000_000
 
 
 def labeled_plots(docs: DataFrame) -> DataFrame:
@@ -27,18 +23,29 @@ def labeled_plots(docs: DataFrame) -> DataFrame:
 
 
 def predict_genres(docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
-    """:func:`labeled_plots` with the genre ``predicted`` by naive Bayes, learned from the ``train`` rows only."""
+    """:func:`labeled_plots` with the genre ``predicted`` by naive Bayes, learned from the ``train`` rows only.
+
+    The model is a table of counts by label and word, so there can be any number of either. A plot is joined to it
+    and scored for every label that it shares a word with. A plot that shares none gets the commonest label.
+    """
     plots = materialize(labeled_plots(docs))
     training = plots.where("data_split = 'train'")
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MODEL_GENRES)
-    genres = F.lit([row.label for row in commonest]).cast("array<string>")
-    examples = training.withColumn("target", F.array_position(genres, F.col("label")) - 1.0).where("target >= 0")
-    if examples.where("size(words) > 0").isEmpty():
-        guessed = plots.withColumn("prediction", F.lit(0))
-    else:
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MODEL_WORDS)
-        model = Pipeline(stages=[counter, NaiveBayes(labelCol="target", smoothing=smoothing)]).fit(examples)
-        guessed = model.transform(plots)
-    return guessed.select(
-        "doc_oid", "label", "data_split", F.get(genres, F.col("prediction").cast("int")).alias("predicted")
+    counts = materialize(training.selectExpr("label", "explode(words) AS word").groupBy("label", "word").count())
+    labels = materialize(training.groupBy("label").agg(F.count("*").alias("plots"), F.sum(F.size("words")).alias("n")))
+    vocabulary = materialize(counts.select("word").distinct())
+    commonest = labels.agg(F.expr("min(struct(-plots, label)).label")).first()[0]
+
+    uses = fan_out(plots, "doc_oid").selectExpr("doc_oid", "explode(words) AS word").groupBy("doc_oid", "word").count()
+    known = join_spread(uses, vocabulary, ["word"], "left_semi").selectExpr(
+        "doc_oid", "word", "count AS uses", "sum(count) OVER (PARTITION BY doc_oid) AS length"
+    )
+    # A word that a label has never seen has the same chance as any other such word; seen words add to that base.
+    gains = counts.select("label", "word", (F.log1p(F.col("count") / smoothing) * _UNITS).cast("long").alias("gain"))
+    shared = join_tiled(materialize(known), materialize(gains), ["word"]).groupBy("doc_oid", "length", "label")
+    evidence = settle(shared.agg((F.sum(F.col("uses") * F.col("gain")) / _UNITS).alias("evidence")))
+    base = F.log("plots") - F.col("length") * F.log(F.col("n") / smoothing + vocabulary.count())
+    best = F.min(F.struct(-(base + F.col("evidence")), "label"))["label"].alias("predicted")
+    predictions = join_spread(evidence, labels, ["label"]).groupBy("doc_oid").agg(best)
+    return plots.join(predictions, "doc_oid", "left").select(
+        "doc_oid", "label", "data_split", F.coalesce("predicted", F.lit(commonest)).alias("predicted")
     )

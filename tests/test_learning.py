@@ -70,6 +70,13 @@ def test_clusters_of_a_large_vocabulary_are_not_single_films(spark, large_dir):
     assert len(sizes) == 20 and min(sizes.values()) > 10
 
 
+def test_clusters_separate_groups_that_differ_only_in_rarer_tokens(table):
+    everywhere = [f"common{n}" for n in range(45)]
+    bags = [(key, "", [*everywhere, *(f"{key % 4}-{n}" for n in range(3)), f"own{key}"]) for key in range(60)]
+    found = cluster_bags(table(BAGS, bags), k=4).selectExpr("key % 4", "cluster").distinct()
+    assert sorted(cluster for _, cluster in rows_of(found)) == [0, 1, 2, 3]
+
+
 def test_embeddings_capture_nearly_the_most_possible(spark, data_dir):
     check_embeddings(rows_of(film_bags(spark, data_dir)), rows_of(learning.film_embeddings(spark, data_dir)))
 
@@ -90,6 +97,15 @@ def test_genres_of_held_out_plots(spark, medium_dir):
     )
 
 
+def test_every_label_and_word_is_learned(table):
+    def plot(label, words):
+        return " ".join(["the", *(f"{label}x{n}".translate(str.maketrans("0123456789", "abcdefghij")) for n in words)])
+
+    docs = [(f"{label}-7", [f"g{label}"], plot(label, range(60))) for label in range(300)]
+    docs += [(f"{label}-0", [f"g{label}"], plot(label, [59])) for label in range(300)]
+    assert_rows(predict_genres(table(DOCS, docs)).selectExpr("label = predicted"), [(True,)] * 600)
+
+
 def test_genres_with_little_to_learn_from(table):
     unusable = [("a0", ["War"], "tanks"), ("b7", ["李", None], "?"), ("c7", ["War"], ""), ("d7", ["War"], None)]
     assert_rows(predict_genres(table(DOCS, unusable)), [("a0", "war", "test", None), ("b7", None, "unlabeled", None)])
