@@ -77,7 +77,7 @@ class Slice(NamedTuple):
         return self.offers.dot(self.entries if keep is None else self.entries.where(keep), len(self.askers))
 
 
-def best_per_seat(batches: Batches, k: int, decimals: int) -> Batches:
+def best_per_seat(batches: Batches, k: int, decimals: int, distinct_titles: bool) -> Batches:
     """For each asking seat, its ``key`` and the ``k`` best offered ``entries``. Ties go to the earlier seat.
 
     An entry starts with its ``cost``, the rounded score negated, so that entries sort in the order of a list.
@@ -88,8 +88,13 @@ def best_per_seat(batches: Batches, k: int, decimals: int) -> Batches:
             scores, width = part.dot(), len(part.offered)
             order = np.rint(scores * 10.0**decimals) * -width + np.arange(width)
             order[part.barred] = np.inf
+            if distinct_titles:
+                titles = seats["title_hash"].to_numpy()[part.offered]
+                is_first = np.append(True, titles[1:] != titles[:-1])
+                lowest = np.minimum.reduceat(order, np.flatnonzero(is_first), axis=1)
+                order[order > lowest[:, np.cumsum(is_first) - 1]] = np.inf
             best = np.argpartition(order, min(k, width) - 1, axis=1)[:, :k]
-            row, place = np.nonzero(~np.take_along_axis(part.barred, best, axis=1))
+            row, place = np.nonzero(np.take_along_axis(order, best, axis=1) < np.inf)
             found.append((part.askers[row], part.offered[best[row, place]], scores[row, best[row, place]]))
         if found:
             asker, neighbor, score = map(np.concatenate, zip(*found, strict=True))

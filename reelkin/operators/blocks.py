@@ -41,21 +41,21 @@ def seats(vectors: DataFrame, block: str, asks: bool, offered: bool, n_excluded:
     )
 
 
-def best_in_blocks(seated: DataFrame, k: int, decimals: int) -> DataFrame:
+def best_in_blocks(seated: DataFrame, k: int, decimals: int, distinct_titles: bool = False) -> DataFrame:
     """Per asking seat, ``key`` and up to ``k`` ``entries``, best by score to ``decimals`` places, title and key."""
     key, title = _types(seated)
     entry = f"struct<cost:double, neighbor_title:{title}, neighbor_key:{key}, score:double>"
-    kernel = partial(block_kernels.best_per_seat, k=k, decimals=decimals)
+    kernel = partial(block_kernels.best_per_seat, k=k, decimals=decimals, distinct_titles=distinct_titles)
     return _routed(seated).mapInArrow(kernel, f"key {key}, entries array<{entry}>")
 
 
-def merge_entries(lists: DataFrame, k: int) -> DataFrame:
-    """Merge each key's few lists of ``entries`` into ranked rows. A neighbor listed twice keeps its better entry."""
+def merge_entries(lists: DataFrame, k: int, by: str = "neighbor_key") -> DataFrame:
+    """Merge each key's few lists of ``entries`` into ranked rows. Of entries equal in ``by``, the best stays."""
     merged = fan_out(lists, "key").groupBy("key").agg(F.expr("sort_array(flatten(collect_list(entries))) AS entries"))
     firsts = (
         f"transform(slice(array_distinct(keys), 1, {k}), neighbor -> entries[int(array_position(keys, neighbor)) - 1])"
     )
-    ranked = merged.selectExpr("key", f"posexplode(transform(array(entries.neighbor_key), keys -> {firsts})[0])")
+    ranked = merged.selectExpr("key", f"posexplode(transform(array(entries.{by}), keys -> {firsts})[0])")
     return ranked.selectExpr("key", "pos + 1 AS rank", "col.neighbor_key", "col.neighbor_title", "col.score")
 
 

@@ -26,12 +26,18 @@ _MAX_LISTED_TOKENS = 16
 class Search:
     """What a search asks for: ``k`` items, after each asker has struck out up to ``n_excluded`` titles.
 
-    Scores are compared to ``decimals`` places.
+    Scores are compared to ``decimals`` places. With ``distinct_titles``, only the best item of each title counts.
     """
 
     k: int
     n_excluded: int = 1
     decimals: int = 0
+    distinct_titles: bool = False
+
+    @property
+    def per_title(self) -> int:
+        """The most places of a list that one title can take."""
+        return 1 if self.distinct_titles else self.k
 
     @property
     def enough_titles(self) -> int:
@@ -50,10 +56,10 @@ def leading(members: DataFrame, group: list[str], search: Search, has_hot_title:
     Spark applies each rank limit before its shuffle, so a crowded group is cut down where it is read.
     """
     if has_hot_title:
-        members = top_k(members, [*group, "title"], "key", search.k)
+        members = top_k(members, [*group, "title"], "key", search.per_title)
     title_rank = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(group)} ORDER BY title)")
     members = members.withColumn("title_rank", title_rank).where(f"title_rank <= {search.enough_titles}")
-    members = top_k(members, [*group, "title"], "key", search.k)
+    members = top_k(members, [*group, "title"], "key", search.per_title)
     return top_k(members, group, "title, key", search.enough_rows).drop("rank")
 
 
@@ -130,7 +136,7 @@ def _shortlists(probes: DataFrame, leaders: DataFrame, search: Search) -> DataFr
     order = "cost, neighbor_title, neighbor_key"
     titles_so_far = f"count_if(rank = 1) OVER (PARTITION BY asker ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     return (
-        top_k(members, ["asker", "neighbor_title"], "cost, neighbor_key", search.k)
+        top_k(members, ["asker", "neighbor_title"], "cost, neighbor_key", search.per_title)
         .withColumns({"n_rows": row_number(["asker"], order), "n_titles": F.expr(titles_so_far)})
         .where(f"n_rows <= {search.enough_rows} AND n_titles <= {search.enough_titles}")
         .groupBy("asker")

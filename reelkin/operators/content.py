@@ -1,13 +1,15 @@
 """Tables derived from neighbor lists: explanations, and the pairs that serving needs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelkin.functions.baskets import MAX_SEEDS
+from reelkin.functions.tokens import token_score
 from reelkin.operators.bags import postings
-from reelkin.operators.neighbors import all_neighbors
-from reelkin.operators.pair_store import best_scores
-from reelkin.operators.ranking import PAGE_SIZE
-from reelkin.operators.skew import join_spread, settle
+from reelkin.operators.neighbors import all_neighbors, nearest_titles
+from reelkin.operators.pair_store import PAIR, lower_title_first
+from reelkin.operators.ranking import PAGE_SIZE, top_k
+from reelkin.operators.skew import join_spread, join_tiled, settle
 from reelkin.sources.scratch import materialize
 
 
@@ -30,9 +32,17 @@ def explain_best_neighbor(bags: DataFrame) -> DataFrame:
 def serving_pairs(bags: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """The part of the complete pair table that baskets read, which grows only linearly with the catalog.
 
-    It holds each item's best pairs, each pair of titles once. If titles are unique, as in a merged catalog, every
-    basket gets the same ``k`` recommendations from it as from the complete table.
+    It holds each title's best partner titles, one more than ``k`` for each other seed that a basket can have, with
+    every distinct score between their items. So each basket gets the same cards, scores and ranks as from the complete
+    table, also where items share a title.
     """
-    bags = materialize(bags)
-    lists = all_neighbors(bags, k + MAX_SEEDS - 1).join(bags.select("key", "title"), "key")
-    return best_scores(lists.selectExpr("title AS title_i", "neighbor_title AS title_j", "score"))
+    depth = k + MAX_SEEDS - 1
+    distinct = bags.where("title IS NOT NULL").groupBy("title", F.sort_array("tokens").alias("tokens"))
+    variants = materialize(distinct.agg(F.min("key").alias("key")))
+    lists = nearest_titles(variants, depth).join(variants.select("key", "title"), "key")
+    best = lists.groupBy("title", "neighbor_title").agg(F.max("score").alias("score")).toDF(*PAIR, "score")
+    pairs = lower_title_first(top_k(best, ["title_i"], "score DESC, title_j", depth)).select(*PAIR).distinct()
+    for end in "ij":
+        bearers = variants.select("title", "tokens").toDF(f"title_{end}", f"tokens_{end}")
+        pairs = join_tiled(materialize(pairs), bearers, [f"title_{end}"])
+    return pairs.select(*PAIR, token_score("tokens_i", "tokens_j").alias("score")).distinct()

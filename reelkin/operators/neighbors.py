@@ -1,4 +1,4 @@
-"""Exact top-k neighbor lists, at a cost per item that does not grow with the catalog.
+"""Exact top-k neighbor lists, at a cost per item that is bounded by its number of tokens, not by the catalog.
 
 An item finds the neighbors it shares a rare token with in that token's block. All others score by signature, so of
 each signature only the first few items by title can win. These *representatives* are offered to everyone as one
@@ -9,6 +9,7 @@ score descending, then title, then key. Items without a title take no part.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def all_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return _among_themselves(count_vectors(bags), Search(k))
 
 
+def nearest_titles(bags: DataFrame, k: int) -> DataFrame:
+    """Like :func:`all_neighbors`, but each item lists ``k`` different titles, each by its best item."""
+    lists = _candidates(_corpus(count_vectors(bags)), None, Search(k, distinct_titles=True))
+    return merge_entries(lists, k, "neighbor_title")
+
+
 def cosine_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` best items of another title with a positive cosine, compared to nine places."""
     length = "sqrt(aggregate(terms, 0D, (total, t) -> total + t.weight * t.weight)) AS length"
@@ -122,13 +129,14 @@ def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) ->
         seated = _query_seats(askers, items, search)
     signed = items.selectExpr("key", "title", "common", SIGNATURE)
     representatives = leading(signed, ["signature"], search, title_is_hot).select("key", "title", "common")
+    best_of = partial(best_in_blocks, k=search.k, decimals=search.decimals, distinct_titles=search.distinct_titles)
     if common:
         representatives = materialize(representatives)
         if representatives.count() > _REPRESENTATIVE_BLOCKS * BLOCK_SIZE.get(corpus.sparkSession):
             by_signature = search_buckets(askers, representatives, search, title_is_hot)
-            return best_in_blocks(seated, search.k, search.decimals).union(by_signature)
+            return best_of(seated).union(by_signature)
         representatives = fan_out(representatives, "key")
-    return best_in_blocks(seated.union(_open_seats(askers, representatives, search)), search.k, search.decimals)
+    return best_of(seated.union(_open_seats(askers, representatives, search)))
 
 
 def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFrame:

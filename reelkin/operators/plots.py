@@ -1,10 +1,16 @@
 """Neighbors by story: approximate top-k lists under the cosine of TF-IDF vectors of whole plots.
 
-Plots have too many common words for an exact search to stay linear. Instead each word has *champions*, the plots
-in which it weighs most, and a plot is compared with the champions of its own heaviest words. Every reported cosine
-is exact; only the choice of candidates is approximate.
+Plots have too many common words for an exact search to stay linear. Instead a plot consults its words, heaviest first,
+until little of its weight is left, and meets each word's *champions*, the plots in which it weighs most. Every reported
+cosine is exact; only the choice of candidates is approximate.
+
+How deep to search is settled by the error, not by a count. Some plots are also searched exactly, against all others.
+While their lists show too great a loss, the weight left unconsulted is halved and the champions are quadrupled. In the
+limit that is the exact search.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +23,24 @@ from reelkin.settings import BLOCK_SIZE
 from reelkin.sources.scratch import materialize
 
 _DECIMALS = 12
+_AUDITED_PLOTS = 400
+_STANDARD_ERRORS = 3
 
 
-def plot_neighbors(docs: DataFrame, k: int = 10, champions: int = 512, comparisons: int = 1536) -> DataFrame:
+def plot_neighbors(docs: DataFrame, k: int = 10, max_loss: float = 0.02, champions: int = 256) -> DataFrame:
     """Per ``doc_oid``, up to ``k`` other documents (``neighbor_oid``) with a positive ``cosine``, by ``rank``.
 
-    A plot consults its words, heaviest first, until it has made about ``comparisons`` comparisons.
+    The search starts with that many ``champions`` per word, and deepens until the sum of the cosines is within the
+    share ``max_loss`` of the exact sum, with a margin of three standard errors.
     """
     vectors = plot_vectors(docs)
-    lists = merge_entries(best_in_blocks(_champion_seats(vectors, champions, comparisons), k, _DECIMALS), k)
-    ranked = lists.where("score > 0").withColumn("rank", row_number(["key"], "score DESC, neighbor_key"))
+    exact, unconsulted = materialize(_cosine_sums(_best(_audit_seats(vectors), k), "exact")), 0.25
+    while True:
+        lists = materialize(_best(_champion_seats(vectors, champions, unconsulted), k))
+        if _loss_bound(lists, exact) <= max_loss + 10.0**-_DECIMALS:
+            break
+        champions, unconsulted = min(4 * champions, 1 << 30), unconsulted / 2
+    ranked = lists.withColumn("rank", row_number(["key"], "score DESC, neighbor_key"))
     return ranked.selectExpr("key AS doc_oid", "rank", "neighbor_key AS neighbor_oid", "least(score, 1D) AS cosine")
 
 
@@ -45,14 +59,43 @@ def plot_vectors(docs: DataFrame) -> DataFrame:
     return materialize(plots.selectExpr("key", unit_terms))
 
 
-def _champion_seats(vectors: DataFrame, champions: int, comparisons: int) -> DataFrame:
-    """A word's askers are split over as many blocks as its holders would fill, each with all its champions."""
+def _best(seated: DataFrame, k: int) -> DataFrame:
+    return merge_entries(best_in_blocks(seated, k, _DECIMALS), k).where("score > 0")
+
+
+def _cosine_sums(lists: DataFrame, name: str) -> DataFrame:
+    return lists.groupBy("key").agg(F.sum("score").alias(name))
+
+
+def _loss_bound(lists: DataFrame, exact: DataFrame) -> float:
+    """An upper confidence bound on the share of the exact cosine sum that the lists lack."""
+    audited = exact.join(_cosine_sums(lists, "found"), "key", "left")
+    loss = "(exact - coalesce(found, 0))"
+    bound = f"(avg({loss}) + {_STANDARD_ERRORS} * stddev_pop({loss}) / sqrt(count(*))) / avg(exact)"
+    return audited.selectExpr(f"if(count(*) = 0, 0D, {bound})").first()[0]
+
+
+def _audit_seats(vectors: DataFrame) -> DataFrame:
+    """All plots dealt into blocks, and the plots with the lowest hashes asking in each."""
+    blocks = max(1, math.ceil(vectors.count() / BLOCK_SIZE.get(vectors.sparkSession)))
+    titled = vectors.selectExpr("key", "key AS title", "terms")
+    audited = fan_out(titled.orderBy(F.hash("key"), "key").limit(_AUDITED_PLOTS), "key")
+    asking = seats(audited, f"explode(sequence(0L, {blocks - 1}L))", asks=True, offered=False)
+    return asking.union(seats(titled, f"pmod(xxhash64(key), {blocks})", asks=False, offered=True))
+
+
+def _champion_seats(vectors: DataFrame, champions: int, unconsulted: float) -> DataFrame:
+    """A plot asks under its heaviest words, until the squares of the other weights add up to ``unconsulted`` at most.
+
+    A word's askers are split over as many blocks as its holders would fill, each with all its champions.
+    """
     parts = f"int(ceil(holders / {BLOCK_SIZE.get(vectors.sparkSession)}))"
+    rest = "so_far.rest + weight * weight"
     consulted = (
-        "aggregate(terms, struct(0 AS n, 0L AS cost), (so_far, term) -> if(so_far.cost < "
-        f"{comparisons}, struct(so_far.n + 1 AS n, so_far.cost + least(term.holders, {champions}) AS cost), so_far)).n"
+        "aggregate(reverse(terms.weight), struct(0 AS n, 0D AS rest), "
+        f"(so_far, weight) -> struct(so_far.n + int({rest} > double({unconsulted})) AS n, {rest} AS rest)).n"
     )
-    askers = vectors.selectExpr("key", "key AS title", "terms", f"inline(slice(terms, 1, {consulted}))")
+    askers = vectors.selectExpr("key", "key AS title", "terms", f"inline(slice(terms, 1, greatest({consulted}, 1)))")
     chosen = top_k(vectors.selectExpr("key", "inline(terms)"), ["token"], "weight DESC, key", champions)
     offered = chosen.join(vectors.hint("merge"), "key").selectExpr(
         "*", "key AS title", f"explode(sequence(0, {parts} - 1)) AS part"

@@ -7,7 +7,6 @@ from reelkin.operators.bags import postings
 from reelkin.operators.blocks import shifts_in_blocks
 from reelkin.operators.signatures import SIGNATURE, CommonTokens, buckets_of, count_vectors, rare_token_seats
 from reelkin.operators.skew import fan_out, join_spread
-from reelkin.sources.files import source_literal_rows
 from reelkin.sources.scratch import materialize
 
 # Intermediate pair counts of billions of items overflow 64 bits.
@@ -66,39 +65,12 @@ def _counts_by_common_tokens(items: DataFrame) -> DataFrame:
     return terms.selectExpr("double(score) AS score", "pairs * coefficient AS n_pairs")
 
 
-def title_pair_counts(items: DataFrame) -> tuple[int, int]:
-    """The number of items with a title, and of unordered pairs of them with different titles."""
-    bearers = items.where("title IS NOT NULL").groupBy("title").count()
-    n, squares = bearers.selectExpr("sum(count)", f"sum(CAST(count AS {_WIDE}) * count)").first()
-    return (n, (n * n - int(squares)) // 2) if n else (0, 0)
-
-
-def estimate_pair_counts(
-    bags: DataFrame, min_scores: tuple[int, ...] = (1, 2, 3), sample_size: int = 250_000
-) -> DataFrame:
-    """Per ``min_score``, the exact ``n_all_pairs`` and ``est_pairs``, how many of them reach that score.
-
-    The estimate scales up the exact histogram of a uniform sample of items, so its cost stops growing at
-    ``sample_size``. Smaller catalogs are counted exactly.
-    """
-    bags = materialize(bags)
-    n_items, n_pairs = title_pair_counts(bags)
-    sample, n_sampled_pairs = bags, n_pairs
-    if n_items > sample_size:
-        sample = materialize(bags.sample(sample_size / n_items, seed=0))
-        _, n_sampled_pairs = title_pair_counts(sample)
-    reached = (
-        score_histogram(sample).withColumn("min_score", F.explode(F.lit(list(min_scores)))).where("score >= min_score")
-    )
-    floor = source_literal_rows(
-        bags.sparkSession, [(score, 0) for score in min_scores], "min_score int, n_pairs bigint"
-    )
-    scale = n_pairs / max(n_sampled_pairs, 1)
-    return (
-        floor.unionByName(reached.drop("score"))
-        .groupBy("min_score")
-        .agg(F.expr(f"least(bigint(round(sum(n_pairs) * double({scale}))), {n_pairs}L) AS est_pairs"))
-        .selectExpr("min_score", f"{n_pairs}L AS n_all_pairs", "est_pairs")
+def pair_counts(bags: DataFrame, min_scores: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Per ``min_score``, ``n_all_pairs`` and ``n_pairs``, how many of them reach that score. Both are exact."""
+    reached = (f"struct({least:d} AS min_score, sum(if(score >= {least:d}, n_pairs, 0)) AS n)" for least in min_scores)
+    totals = score_histogram(bags).selectExpr("sum(n_pairs) AS n_all", f"array({', '.join(reached)}) AS reached")
+    return totals.selectExpr("n_all", "inline(reached)").selectExpr(
+        "min_score", "coalesce(n_all, 0) AS n_all_pairs", "coalesce(n, 0) AS n_pairs"
     )
 
 

@@ -32,7 +32,7 @@ FROM {scores} WHERE {where} QUALIFY rank <= 20"""
 
 def films_like_title(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = LIST_LENGTH) -> DataFrame:
     """The films most like one title."""
-    bags = within_vocabulary(film_bags(spark, data_dir))
+    bags = within_vocabulary(film_bags(spark, data_dir), title=title)
     return neighbors.recommend_for_item(bags, title, k).withColumnRenamed("key", "id")
 
 
@@ -45,15 +45,15 @@ FROM scores s WHERE s.title = '{DEFAULT_TITLE}' QUALIFY rank <= 20
 
 
 def scores_against_title(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
-    """The score of every film that shares a token with a title, against the summed counts of that title's films."""
+    """The ``score`` of each film with one title (``key_i``) against each film it shares a token with (``key_j``)."""
     terms = postings(materialize(film_bags(spark, data_dir)))
-    asked = terms.where(F.col("title") == title).groupBy("token").agg(F.sum("tf").alias("tf"))
-    return pairs.pair_dot_product(asked, terms).withColumnRenamed("key", "id")
+    asked = terms.where(F.col("title") == title).selectExpr("key AS key_i", "token", "tf")
+    return pairs.pair_dot_product(asked, terms.selectExpr("key AS key_j", "token", "tf"))
 
 
 SCORES_AGAINST_TITLE_SQL = f"""
 WITH {sql.FILM_SCORES}
-SELECT b.key AS id, b.title, sum(a.tf * b.tf)::DOUBLE AS score
+SELECT a.key AS key_i, b.key AS key_j, sum(a.tf * b.tf)::DOUBLE AS score
 FROM postings a JOIN postings b USING (token) WHERE a.title = '{DEFAULT_TITLE}' GROUP BY ALL
 """
 
@@ -69,7 +69,7 @@ FILM_NEIGHBORS_SQL = f"WITH {sql.FILM_SCORES} {_lists()}"
 
 
 def film_neighbor_ids(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Every film's top list as ids only, not stored. The exact search is linear, so large catalogs need no estimate."""
+    """Every film's top list as ids only, not stored. The exact search lists no pairs, so it serves large catalogs."""
     return neighbors.as_film_lists(neighbors.all_neighbors(film_bags(spark, data_dir), k)).drop("neighbor_title")
 
 
@@ -166,10 +166,12 @@ def serving_pair_table(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE) -
 
 
 SERVING_PAIR_TABLE_SQL = f"""
-WITH {sql.FILM_SCORES}
-SELECT least(title, other_title) AS title_i, greatest(title, other_title) AS title_j, max(score) AS score
-FROM (FROM scores QUALIFY row_number() OVER (PARTITION BY key ORDER BY score DESC, other_title, other) <= 14)
-GROUP BY ALL
+WITH {sql.FILM_SCORES},
+shortlists AS (
+  SELECT title, other_title FROM scores GROUP BY title, other_title
+  QUALIFY row_number() OVER (PARTITION BY title ORDER BY max(score) DESC, other_title) <= 14)
+SELECT DISTINCT least(title, other_title) AS title_i, greatest(title, other_title) AS title_j, score
+FROM scores SEMI JOIN shortlists USING (title, other_title)
 """
 
 
@@ -264,10 +266,17 @@ WITH {sql.FILM_SCORES} SELECT score, count(*) AS n_pairs FROM scores WHERE title
 
 
 def approx_pair_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated size of the pair table at the score thresholds 1, 2 and 3, before paying for building it."""
-    return score_counts.estimate_pair_counts(film_bags(spark, data_dir))
+    """The size of the pair table at the score thresholds 1, 2 and 3, counted exactly without building it."""
+    return score_counts.pair_counts(film_bags(spark, data_dir)).withColumnRenamed("n_pairs", "est_pairs")
+
+
+PAIR_TABLE_SIZE_SQL = f"""
+WITH {sql.FILM_SCORES}
+SELECT min_score, count(score) AS n_all_pairs, count(score) FILTER (score >= min_score) AS est_pairs
+FROM (VALUES (1), (2), (3)) AS thresholds(min_score) LEFT JOIN scores ON title < other_title GROUP BY min_score
+"""
 
 
-def approx_plot_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """About the documents with the most similar plot, for each document."""
-    return plot_neighbors(read_table(spark, data_dir, "film_docs"), k)
+def approx_plot_neighbors(spark: SparkSession, data_dir: str, k: int = 10, max_loss: float = 0.02) -> DataFrame:
+    """For each document, those with the most similar plot. The cosines sum to within ``max_loss`` of the best."""
+    return plot_neighbors(read_table(spark, data_dir, "film_docs"), k, max_loss)

@@ -54,12 +54,12 @@ FROM tags
 
 
 def first_directors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first director of each credits row, as a list of at most one name."""
+    """The first director of each credits row, as a list of one name; null if there is none."""
     director = tokens.first_name_by_role(parse_json_array("crew_json", JOB_LIST))
     return read_table(spark, data_dir, "film_credits").select("movie_id", director.alias("director"))
 
 
-FIRST_DIRECTORS_SQL = f"SELECT movie_id, {sql.FIRST_DIRECTOR} AS director FROM film_credits"
+FIRST_DIRECTORS_SQL = f"SELECT movie_id, nullif({sql.FIRST_DIRECTOR}, []) AS director FROM film_credits"
 
 
 def leading_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,5 +186,5 @@ FROM uses GROUP BY token HAVING count(DISTINCT field) > 1 OR n_spellings > 1
 
 
 def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The tokens so common among the documents that they say little about similarity."""
-    return vocabulary.frequent_tokens(doc_bags(spark, data_dir), share)
+    """The tokens so common among the documents that they say little about similarity. All documents are counted."""
+    return vocabulary.frequent_tokens(doc_bags(spark, data_dir), share).withColumnRenamed("doc_count", "est_docs")

@@ -15,9 +15,10 @@ from reelkin.operators.pairs import build_pair_table, join_self_theta, overlappi
 from reelkin.operators.plots import plot_neighbors
 from reelkin.operators.profiles import recommend_by_profile
 from reelkin.operators.recommend import recommend_for_basket
-from reelkin.operators.score_counts import estimate_pair_counts, score_histogram
+from reelkin.operators.score_counts import pair_counts, score_histogram
 from reelkin.plans import neighbors as queries
-from reelkin.plans.inputs import film_bags
+from reelkin.plans.inputs import film_bags, seed_baskets
+from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import read_table
 from tests.brute_force import BAGS, neighbor_lists, profile_lists, random_bags, scored_pairs
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -99,30 +100,46 @@ def test_complete_pair_table(table, any_limits):
     assert_rows(build_pair_table(table(BAGS, bags), include_zero=False), [pair for pair in pairs if pair[-1]])
 
 
-def test_serving_pairs_answer_baskets_like_the_complete_table(table):
-    bags = table(BAGS, [(n, f"t{n}", tokens) for n, (_, _, tokens) in enumerate(random_bags(8, 80))])
+def test_serving_pairs_answer_baskets_like_the_complete_table(table, any_plan):
+    rng = random.Random(8)
+    titles = [*(f"t{n}" for n in range(60)), *["hot"] * 30]
+    bags = table(BAGS, [(key, rng.choice(titles), tokens) for key, _, tokens in random_bags(8)])
     cards = bags.selectExpr("key AS id", "title", "'' AS poster", "'' AS tagline")
-    baskets = table(BASKETS, [(n, [f"t{(n * step) % 80}" for step in (1, 3, 7)[: 1 + n % 3]]) for n in range(1, 19)])
-    pruned = serving_pairs(bags, 4)
-    assert pruned.count() <= 80 * 6
+    baskets = table(BASKETS, [(n, sorted(set(rng.choices(titles, k=1 + n % 3)))) for n in range(200)])
+    pruned = materialize(serving_pairs(bags, 4))
+    assert pruned.select("title_i", "title_j").distinct().count() <= 61 * 6
     assert_rows(
         recommend_for_basket(pruned, cards, baskets, 4),
         rows_of(recommend_for_basket(build_pair_table(bags), cards, baskets, 4)),
     )
 
 
+def test_every_logged_basket_is_served_alike_from_the_serving_table(spark, medium_dir):
+    films, baskets = read_table(spark, medium_dir, "films"), seed_baskets(spark, medium_dir)
+    assert_rows(
+        recommend_for_basket(queries.serving_pair_table(spark, medium_dir), films, baskets),
+        rows_of(recommend_for_basket(build_pair_table(film_bags(spark, medium_dir)), films, baskets)),
+    )
+
+
 def test_lists_of_ids_are_the_exact_lists(spark, small_dir):
     statement = f"SELECT * EXCLUDE (neighbor_title) FROM ({queries.FILM_NEIGHBORS_SQL})"
     assert_matches_sql(queries.film_neighbor_ids(spark, small_dir), statement, small_dir)
 
 
-def test_pair_table_size_is_exact_or_close(spark, large_dir):
+def test_pair_table_size_is_exact(spark, large_dir):
     histogram = dict(rows_of(queries.film_score_histogram(spark, large_dir)))
     total = sum(histogram.values())
     exact = [(least, total, sum(n for score, n in histogram.items() if score >= least)) for least in (1, 2, 3)]
     assert_rows(queries.approx_pair_table_size(spark, large_dir), exact)
-    sampled = rows_of(estimate_pair_counts(film_bags(spark, large_dir), sample_size=3000))
-    assert sampled == [(least, total, pytest.approx(n, rel=0.1, abs=0.0005 * total)) for least, _, n in exact]
+
+
+def test_pair_table_size_of_a_large_catalog_with_almost_one_title(spark):
+    n = 300_000
+    bags = spark.range(n).selectExpr("id", "string(least(id, 7))", "array('a', string(id < 3))")
+    bags = bags.toDF("key", "title", "tokens")
+    every_pair = 21 + 7 * (n - 7)
+    assert_rows(pair_counts(bags), [(1, every_pair, every_pair), (2, every_pair, 9 + 4 * (n - 7)), (3, every_pair, 0)])
 
 
 def plot_cosines(docs):
@@ -154,7 +171,12 @@ def share_of_best_cosines(docs, found):
 def test_plot_neighbors_find_nearly_the_best(spark, large_dir):
     docs = read_table(spark, large_dir, "film_docs").select("doc_oid", "plot")
     assert share_of_best_cosines(docs, queries.approx_plot_neighbors(spark, large_dir)) > 0.98
-    assert share_of_best_cosines(docs, plot_neighbors(docs, champions=32, comparisons=160)) > 0.85
+
+
+@pytest.mark.parametrize("max_loss", [0.1, 0.001])
+def test_a_shallow_plot_search_deepens_until_its_loss_is_small(spark, medium_dir, max_loss):
+    docs = read_table(spark, medium_dir, "film_docs").select("doc_oid", "plot")
+    assert share_of_best_cosines(docs, plot_neighbors(docs, max_loss=max_loss, champions=1)) > 1 - max_loss
 
 
 def test_plot_neighbors_on_odd_plots(table, strained):

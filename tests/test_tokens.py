@@ -6,14 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.ml.feature import CountVectorizer
 
-from reelkin.functions.tokens import as_list, normalize_alnum, normalize_spaces, words
+from reelkin.functions.json_text import parse_json_array
+from reelkin.functions.tokens import first_name_by_role, normalize_alnum, normalize_spaces, words
 from reelkin.operators.bags import tokens_from_json_columns
+from reelkin.operators.credits import validate_credits
 from reelkin.operators.neighbors import recommend_for_item
 from reelkin.operators.pairs import build_pair_table
 from reelkin.operators.vocabulary import fit_vocabulary, frequent_tokens, sparse_vectors, within_vocabulary
 from reelkin.plans.inputs import doc_bags
 from reelkin.plans.tokens import approx_frequent_tokens
-from reelkin.schemas import FILM_CREDITS
+from reelkin.schemas import FILM_CREDITS, JOB_LIST, NAME_LIST
 from tests.brute_force import BAGS, random_bags
 from tests.compare import assert_rows, rows_of
 
@@ -74,10 +76,35 @@ def test_film_tokens_follow_the_recipe(bags):
     ],
 )
 def test_cleaning(table, name, spaceless, alphanumeric):
-    cleaned = table("name string", [(name,)]).select(
-        normalize_spaces(as_list("name")), normalize_alnum(as_list("name"))
-    )
-    assert_rows(cleaned, [(spaceless, alphanumeric)])
+    names = table("name string, names array<string>", [(name, name and [name])])
+    for column in names.columns:
+        assert_rows(names.select(normalize_spaces(column), normalize_alnum(column)), [(spaceless, alphanumeric)])
+
+
+def test_without_a_named_first_director_there_is_null(table):
+    crews = [crew(("Writer", "A"), ("Director", "B"), ("Director", "C")), crew(("Director", None), ("Director", "C"))]
+    lists = table("n int, crew string", list(enumerate([*crews, crew(("director", "A")), "[]", None])))
+    found = lists.select("n", first_name_by_role(parse_json_array("crew", JOB_LIST)))
+    assert_rows(found, enumerate([["B"], None, None, None, None]))
+
+
+def test_parser_and_validator_agree_on_what_is_broken(table):
+    # These corrupted lists are made up for the test.
+    good = {
+        '[{"name":"A"},7,{"name":"B"}]': (["A", None, "B"], 3),
+        '[null, "{\\"name\\":\\"A\\"}", [], {"name":"B"}]': ([None, None, None, "B"], 3),
+        '\n {"name":"A"} ': (["A"], 1),
+        '[null,{"name":"A"},{}]': ([None, "A", None], 2),
+        "[]": ([], 0),
+    }
+    broken = ['[{"name":"A"}] junk', '{"name":"A"},{"name":"B"}', '[{"name":"A"}', '[],"end":1}']
+    broken += ["7", "null", " ", "[7]]"]
+    expected = [(text, names, "ok", n, "ok", n) for text, (names, n) in good.items()]
+    expected += [(text, None, "broken", 0, "broken", 0) for text in broken]
+    expected += [(text, None, "missing", 0, "missing", 0) for text in ("", None)]
+    checked = validate_credits(table(FILM_CREDITS, [(n, "", row[0], row[0]) for n, row in enumerate(expected)]))
+    names = parse_json_array("cast_json", NAME_LIST)["name"]
+    assert_rows(checked.select("cast_json", names, "cast_state", "n_cast", "crew_state", "n_crew"), expected)
 
 
 def test_words_are_runs_of_letters(table):
@@ -93,8 +120,9 @@ def test_vocabulary_is_cut_by_count_then_token(bags, any_limits):
     assert_rows(sparse_vectors(bags, vocabulary).where("key IN (2, 4)"), [(2, 4, [0, 1, 3], [1, 2, 1]), (4, 4, [], [])])
 
 
-def test_tokens_outside_the_vocabulary_do_not_score(bags, any_limits):
-    found = recommend_for_item(within_vocabulary(bags, size=2), "Alpha")
+@pytest.mark.parametrize("only", [None, "Alpha"])
+def test_tokens_outside_the_vocabulary_do_not_score(bags, any_limits, only):
+    found = recommend_for_item(within_vocabulary(bags, size=2, title=only), "Alpha")
     assert_rows(found, [(1, 2, "Beta", 5), (2, 3, "Gamma", 2), (3, 4, "Gamma", 0), (4, 5, "delta", 0)])
 
 
@@ -123,14 +151,12 @@ def test_frequent_tokens_of_a_small_catalog_are_exact(spark, medium_dir):
     documents = rows_of(doc_bags(spark, medium_dir))
     holders = Counter(token for _, _, tokens in documents for token in set(tokens))
     assert_rows(
-        approx_frequent_tokens(spark, medium_dir), [row for row in holders.items() if row[1] >= 0.0075 * len(documents)]
+        approx_frequent_tokens(spark, medium_dir), [row for row in holders.items() if row[1] >= 0.01 * len(documents)]
     )
 
 
-def test_frequent_tokens_from_a_sample(spark):
-    n = 400_000
-    tokens = (
-        "array(string(id), if(id % 2 = 0, 'half', ''), if(id % 100 = 0, 'enough', ''), if(id % 210 = 0, 'few', ''))"
-    )
-    found = dict(rows_of(frequent_tokens(spark.range(n).selectExpr(f"{tokens} AS tokens"), sample_size=n // 2)))
-    assert found == pytest.approx({"half": n / 2, "enough": n / 100, "": n}, abs=0.005 * n)
+def test_frequent_tokens_of_a_large_catalog_are_exact_too(spark):
+    n = 1_200_000
+    tokens = "array(if(id % 2 = 0, 'half', ''), if(id % 100 = 0, 'enough', ''), if(id % 101 = 0, 'few', ''))"
+    found = frequent_tokens(spark.range(n).selectExpr(f"{tokens} AS tokens"))
+    assert_rows(found, [("half", n // 2), ("enough", n // 100), ("", n - n // 10_100 - 1)])
