@@ -3,7 +3,9 @@
 A title is cut into segments. Two edits damage at most two of them, so a near title contains all the others, in
 order and shifted by at most two places. Both sides therefore meet in an equi-join on "the title with two segments
 left out". That key holds most of the title, so common beginnings such as "The Last" do not pile up. Where many
-titles still share a key, as in a numbered series, the same is done again with the text that was left out.
+titles still share a key, as in a numbered series, the same is done again with the text that was left out. Once
+that text is down to two characters, titles that differ only in edited places are equally near, and the lowest stands
+for them all. So no key ever joins more than a bounded number of titles.
 """
 
 from itertools import combinations
@@ -38,7 +40,7 @@ def suggest_titles(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
         spellings.agg(F.min("title").alias("suggestion")).withColumn("known_id", F.monotonically_increasing_id())
     )
     asked = unknown.selectExpr("title_id", "lower(title) AS text")
-    candidates = settle(_candidates(asked, known.select("known_id", "text")).distinct())
+    candidates = settle(_candidates(asked, known.select("known_id", "text"), known).distinct())
     compared = join_spread(candidates, known, ["known_id"]).join(asked.toDF("title_id", "asked"), "title_id")
     nearest = (
         compared.withColumn("distance", F.levenshtein("asked", "text", MAX_DISTANCE))
@@ -51,20 +53,35 @@ def suggest_titles(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """``title_id`` and ``known_id`` of at least all pairs whose texts are within two edits."""
+def _candidates(asked: DataFrame, known: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pairs of ``title_id`` and ``known_id`` that hold each asked text's best match within two edits."""
     asked, known = _remnants(asked, "title_id", _AS_EDITED), _remnants(known, "known_id", _AS_WRITTEN)
     probes = materialize(asked.drop("text"))
     index = materialize(known.selectExpr("known_id", "remnant", f"length(text) > {MAX_DISTANCE} AS refinable"))
-    crowded = index.where("refinable").groupBy("remnant").count().where(f"count > {MAX_SHARING}").select("remnant")
-    if crowded.isEmpty():
-        return join_spread(probes, index, ["remnant"]).select("title_id", "known_id")
-    crowded = materialize(crowded)
-    sparse = join_spread(index, crowded, ["remnant"], "left_anti")
-    refined = _candidates(
-        *(materialize(join_spread(side, crowded, ["remnant"], "left_semi")) for side in (asked, known))
+    crowded = materialize(index.groupBy("remnant", "refinable").count().where(f"count > {MAX_SHARING}"))
+    kinds = [row.refinable for row in crowded.select("refinable").distinct().collect()]
+    sparse = join_spread(index, crowded, ["remnant"], "left_anti") if kinds else index
+    found = join_spread(probes, sparse, ["remnant"]).select("title_id", "known_id")
+    for refinable in kinds:
+        keys = materialize(crowded.where(F.col("refinable") == refinable))
+        sides = (materialize(join_spread(side, keys, ["remnant"], "left_semi")) for side in (asked, known))
+        found = found.union((_candidates if refinable else _lowest_alike)(*sides, titles))
+    return found
+
+
+def _lowest_alike(asked: DataFrame, known: DataFrame, titles: DataFrame) -> DataFrame:
+    """For gaps of two characters at most: the lowest title for each way to match some of them and edit the rest."""
+    key = ["remnant", "first", "second"]
+    lowest = (
+        join_spread(known, titles.select("known_id", "suggestion"), ["known_id"])
+        .withColumn("first", F.expr("explode(array('', substring(text, 1, 1)))"))
+        .withColumn("second", F.expr("explode(array('', substring(text, 2, 1)))"))
+        .groupBy(*key)
+        .agg(F.min_by("known_id", "suggestion").alias("known_id"))
     )
-    return join_spread(probes, sparse, ["remnant"]).select("title_id", "known_id").union(refined)
+    matched = F.expr("explode(array_union(array(''), regexp_extract_all(text, '(?s).', 0)))")
+    probes = asked.withColumn("first", matched).withColumn("second", matched)
+    return join_spread(probes, lowest, key).select("title_id", "known_id")
 
 
 def _remnants(texts: DataFrame, key: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:

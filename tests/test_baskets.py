@@ -109,6 +109,15 @@ def test_suggestions_within_a_numbered_series(table, monkeypatch):
     assert_rows(found, [(title, *nearest(title, catalog)) for title in asked])
 
 
+def test_suggestions_among_many_very_short_titles(table, monkeypatch):
+    monkeypatch.setattr("reelkin.operators.spelling.MAX_SHARING", 3)
+    rng = random.Random(0)
+    catalog = {"".join(rng.choices("abcdeFGé夜🎬\n", k=rng.randint(1, 3))) for _ in range(90)}
+    asked = {"".join(rng.choices("abcfgxyzÉ夜🎬\n", k=rng.randint(1, 5))) for _ in range(300)}
+    found = suggest_titles(table("title string", list(zip(asked))), table("title string", list(zip(catalog))))
+    assert_rows(found, [(title, *nearest(title, catalog)) for title in asked])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_unknown_titles_with_their_demand(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
