@@ -21,4 +21,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     filesystem, folder = locate(spark, path)
     if not filesystem.exists(folder):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(folder))
+    # Joined inside the JVM, a long listing takes one call instead of several for each name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(folder))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:]) if listed else []
+
+
+def any_matches(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches a Hadoop glob."""
+    filesystem, pattern = locate(spark, glob)
+    return bool(filesystem.globStatus(pattern))

@@ -1,6 +1,8 @@
 """Parquet tables that a stopped job never leaves half written."""
 
+import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,31 @@ from reelkin.sources.files import Schema, source_literal_rows
 from reelkin.sources.filesystem import exists, list_names
 from reelkin.sources.scratch import read_written
 
-# A table with a key is rewritten as one folder once it has this many changes, since every read has to merge them.
-MAX_CHANGES = 32
+# This many changes are folded into one folder, and so are this many such folds, and so on.
+MAX_CHANGES = 16
+
+VERSION_GLOB = "[0-9]" * 10 + "-{*full,change,batch*,fold*}"
+
+
+def by_hash(column: str, parts: int = 8) -> str:
+    """A ``part`` for a table whose key has no natural ranges."""
+    return f"pmod(xxhash64({column}), {parts})"
+
+
+class _Version(NamedTuple):
+    """A folder with the writes from ``first`` to ``number``, after ``level`` rounds of folding."""
+
+    name: str
+    number: int
+    first: int
+    level: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Version":
+        number, kind = name.split("-", 1)
+        if fold := re.fullmatch(r"fold(\d+)-from-(\d+)", kind):
+            return cls(name, int(number), int(fold[2]), int(fold[1]))
+        return cls(name, int(number), 0, -1) if kind.endswith("full") else cls(name, int(number), int(number), 0)
 
 
 @dataclass(frozen=True)
@@ -19,38 +44,54 @@ class StoredTable:
 
     Every write goes to a new folder and counts only once Spark has marked it ``_SUCCESS``, so readers see the old
     table or the new one, and a job may read the table it replaces. Nothing is overwritten or deleted. A table has
-    one writer at a time.
+    one writer at a time. Changes are folded in tiers, so the folders of a read, and the times that a row is
+    rewritten, grow only with the logarithm of the number of writes.
 
     With a ``key``, added rows take the place of earlier rows with that key. With a ``schema``, a table that was
-    never written reads as empty.
+    never written reads as empty. ``part`` is SQL for a whole number, such as a day or a hash of the key, by which each
+    folder is partitioned; all writers of a table must give the same.
     """
 
     spark: SparkSession
     path: str
     schema: Schema | None = None
     key: tuple[str, ...] = ()
+    part: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current_folders())
+        return bool(self._current())
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        folders = self._current_folders()
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table at {self.path}")
-            return source_literal_rows(self.spark, [], self.schema)
-        if not self.key or len(folders) == 1:
-            return self._scan(folders)
-        oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
-        changed = changes.groupBy(*self.key).agg(newest).select("row.*")
-        return changed.unionByName(oldest.join(changes, list(self.key), "left_anti"))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return read_written(self.spark, self._write(rows, "full"), rows.schema)
+        versions = self._current()
+        if not versions and self.schema is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        if not self.key or len(versions) <= 1:
+            return self._scan(self._folders(versions))
+        oldest, changes = self._scan(self._folders(versions[:1])), self._scan(self._folders(versions[1:]))
+        return self._newest(changes).unionByName(oldest.join(changes, list(self.key), "left_anti"))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns. Only the parts that these fall in are read."""
+        folders = self._folders(self._current())
+        if self.part and folders:
+            parts = {f"part={row[0]}" for row in keys.selectExpr(self.part).distinct().collect()}
+            folders = [f"{path}/{name}" for path in folders for name in list_names(self.spark, path) if name in parts]
+        rows = self._scan(folders)
+        if self.key and folders:
+            return self._newest(rows, keys)
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. A ``tag`` takes effect in the same step."""
+        folder = self._write(rows, f"{tag}-full" if tag else "full")
+        return self._scan([folder]) if self.part else read_written(self.spark, folder, rows.schema)
+
+    def tags(self) -> list[str]:
+        """The tags of all replacements that finished, oldest first."""
+        tagged = (re.fullmatch(r"\d+-(.+)-full", version.name) for version in self._versions())
+        return [match[1] for match in tagged if match and self._finished(match[0])]
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append ``rows``, or upsert them if the table has a key; they must then be unique by it.
@@ -58,34 +99,51 @@ class StoredTable:
         A ``batch_id`` that was added before is skipped, which makes a stream's replay of a batch harmless.
         """
         kind = "change" if batch_id is None else f"batch{batch_id}"
-        if batch_id is not None and any(
-            name.endswith(f"-{kind}") and self._finished(name) for name in self._all_folders()
-        ):
-            return
-        if self.key and len(self._current_folders()) > MAX_CHANGES:
-            self.replace(self.read())
-        self._write(rows, kind)
-
-    def _all_folders(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
+        attempts = (version.name for version in self._versions() if version.name.endswith(f"-{kind}"))
+        if batch_id is None or not any(map(self._finished, attempts)):
+            self._fold()
+            self._write(rows, kind)
+
+    def _fold(self) -> None:
+        # Without a declared schema, a fold also keeps the columns that only other readers ask for.
+        as_written = StoredTable(self.spark, self.path, self.schema if self.part else None)
+        while len(newest := self._current()[-MAX_CHANGES:]) == MAX_CHANGES and len({v.level for v in newest}) == 1:
+            rows = as_written._scan(self._folders(newest))
+            self._write(self._newest(rows) if self.key else rows, f"fold{newest[0].level + 1}-from-{newest[0].first}")
+
+    def _newest(self, scanned: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The row of each key from the latest folder. ``keys`` selects rows before any is shuffled for that."""
+        rows = scanned.select(*self.key, F.struct(*scanned.columns).alias("_row"), "_metadata.file_path")
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        return rows.groupBy(*self.key).agg(F.max_by("_row", "file_path").alias("_row")).select("_row.*")
+
+    def _versions(self) -> list[_Version]:
+        return [_Version.parse(name) for name in list_names(self.spark, self.path) if re.match(r"\d+-", name)]
 
     def _finished(self, name: str) -> bool:
         return exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
-    def _current_folders(self) -> list[str]:
-        current = []
-        for name in filter(self._finished, reversed(self._all_folders())):
-            current.append(name)
-            if name.endswith("-full"):
-                break
+    def _current(self) -> list[_Version]:
+        current: list[_Version] = []
+        for version in reversed(self._versions()):
+            if (not current or version.number < current[-1].first) and self._finished(version.name):
+                current.append(version)
         return current[::-1]
 
+    def _folders(self, versions: list[_Version]) -> list[str]:
+        return [f"{self.path}/{version.name}" for version in versions]
+
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return source_literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read.option("mergeSchema", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        last = max((int(name.partition("-")[0]) for name in self._all_folders()), default=0)
-        folder = f"{self.path}/{last + 1:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        folder = f"{self.path}/{max((version.number for version in self._versions()), default=0) + 1:010d}-{kind}"
+        writer = rows.write
+        if self.part:
+            writer = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part").write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return folder

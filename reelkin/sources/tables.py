@@ -1,13 +1,25 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file, a folder of them or a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.schemas import TABLES
+from reelkin.sources.filesystem import any_matches
 from reelkin.sources.scratch import read_written
+from reelkin.sources.stored import VERSION_GLOB, StoredTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark a job to infer it."""
+    """Read a table with its declared schema, which spares Spark a job to infer it.
+
+    A stored table, which may also lie at ``<data_dir>/<name>``, comes first and is read as its last load left it. A
+    table that is missing, or of which no load has finished, is an error.
+    """
+    for path in (f"{data_dir}/{name}", f"{data_dir}/{name}.parquet"):
+        if any_matches(spark, f"{path}/{VERSION_GLOB}"):
+            stored = StoredTable(spark, path, TABLES[name])
+            if not stored.exists():
+                raise FileNotFoundError(f"No load of the table at {path} has finished")
+            return stored.read()
     return read_written(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 

@@ -9,7 +9,7 @@ from reelkin.operators.pair_store import PAIR, both_directions
 from reelkin.operators.ranking import PAGE_SIZE
 from reelkin.operators.vocabulary import token_counts
 from reelkin.schemas import FILM_LISTINGS, PAIR_LINES
-from reelkin.sources.stored import StoredTable
+from reelkin.sources.stored import StoredTable, by_hash
 from reelkin.streaming.leaderboard import Leaderboard
 from reelkin.streaming.runner import run_stream
 
@@ -40,12 +40,11 @@ def track_partners(lines: DataFrame, output_dir: str, k: int = PAGE_SIZE, interv
 
 def track_listings(listings: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep each film's newest listing in ``listings``, whatever the order of arrival. Those without an id go aside."""
-    table = StoredTable(listings.sparkSession, f"{output_dir}/listings", FILM_LISTINGS, ("id",))
+    table = StoredTable(listings.sparkSession, f"{output_dir}/listings", FILM_LISTINGS, ("id",), by_hash("id"))
     without_id = StoredTable(listings.sparkSession, f"{output_dir}/without_id", FILM_LISTINGS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = table.read().join(batch.select("id").distinct(), "id", "left_semi")
-        stored = touched.selectExpr("id", "struct(revised_at, listing_id) AS stored")
+        stored = table.lookup(batch.select("id")).selectExpr("id", "struct(revised_at, listing_id) AS stored")
         compared = current_listings(batch).join(stored, "id", "left")
         table.add(compared.where("stored IS NULL OR struct(revised_at, listing_id) > stored").drop("stored"), batch_id)
         without_id.add(batch.where("id IS NULL"), batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import top_k
-from reelkin.sources.stored import StoredTable
+from reelkin.sources.stored import StoredTable, by_hash
 
 
 @dataclass(frozen=True)
@@ -14,7 +14,7 @@ class Leaderboard:
     """One stored row per ``board``, holding its ``k`` best titles with their ``value``.
 
     A title that drops out can only return with a higher value, which a later batch then brings. So the lists are all
-    the state there is, and a batch rewrites only the boards it touches.
+    the state there is, and a batch reads and rewrites only the boards it touches.
     """
 
     spark: SparkSession
@@ -25,7 +25,7 @@ class Leaderboard:
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch of ``board``, ``title`` and ``value`` into the lists."""
-        current = self.read().drop("rank").join(rows.select("board").distinct(), "board", "left_semi")
+        current = self._table.lookup(rows.select("board")).selectExpr("board", "inline(entries)").drop("rank")
         highest = current.unionByName(rows).groupBy("board", "title").agg(F.max("value").alias("value"))
         lists = top_k(highest, ["board"], "value DESC, title", self.k).groupBy("board")
         self._table.add(lists.agg(F.expr("collect_list(struct(rank, title, value)) AS entries")), batch_id)
@@ -37,4 +37,4 @@ class Leaderboard:
     @property
     def _table(self) -> StoredTable:
         schema = f"board {self.board_type}, entries array<struct<rank:int, title:string, value:{self.value_type}>>"
-        return StoredTable(self.spark, self.path, schema, ("board",))
+        return StoredTable(self.spark, self.path, schema, ("board",), by_hash("board"))

@@ -41,11 +41,12 @@ def recommend_baskets(
 def count_statuses(requests: DataFrame, films: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep the number of baskets per hour, route and status in ``status_counts``."""
     key = ("hour_start", "route", "status")
-    table = StoredTable(requests.sparkSession, f"{output_dir}/status_counts", _STATUS_COUNTS, key)
+    day = "unix_date(date(hour_start))"
+    table = StoredTable(requests.sparkSession, f"{output_dir}/status_counts", _STATUS_COUNTS, key, day)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals = request_statuses(batch, films).groupBy(*key).count()
-        totals = arrivals.join(table.read(), list(key), "left")
+        totals = arrivals.join(table.lookup(batch.select("hour_start")), list(key), "left")
         table.add(totals.selectExpr(*key, "count + coalesce(n_baskets, 0) AS n_baskets"), batch_id)
 
     hour = F.window("requested_at", "1 hour")["start"].alias("hour_start")
@@ -76,17 +77,15 @@ def track_conversions(
     """Keep for each search, in ``conversions``, the first basket that its visitor staged within the wait.
 
     A late basket can change an answer given long ago, which a stream-to-stream join cannot take back. So events are
-    stored, and each batch answers again the time slots of visitors that it touches.
+    stored by day, and each batch reads only the days that it touches, to answer its visitors' time slots again.
     """
     spark = searches.sparkSession
     stream = staging_events(searches, baskets, wait_minutes)
-    events = StoredTable(spark, f"{output_dir}/events", stream.schema)
+    events = StoredTable(spark, f"{output_dir}/events", stream.schema, part=f"slot * {wait_minutes:d} DIV (24 * 60)")
     conversions = StoredTable(spark, f"{output_dir}/conversions", _CONVERSIONS, ("search_id",))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.selectExpr("min(slot)", "max(slot)").first()
-        nearby = events.read().where(F.col("slot").between(first, last))
-        earlier = nearby.join(batch.select("visitor_id", "slot").distinct(), ["visitor_id", "slot"], "left_semi")
+        earlier = events.lookup(batch.select("visitor_id", "slot"))
         conversions.add(next_staged_basket(batch.unionByName(earlier), wait_minutes), batch_id)
         events.add(batch.where("visitor_id IS NOT NULL").distinct().sortWithinPartitions("slot"), batch_id)
 

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from reelkin.operators.lines import parse_pair_lines
 from reelkin.operators.relational import conform_schema, sql_over_views
 from reelkin.sources import files
-from reelkin.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
+from reelkin.sources.deliveries import read_credits
+from reelkin.sources.scratch import CHECKPOINT_DIR, cut_lineage, materialize, scratch_scope, shared_folder
 from reelkin.sources.stored import StoredTable
 from tests.compare import assert_rows
 
@@ -43,6 +44,37 @@ def test_other_tools_read_the_csv(table, tmp_path):
         assert [record["text"] for record in csv.DictReader(file)] == [text or "" for text in TRICKY]
 
 
+def test_csv_columns_are_bound_by_their_header(spark, tmp_path):
+    assert read_credits(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "credits.csv").write_text("crew,extra,title,movie_id,cast\nthe crew,x,Tide,7,the cast\n")
+    assert_rows(read_credits(spark, str(tmp_path)), [(7, "Tide", "the cast", "the crew")])
+
+
+@pytest.mark.parametrize(
+    ("contents", "complaint"),
+    [
+        (["movie_id,title,cast,crew\nseven,Tide,[],[]\n"], "(?i)malformed"),
+        (["movie_id,title,cast,crew\n7,Tide,[]\n"], "(?i)malformed"),
+        (["movie_id,title,cast\n7,Tide,[]\n"], "lacks crew_json"),
+        (["movie_id,title,cast,crew\n7,A,[],[]\n", "movie_id,title,crew,cast\n8,B,[],[]\n"], "header"),
+    ],
+)
+def test_damaged_csv_fails_the_job(spark, configure, tmp_path, contents, complaint):
+    # These damaged files are made up for the test.
+    configure({"spark.sql.pyspark.jvmStacktrace.enabled": "true"})
+    for n, content in enumerate(contents):
+        (tmp_path / f"{n}.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_credits(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_overwriting_leaves_only_the_new_rows(spark, tmp_path, file_format):
+    for ids in (range(5), range(7, 9), range(0)):
+        files.sink_overwrite(spark.range(ids.start, ids.stop), str(tmp_path), file_format)
+        assert_rows(spark.read.load(str(tmp_path), file_format, "id bigint"), zip(ids))
+
+
 @pytest.mark.parametrize(("n_rows", "n_files"), [(0, 2), (2, 5), (50, 1), (50, 4)])
 def test_each_exported_file_is_one_json_array(spark, tmp_path, n_rows, n_files):
     files.export_json_array(spark.range(n_rows), str(tmp_path), n_files)
@@ -108,6 +140,34 @@ def test_upserts_survive_replays_and_folding(spark, table, tmp_path, monkeypatch
     assert_rows(stored.read(), [(0, 4), (1, 5), (2, 2), (3, 3)])
 
 
+def test_fifty_appended_batches_are_read_from_a_few_folders(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelkin.sources.stored.MAX_CHANGES", 4)
+    stored = StoredTable(spark, str(tmp_path), "n int")
+    for batch_id in [*range(50), 3, 49]:
+        stored.add(table("n int, note string", [(batch_id, "kept")] * 2).coalesce(1), batch_id)
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(n, "kept") for n in range(50)] * 2)
+    assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 6
+
+
+@pytest.mark.parametrize(("key", "expected"), [((), [(12, 0), (12, 1)]), (("k",), [(12, 1)])])
+def test_a_lookup_reads_only_the_parts_it_touches(spark, table, tmp_path, key, expected):
+    stored, keys = StoredTable(spark, str(tmp_path), "k int, v int", key, "k DIV 10"), table("k int", [(12,), (99,)])
+    assert stored.lookup(keys).isEmpty()
+    for version in range(2):
+        stored.add(table("k int, v int", [(k, version) for k in range(40)]))
+    assert_rows(stored.lookup(keys), expected)
+    assert {Path(name).parent.name for name in stored.lookup(keys).inputFiles()} == {"part=1"}
+
+
+def test_a_scope_removes_its_checkpoints(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    with scratch_scope(spark):
+        saved = cut_lineage(spark.range(3))
+        assert saved.count() == 3 and set(folder.iterdir()) - before
+    assert set(folder.iterdir()) <= before
+
+
 def test_scratch_goes_to_the_shared_folder_and_only_its_own_tables_are_removed(spark):
     earlier = materialize(spark.range(2))
     with scratch_scope(spark):
