@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.baskets import MAX_SEEDS, without_blanks
 from reelkin.operators.pair_store import BEST_PAIR_FIRST, PAIR, TOP_PAIRS, both_directions, lower_title_first
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, row_number, top_k
-from reelkin.operators.skew import has_hot_key, join_spread, join_tiled, settle
+from reelkin.operators.skew import join_spread, join_tiled
 from reelkin.schemas import CARD_COLUMNS
 from reelkin.sources.scratch import materialize
 
@@ -66,11 +66,18 @@ def merge_seed_scores(edges: DataFrame, k: int = PAGE_SIZE, combine: str = "last
 
 
 def join_lookup_cards(scored: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Ranked cards for each basket's scored titles. Unknown titles drop out and shared ones give several cards."""
-    cards = join_tiled(settle(scored.select("basket_id", "title", "score")), catalog.select(*CARD_COLUMNS), ["title"])
-    long_lists = has_hot_key(catalog, ["title"])
-    ranked = number_rows(cards, ["basket_id"], "score DESC, title, id", "rank", large_groups=long_lists)
-    return ranked.selectExpr("basket_id", "int(rank) AS rank", *CARD_COLUMNS, "score")
+    """Ranked cards for each basket's scored titles. Unknown titles drop out and shared ones give several cards.
+
+    Titles are ranked while their rows are still narrow: a title's first rank follows from the number of cards of the
+    titles ahead of it. The cards are joined last, and never shuffled or sorted by basket.
+    """
+    cards = catalog.select(*CARD_COLUMNS).where("title IS NOT NULL")
+    cards = materialize(number_rows(cards, ["title"], "id", "place"))
+    sized = join_spread(scored.select("basket_id", "title", "score"), cards.groupBy("title").count(), ["title"])
+    ahead = "sum(count) OVER (PARTITION BY basket_id ORDER BY score DESC, title ROWS UNBOUNDED PRECEDING) - count"
+    ranked = materialize(sized.selectExpr("basket_id", "title", "score", f"{ahead} AS ahead"))
+    joined = join_tiled(ranked, cards, ["title"])
+    return joined.selectExpr("basket_id", "int(ahead + place) AS rank", *CARD_COLUMNS, "score")
 
 
 def recommend_from_shortlists(
