@@ -16,6 +16,14 @@ _BLANK_OUT = (
 )
 _LEFTOVER_SYNTAX = r"[\\\[\]()]"
 
+# A repeated group whose alternatives each match one character, and syntax that could make such a group mean otherwise.
+_ONE_CHARACTER = r"(?:[^\\()\[\]{}|^$*+?]|\\[^0-9A-Za-z]|\\[dDfhHnrsStvVwW]|\[\^?+[^\[\]]*[^\[\]\\]\])"
+_REPEATED_CHOICE = rf"(?<!\\)\((\?:)?({_ONE_CHARACTER}(?:\|{_ONE_CHARACTER}){{1,64}})\)(?=[*+{{])"
+_DISGUISING_SYNTAX = r"\\[Qc]|\[\^?\]|\\\]|\[[^\]]*[(\[]|\(\?[a-zA-Z-]*x"
+
+# Java's matcher recurses once for each turn of some loops, and once for each part of a pattern.
+_MAY_RECURSE = r"\)|\{|\\[RX]|(?s:^.{500})"
+
 
 def ignoring_case(pattern: Column | str) -> Column:
     """The expression that a column of search patterns stands for."""
@@ -28,6 +36,28 @@ def is_valid_pattern(pattern: Column | str) -> Column:
     return regex.isNotNull() & F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex).isNotNull()
 
 
+def stack_safe(pattern: Column | str) -> Column:
+    r"""The expression for a valid pattern, in which loops such as ``(.|\n)*`` take no stack. It matches the same texts.
+
+    The choice moves into a lookahead. The group then has a fixed width, and Java repeats it without recursion.
+    """
+    flattened = F.regexp_replace(pattern, _REPEATED_CHOICE, r"($1(?=$2)[\\s\\S])")
+    is_disguised = F.regexp_like(pattern, F.lit(_DISGUISING_SYNTAX))
+    return F.when(is_disguised, ignoring_case(pattern)).otherwise(ignoring_case(flattened))
+
+
+def try_match(text: Column | str, regex: Column | str) -> Column:
+    """Whether a valid expression matches anywhere in a text; null if the matcher overflows its stack.
+
+    An overflow inside a Spark function ends the executor. Inside a reflective call it is an ordinary exception, so
+    expressions that may recurse go that way: they mark their first match, which makes the text longer.
+    """
+    replace_first = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
+    marked = F.try_reflect(*replace_first, text, regex, F.lit("$0."))
+    may_recurse = F.regexp_like(F.substring(regex, len(IGNORE_CASE) + 1, F.length(regex)), F.lit(_MAY_RECURSE))
+    return F.when(may_recurse, F.length(marked) > F.length(text)).otherwise(F.regexp_like(text, regex))
+
+
 def fold_case(text: Column | str) -> Column:
     """Spell alike all characters that a search treats as equal. A part of a text stays a part of the folded text."""
     return F.upper(F.lower(F.replace(text, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("i"))))

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 
 from reelkin.jobs.outcome import Outcome
+from reelkin.jobs.pair_store import load_pair_files
 from reelkin.operators.baskets import GENERATE, baskets_on_route, seeded_baskets, skipped_baskets
 from reelkin.operators.pair_store import from_stored
 from reelkin.operators.ranking import PAGE_SIZE
 from reelkin.operators.recommend import recommend_for_basket
-from reelkin.operators.search import distinct_searches, search_pages
+from reelkin.operators.search import distinct_searches, search_documents, search_pages
+from reelkin.operators.skew import join_spread
 from reelkin.sources.scratch import materialize
 from reelkin.sources.stored import StoredTable
 
+_TOO_DEEP = "'pattern_too_deep' AS reason"
+
 
 def answer_baskets(
     requests: DataFrame, pairs: DataFrame, films: DataFrame, output_dir: str, k: int = PAGE_SIZE
@@ -27,6 +31,32 @@ def answer_searches(requests: DataFrame, films: DataFrame, output_dir: str, page
     """Store each title search's page of cards in ``answers``, and the unanswerable searches in ``skipped``."""
     spark = requests.sparkSession
     searches = materialize(distinct_searches(requests))
-    StoredTable(spark, f"{output_dir}/skipped").replace(searches.where("reason IS NOT NULL"))
-    pages = search_pages(searches.where("reason IS NULL"), films, page_size)
+    answerable = searches.where("reason IS NULL").drop("reason")
+    pages, undecided = search_pages(answerable, films, page_size)
+    too_deep = join_spread(answerable, undecided, ["query_text"], "left_semi").selectExpr("*", _TOO_DEEP)
+    StoredTable(spark, f"{output_dir}/skipped").replace(searches.where("reason IS NOT NULL").unionByName(too_deep))
     return Outcome(StoredTable(spark, f"{output_dir}/answers").replace(pages))
+
+
+def answer_document_searches(requests: DataFrame, docs: DataFrame, output_dir: str, k: int = 10) -> Outcome:
+    """Store each pattern's first documents in ``answers``, and the patterns that recurse too deeply in ``skipped``."""
+    spark = requests.sparkSession
+    documents, undecided = search_documents(requests, docs, k=k)
+    StoredTable(spark, f"{output_dir}/skipped").replace(undecided.selectExpr("query_text", _TOO_DEEP))
+    return Outcome(StoredTable(spark, f"{output_dir}/answers").replace(documents))
+
+
+def load_serving_tables(films: DataFrame, pairs: DataFrame, lines: DataFrame, serving_dir: str) -> Outcome:
+    """Load the two tables that every answer comes from, and give one row of figures per score file.
+
+    ``films`` replaces the stored catalog. ``pairs`` starts the stored pair table if there is none yet, and the good
+    score files in ``lines`` are appended to it, each once. ``serving_dir`` can then be read like any data folder.
+    """
+    spark = films.sparkSession
+    StoredTable(spark, f"{serving_dir}/films").replace(films)
+    stored_pairs = StoredTable(spark, f"{serving_dir}/stored_pairs")
+    if not stored_pairs.exists():
+        stored_pairs.replace(pairs)
+    loaded = load_pair_files(lines, stored_pairs.path)
+    rejected = StoredTable(spark, f"{serving_dir}/rejected_files").replace(loaded.rows.where("status = 'rejected'"))
+    return Outcome(loaded.rows, {"pairs": loaded.report["rows"], "rejected_files": rejected.count()})

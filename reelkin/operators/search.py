@@ -3,37 +3,58 @@
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelkin.functions.patterns import IGNORE_CASE, fold_case, ignoring_case, is_valid_pattern, required_literals
+from reelkin.functions.patterns import is_valid_pattern, stack_safe, try_match
+from reelkin.operators.pattern_join import match_patterns
 from reelkin.operators.ranking import PAGE_SIZE, number_rows, paginate, top_k
-from reelkin.operators.skew import fan_out, fits_broadcast, join_spread, join_tiled, settle
+from reelkin.operators.skew import join_spread, settle
 from reelkin.schemas import CARD_COLUMNS
+from reelkin.sources.files import source_literal_rows
 from reelkin.sources.scratch import materialize
 
 DOCUMENT_SEARCH_FIELDS = ("title", "cast_names", "genres", "plot", "directors")
 
-# Lengths in bytes of the pieces of text that patterns are joined on. Each uses the longest that it can.
-GRAM_SIZES = (2, 3, 4, 6, 10)
+# The longest list that Spark cuts before a shuffle, with its default settings.
+_SHALLOW_DEPTH = 999
 
 # A search for the first few documents reads about this many first, and this many times more in each later wave.
 FIRST_WAVE = 8192
 WAVE_GROWTH = 32
 
 
+class Answers(NamedTuple):
+    """The ``rows`` of a bulk search, and each ``query_text`` that is ``undecided``, and so left out of them.
+
+    A pattern is undecided if matching it against some text overflows the stack.
+    """
+
+    rows: DataFrame
+    undecided: DataFrame
+
+
 def filter_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """The rows whose ``column`` matches the pattern anywhere, ignoring case. Nulls never match."""
     return filter_regex_any_field(df, [column], pattern)
 
 
 def filter_regex_any_field(df: DataFrame, columns: Sequence[str], pattern: str) -> DataFrame:
-    """The rows in which one of ``columns`` matches. A list matches if a single entry does."""
+    """The rows in which one of ``columns`` matches. A list matches if a single entry does.
+
+    An invalid pattern is refused, and one that overflows the matcher's stack fails the query but no executor.
+    """
+    given = source_literal_rows(df.sparkSession, [(pattern,)], "pattern string")
+    is_valid, regex = given.select(is_valid_pattern("pattern"), stack_safe("pattern")).first()
+    if not is_valid:
+        raise ValueError(f"{pattern!r} is no valid pattern")
+    overflow = F.raise_error(F.lit(f"The pattern {pattern!r} recurses too deeply"))
 
     def matches(text: Column) -> Column:
-        return text.rlike(IGNORE_CASE + pattern)
+        return F.when(text.isNotNull(), F.coalesce(try_match(text, F.lit(regex)), overflow))
 
     return df.where(reduce(or_, (F.exists(c, matches) if _is_list(df, c) else matches(F.col(c)) for c in columns)))
 
@@ -43,55 +64,6 @@ def search_catalog(catalog: DataFrame, pattern: str, page: int = 0, size: int =
     return paginate(filter_regex(catalog.select(*CARD_COLUMNS), "title", pattern), "id", page, size)
 
 
-def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every valid ``query_text`` of ``patterns`` with the other columns of every row whose ``text`` it matches.
-
-    Each alternative of a pattern is joined to the texts through the rarest piece of text that it requires, and only
-    those candidates are matched in full. An alternative that requires no text, such as ``^.{1,8}$``, joins on the
-    empty piece, which every text has.
-    """
-    valid = patterns.select("query_text").distinct().where(is_valid_pattern("query_text"))
-    needs = materialize(_required_grams(valid))
-    texts = materialize(texts.where("text IS NOT NULL").withColumn("text_id", F.monotonically_increasing_id()))
-    grams = _text_grams(texts)
-    frequencies = join_spread(grams, needs.select("gram").distinct(), ["gram"], "left_semi").groupBy("gram").count()
-    rarest = top_k(
-        join_spread(needs, frequencies, ["gram"], "left"), ["query_text", "alternative"], "count NULLS FIRST, gram", 1
-    )
-    keys = materialize(rarest.where("count > 0").select("query_text", "gram"))
-    index = settle(join_spread(grams, keys.select("gram").distinct(), ["gram"], "left_semi"))
-    candidates = fan_out(join_tiled(index, keys, ["gram"]).select("query_text", "text_id"), "text_id").distinct()
-    matches = candidates.join(texts.hint("broadcast" if fits_broadcast(texts) else "merge"), "text_id")
-    return matches.where(F.regexp_like("text", ignoring_case("query_text"))).drop("text_id", "text")
-
-
-def _required_grams(patterns: DataFrame) -> DataFrame:
-    """Per pattern and ``alternative``, the hashes of the pieces of its literal text."""
-    alternatives = patterns.select(
-        "query_text", F.posexplode(required_literals("query_text")).alias("alternative", "literals")
-    )
-    longest = "array_max(transform(literals, text -> octet_length(text)))"
-    sized = alternatives.withColumn("n", F.expr(f"array_max(filter(array{(0, *GRAM_SIZES)}, n -> n <= {longest}))"))
-    return _pieces(
-        sized.selectExpr("query_text", "alternative", "n", "explode(CAST(literals AS array<binary>)) AS bytes")
-    )
-
-
-def _text_grams(texts: DataFrame) -> DataFrame:
-    folded = fan_out(texts.select("text_id", "text"), "text_id").select(
-        "text_id", fold_case("text").cast("binary").alias("bytes")
-    )
-    return _pieces(folded.withColumn("n", F.explode(F.lit([0, *GRAM_SIZES]))))
-
-
-def _pieces(texts: DataFrame) -> DataFrame:
-    """Replace ``bytes`` by a ``gram`` for each run of ``n``. Unlike characters, bytes are sliced in constant time."""
-    starts = texts.where("length(bytes) >= n").selectExpr(
-        "*", "explode(sequence(1, if(n = 0, 1, length(bytes) - n + 1))) AS start"
-    )
-    return starts.selectExpr("* EXCEPT (bytes, n, start)", "xxhash64(substring(bytes, start, n)) AS gram")
-
-
 def distinct_searches(requests: DataFrame) -> DataFrame:
     """Each logged search once, with its ``page`` and, if it cannot be answered, the ``reason``."""
     page = F.coalesce("page_no", F.lit(0))
@@ -104,15 +76,26 @@ def distinct_searches(requests: DataFrame) -> DataFrame:
     return searches.select("search_id", "query_text", page.alias("page"), reason.alias("reason"))
 
 
-def search_pages(searches: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+def search_pages(searches: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE) -> Answers:
     """For each ``search_id``, the cards on its ``page`` of the titles that match ``query_text``, in order of id.
 
-    Each distinct pattern is matched once and each distinct page is built once, however often they are asked for.
+    Each distinct pattern is matched once and each distinct page is built once, however often they are asked for. A
+    pattern's matches are ranked only as deep as its last page that is asked for, plus one.
     """
     if size < 1:
         raise ValueError("the page size must be at least 1")
-    matches = materialize(match_patterns(searches, catalog.selectExpr("id", "title AS text")))
-    numbered = number_rows(matches, ["query_text"], "id", "n")
+    within_reach = searches.where(f"bigint(page) * {size} < {catalog.count()}")
+    depths = materialize(within_reach.groupBy("query_text").agg(F.expr(f"(max(page) + 1L) * {size} + 1 AS depth")))
+
+    def first_matches(matches: DataFrame) -> DataFrame:
+        # A list that is too deep to be cut before the shuffle keeps each match in a lane of its own.
+        laned = join_spread(matches, depths, ["query_text"])
+        laned = laned.withColumn("lane", F.expr(f"if(depth > {_SHALLOW_DEPTH}, id, NULL)"))
+        firsts = top_k(laned, ["query_text", "lane"], "undecided DESC, id", _SHALLOW_DEPTH)
+        return firsts.where("rank <= depth").select("query_text", "id", "undecided")
+
+    matches = _decided(match_patterns(depths, catalog.selectExpr("id", "title AS text"), first_matches))
+    numbered = number_rows(matches.rows, ["query_text"], "id", "n")
     placed = numbered.selectExpr(
         "query_text", "id", f"(n - 1) DIV {size} AS page", f"int((n - 1) % {size}) + 1 AS slot"
     )
@@ -127,22 +110,32 @@ def search_pages(searches: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE)
     )
     cards = join_spread(settle(pages), catalog.select(*CARD_COLUMNS), ["id"])
     answers = join_spread(searches.select("search_id", *page), cards, page)
-    return answers.selectExpr("search_id", "slot", *CARD_COLUMNS, "int(page - 1) AS prev_page", "next_page")
+    links = "int(page - 1) AS prev_page", "next_page"
+    return Answers(answers.selectExpr("search_id", "slot", *CARD_COLUMNS, *links), matches.undecided)
 
 
 def hit_counts(requests: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """Per logged pattern, ``n_searches``, ``n_hits``, ``n_pages`` and a ``status``: invalid, no_hits or ok."""
+    """Per logged pattern, ``n_searches``, ``n_hits``, ``n_pages`` and a ``status``: invalid, no_hits or ok.
+
+    A pattern that overflows the matcher's stack on some title has the status ``undecided`` and no counts.
+    """
+
+    def totals(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("query_text").agg(F.sum("count").alias("hits"), F.max("undecided").alias("undecided"))
+
     searches = requests.where("query_text IS NOT NULL").select("search_id", "query_text").distinct()
     asked = searches.groupBy("query_text").agg(F.count("*").alias("n_searches"))
     titles = catalog.groupBy(F.col("title").alias("text")).count()
-    hits = match_patterns(requests, titles).groupBy("query_text").agg(F.sum("count").alias("hits"))
+    hits = match_patterns(requests, titles, totals)
+    is_counted = is_valid_pattern("query_text") & F.expr("undecided IS NOT true")
     return (
         asked.join(hits, "query_text", "left")
-        .withColumn("n_hits", F.when(is_valid_pattern("query_text"), F.coalesce("hits", F.lit(0))))
+        .withColumn("n_hits", F.when(is_counted, F.coalesce("hits", F.lit(0))))
         .selectExpr(
             "query_text",
             "n_searches",
-            "CASE WHEN n_hits > 0 THEN 'ok' WHEN n_hits = 0 THEN 'no_hits' ELSE 'invalid' END AS status",
+            "CASE WHEN n_hits > 0 THEN 'ok' WHEN n_hits = 0 THEN 'no_hits' WHEN undecided THEN 'undecided' "
+            "ELSE 'invalid' END AS status",
             "n_hits",
             f"(n_hits + {size - 1}) DIV {size} AS n_pages",
         )
@@ -151,21 +144,34 @@ def hit_counts(requests: DataFrame, catalog: DataFrame, size: int = PAGE_SIZE) -
 
 def search_documents(
     patterns: DataFrame, docs: DataFrame, fields: Sequence[str] = DOCUMENT_SEARCH_FIELDS, k: int = 10
-) -> DataFrame:
+) -> Answers:
     """Per pattern, the first ``k`` documents by ``doc_oid`` that match in any field, and the fields they match in.
 
     Documents are searched in growing waves, in order of ``doc_oid``. A pattern that has its ``k`` sits out the later
     waves, so a common word does not pay for matches that could never be reported.
     """
+
+    def first_documents(matches: DataFrame) -> DataFrame:
+        summaries = F.expr("sort_array(collect_set(field)) AS matched_in"), F.max("undecided").alias("undecided")
+        return leading(matches.groupBy("query_text", "doc_oid").agg(*summaries)).drop("rank")
+
+    def leading(found: DataFrame) -> DataFrame:
+        return top_k(found, ["query_text"], "doc_oid", k)
+
     pending, firsts = patterns.select("query_text").distinct(), None
     for wave in _waves(docs):
         if firsts is not None:
-            firsts = materialize(firsts)
             pending = pending.join(firsts.where(f"rank = {k}"), "query_text", "left_anti")
-        found = _matched_fields(pending, wave, fields)
-        firsts = top_k(found if firsts is None else found.union(firsts.drop("rank")), ["query_text"], "doc_oid", k)
-    titled = join_spread(settle(firsts), docs.select("doc_oid", "title"), ["doc_oid"])
-    return titled.select("query_text", "rank", "doc_oid", "title", "matched_in")
+        found = match_patterns(pending, _field_texts(wave, fields), first_documents)
+        firsts = materialize(leading(found if firsts is None else found.union(firsts.drop("rank"))))
+    decided = _decided(firsts)
+    titled = join_spread(decided.rows, docs.select("doc_oid", "title"), ["doc_oid"])
+    return Answers(titled.select("query_text", "rank", "doc_oid", "title", "matched_in"), decided.undecided)
+
+
+def _decided(matches: DataFrame) -> Answers:
+    undecided = materialize(matches.where("undecided").select("query_text").distinct())
+    return Answers(join_spread(matches.drop("undecided"), undecided, ["query_text"], "left_anti"), undecided)
 
 
 def _waves(docs: DataFrame) -> Iterator[DataFrame]:
@@ -181,11 +187,10 @@ def _waves(docs: DataFrame) -> Iterator[DataFrame]:
     yield docs
 
 
-def _matched_fields(patterns: DataFrame, docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _field_texts(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     entries = ", ".join(f"'{field}', {field if _is_list(docs, field) else f'array({field})'}" for field in fields)
     texts = docs.selectExpr("doc_oid", f"explode(map({entries})) AS (field, entries)")
-    matches = match_patterns(patterns, texts.selectExpr("doc_oid", "field", "explode(entries) AS text"))
-    return matches.groupBy("query_text", "doc_oid").agg(F.expr("sort_array(collect_set(field)) AS matched_in"))
+    return texts.selectExpr("doc_oid", "field", "explode(entries) AS text")
 
 
 def _is_list(df: DataFrame, column: str) -> bool:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.jobs.serving import answer_searches
+from reelkin.jobs.serving import answer_document_searches, answer_searches
 from reelkin.operators import search
 from reelkin.operators.ranking import PAGE_SIZE, paginate
 from reelkin.schemas import CARD_COLUMNS
@@ -98,6 +98,7 @@ FROM search_requests LEFT JOIN hits USING (query_text) WHERE query_text IS NOT N
 """
 
 
-def any_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def any_field_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The first ten documents for each logged pattern, searching title, cast, genres, plot and directors at once."""
-    return search.search_documents(*read_tables(spark, data_dir, "search_requests", "film_docs"))
+    tables = read_tables(spark, data_dir, "search_requests", "film_docs")
+    return answer_document_searches(*tables, output_dir or scratch_path(spark, "searches")).rows

@@ -5,11 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.functions.patterns import fold_case, ignoring_case, is_valid_pattern, required_literals
+from reelkin.functions.patterns import fold_case, ignoring_case, is_valid_pattern, required_literals, stack_safe, try_match
+from reelkin.jobs.serving import answer_document_searches, answer_searches
 from reelkin.operators import search
+from reelkin.operators.pattern_join import match_patterns
 from reelkin.operators.ranking import paginate
 from reelkin.plans.search import any_field_search
 from reelkin.sources.scratch import materialize
+from reelkin.sources.stored import StoredTable
 from reelkin.sources.tables import read_tables
 from tests.compare import assert_rows, rows_of
 
@@ -24,7 +27,8 @@ def valid_only(patterns):
     return materialize(patterns.select("query_text").distinct().where(is_valid_pattern("query_text")))
 
 
-def test_the_index_loses_no_match_of_random_patterns(table):
+def test_the_index_loses_no_match_of_random_patterns(table, monkeypatch):
+    monkeypatch.setattr("reelkin.operators.pattern_join.SCAN_BATCH_CHARS", 10_000)
     rng = random.Random(0)
     patterns = ["".join(rng.choices(WORDS * 3 + SYNTAX, k=rng.randint(0, 7))) for _ in range(12_000)]
     spellings = (
@@ -35,7 +39,7 @@ def test_the_index_loses_no_match_of_random_patterns(table):
     )
     patterns = table("query_text string", list(zip([None, *patterns])))
     everything = valid_only(patterns).crossJoin(texts).where(F.regexp_like("text", ignoring_case("query_text")))
-    assert_rows(search.match_patterns(patterns, texts).select("query_text", "id"), rows_of(everything.drop("text")))
+    assert_rows(match_patterns(patterns, texts).select("query_text", "id"), rows_of(everything.drop("text")))
 
 
 def test_folding_joins_all_characters_that_a_search_treats_as_equal(table):
@@ -97,7 +101,7 @@ def test_first_documents_in_any_field(spark, request, monkeypatch, folder, first
 
 def test_a_match_at_the_end_of_a_long_text_is_found(table):
     texts = table("id int, text string", [(1, "é" * 300_000 + " lighthouse")])
-    assert_rows(search.match_patterns(table("query_text string", [("LIGHTHOUSE$",)]), texts), [("LIGHTHOUSE$", 1)])
+    assert_rows(match_patterns(table("query_text string", [("LIGHTHOUSE$",)]), texts), [("LIGHTHOUSE$", 1, False)])
 
 
 @pytest.mark.parametrize(
@@ -119,5 +123,58 @@ def test_the_pages_of_a_pattern_hold_each_match_once(spark, table, size):
     searches = table(
         "search_id bigint, query_text string, page int", [(page, "tide", page) for page in [*range(8), 2**31 - 1]]
     )
-    found = search.search_pages(searches, catalog, size).select("search_id", "slot", "id", "next_page")
+    found = search.search_pages(searches, catalog, size).rows.select("search_id", "slot", "id", "next_page")
     assert_rows(found, [(n // size, n % size + 1, n, n // size + 1 if n < 6 - size else -1) for n in range(6)])
+
+
+def test_pages_deeper_than_a_short_list(spark, table):
+    catalog = spark.range(3000).selectExpr("id", "'Tide' AS title", "'' AS poster", "'' AS tagline")
+    searches = table("search_id bigint, query_text string, page int", [(1, "tide", 200), (2, "", 249), (3, "t", 1)])
+    found = search.search_pages(searches, catalog).rows.where("slot = 12").select("search_id", "id", "next_page")
+    assert_rows(found, [(1, 2411, 201), (2, 2999, -1), (3, 23, 2)])
+
+
+def test_patterns_without_literal_text_are_matched_where_the_texts_lie(table, capsys):
+    def explained(matches):
+        capsys.readouterr()
+        matches.explain()
+        return matches
+
+    texts = table("id int, text string", [(1, "ab"), (2, "abcd")])
+    found = match_patterns(table("query_text string", [("^.{1,3}$",)]), texts, explained)
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan and "Join" not in plan
+    assert_rows(found, [("^.{1,3}$", 1, False)])
+
+
+def test_the_stack_safe_form_matches_the_same_texts(table):
+    rng = random.Random(1)
+    loops = [r"(.|\n)*", "(?:a|b)+", r"([ab]|\d|É){2,}", r"(\.|\\)*?", r"(a|[^b])*+", "( |a)*"]
+    patterns = ["".join(rng.choices(loops * 4 + SYNTAX + list("abé"), k=rng.randint(1, 4))) for _ in range(3000)]
+    texts = table("text string", [("".join(rng.choices("ab\n\r2é.\\(|)* 🎬", k=n % 7)),) for n in range(60)])
+    compared = valid_only(table("query_text string", list(zip(patterns)))).crossJoin(texts)
+    # The JVM cannot match a back reference to an emoji while it ignores case, in either form.
+    compared = compared.where(~(F.col("text").contains("🎬") & F.col("query_text").contains(r"\1")))
+    safe = compared.withColumn("found", try_match("text", stack_safe("query_text")))
+    assert_rows(safe.where(~F.col("found").eqNullSafe(F.regexp_like("text", ignoring_case("query_text")))), [])
+
+
+def test_a_pattern_that_overflows_the_stack_harms_no_other_answer(spark, table, tmp_path):
+    long_text, flat, deep = "the " + "ab\ncd " * 20_000 + "the end", r"the(.|\n)*the", r"the( ab|\scd)* the"
+    requests = table(
+        "search_id bigint, query_text string, page_no int", [(0, flat, 0), (1, deep, 0), (2, "end$", 0), (3, "^.$", 0)]
+    )
+    films = table("id bigint, title string, poster string, tagline string", [(1, long_text, "", ""), (2, "x", "", "")])
+    lists = (f"array('none') AS {name}" for name in ("cast_names", "genres", "directors"))
+    docs = films.selectExpr("string(id) AS doc_oid", "'Any' AS title", "title AS plot", *lists)
+    found = answer_document_searches(requests, docs, str(tmp_path / "docs")).rows
+    assert_rows(found.select("query_text", "doc_oid"), [(flat, "1"), ("end$", "1"), ("^.$", "2")])
+    pages = answer_searches(requests, films, str(tmp_path / "films")).rows
+    assert_rows(pages.select("search_id", "id"), [(0, 1), (2, 1), (3, 2)])
+    for job in ("docs", "films"):
+        skipped = StoredTable(spark, str(tmp_path / job / "skipped")).read()
+        assert_rows(skipped.select("query_text", "reason"), [(deep, "pattern_too_deep")])
+    assert_rows(search.hit_counts(requests, films).where("status <> 'ok'"), [(deep, 1, "undecided", None, None)])
+    assert search.filter_regex(films, "title", flat).count() == 1
+    with pytest.raises(Exception, match="recurses too deeply"):
+        search.filter_regex(films, "title", deep).count()
