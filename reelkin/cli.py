@@ -28,14 +28,18 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
     "upsert-catalog": commands.upsert_catalog,
     "load-pair-files": commands.load_pair_files,
     "upsert-pairs": commands.upsert_pairs,
+    "retitle-pairs": commands.retitle_pairs,
     "compact-pairs": commands.compact_pairs,
     "fit-vocabulary": commands.fit_vocabulary,
     "build-neighbors": commands.build_neighbors,
     "refresh-neighbors": commands.refresh_neighbors,
     "rebuild": commands.rebuild,
+    "load-serving": commands.load_serving,
     "answer-baskets": commands.answer_baskets,
     "answer-searches": commands.answer_searches,
     "recommend": commands.recommend,
+    "stage": commands.stage,
+    "top-pairs": commands.top_pairs,
     "search": commands.search,
     "sql": commands.sql,
     "query": commands.query,
@@ -86,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
-    count = "+" if parameter.annotation == Sequence[str] else None
+    count = "*" if parameter.annotation == Sequence[str] else None
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, nargs=count)
     elif parameter.annotation is bool:

@@ -1,8 +1,10 @@
 """The jobs that work on input tables, in the form that the command line needs: folders and plain values only."""
 
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,11 @@ from reelkin import plans
 from reelkin.jobs import catalog, pair_store, refresh, scoring, serving
 from reelkin.jobs.outcome import Outcome
 from reelkin.jobs.rebuild import rebuild_recommender
-from reelkin.operators.baskets import seeded_baskets, skipped_baskets
-from reelkin.operators.pair_store import filter_pairs_touching, from_stored
+from reelkin.operators.baskets import seeded_baskets, skipped_baskets, staged_cards, validate_basket
+from reelkin.operators.pair_store import TOP_PAIRS, filter_pairs_touching, from_stored, top_pairs_for_seeds
 from reelkin.operators.ranking import LIST_LENGTH, PAGE_SIZE
 from reelkin.operators.recommend import recommend_for_basket
-from reelkin.operators.relational import sql_over_views
+from reelkin.operators.relational import filter_in_list, sql_over_views
 from reelkin.operators.search import search_catalog
 from reelkin.operators.vocabulary import VOCABULARY_SIZE
 from reelkin.sources.deliveries import read_listings
@@ -77,6 +79,18 @@ def upsert_pairs(spark: SparkSession, data_dir: str, table_dir: str, rejects_dir
     return pair_store.upsert_pair_lines(read_table(spark, data_dir, "pair_lines"), table_dir, rejects_dir)
 
 
+def retitle_pairs(spark: SparkSession, data_dir: str, table_dir: str, rejects_dir: str) -> Outcome:
+    """Carry the title changes of the listings into a stored pair table."""
+    films, listings = read_tables(spark, data_dir, "films", "film_listings")
+    return pair_store.retitle_pair_table(films, listings, table_dir, rejects_dir)
+
+
+def load_serving(spark: SparkSession, data_dir: str, serving_dir: str) -> Outcome:
+    """Load the catalog and the waiting score files into a folder that the serving commands can read."""
+    films, pairs, lines = read_tables(spark, data_dir, "films", "stored_pairs", "pair_lines")
+    return serving.load_serving_tables(films, pairs, lines, serving_dir)
+
+
 def compact_pairs(spark: SparkSession, data_dir: str, table_dir: str) -> Outcome:
     """Rewrite a stored pair table with one current row per pair of catalog titles."""
     return pair_store.compact_pair_table(read_table(spark, data_dir, "films"), table_dir)
@@ -122,7 +136,7 @@ def recommend(
     spark: SparkSession, data_dir: str, titles: Sequence[str], k: int = PAGE_SIZE, combine: str = "last_seen"
 ) -> Outcome:
     """Recommend cards for one to three titles, from the stored scores."""
-    basket = source_literal_rows(spark, [(0, list(titles))], "basket_id bigint, titles array<string>")
+    basket = _basket(spark, titles)
     if refused := skipped_baskets(basket).first():
         raise UsageError(f"A basket needs one to three titles: {refused.reason}")
     pairs, films = read_tables(spark, data_dir, "stored_pairs", "films")
@@ -132,6 +146,20 @@ def recommend(
     return Outcome(cards.drop("basket_id").orderBy("rank"))
 
 
+def stage(spark: SparkSession, data_dir: str, titles: Sequence[str]) -> Outcome:
+    """Check a list of titles: report too many, none or the unknown ones, or else show their cards."""
+    basket, films = _basket(spark, titles), filter_in_list(read_table(spark, data_dir, "films"), "title", titles)
+    verdict = validate_basket(basket, films).first()
+    cards = staged_cards(basket, films).drop("basket_id").orderBy("title", "id")
+    return Outcome(cards, {"status": verdict.status, "missing": verdict.missing})
+
+
+def top_pairs(spark: SparkSession, data_dir: str, titles: Sequence[str], k: int = TOP_PAIRS) -> Outcome:
+    """Show the best stored pairs that touch one of the first two titles."""
+    pairs = from_stored(read_table(spark, data_dir, "stored_pairs"))
+    return Outcome(top_pairs_for_seeds(pairs, titles, k=k).orderBy("rank"))
+
+
 def search(spark: SparkSession, data_dir: str, pattern: str, page: int = 0, page_size: int = PAGE_SIZE) -> Outcome:
     """Show one page of the films whose title matches a regular expression."""
     return Outcome(search_catalog(read_table(spark, data_dir, "films"), pattern, page, page_size))
@@ -143,9 +171,12 @@ def sql(spark: SparkSession, data_dir: str, statement: str, tables: Sequence[str
     return Outcome(sql_over_views(spark, statement, views, dict(binding.split("=", 1) for binding in bind)))
 
 
-def query(spark: SparkSession, name: str, data_dir: str) -> Outcome:
-    """Run one of the named queries of reelkin.plans with its default parameters."""
-    return Outcome(_choose(named_queries(), name)(spark, data_dir))
+def query(spark: SparkSession, name: str, data_dir: str, bind: Sequence[str] = ()) -> Outcome:
+    """Run a named query of reelkin.plans. Each NAME=VALUE after --bind sets a parameter; write a list as JSON."""
+    function = _choose(named_queries(), name)
+    parameters = dict(list(inspect.signature(function).parameters.items())[2:])
+    values = {key: _parsed(text, _choose(parameters, key)) for key, _, text in (pair.partition("=") for pair in bind)}
+    return Outcome(function(spark, data_dir, **values))
 
 
 def stream(
@@ -173,6 +204,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def _basket(spark: SparkSession, titles: Sequence[str]) -> DataFrame:
+    return source_literal_rows(spark, [(0, list(titles))], "basket_id bigint, titles array<string>")
+
+
+def _parsed(text: str, parameter: inspect.Parameter) -> object:
+    if parameter.annotation in (str, str | None):
+        return text
+    return datetime.fromisoformat(text) if parameter.annotation is datetime else json.loads(text)
+
+
 def _choose[T](options: dict[str, T], name: str) -> T:
     if name not in options:
         raise UsageError(f"Unknown name {name!r}; choose from {', '.join(sorted(options))}")

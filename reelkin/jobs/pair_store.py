@@ -1,4 +1,6 @@
-"""Jobs that load, update and compact the stored pair table."""
+"""Jobs that load, update, retitle and compact the stored pair table."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from reelkin.jobs.outcome import Outcome
 from reelkin.operators.lines import parse_pair_lines
 from reelkin.operators.pair_store import PAIR, compact_pairs, from_stored, lower_title_first, to_stored, upsert_pairs
 from reelkin.operators.relational import dedup_by_key, filter_in_list
+from reelkin.operators.retitling import rename_titles, title_changes
 from reelkin.schemas import PAIR_RECORD, STORED_PAIRS
 from reelkin.sources.files import scan_json
 from reelkin.sources.scratch import materialize
@@ -69,6 +72,32 @@ def compact_pair_table(films: DataFrame, table_dir: str) -> Outcome:
     return Outcome(after, {"rows_before": before.count(), "rows_after": after.count()})
 
 
+def retitle_pair_table(films: DataFrame, listings: DataFrame, table_dir: str, rejects_dir: str) -> Outcome:
+    """Rewrite the stored pairs with the titles of the current listings. Changes that cannot be carried over go aside.
+
+    Renames are entered in a ledger under a tag, and count as applied once the rewrite with that tag has finished. So
+    wherever a run stops, the next one applies exactly those that are still due, and a swap is never undone.
+    """
+    spark = films.sparkSession
+    table = pair_table(spark, table_dir)
+    if not table.exists():
+        raise FileNotFoundError(f"No table at {table_dir}")
+    changes = materialize(title_changes(films, listings))
+    set_aside = StoredTable(spark, rejects_dir).replace(changes.where("obstacle IS NOT NULL"))
+    ledger = StoredTable(spark, f"{table_dir}/renames", "id bigint, title string, new_title string, tag string")
+    age = F.array_position(F.lit(table.tags()).cast("array<string>"), F.col("tag")).alias("age")
+    applied = dedup_by_key(ledger.read().select("*", age).where("age > 0"), ["id"], "age DESC")
+    possible = changes.where("obstacle IS NULL").drop("obstacle")
+    due = materialize(possible.join(applied, possible.columns, "left_anti"))
+    n_titles = due.select("title").distinct().count()
+    if n_titles:
+        tag = uuid.uuid4().hex
+        ledger.add(due.withColumn("tag", F.lit(tag)))
+        _rewrite(table_dir, rename_titles(from_stored(table.read()), due), tag)
+    stored = StoredTable(spark, table_dir, f"{STORED_PAIRS}, renamed boolean").read().fillna(False, ["renamed"])
+    return Outcome(from_stored(stored), {"renamed_titles": n_titles, "set_aside": set_aside.count()})
+
+
 def _file_ledger(spark: SparkSession, table_dir: str) -> StoredTable:
     return StoredTable(spark, f"{table_dir}/loaded_files", "file_name string")
 
@@ -78,8 +107,8 @@ def _loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return named_by_rows.union(_file_ledger(spark, table_dir).read()).distinct()
 
 
-def _rewrite(table_dir: str, pairs: DataFrame) -> DataFrame:
+def _rewrite(table_dir: str, pairs: DataFrame, tag: str | None = None) -> DataFrame:
     """Replace the table. Rewritten rows no longer name their file, so the names move to a ledger first."""
     spark = pairs.sparkSession
     _file_ledger(spark, table_dir).replace(_loaded_files(spark, table_dir))
-    return from_stored(pair_table(spark, table_dir).replace(to_stored(pairs)))
+    return from_stored(pair_table(spark, table_dir).replace(to_stored(pairs), tag))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.functions.baskets import check_basket_size
-from reelkin.jobs.serving import answer_baskets
+from reelkin.jobs.serving import answer_baskets, load_serving_tables
 from reelkin.operators import baskets, recommend
 from reelkin.operators.ranking import PAGE_SIZE
 from reelkin.operators.spelling import suggest_titles
@@ -99,6 +99,23 @@ def basket_recommend(
 BASKET_RECOMMEND_SQL = f"WITH {_ANSWERED} {_cards('merged')}"
 
 
+def load_and_serve(spark: SparkSession, data_dir: str, serving_dir: str | None = None) -> DataFrame:
+    """The cards recommended to every basket, from stored tables that the catalog and score files are loaded into."""
+    serving_dir = serving_dir or scratch_path(spark, "serving")
+    load_serving_tables(*read_tables(spark, data_dir, "films", "stored_pairs", "pair_lines"), serving_dir)
+    loaded = read_tables(spark, serving_dir, "stored_pairs", "films")
+    return answer_baskets(read_table(spark, data_dir, "basket_requests"), *loaded, f"{serving_dir}/baskets").rows
+
+
+LOADED_RECOMMENDATIONS_SQL = f"""
+WITH {sql.PARSED_PAIR_LINES},
+loaded AS (
+  SELECT title_i, title_j, cosine_similarity FROM stored_pairs
+  UNION ALL SELECT title_i, title_j, score FROM parsed QUALIFY bool_and(good) OVER (PARTITION BY file_name)),
+{_ANSWERED.replace("stored_pairs", "loaded")} {_cards("merged")}
+"""
+
+
 def basket_title_scores(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE) -> DataFrame:
     """The titles chosen for every basket and the score they are shown by, before the catalog is consulted."""
     edges = recommend.basket_edges(

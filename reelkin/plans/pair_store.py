@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.jobs.pair_store import compact_pair_table, load_pair_files, upsert_pair_lines
+from reelkin.jobs.pair_store import compact_pair_table, load_pair_files, retitle_pair_table, upsert_pair_lines
 from reelkin.operators import pair_store
-from reelkin.operators.ranking import LIST_LENGTH, topk_by_score
+from reelkin.operators.history import list_history
+from reelkin.operators.ranking import LIST_LENGTH, PAGE_SIZE, topk_by_score
 from reelkin.operators.relational import count_rows
 from reelkin.plans import sql_parts as sql
 from reelkin.plans.inputs import DEFAULT_SEEDS, DEFAULT_TITLE, film_bags, pair_rows, stored_copy
 from reelkin.sources.scratch import scratch_path
-from reelkin.sources.tables import read_table
+from reelkin.sources.tables import read_table, read_tables
 
 _SEEDS = f"({sql.quoted(DEFAULT_SEEDS)})"
 _ORDERED = """
@@ -175,3 +176,52 @@ SELECT title_i, title_j, score, 'kept' AS origin FROM ordered ANTI JOIN winners
 UNION ALL SELECT *, 'replaced' FROM winners SEMI JOIN ordered USING (low, high)
 UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN ordered USING (low, high)
 """
+
+
+def pair_store_retitle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the pair table after the supplier's title changes, so that renamed films keep their pairs."""
+    films, listings = read_tables(spark, data_dir, "films", "film_listings")
+    table_dir = stored_copy(spark, data_dir, "stored_pairs")
+    return retitle_pair_table(films, listings, table_dir, scratch_path(spark, "rejects")).rows
+
+
+PAIR_STORE_RETITLE_SQL = f"""
+WITH {sql.CURRENT_LISTINGS},
+titled AS (
+  SELECT f.title, if(l.id IS NULL, f.title, l.title) AS new FROM films f LEFT JOIN current_listings l USING (id)),
+renames AS (
+  SELECT title, min(new) AS new FROM titled GROUP BY title
+  HAVING count(DISTINCT new) = 1 AND count(new) = count(*) AND min(new) <> title),
+replaced AS (
+  SELECT p.*, coalesce(i.new, title_i) AS a, coalesce(j.new, title_j) AS b,
+         coalesce(i.new, j.new) IS NOT NULL AS renamed
+  FROM stored_pairs p LEFT JOIN renames i ON i.title = title_i LEFT JOIN renames j ON j.title = title_j)
+SELECT if(renamed, least(a, b), a) AS title_i, if(renamed, greatest(a, b), b) AS title_j, cosine_similarity AS score,
+       loaded_at, renamed
+FROM replaced
+"""
+
+
+def recommendation_history(spark: SparkSession, data_dir: str, k: int = PAGE_SIZE) -> DataFrame:
+    """When titles entered and left each title's recommendations, which shows what every load changed."""
+    return list_history(pair_rows(spark, data_dir), k)
+
+
+RECOMMENDATION_HISTORY_SQL = """
+WITH loads AS (
+  SELECT loaded_at AS load, row_number() OVER (ORDER BY loaded_at) AS n,
+         lead(loaded_at) OVER (ORDER BY loaded_at) AS next
+  FROM (SELECT DISTINCT loaded_at FROM stored_pairs)),
+directed AS (
+  SELECT unnest([title_i, title_j]) AS seed_title, unnest([title_j, title_i]) AS title, cosine_similarity, loaded_at
+  FROM stored_pairs WHERE title_i <> title_j),
+lists AS (
+  SELECT *, row_number() OVER (PARTITION BY seed_title, n ORDER BY score DESC, title)::INT AS rank
+  FROM (SELECT seed_title, title, loads.*, max(cosine_similarity) AS score FROM directed JOIN loads ON loaded_at <= load
+        GROUP BY ALL)
+  QUALIFY rank <= 12)
+SELECT seed_title, title, min(load) AS entered_at, arg_max_null(next, n) AS left_at, arg_min(rank, n) AS entry_rank,
+       arg_min(score, n) AS entry_score
+FROM (SELECT *, n - row_number() OVER (PARTITION BY seed_title, title ORDER BY n) AS stay FROM lists)
+GROUP BY seed_title, title, stay
+"""

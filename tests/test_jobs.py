@@ -1,6 +1,7 @@
 """Batch jobs from files to stored tables, mostly through the command line, with restarts and repeated runs."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -10,11 +11,13 @@ from reelkin.commands import named_queries
 from reelkin.jobs import pair_store, refresh
 from reelkin.plans.inputs import DEFAULT_SEEDS, DEFAULT_TITLE
 from reelkin.plans.neighbors import FILMS_LIKE_TITLE_SQL, RECOMMENDER_REBUILD_SQL, REVISED_FILM_NEIGHBORS_SQL
-from reelkin.schemas import PAIR_LINES
+from reelkin.plans.pair_store import RECOMMENDATION_HISTORY_SQL, recommendation_history
+from reelkin.schemas import PAIR_LINES, STORED_PAIRS
 from reelkin.sources.deliveries import nest_documents
 from reelkin.sources.files import sink_csv, sink_jsonl
 from reelkin.sources.stored import StoredTable
 from reelkin.sources.tables import read_table, read_tables
+from tests.awkward import write_part
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.stops import stop_after_writing
 
@@ -213,3 +216,79 @@ def test_queries_run_by_name(run, small_dir):
     assert run("query", "pair_count", small_dir)[0].first().n_rows > 0
     with pytest.raises(ValueError, match="choose from"):
         run("query", "no_such_query", small_dir)
+
+
+def test_queries_take_parameters(run, small_dir):
+    seeds = json.dumps([DEFAULT_SEEDS[1]])
+    found = rows_of(run("query", "best_pairs_of_seeds", small_dir, "--bind", f"seeds={seeds}")[0])
+    assert found and all(DEFAULT_SEEDS[1] in row for row in found)
+
+
+def test_answers_come_from_the_tables_as_the_loads_left_them(run, tmp_path):
+    inbox, serving = tmp_path / "inbox", tmp_path / "serving"
+
+    def load(number, *scores):
+        texts = [json.dumps({"title_i": a, "title_j": b, "cosine_similarity": score}) for a, b, score in scores]
+        lines = [(10 * number + n, f"file{number}", datetime(2025, 3, 3), text) for n, text in enumerate(texts)]
+        write_part(inbox, "pair_lines", lines, number)
+        run("load-pair-files", inbox, serving / "stored_pairs.parquet")
+
+    (tmp_path / "films.json").write_text(json.dumps([{"id": n, "title": title} for n, title in enumerate("ABCC")]))
+    run("load-catalog", tmp_path / "films.json", serving / "films")
+    with pytest.raises(Exception, match="stored_pairs"):
+        run("recommend", serving, "A")
+    (serving / "stored_pairs.parquet" / "0000000001-change").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="finished"):
+        run("recommend", serving, "A")
+    load(1, ("A", "B", 2), ("B", "C", 9))
+    assert_rows(run("recommend", serving, "A")[0].select("rank", "id"), [(1, 1)])
+    load(2, ("A", "C", 3))
+    assert_rows(run("recommend", serving, "A")[0].select("rank", "id"), [(1, 2), (2, 3), (3, 1)])
+    assert_rows(run("search", serving, "^c")[0].select("id"), [(2,), (3,)])
+    assert_rows(run("top-pairs", serving, "A", "Z", "B")[0], [("A", "C", 3, 1), ("A", "B", 2, 2)])
+    for titles, ids, status, missing in [
+        ("CA", [0, 2, 3], "ok", None),
+        ("ZAY", [], "unknown_title", "Z,Y"),
+        ("AAAA", [], "too_many", None),
+        ("", [], "empty", None),
+    ]:
+        cards, report = run("stage", serving, *titles)
+        assert report == {"status": status, "missing": missing}
+        assert_rows(cards.select("id"), zip(ids))
+
+
+def test_loading_for_serving_twice_adds_nothing(run, awkward_dir, tmp_path):
+    first, second = (run("load-serving", awkward_dir, tmp_path)[1] for _ in range(2))
+    assert first == second and first["rejected_files"] > 0
+
+
+@pytest.mark.parametrize("stopped_after", ["renames", "pairs"])
+def test_a_restart_applies_no_rename_twice(spark, table, stored, tmp_path, stopped_after):
+    revisions = [("A", "B"), ("B", "A"), ("C", "X"), ("C", "Y"), ("D", None), (None, "E"), ("F", ""), ("G", "G")]
+    films = table("id bigint, title string", [(n, old) for n, (old, _) in enumerate(revisions)])
+    listings = table("id bigint, title string", [(n, new) for n, (_, new) in enumerate(revisions)])
+    listings = listings.selectExpr("*", "id AS listing_id", "timestamp_ntz'2025-03-03' AS revised_at")
+    pairs = [("A", "C", 1), ("A", "C", 1), ("C", "B", 2), ("D", "C", 3), ("D", "F", 4), ("A", "B", 5)]
+    folders = str(tmp_path / "pairs"), str(tmp_path / "rejects")
+    StoredTable(spark, folders[0]).replace(table(STORED_PAIRS, [(*pair, datetime(2025, 1, 1)) for pair in pairs]))
+    with stop_after_writing(stopped_after):
+        pair_store.retitle_pair_table(films, listings, *folders)
+    renamed = [("B", "C", 1), ("B", "C", 1), ("A", "C", 2), ("", "D", 4), ("A", "B", 5)]
+    assert_rows(
+        pair_store.retitle_pair_table(films, listings, *folders).rows.drop("loaded_at"),
+        [*((*pair, True) for pair in renamed), ("D", "C", 3, False)],
+    )
+    assert_rows(
+        stored(folders[1]).select("id", "obstacle"),
+        [(2, "films_disagree"), (3, "films_disagree"), (4, "no_new_title"), (5, "no_old_title")],
+    )
+
+
+def test_history_of_titles_that_leave_and_return_over_many_loads(spark, tmp_path):
+    rng = random.Random(0)
+    hours = [rng.randrange(24) for _ in range(1500)]
+    rows = [(rng.choice("012"), str(rng.randrange(40)), rng.randint(0, h), datetime(2025, 3, 9, h)) for h in hours]
+    write_part(tmp_path, "stored_pairs", rows)
+    history = recommendation_history(spark, str(tmp_path))
+    assert_matches_sql(history, RECOMMENDATION_HISTORY_SQL, str(tmp_path))
+    assert not history.groupBy("seed_title", "title").count().where("count > 1").isEmpty()

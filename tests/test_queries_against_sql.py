@@ -13,6 +13,7 @@ STATEMENTS = {
     baskets.basket_stage_cards: baskets.BASKET_STAGE_CARDS_SQL,
     baskets.basket_title_scores: baskets.BASKET_TITLE_SCORES_SQL,
     baskets.basket_validate: baskets.BASKET_VALIDATE_SQL,
+    baskets.load_and_serve: baskets.LOADED_RECOMMENDATIONS_SQL,
     baskets.missing_entries: baskets.MISSING_ENTRIES_SQL,
     baskets.missing_title_lists: baskets.MISSING_TITLE_LISTS_SQL,
     baskets.recommendation_exposure: baskets.RECOMMENDATION_EXPOSURE_SQL,
@@ -47,6 +48,7 @@ STATEMENTS = {
     exports.titles_text_export: exports.TITLE_LINES_SQL,
     graph.similarity_components: graph.SIMILARITY_COMPONENTS_SQL,
     graph.title_hop_distances: graph.TITLE_HOP_DISTANCES_SQL,
+    neighbors.approx_pair_table_size: neighbors.PAIR_TABLE_SIZE_SQL,
     neighbors.basket_profile_recommend: neighbors.BASKET_PROFILE_RECOMMEND_SQL,
     neighbors.cosine_neighbors: neighbors.COSINE_NEIGHBORS_SQL,
     neighbors.doc_neighbors: neighbors.DOC_NEIGHBORS_SQL,
@@ -71,9 +73,11 @@ STATEMENTS = {
     pair_store.pair_file_load: pair_store.PAIR_FILE_LOAD_SQL,
     pair_store.pair_store_audit: pair_store.PAIR_STORE_AUDIT_SQL,
     pair_store.pair_store_compact: pair_store.PAIR_STORE_COMPACT_SQL,
+    pair_store.pair_store_retitle: pair_store.PAIR_STORE_RETITLE_SQL,
     pair_store.pair_store_upsert: pair_store.PAIR_STORE_UPSERT_SQL,
     pair_store.pairs_of_seeds: pair_store.PAIRS_OF_SEEDS_SQL,
     pair_store.partners_of_title: pair_store.PARTNERS_OF_TITLE_SQL,
+    pair_store.recommendation_history: pair_store.RECOMMENDATION_HISTORY_SQL,
     pair_store.stored_pairs_rescore: pair_store.STORED_PAIRS_RESCORE_SQL,
     pair_store.stored_title_neighbors: pair_store.STORED_TITLE_NEIGHBORS_SQL,
     search.catalog_page: search.CATALOG_PAGE_SQL,
