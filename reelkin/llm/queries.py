@@ -17,6 +17,14 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
 QUERY_ID_STEP = 20
 
+# DuckDB SQL for the distinct word shingles of each row of a table.
+_SHINGLES_SQL = r"""
+SELECT DISTINCT {key}, array_to_string(words[start:start + 4], ' ') AS shingle
+FROM (SELECT {key}, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                       '[^\x20\x09-\x0D]+') AS words FROM {table}),
+     unnest(generate_series(1, greatest(len(words) - 4, 1))) AS starts(start)
+WHERE len(words) > 0"""
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all documents labelled good, and whether to keep it."""
@@ -66,6 +74,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, items)
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS ({_SHINGLES_SQL.format(key="doc_id", table="documents")}),
+items AS (
+  SELECT *, count(*) OVER (PARTITION BY item_id) AS size
+  FROM ({_SHINGLES_SQL.format(key="item_id", table="benchmark")})),
+found AS (
+  SELECT doc_id, item_id, count(*) / size AS share FROM docs JOIN items USING (shingle)
+  GROUP BY doc_id, item_id, size HAVING 100 * count(*) >= 80 * size)
+SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
+       first(item_id ORDER BY share DESC, item_id) AS item_id, max(share) AS containment
+FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by weights learned from pages that mark their article."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -79,6 +101,19 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE shingles AS (
+  SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM ({_SHINGLES_SQL.format(key="doc_id", table="documents")})),
+links AS (
+  SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+  GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached(doc_id, other) AS (
+  SELECT doc_id, doc_id FROM documents UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id) GROUP BY ALL
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes repeat earlier text, in how many runs, and a digest of the bytes that stay."""
     return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
