@@ -15,6 +15,7 @@ from reelkin.functions.tokens import (
     first_name_by_role,
     normalize_alnum,
     normalize_spaces,
+    or_empty,
 )
 from reelkin.schemas import JOB_LIST, NAME_LIST
 
@@ -30,7 +31,7 @@ def film_names(films: DataFrame, credits: DataFrame, key: str = "id", n: int = 3
     people = credits.select(
         F.col("movie_id").alias("id"),
         first_n_names(parse_json_array("cast_json", NAME_LIST), n).alias("cast"),
-        first_name_by_role(parse_json_array("crew_json", JOB_LIST), role).alias("director"),
+        or_empty(first_name_by_role(parse_json_array("crew_json", JOB_LIST), role)).alias("director"),
     ).dropDuplicates(["id"])
     tags = films.select(
         "id",
