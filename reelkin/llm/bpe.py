@@ -1,6 +1,6 @@
 """Byte-level BPE as a tree reduction.
 
-Encodings form a monoid: :meth:`TreeEncoder.join` of two encodings is the encoding of their bytes together, and the
+Encodings form a monoid: :meth:`TreeCodec.join` of two encodings is the encoding of their bytes together, and the
 empty encoding is its unit. So a piece of text is encoded by halving it down to single bytes and joining upwards.
 
 A join re-encodes only a window around the seam. A sequence of tokens is what BPE makes of its bytes exactly if each
@@ -17,32 +17,35 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import offsets_of, slices
+from reelkin.llm.arrays import binary_array, offsets_of, slices, text_bytes
 from reelkin.llm.documents import texts
-from reelkin.llm.vocabulary import SPLIT_PATTERN, Memo, read_ranks
+from reelkin.llm.vocabulary import SPLIT_PATTERN, WORD_BATCH_BYTES, Memo, map_words, per_worker, read_ranks
 
 Tokens = tuple[bytes, ...]
 
-_LEAF_IDS = 1024
+_LEAF_IDS = 1 << 14
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Per row, ``doc_id`` and the token ``ids`` of its whole text, by the ranks in a ``.tiktoken`` file.
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or empty text has no ids.
-    Rows are independent: ids may be null or repeated, and an empty table gives an empty result. There is no shuffle.
+    Each match of the split pattern is encoded on its own, and there are no special tokens. With ``round_trip``, the same
+    task also adds what :func:`decode` would.
+
+    A null or empty text has no ids. Rows are independent: ``doc_id`` may be null or repeated, and an empty table gives
+    an empty result. There is no shuffle.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    codec = per_worker(docs.sparkSession, TreeCodec, read_ranks(ranks_path))
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(ranks.value, pattern)
-        for rows in (rows for batch in batches for rows in slices(batch, "text")):
-            ids = [encoder.ids(text) for text in rows["text"].to_pylist()]
-            lists = pa.ListArray.from_arrays(offsets_of([len(row) for row in ids]), np.concatenate(ids))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": lists})
+        for rows in (rows for batch in batches for rows in slices(batch, "text", WORD_BATCH_BYTES)):
+            for part in slices(rows.append_column("ids", codec().encode(rows["text"])), "text"):
+                encoded = part.drop_columns("text")
+                yield encoded.append_column("decoded", codec().decode(part["ids"])) if round_trip else encoded
 
-    return texts(docs).mapInArrow(encode_rows, "doc_id long, ids array<int>")
+    return texts(docs).mapInArrow(encode_rows, "doc_id long, ids array<int>" + ", decoded binary" * round_trip)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -51,41 +54,37 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are bytes because a slice of ids may end inside a character. A null list decodes to no bytes; a null or
     unknown id fails the job.
     """
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    rows = encoded.drop("decoded")
-
-    def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
-        for batch in batches:
-            lists = batch["ids"].to_numpy(zero_copy_only=False)
-            decoded = [b"" if ids is None else concatenate(ids, tokens) for ids in lists]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
-
-    return rows.mapInArrow(decode_rows, rows.selectExpr("*", "binary(NULL) AS decoded").schema)
+    codec = per_worker(encoded.sparkSession, TreeCodec, read_ranks(ranks_path))
 
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return codec().decode(lists)
 
-def concatenate(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
-    """Decode both halves and put them end to end."""
-    if len(ids) <= _LEAF_IDS:
-        return b"".join(map(tokens.__getitem__, ids.tolist()))
-    middle = len(ids) // 2
-    return concatenate(ids[:middle], tokens) + concatenate(ids[middle:], tokens)
+    return encoded.withColumn("decoded", decoded("ids"))
 
 
-class TreeEncoder:
-    """Encodes one text at a time, and remembers a bounded number of pieces, subtrees and windows."""
+class TreeCodec:
+    """Encodes and decodes columns of texts, and remembers a bounded number of pieces, subtrees and windows."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._shared = {token: token for token in ranks}
-        self._pieces = regex.compile(pattern).findall
-        self._piece_ids = Memo(self._ids_of_piece, 80 << 20)
-        self._subtrees = Memo(self.reduce, 24 << 20)
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        self._piece_ids = Memo(self._ids_of_piece, 96 << 20)
+        self._subtrees = Memo(self.reduce, 40 << 20)
         self._windows = Memo(self._merge, 40 << 20)
 
-    def ids(self, text: str) -> np.ndarray:
-        """The token ids of a whole text."""
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, self._pieces(text))), np.int32)
+    def encode(self, column: pa.Array) -> pa.Array:
+        """The list of token ids of each text."""
+        packed, offsets = text_bytes(map_words(column, self._ids_of_word))
+        return pa.ListArray.from_arrays(offsets // 4, packed.view(np.int32))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        data, sizes = self._concatenate(lists.flatten())
+        return binary_array(data, offsets_of(sizes)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
     def reduce(self, data: bytes) -> Tokens:
         """Encode the halves of ``data`` and join them."""
@@ -113,6 +112,20 @@ class TreeEncoder:
                 return tokens[:start] + window + tokens[end:]
             window = windows[b"".join(tokens[start:end])]
 
+    def _concatenate(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Decode both halves and put them end to end. Gives the bytes, and how many each id stands for."""
+        if len(ids) > _LEAF_IDS:
+            halves = self._concatenate(ids[: len(ids) // 2]), self._concatenate(ids[len(ids) // 2 :])
+            return tuple(map(np.concatenate, zip(*halves, strict=True)))
+        tokens = self._tokens.take(ids)
+        if tokens.null_count:
+            raise ValueError("an id is null or not in the vocabulary")
+        data, offsets = text_bytes(tokens)
+        return data, np.diff(offsets)
+
+    def _ids_of_word(self, word: str) -> bytes:
+        return b"".join(map(self._piece_ids.__getitem__, self._pieces(word)))
+
     def _ids_of_piece(self, piece: str) -> bytes:
         data = piece.encode()
         tokens = (data,) if data in self._ranks else self.reduce(data)

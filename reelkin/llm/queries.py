@@ -59,11 +59,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    ranks = tokenizer_file(RANKS_FILE)
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks), ranks).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.encode(docs, tokenizer_file(RANKS_FILE), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.expr("sha2(replace(substring_index(substring(to_json(ids), 2), ']', 1), ',', ' '), 256) AS ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

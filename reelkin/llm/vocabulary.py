@@ -6,9 +6,19 @@ import os
 from collections.abc import Callable, Sized
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from reelkin.llm.arrays import binary_array, text_bytes
+
 # The split pattern that byte-level BPE vocabularies of the GPT-2 family are trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The text whose distinct words are worked on together.
+WORD_BATCH_BYTES = 8 << 20
+
 _ENTRY_BYTES = 160
 
 
@@ -29,6 +39,35 @@ class Memo(dict):
         return value
 
 
+def per_worker[Tool](spark: SparkSession, build: Callable[..., Tool], *vocabulary: object) -> Callable[[], Tool]:
+    """Broadcast a vocabulary. The returned function builds a tool from it once in each Python worker."""
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def tool() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(*shared.value["vocabulary"])
+        return shared.value["tool"]
+
+    return tool
+
+
+def map_words(texts: pa.Array, compute: Callable[[str], bytes]) -> pa.Array:
+    """Per text, the results for its words end to end. Each distinct word is computed once, in sorted order.
+
+    A word starts at each space that surely follows no white space. No piece of the split pattern spans such a place.
+    """
+    data, bounds = text_bytes(texts)
+    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
+    # In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.
+    follows_word = (data[spaces - 1] > ord(" ")) & (data[spaces - 2] != 0xC2) & (data[spaces - 3] - np.uint8(0xE1) > 2)
+    edges = np.sort(np.concatenate([bounds, spaces[follows_word]]))
+    words = binary_array(data, edges).dictionary_encode()
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    results = pa.array(map(compute, words.dictionary.take(order).cast(pa.string()).to_numpy(False)), pa.binary())
+    joined, offsets = text_bytes(results.take(np.argsort(order)).take(words.indices))
+    return binary_array(joined, offsets[np.searchsorted(edges, bounds)])
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -52,6 +91,7 @@ def read_merges(path: str) -> tuple[list[tuple[bytes, bytes]], list[str]]:
     model, splitter, added = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}, tokenizer.get("added_tokens", [])
     options = [tokenizer.get("normalizer"), splitter.get("add_prefix_space"), model.get("ignore_merges")]
     options += [token.get(option) for token in added for option in ("lstrip", "rstrip", "single_word")]
+    options += [" " in token["content"] for token in added]
     if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(options):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
     # Such files write a printable Latin-1 byte as itself, and the other bytes as the code points from 256 on.
