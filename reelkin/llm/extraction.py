@@ -24,9 +24,10 @@ _KNOWN_TAGS = frozenset(
     "span strong table td th tr ul".split()
 )
 _ANY_TAG = "#tag"
-_LEAST_WORD_WEIGHT, _LEAST_TAG_COST = 0.01, 0.001
 # The share of tokens that is assumed to be content where no labelled page tells: of words, and of tags, by zone.
 _PRIORS = {"article": (0.95, 0.5), "plain": (0.9, 0.3), "beside": (0.5, 0.1)}
+# No weight is nearer to zero than the first. Running text that may be the article weighs at least the second.
+_LEAST_WEIGHT, _LEAST_PROSE_WEIGHT = 0.0001, 0.1
 
 Weights = Mapping[tuple[str, str], float]
 
@@ -70,9 +71,10 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
     for zone, (word_prior, tag_prior) in _PRIORS.items():
         for name in (WORD, LINK_WORD):
-            weights[zone, name] = max(share(zone, name, word_prior) - 0.5, _LEAST_WORD_WEIGHT)
+            least = _LEAST_PROSE_WEIGHT if name == WORD and zone != "beside" else _LEAST_WEIGHT
+            weights[zone, name] = max(share(zone, name, word_prior) - 0.5, least)
         for name in (*_KNOWN_TAGS, _ANY_TAG):
-            weights[zone, name] = min(share(zone, name, tag_prior) - 0.5, -_LEAST_TAG_COST)
+            weights[zone, name] = min(share(zone, name, tag_prior) - 0.5, -_LEAST_WEIGHT)
     return weights
 
 
@@ -121,7 +123,8 @@ def _feature(token: Token) -> str:
 def _labelled_counts(html: str, text: str) -> Counter:
     """Tokens by zone, name and whether they are content. Tags are content between the first and last such block."""
     tokens, lines, counts = tokenize(html), set(text.split("\n")), Counter()
-    content = {block for block, line in block_texts([t for t in tokens if t.zone != "furniture"]).items() if line in lines}
+    blocks = block_texts([token for token in tokens if token.zone != "furniture"])
+    content = {block for block, line in blocks.items() if line in lines}
     extent = range(min(content), max(content) + 2) if content else ()
     for token in tokens:
         is_content = token.zone != "furniture" and token.block in (content if token.text else extent)

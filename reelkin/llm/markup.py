@@ -108,6 +108,7 @@ def block_texts(tokens: list[Token]) -> dict[int, str]:
 
 def _mark_zones(tokens: list[Token], elements: list[_Element]) -> None:
     headlines = list(accumulate((token.name == "h1" for token in tokens), initial=0))
+    mains = list(accumulate((token.name == "main" for token in tokens), initial=0))
     roles = [(element, _role(element)) for element in elements]
 
     def has_headline(element: _Element) -> bool:
@@ -122,9 +123,10 @@ def _mark_zones(tokens: list[Token], elements: list[_Element]) -> None:
         if element.first >= done and role == "article":
             article_end = max(article_end, element.end)
         elif element.first >= done and role == "furniture":
-            # What holds the headline is no furniture if it heads an article, or wraps most of the page.
+            # Whatever its name, it is none if it holds the main element, or the headline of an article or of the page.
             wraps_page = 2 * (words[element.end] - words[element.first]) > words[-1]
-            if not (has_headline(element) and (wraps_page or element.first < article_end)):
+            heads_content = has_headline(element) and (wraps_page or element.first < article_end)
+            if not heads_content and mains[element.end] == mains[element.first]:
                 done = element.end
                 for token in tokens[element.first : element.end]:
                     token.zone = "furniture"

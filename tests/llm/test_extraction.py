@@ -29,7 +29,8 @@ LAYOUTS = {
     "advert inside": f"<article>{STORY.replace('<p>Fish', ADVERT + '<form><input>Sign up</form><p>Fish')}</article>",
     "article header": f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "wrapped in a form": f"<body class=sidebar-left><form><nav>{MENU}</nav><div>{STORY}</div></form>",
-    "hidden parts": f"<title>T</title><script>a='<p>{LONG}'</script><!-- <p>{LONG} -->{STORY}<p hidden>{LONG}</p><style>",
+    "misnamed wrapper": f"<div class=nav-offset><main>{STORY}</main></div><div class=replies>{LONG * 9}</div>",
+    "hidden parts": f"<title>T</title><script>a='<p>{LONG}'</script><!-- <p>{LONG} -->{STORY}<p hidden>{LONG}<style>",
 }
 
 
