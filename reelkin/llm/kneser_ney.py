@@ -29,7 +29,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SLICE_BYTES = 1 << 20
 _MOST_PENDING_GRAMS = 2_000_000
 # Byte n-grams repeat so much that a larger block asks for hardly more of them.
-_BLOCK_SCALE = 4
+_BLOCK_SCALE = 8
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """A quality filter: documents that surprise a model of trusted text far more than others of their language go."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.blocks import keep_result
@@ -45,12 +45,8 @@ def classify(
 
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Per ``language``, the ``perplexity`` that this share of documents does not exceed, rounded up by under 0.1%."""
-    step = F.floor(F.log2("perplexity") * _STEPS_PER_BIT) + 1
-    histogram = scored.where("perplexity IS NOT NULL").groupBy("language", step.alias("step")).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = histogram.withColumn("share", share).where(F.col("share") >= quantile)
-    return reached.groupBy("language").agg(F.pow(F.lit(2), F.min("step") / _STEPS_PER_BIT).alias("perplexity"))
+    step = f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY floor(log2(perplexity) * {_STEPS_PER_BIT}) + 1)"
+    return scored.groupBy("language").agg(F.expr(f"pow(2, {step} / {_STEPS_PER_BIT}) AS perplexity"))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options: float) -> DataFrame:
