@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.blocks import keep_result
-from reelkin.llm.documents import identity, texts, without
+from reelkin.llm.documents import identity, text_of, texts, without
 from reelkin.llm.kneser_ney import ORDER, perplexities, train
 from reelkin.operators.skew import join_spread
 
-QUANTILE = 0.5
-TOLERANCE = 2.0
+QUANTILE = 0.75
+TOLERANCE = 1.25
+SPARE_BITS = 256
 
 # Quantiles are read from a histogram over all documents, with this many steps to each doubling of perplexity.
 _STEPS_PER_BIT = 1024
@@ -22,24 +23,32 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify(
-    docs: DataFrame, trusted: DataFrame, order: int = ORDER, quantile: float = QUANTILE, tolerance: float = TOLERANCE
+    docs: DataFrame,
+    trusted: DataFrame,
+    order: int = ORDER,
+    quantile: float = QUANTILE,
+    tolerance: float = TOLERANCE,
+    spare_bits: float = SPARE_BITS,
 ) -> DataFrame:
-    """Per row of ``docs``: ``identity``, ``doc_id``, ``lang``, ``perplexity``, its ``cutoff`` and whether to ``keep``.
+    """Per row: ``identity``, ``doc_id``, ``lang``, ``perplexity``, ``language_cutoff``, ``cutoff`` and ``keep``.
 
     The model is trained on every ``text`` of ``trusted``. A language's cutoff is ``tolerance`` times the ``quantile``
-    of the perplexities of all its documents. A tolerance of 1 keeps a fixed share; the default keeps whatever is near
-    the median, so a clean corpus loses nothing.
+    of the perplexities of all its documents, so a clean corpus loses nothing. A document's own cutoff grants it
+    ``spare_bits`` of surprise beyond that, since one unusual name or number would otherwise sink a short text. With a
+    tolerance of 1 and no spare bits, a fixed share of each language is kept.
 
     Null and empty texts have no perplexity, count in no quantile and are not kept. A null language is a language of
     its own. Ties at the cutoff are kept, and repeated rows each count and get the same verdict. Without trusted text
-    every other document is kept, and an empty table gives an empty result.
+    all documents that have text are kept, and an empty table gives an empty result.
     """
-    rows = texts(docs, identity(), F.struct("lang").alias("language"), F.expr("text <> '' AS has_text"))
+    rows = texts(docs, identity(), F.struct("lang").alias("language"), F.octet_length(text_of()).alias("n_bytes"))
     scored = keep_result(docs.sparkSession, lambda: perplexities(rows, train(trusted, order)))
-    scored = scored.withColumn("perplexity", F.expr("if(has_text, perplexity, NULL)"))
-    cutoffs = language_quantiles(scored, quantile).select("language", (F.col("perplexity") * tolerance).alias("cutoff"))
-    return join_spread(scored, cutoffs, ["language"], "left").selectExpr(
-        "identity", "doc_id", "language.lang", "perplexity", "cutoff", "coalesce(perplexity <= cutoff, false) AS keep"
+    scored = scored.withColumn("perplexity", F.expr("if(n_bytes > 0, perplexity, NULL)"))
+    cutoffs = language_quantiles(scored, quantile).select("language", F.col("perplexity") * tolerance)
+    return join_spread(scored, cutoffs.toDF("language", "language_cutoff"), ["language"], "left").selectExpr(
+        *("identity", "doc_id", "language.lang", "perplexity", "language_cutoff"),
+        f"language_cutoff * pow(2, double({spare_bits:f}) / (n_bytes + 1)) AS cutoff",
+        "coalesce(perplexity <= cutoff, false) AS keep",
     )
 
 

@@ -76,8 +76,8 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_verdict(documents):
     # The shouted text stands for junk among English documents, and for ordinary text in a language of its own.
     clean = [(n, prose(rng, 80)) for n in range(30)]
     foreign = [(n, prose(rng, 80).upper(), lang) for n in range(30, 36) for lang in ("xx", None)]
-    kept = [*clean, clean[0], *foreign, (None, prose(rng, 80)), (50, prose(rng, 100_000))]
-    dropped = [(40, prose(rng, 80).upper()), (None, "#!?" * 50), (0, "@" * 99), (41, ""), (42, None, "zz")]
+    kept = [*clean, clean[0], *foreign, (None, prose(rng, 80)), (50, prose(rng, 100_000)), (51, "ta 42")]
+    dropped = [(40, prose(rng, 80).upper()), (None, "#!?" * 50), (0, "@" * 199), (41, ""), (42, None, "zz")]
     found = quality.drop_low_quality(documents(kept + dropped), documents(clean[:20]))
     assert_rows(found, rows_of(documents(kept)))
 
@@ -106,4 +106,4 @@ def test_held_out_labels(spark, medium_dir):
     verdicts = quality.classify(docs, quality.trusted_documents(docs, labels.where("doc_id % 2 = 0")))
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(rows_of(held_out.groupBy("quality").agg(F.expr("avg(int(keep))"))))
-    assert kept[1] >= 0.99 and kept[0] <= 0.2
+    assert kept[1] == 1 and kept[0] <= 0.2
