@@ -31,8 +31,8 @@ _LEAF_IDS = 1 << 14
 def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Per row, ``doc_id`` and the token ``ids`` of its whole text, by the ranks in a ``.tiktoken`` file.
 
-    Each match of the split pattern is encoded on its own, and there are no special tokens. With ``round_trip``, the same
-    task also adds what :func:`decode` would.
+    Each match of the split pattern is encoded on its own, and there are no special tokens. With ``round_trip``, the
+    same task also adds what :func:`decode` would.
 
     A null or empty text has no ids. Rows are independent: ``doc_id`` may be null or repeated, and an empty table gives
     an empty result. There is no shuffle.

@@ -148,7 +148,7 @@ def _values(hashes: np.ndarray) -> np.ndarray:
 
 
 def _verify(candidates: DataFrame, rows: DataFrame, items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Bring each document its candidate items in bounded lists, so that one which quotes a whole test is read seldom."""
+    """Bring each document its candidate items in bounded lists, so that its text is not copied for each."""
     lists = items.count() // _ITEMS_PER_ROW + 1
     suspects = join_spread(rows, candidates.select("identity").distinct(), ["identity"], "semi")
     wanted = (

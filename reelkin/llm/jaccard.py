@@ -89,9 +89,10 @@ class SimilarityJoin:
 
     def _candidates(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """The pairs that pass the length and positional filters at their first common shingle, and few others."""
-        others = right.select("shingle", *(F.col(name).alias(f"other_{name}") for name in right.drop("shingle").columns))
+        others = right.withColumnsRenamed({name: f"other_{name}" for name in right.columns if name != "shingle"})
         may_be_first = F.expr("previous IS NULL OR NOT previous <=> other_previous")
-        return _distinct_pairs(join_tiled(left, others, ["shingle"]).where(condition & may_be_first & self._may_match()))
+        met = join_tiled(left, others, ["shingle"])
+        return _distinct_pairs(met.where(condition & may_be_first & self._may_match()))
 
     def _may_match(self) -> Column:
         share, whole = self.threshold.as_integer_ratio()

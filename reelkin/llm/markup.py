@@ -23,8 +23,8 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav sel
 _FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?:ads?|advert[a-z]*|alert|banner|breadcrumbs?|comments?|commentlist"
     r"|complementary|consent|contentinfo|cookies?|dialog|disqus|foot|footer|gdpr|header|masthead|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|share|sharing|side|sidebar|signup"
-    r"|social|sponsor[a-z]*|subscribe|toolbar|topbar|widget)(?![a-z])"
+    r"|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|share|sharing|side|sidebar"
+    r"|signup|social|sponsor[a-z]*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 _ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 

@@ -96,7 +96,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
 
 def redacted(text: Column, classifier: SpanClassifier) -> Column:
-    """A text with a mark such as ``<EMAIL>`` for each span. Spans that overlap share the first mark. Null stays null."""
+    """A text with a mark such as ``<EMAIL>`` for each span. Overlapping spans share one mark. Null stays null."""
 
     @F.arrow_udf("string")
     def replace_spans(batch: pa.Array) -> pa.Array:

@@ -33,10 +33,10 @@ _CLASSES = {
 _RECIPES = (
     ("email", "|mail: |write to |contact |Kontakt: |correo ", "?{6} [at] ?{7} [dot] com|?{4}.?{6}(at)?{5}.org"),
     ("email", "|e-mail |reach me: |courriel : ", "?{5} at ?{6} dot net|?{7}## @ ?{6}.de|?{3}é?{2}@?{4}ü?.fr"),
-    ("ip", "|host |IP: |client address ", "2001:db8:~{4}:~{4}:~{3}:~{4}:~{2}:~{4}|2a0#:~{4}:~{3}::~{4}|fe80::~{4}:~{4}"),
+    ("ip", "|host |IP: |client ", "2001:db8:~{4}:~{4}:~{3}:~{4}:~{2}:~{4}|2a0#:~{4}:~{3}::~{4}|fe80::~{4}:~{4}"),
     ("card", "|card |Visa |credit card: |Karte |tarjeta ", "4###.####.####.####|5###  ####  ####  ####"),
     ("phone", "|call |Tel. |phone: |fax |Tél : |móvil ", "(^##) ^##-####|^##-^##-####|^##.^##.####|1-800-^##-####"),
-    ("phone", "|Telefon |mobile |appelez le |teléfono: ", "0^ ## ## ## ##|0^# #{8}|0^##/#{7}|00^# ### #{6}|0^# #### ####"),
+    ("phone", "|Telefon |mobile |appelez |teléfono: ", "0^ ## ## ## ##|0^# #{8}|0^##/#{7}|00^# ### #{6}|0^# #### ####"),
     ("phone", "call |Tel. |phone: |mobile |teléfono: ", "^#{9}|^##-####|^## ### ###|^## ^## ####"),
     ("account", "|IBAN |account: |Konto |cuenta ", "DE00 #### #### #### #### ##|FR00#{23}|GB00&{4}#{14}|ES00#{20}"),
     ("national_id", "|SSN |social security number: ", "1##-^#-^###|4##-^#-^###|5##-^#-^###"),

@@ -37,7 +37,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> tu
 def beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Per query, the ``beam`` points with the largest inner product that the search meets, best first, padded with -1."""
+    """Per query, the ``beam`` points met that have the largest inner products, best first, padded with -1."""
     parts = np.split(queries, range(_POINTS_AT_ONCE, len(queries), _POINTS_AT_ONCE))
     return np.concatenate([_search(points, edges, entries, part, beam) for part in parts])
 
@@ -46,7 +46,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, deg
     """Up to ``degree`` of the distinct points ``offered`` to each node, nearest first.
 
     An offer is covered if a neighbor already kept is nearer to it than the node is. A first pass keeps only uncovered
-    offers, so that far ones get their place. A second one relaxes the rule: that neighbor must be ``alpha`` times nearer.
+    offers, so that far ones get their place. A second one relaxes the rule: that neighbor must be ``alpha`` times
+    nearer.
     """
     kept = np.full((len(nodes), degree), -1, np.int32)
     for first in range(0, len(nodes), _POINTS_AT_ONCE):

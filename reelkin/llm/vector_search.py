@@ -141,8 +141,9 @@ def _best_rows(queries: pa.Table, shortlists: np.ndarray, vectors: np.ndarray, m
     taken = np.minimum(sizes[node], k + 1)
     ids, match = members[ranges(starts[node], taken), 1], owners_of(taken)
     found = pa.table([queries["vec_id"].take(query[match]), ids, scores[match]], schema=_MATCHES)
-    others = found.filter(pc.field("query_id") != pc.field("vec_id")).group_by(["query_id", "vec_id"], use_threads=False)
-    best = others.aggregate([("score", "max")]).rename_columns(_MATCHES.names)
+    others = found.filter(pc.field("query_id") != pc.field("vec_id"))
+    by_pair = others.group_by(["query_id", "vec_id"], use_threads=False)
+    best = by_pair.aggregate([("score", "max")]).rename_columns(_MATCHES.names)
     best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
     sizes = runs(best["query_id"].to_numpy())[1]
     return best.take(ranges(offsets_of(sizes)[:-1], np.minimum(sizes, k)))

@@ -20,7 +20,7 @@ def test_items_of_every_size_are_found_in_documents_of_every_length(request, doc
     for _, item in items[:10] * 6:
         words = edited(rng, item, rng.randint(0, 1 + item.count(" ") // 15)).split()
         cut = rng.randint(0, len(words))
-        texts += [f"{prose(rng, 90)} {' '.join(words[:cut])} {prose(rng, rng.choice([0, 200]))} {' '.join(words[cut:])}"]
+        texts += [" ".join([prose(rng, 90), *words[:cut], prose(rng, rng.choice([0, 200])), *words[cut:]])]
         texts += [f"{prose(rng, 30)}\n{' '.join(item.upper().split()[rng.randint(0, 3) :])}"]
     sets = [(item_id, own) for item_id, text in items if (own := shingles(text))]
     shares = [(n, item, len(own & doc) / len(own)) for n, doc in enumerate(map(shingles, texts)) for item, own in sets]

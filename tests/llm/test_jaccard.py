@@ -64,7 +64,7 @@ def test_the_suffix_filter_rejects_no_similar_pair(sets, tenths):
 def test_components(request, documents, threshold, limits):
     request.getfixturevalue(limits)
     found = jaccard.near_duplicate_groups(documents(corpus(0)), threshold)
-    assert_rows(found.select("doc_id", "n_shingles", "component_id", "component_size"), components(corpus(0), threshold))
+    assert_rows(found.drop("identity", "is_first"), components(corpus(0), threshold))
 
 
 def test_every_link_is_listed_once(documents):

@@ -89,7 +89,7 @@ def test_quantiles_cover_all_rows_of_each_language(table):
 
 
 def test_only_documents_with_nothing_but_good_labels_are_trusted(documents, table):
-    labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, 0), (5, 0, 0), (None, 1, 0)]
+    labels = [*[(0, 1, 0)] * 2, (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, 0), (5, 0, 0), (None, 1, 0)]
     docs = documents([(doc_id, "text") for doc_id in [None, *range(7)]])
     trusted = quality.trusted_documents(docs, table("doc_id long, quality int, toxic int", labels))
     assert_rows(trusted.select("doc_id"), [(0,), (1,)])

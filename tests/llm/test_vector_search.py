@@ -62,7 +62,8 @@ def test_many_shards_and_query_blocks_with_a_hot_vector(table, monkeypatch):
 
 
 def test_unusable_vectors_ties_repeated_rows_and_mixed_lengths(table):
-    usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, -1]), (4, [2, 1]), (6, [-1, 0]), (7, [1, 1, 1]), (8, [0, 0, 2]), (9, [3])]
+    usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, -1]), (4, [2, 1]), (6, [-1, 0])]
+    usable += [(7, [1, 1, 1]), (8, [0, 0, 2]), (9, [3])]
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("inf"), 1], [1, float("-inf")]]
     rows = [*usable, *usable[:2], *enumerate(unusable, 20), (None, [9, 9])]
     vectors = table(VECTORS, rows).selectExpr("*", *CLASHING_COLUMNS)
@@ -80,4 +81,5 @@ def test_recall_and_exact_scores_on_the_sample_embeddings(spark, large_dir):
     found, vectors = rows_of(queries.nearest_embeddings(spark, large_dir)), dict(rows)
     exact = brute_force(rows, [vec_id for vec_id in vectors if vec_id % 20 == 0])
     assert len(found) == len(exact) and share_found(found, exact) >= 0.97
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[q], vectors[n]) for q, _, n, _ in found], rel=1e-12)
+    products = [np.dot(vectors[query_id], vectors[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [score for *_, score in found] == pytest.approx(products, rel=1e-12)
