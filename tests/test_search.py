@@ -5,7 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.functions.patterns import fold_case, ignoring_case, is_valid_pattern, required_literals, stack_safe, try_match
+from reelkin.functions.patterns import (
+    fold_case,
+    ignoring_case,
+    is_valid_pattern,
+    required_literals,
+    stack_safe,
+    try_match,
+)
 from reelkin.jobs.serving import answer_document_searches, answer_searches
 from reelkin.operators import search
 from reelkin.operators.pattern_join import match_patterns
