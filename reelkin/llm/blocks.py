@@ -8,7 +8,7 @@ Records travel in parcels: one Spark row holds all records that one sender has f
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import byte_lengths, offsets_of, run_starts, runs
+from reelkin.llm.arrays import offsets_of, run_starts, runs
 from reelkin.operators.skew import task_count
 from reelkin.settings import Limit
 from reelkin.sources.scratch import read_written, scratch_path, scratch_scope
@@ -54,21 +54,23 @@ def write_blocks(docs: DataFrame, scale: int = 1) -> Blocks:
     spark = docs.sparkSession
     block_bytes = scale * BLOCK_BYTES.get(spark)
 
-    def number_blocks(batches):
+    @F.arrow_udf("long")
+    def block_in_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         before = 0
-        for batch in batches:
-            offsets = before + offsets_of(byte_lengths(batch["text"]) + _ROW_BYTES)
+        for sizes in batches:
+            offsets = before + offsets_of(sizes.to_numpy())
             before = offsets[-1]
-            yield batch.append_column("block", pa.array(offsets[:-1] // block_bytes))
+            yield pa.array(offsets[:-1] // block_bytes)
 
     totals, name = Observation(), f"reelkin_blocks_{uuid.uuid4().hex}"
     (
-        docs.mapInArrow(number_blocks, docs.selectExpr("*", "bigint(NULL) AS block").schema)
+        docs.withColumn("block", block_in_partition(F.octet_length("text") + _ROW_BYTES))
         .withColumn("block", F.expr("shiftleft(bigint(spark_partition_id()), 32) + block"))
         .withColumn("row", F.monotonically_increasing_id())
         .observe(totals, F.sum(F.octet_length("text")).alias("bytes"))
         .write.bucketBy(min(task_count(spark), _MOST_BUCKETS), "block")
         .options(path=scratch_path(spark, "blocks"), compression="zstd")
+        .option("parquet.compression.codec.zstd.level", 1)
         .saveAsTable(name, format="parquet")
     )
     rows = spark.table(name)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from reelkin.llm.arrays import binary_array, cuts, eight_bytes, mix, offsets_of, owners_of, ranges, runs, text_bytes
 from reelkin.llm.blocks import PARCELS, Tally, add_up, block_of, in_shards, pack, senders, unpack, write_blocks
 from reelkin.llm.documents import texts
-from reelkin.llm.suffix_array import common_prefixes, sort_suffixes
+from reelkin.llm.suffix_array import adjacent_prefixes, sort_suffixes
 from reelkin.settings import Limit
 
 REPEAT_BYTES = 100
@@ -180,9 +180,11 @@ def _report_repeats(parcels: pa.Table, length: int) -> pa.Table:
     return pack(parcels["receiver"][0].as_py(), blocks[source[by_block]], reports[by_block])
 
 
-def _is_repeat(data: np.ndarray, order: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+def _is_repeat(
+    data: np.ndarray, order: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray, length: int
+) -> np.ndarray:
     """For windows in an ``order`` that puts equal ones together, whether an equal one starts earlier."""
-    starts = np.flatnonzero(np.append(True, common_prefixes(data, order[:-1], order[1:], length) < length))
+    starts = np.flatnonzero(np.append(True, adjacent_prefixes(data, order, length) < length))
     sizes = np.diff(starts, append=len(order))
     in_later_document = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)
     offsets = np.where(in_later_document, np.iinfo(np.int64).max, offsets)

@@ -5,9 +5,12 @@ suffixes with the same first byte the order is that of their successors, so one
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from reelkin.llm.arrays import eight_bytes, ranges, runs
 
+_SUFFIXES_AT_ONCE = 4096
+
 
 def sort_suffixes(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
     """The ascending positions ``wanted``, ordered by the first ``depth`` bytes of their suffixes.
@@ -24,18 +27,16 @@ def sort_suffixes(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarra
     return order[is_wanted[order]]
 
 
-def common_prefixes(data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
-    """How many leading bytes, up to ``depth``, the suffixes at each pair of positions share."""
-    lanes, lengths, pairs = eight_bytes(data, depth), np.full(len(left), depth), np.arange(len(left))
-    for done in range(0, depth, 8):
-        difference = lanes[done:][left] ^ lanes[done:][right]
-        differs = np.flatnonzero(difference)
-        if len(differs):
-            found = difference[differs]
-            lengths[pairs[differs]] = done + (np.bitwise_count(~found & (found - np.uint64(1))) >> 3).astype(np.int64)
-            same = difference == 0
-            pairs, left, right = pairs[same], left[same], right[same]
-    return np.minimum(lengths, depth)
+def adjacent_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """How many leading bytes, up to ``depth``, each suffix in ``order`` shares with the next."""
+    heads = sliding_window_view(np.concatenate([data, np.zeros(depth + 1, np.uint8)]), depth + 1)
+    lengths = np.empty(max(len(order) - 1, 0), np.int64)
+    for first in range(0, len(lengths), _SUFFIXES_AT_ONCE):
+        rows = heads[order[first : first + _SUFFIXES_AT_ONCE + 1]]
+        differs = rows[:-1] != rows[1:]
+        differs[:, depth] = True
+        lengths[first : first + _SUFFIXES_AT_ONCE] = differs.argmax(axis=1)
+    return lengths
 
 
 def _is_smaller_than_successor(data: np.ndarray) -> np.ndarray:
@@ -52,22 +53,20 @@ def _with_successors(wanted: np.ndarray, smaller: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(data: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
-    """Stage one: sort by eight bytes at a time, each time only within the groups that are still tied."""
+    """Stage one: sort by eight bytes, then each group of ties by the eight bytes where its members start to differ."""
     lanes = eight_bytes(data, depth)
     order = positions[np.argsort(lanes[positions].byteswap())]
-    tied, groups = np.arange(len(order)), np.zeros(len(order), np.int64)
-    for done in range(0, depth, 8):
-        keys = lanes[done:][order[tied]].byteswap()
-        same_group = groups[1:] == groups[:-1]
-        is_unsorted = np.zeros(len(order) + 1, bool)
-        is_unsorted[groups[1:][same_group & (keys[1:] < keys[:-1])]] = True
-        unsorted = np.flatnonzero(is_unsorted[groups])
-        moved = unsorted[np.lexsort((keys[unsorted], groups[unsorted]))]
-        order[tied[unsorted]], keys[unsorted] = order[tied[moved]], keys[moved]
-        joins_previous = np.zeros(len(tied) + 1, bool)
-        joins_previous[1:-1] = same_group & (keys[1:] == keys[:-1])
-        stays = joins_previous[:-1] | joins_previous[1:]
-        tied, groups = tied[stays], np.cumsum(~joins_previous[:-1])[stays]
+    tied, is_first = np.arange(len(order)), np.append(True, np.diff(lanes[order]) != 0)
+    while len(tied):
+        shared = np.append(depth, adjacent_prefixes(data, order[tied], depth))
+        shared[is_first] = depth
+        groups = np.cumsum(is_first) - 1
+        agreed = np.minimum.reduceat(shared, np.flatnonzero(is_first))[groups]
+        tied, groups, agreed = (values[agreed < depth] for values in (tied, groups, agreed))
+        keys = lanes[order[tied] + agreed].byteswap()
+        moved = np.lexsort((keys, groups))
+        order[tied] = order[tied[moved]]
+        is_first = np.append(True, (np.diff(groups) != 0) | (np.diff(keys[moved]) != 0))
     return order
 
 
