@@ -116,16 +116,17 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return salting.split(left).join(salting.replicate(right).hint(method), salting.join_keys, how).drop("_salt")
 
 
-def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int | None = None) -> DataFrame:
     """An inner join where a key may have many rows on both sides.
 
     The matches of such a key form a rectangle, which is cut into near-square tiles for many tasks. Keys are counted
-    at every size, since two small tables can have a huge product.
+    at every size, since two small tables can have a huge product. A tile has about ``tile_rows`` matches, by default
+    as many as one task may get.
     """
     counts = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right").hint("merge"), "_key")
     grids = counts.selectExpr(
         "_key",
-        f"{_parts('double(n_left) * n_right', left.sparkSession)} AS tiles",
+        f"{_parts('double(n_left) * n_right', left.sparkSession, tile_rows)} AS tiles",
         "int(least(tiles, ceil(sqrt(double(tiles) * n_left / n_right)))) AS _rows",
         "int(ceil(tiles / _rows)) AS _columns",
     )
@@ -153,9 +154,9 @@ def _merge_on_all_cores(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 
-def _parts(rows: str, spark: SparkSession) -> str:
+def _parts(rows: str, spark: SparkSession, part_rows: int | None = None) -> str:
     """SQL for the number of parts to cut a key into. Beyond a few per task, more would only add replication."""
-    return f"int(least(ceil({rows} / {ROWS_PER_TASK.get(spark)}), {_PARTS_PER_TASK * task_count(spark)}))"
+    return f"int(least(ceil({rows} / {part_rows or ROWS_PER_TASK.get(spark)}), {_PARTS_PER_TASK * task_count(spark)}))"
 
 
 def _key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
