@@ -8,6 +8,7 @@ The table is stored as ``steps``: one signed byte per code point, the change in
 Steps can be negative, since a longer prefix can take fewer tokens. Truncation and budget questions read only them.
 """
 
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import byte_lengths, slices
 from reelkin.llm.documents import texts
-from reelkin.llm.vocabulary import SPLIT_PATTERN, Memo, read_merges
+from reelkin.llm.vocabulary import SPLIT_PATTERN, WORD_BATCH_BYTES, Memo, map_words, per_worker, read_merges
 
 # The contractions of the split pattern that fall into two pieces when their last letter is cut off.
 _LONG_CONTRACTIONS = frozenset(["'re", "'ve", "'ll"])
@@ -34,15 +35,13 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     text counts as one. A null text is empty and has no tokens. Rows are independent: ids may be null or repeated,
     and an empty table gives an empty result. There is no shuffle.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_merges(tokenizer_path))
+    counter = per_worker(docs.sparkSession, PrefixCounter, *read_merges(tokenizer_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = None
-        for rows in (rows for batch in batches for rows in slices(batch, "text")):
-            counter = counter or PrefixCounter(*vocabulary.value)
-            steps = [counter.steps(text) for text in rows["text"].to_pylist()]
-            totals = np.array([np.frombuffer(row, np.int8).sum(dtype=np.int64) for row in steps])
-            columns = [*rows.columns, byte_lengths(rows["text"]), totals, pa.array(steps, pa.binary())]
+        for rows in (rows for batch in batches for rows in slices(batch, "text", WORD_BATCH_BYTES)):
+            steps = map_words(rows["text"], counter().steps)
+            totals = np.array([np.frombuffer(row, np.int8).sum(dtype=np.int64) for row in steps.to_pylist()])
+            columns = [*rows.columns, byte_lengths(rows["text"]), totals, steps]
             yield pa.record_batch(columns, ["doc_id", "text", "n_bytes", "n_tokens", "steps"])
 
     return texts(docs).mapInArrow(count, "doc_id long, text string, n_bytes long, n_tokens long, steps binary")
@@ -97,16 +96,19 @@ class PrefixCounter:
                 self._numbers[left + right], self._parts[number], self._merged[pair] = number, pair, number
         self._beginnings = {token[:end] for token in self._numbers for end in range(1, len(token) + 1)}
         self._states: dict[bytes, tuple] = {}
-        self._start = self._state(b"")
+        self._latest, self._table = b"", ([self._state(b"")], [None], [0])
         self._may_follow = Memo(self._seam_holds, 64 << 20)
-        self._piece_steps = Memo(self._steps_of_piece, 96 << 20)
+        self._piece_steps = Memo(self._steps_of_piece, 128 << 20)
         self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._gaps = regex.compile(r"\s\s+").finditer
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)").finditer
+        any_special = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
+        self._specials = re.compile(any_special).finditer
+        self._needs_care = re.compile(rf"\s\s|{any_special}").search
 
     def steps(self, text: str) -> bytes:
         """The change in token count that each code point of ``text`` brings, as signed bytes."""
+        if not self._needs_care(text):
+            return self._steps_of_pieces(text)
         parts, start = [], 0
         for special in self._specials(text):
             # A special string is ordinary text until its last character turns it into a single token.
@@ -117,27 +119,36 @@ class PrefixCounter:
         return b"".join([*parts, self._ordinary_steps(text[start:])])
 
     def _ordinary_steps(self, text: str) -> bytes:
-        steps = array("b", b"".join(map(self._piece_steps.__getitem__, self._pieces(text))))
-        for gap in self._gaps(text, 0, max(len(text) - 1, 0)):
+        steps = array("b", self._steps_of_pieces(text))
+        for gap in self._gaps(text):
             # White space is one piece at the end of a prefix, but loses its last character once a word follows.
-            change = sum(array("b", self._piece_steps[gap[0]])) - sum(steps[gap.start() : gap.end()])
-            steps[gap.end() - 1] += change
-            steps[gap.end()] -= change
+            if change := sum(array("b", self._piece_steps[gap[0]])) - sum(steps[gap.start() : gap.end()]):
+                steps[gap.end() - 1] += change
+                steps[gap.end()] -= change
         return steps.tobytes()
 
+    def _steps_of_pieces(self, text: str) -> bytes:
+        return b"".join(map(self._piece_steps.__getitem__, self._pieces(text)))
+
     def _steps_of_piece(self, piece: str) -> bytes:
         data = piece.encode()
         counts = self._counts(data)
         if len(data) > len(piece):
             counts = [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
         elif piece in _LONG_CONTRACTIONS:
-            counts[2] = 2
+            counts = [0, 1, 2, counts[3]]
         return array("b", map(sub, counts[1:], counts)).tobytes()
 
     def _counts(self, data: bytes) -> list[int]:
-        """The token count of every prefix of one piece."""
-        may_follow, state, last, counts = self._may_follow, self._start, [None], [0]
-        for byte in data:
+        """The token count of every prefix of one piece. The table is kept as far as the piece before began alike."""
+        (states, last, counts), may_follow, known = self._table, self._may_follow, 0
+        for own, other in zip(data, self._latest, strict=False):
+            if own != other:
+                break
+            known += 1
+        del states[known + 1 :], last[known + 1 :], counts[known + 1 :]
+        self._latest, state = data, states[-1]
+        for byte in data[known:]:
             moves, _, suffix = state
             state = moves.get(byte) or moves.setdefault(byte, self._state(suffix + bytes([byte])))
             for token, back in state[1]:
@@ -145,6 +156,7 @@ class PrefixCounter:
                     break
             counts.append(counts[back] + 1)
             last.append(token)
+            states.append(state)
         return counts
 
     def _state(self, suffix: bytes) -> tuple[dict, list[tuple[int, int]], bytes]:
