@@ -26,6 +26,7 @@ BLOCK_BYTES = Limit("spark.reelkin.textBlockBytes", 4 << 20)
 
 PARCELS = "receiver long, sender long, size int, payload binary"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_BYTES = 64
 _MOST_BUCKETS = 100_000
 _LEAST_COMPRESSED_BYTES = 512
@@ -80,11 +81,18 @@ def write_blocks(docs: DataFrame, scale: int = 1) -> Blocks:
 
 
 def keep_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """Write the result of ``job`` to the shared folder, and remove the other scratch tables that it made."""
-    path = scratch_path(spark, "result")
-    with scratch_scope(spark):
-        result = job()
-        result.write.parquet(path, compression="zstd")
+    """Write the result of ``job`` to the shared folder, and remove the other scratch tables that it made.
+
+    Its steps hand on written tables, so the shuffle files of each step are released as soon as that step ends.
+    """
+    path, setting = scratch_path(spark, "result"), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            result = job()
+            result.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, setting)
     return read_written(spark, path, result.schema)
 
 

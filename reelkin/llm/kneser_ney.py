@@ -7,12 +7,11 @@ predicted symbol last: its context is a shift away, and its lower order a mask.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import offsets_of, ranges, slices, text_bytes
@@ -34,35 +33,31 @@ _BLOCK_SCALE = 8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` has a row per seen ``gram`` of each ``length``.
+    """``table`` has a row per seen ``context`` of each n-gram ``length``, with the ``shares`` of its next symbols.
 
-    P(symbol | context) = the gram's ``share`` + its context's ``backoff`` * P(symbol | shorter context).
+    P(symbol | context) = the symbol's share + the context's ``backoff`` * P(symbol | shorter context).
     """
 
     table: DataFrame
     order: int
 
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add the base-2 ``log_probability`` to distinct grams of the model's order, by two joins for each length.
+        """Each distinct ``gram`` of the model's order, with its base-2 ``log_probability``.
 
-        Each length is computed once per distinct suffix, from the one below. No join key has more rows than there are
-        symbols.
+        All distinct suffixes are joined to the counts of their contexts, and each length then to the one below. No join
+        key has more rows than there are symbols.
         """
-        wanted = {self.order: materialize(grams.select("gram"))}
-        for length in range(self.order - 1, 0, -1):
-            wanted[length] = wanted[self.order].select(_suffix(length).alias("gram")).distinct()
-        known = grams.sparkSession.range(1).select(F.col("id").alias("gram"), F.lit(1 / ALPHABET).alias("chance"))
-        for length in range(1, self.order + 1):
-            seen = self.table.where(F.col("length") == length)
-            contexts = seen.groupBy(_context().alias("context")).agg(F.max("backoff").alias("backoff"))
-            known = (
-                wanted[length]
-                .join(seen.select("gram", "share"), "gram", "left")
-                .withColumns({"context": _context(), "shorter": _suffix(length - 1)})
-                .join(contexts, "context", "left")
-                .join(known.toDF("shorter", "chance"), "shorter")
-                .selectExpr("gram", "coalesce(share, 0) + coalesce(backoff, 1) * chance AS chance")
-            )
+        suffixes = _at_each_length(grams, self.order).select("length", _suffix("length").alias("gram")).distinct()
+        in_context = suffixes.withColumn("context", _context())
+        counted = in_context.join(self.table.hint("merge"), ["length", "context"], "left")
+        share = F.coalesce(F.try_element_at("shares", _suffix(1)), F.lit(0)).alias("share")
+        terms = materialize(counted.select("length", "gram", share, F.expr("coalesce(backoff, 1) AS backoff")))
+        known = terms.where("length = 1").selectExpr("gram", f"share + backoff / {ALPHABET} AS chance")
+        for length in range(2, self.order + 1):
+            # There are at most 257 squared grams of one or two symbols.
+            shorter = known.toDF("shorter", "chance").hint("broadcast" if length <= 3 else "merge")
+            own = terms.where(F.col("length") == length).withColumn("shorter", _suffix(length - 1))
+            known = own.join(shorter, "shorter").selectExpr("gram", "share + backoff * chance AS chance")
         return known.select("gram", F.log2("chance").alias("log_probability"))
 
 
@@ -82,15 +77,15 @@ def train(trusted: DataFrame, order: int = ORDER) -> LanguageModel:
         yield from _summed(pending)
 
     partial = trusted.select("text").where("text <> ''").mapInArrow(count, "gram long, n long")
-    longest = materialize(partial.groupBy("gram").agg(F.sum("n").alias("n")))
-    counts = materialize(reduce(DataFrame.union, (_counts(longest, length, order) for length in range(1, order + 1))))
+    counts = materialize(_adjusted_counts(partial.groupBy("gram").agg(F.sum("n").alias("n")), order))
     rare = counts.where("n <= 4").groupBy("length", "n").count().collect()
     steps = [discounts({n: grams for at, n, grams in rare if at == length}) for length in range(1, order + 1)]
     discount = F.array(*(F.lit(list(step)) for step in steps))[F.col("length") - 1][F.expr("int(least(n, 3)) - 1")]
-    siblings = Window.partitionBy("length", _context())
-    total = F.sum("n").over(siblings)
-    share, backoff = (F.col("n") - discount) / total, F.sum(discount).over(siblings) / total
-    table = counts.select("length", "gram", share.alias("share"), backoff.alias("backoff"))
+    kept = F.map_from_entries(F.collect_list(F.struct(_suffix(1), F.col("n") - discount)))
+    contexts = counts.groupBy("length", _context().alias("context"))
+    table = contexts.agg(kept.alias("kept"), F.sum(discount).alias("taken"), F.sum("n").alias("total")).selectExpr(
+        "length", "context", "transform_values(kept, (symbol, n) -> n / total) AS shares", "taken / total AS backoff"
+    )
     return LanguageModel(materialize(table), order)
 
 
@@ -149,21 +144,23 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return sums.rename_columns(["gram", "n"]).to_batches()
 
 
-def _counts(longest: DataFrame, length: int, order: int) -> DataFrame:
-    """Below the model's order, a gram counts the different symbols that precede it.
+def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
+    """``n`` for each ``gram`` of each ``length``. Below the order, it counts the different symbols before the gram.
 
     Only the boundary can precede a gram at the start of a text, so such a gram counts its occurrences instead.
     """
-    if length == order:
-        return longest.select(F.lit(length).alias("length"), "gram", "n")
-    extended = longest.groupBy(_suffix(length + 1).alias("gram")).agg(F.sum("n").alias("n"))
-    opens_text = F.lit(length > 1) & (F.shiftright(_suffix(length), _BITS * (length - 1)) == _BOUNDARY)
-    counts = extended.groupBy(_suffix(length).alias("gram")).agg(F.sum(F.when(opens_text, F.col("n")).otherwise(1)))
-    return counts.select(F.lit(length), "*").toDF("length", "gram", "n")
+    extended = _at_each_length(longest, order).groupBy("length", _suffix(f"least(length + 1, {order})").alias("gram"))
+    grams = extended.agg(F.sum("n").alias("n")).withColumn("gram", _suffix("length"))
+    opens_text = f"length > 1 AND shiftright(gram, {_BITS} * (length - 1)) = {_BOUNDARY}"
+    return grams.groupBy("length", "gram").agg(F.expr(f"sum(if(length = {order} OR {opens_text}, n, 1)) AS n"))
 
 
-def _suffix(length: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << _BITS * length) - 1)
+def _at_each_length(grams: DataFrame, order: int) -> DataFrame:
+    return grams.withColumn("length", F.explode(F.lit(list(range(1, order + 1)))))
+
+
+def _suffix(length: int | str) -> Column:
+    return F.expr(f"gram & ~shiftleft(-1L, {_BITS} * {length})")
 
 
 def _context() -> Column:
