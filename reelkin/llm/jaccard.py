@@ -31,6 +31,7 @@ from reelkin.sources.scratch import materialize
 SIMILARITY = 0.8
 
 _PIVOTS_PER_NODE = 2
+_SHINGLES_PER_STRIDE = 128
 _SUFFIX_PARTS = 8
 _SIDE = ("node", "size", "place", "previous")
 
@@ -80,10 +81,13 @@ class SimilarityJoin:
         return roots if bridges.isEmpty() else _roots(bridges.select("node", "other_node").union(roots))
 
     def _pivot_pairs(self) -> DataFrame:
-        """Pair each node with the pivots it meets most. A shingle's pivot is the holder with the fewest rarer ones."""
-        pivots = self.postings.groupBy("shingle").agg(F.expr("min(struct(place, -size, node, size)) AS pivot"))
-        pivots = pivots.selectExpr("shingle", *(f"pivot.{name} AS other_{name}" for name in ("node", "size", "place")))
-        met = join_spread(self.postings, pivots, ["shingle"]).where(F.expr("node <> other_node") & self._may_match())
+        """Pair each node with the pivots it meets most. A shingle's pivot is the holder with the fewest rarer ones.
+
+        Pivots only save work, so a few dozen shingles per node do. Sets of like size choose the same ones.
+        """
+        voting = self.postings.where(f"shingle % shiftleft(1L, int(log2(size DIV {_SHINGLES_PER_STRIDE} + 1))) = 0")
+        pivots = voting.groupBy("shingle").agg(F.expr("min(struct(place, -size, node)).node AS other_node"))
+        met = join_spread(voting.select("shingle", "node"), pivots, ["shingle"]).where("node <> other_node")
         best = top_k(met.groupBy("node", "other_node").count(), ["node"], "count DESC, other_node", _PIVOTS_PER_NODE)
         return _distinct_pairs(best)
 
@@ -102,10 +106,9 @@ class SimilarityJoin:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         threshold, pairs = self.threshold, materialize(pairs)
-        ends = pairs.selectExpr("stack(2, node, other_node) AS node").distinct()
-        sets = materialize(join_spread(self.sets, ends, ["node"], "semi"))
-        one_side = join_spread(pairs, sets, ["node"])
-        both = join_spread(one_side, sets.toDF("other_node", "other_size", "other_shared"), ["other_node"])
+        others = self.sets.toDF("other_node", "other_size", "other_shared")
+        others = join_spread(others, pairs.select("other_node").distinct(), ["other_node"], "semi")
+        both = join_spread(join_tiled(self.sets, pairs, ["node"]), others, ["other_node"])
 
         def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (rows for batch in batches for rows in slices(batch, "shared")):
