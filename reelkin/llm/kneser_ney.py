@@ -14,13 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import offsets_of, ranges, slices, text_bytes
+from reelkin.llm.arrays import offsets_of, owners_of, ranges, slices, text_bytes
 from reelkin.llm.blocks import block_of, write_blocks
 from reelkin.operators.skew import join_spread
 from reelkin.sources.scratch import materialize
 
 ORDER = 5
 ALPHABET = 257
+# An n-gram is an echo if it also ends at one of this many symbols before: a few words, but less than a line.
+ECHO_REACH = 32
 
 _BOUNDARY = 256
 _BITS = 9
@@ -100,8 +102,9 @@ def discounts(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
 
 
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``text``, which must not be null, by its ``perplexity`` per symbol. The other columns are kept.
+    """Replace ``text``, which must not be null, by its ``perplexity`` per symbol and its ``echo_share``.
 
+    The other columns are kept. The echo share is that of the n-grams which only repeat one shortly before them.
     Each block of text asks once for each of its distinct n-grams. Neither the model nor the text is gathered anywhere.
     """
     order, columns, blocks = model.order, docs.drop("text").columns, write_blocks(docs, _BLOCK_SCALE)
@@ -112,17 +115,20 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.table({"receiver": np.full(len(grams), block_of(rows)), "gram": grams})
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        values, bits = replies["log_probability"].to_numpy(), []
+        values, bits, echoes = replies["log_probability"].to_numpy(), [], []
         for part in slices(rows, "text", 2 * _SLICE_BYTES):
             grams, sizes = ngrams(part["text"], order)
-            found = values[pc.index_in(grams, replies["gram"]).to_numpy()]
-            bits.append(-np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.float64) / sizes)
-        return rows.select(columns).append_column("perplexity", pa.array(2 ** np.concatenate(bits)))
+            places = pc.index_in(grams, replies["gram"]).to_numpy()
+            bits.append(-_means(values[places], sizes))
+            echoes.append(_means(_is_echo(owners_of(sizes) * len(values) + places), sizes))
+        scores = {"perplexity": 2 ** np.concatenate(bits), "echo_share": np.concatenate(echoes)}
+        return pa.table({name: rows[name] for name in columns} | scores)
 
     requests = materialize(blocks.send(ask, "receiver long, gram long"))
     answers = model.log_probabilities(requests.select("gram").distinct())
     replies = join_spread(requests, answers.selectExpr("gram", "float(log_probability)"), ["gram"])
-    return blocks.receive(replies, score, blocks.rows.selectExpr(*columns, "double(NULL) AS perplexity").schema)
+    scored = blocks.rows.selectExpr(*columns, "double(NULL) AS perplexity", "double(NULL) AS echo_share")
+    return blocks.receive(replies, score, scored.schema)
 
 
 def ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +143,17 @@ def ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, n
     return np.append(grams, _BOUNDARY)[ranges(bounds[:-1] + order * np.arange(len(sizes)) + 1, sizes)], sizes
 
 
+def _is_echo(keys: np.ndarray) -> np.ndarray:
+    is_echo = np.zeros(len(keys), bool)
+    for lag in range(1, ECHO_REACH + 1):
+        is_echo[lag:] |= keys[lag:] == keys[:-lag]
+    return is_echo
+
+
+def _means(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, offsets_of(sizes)[:-1], dtype=np.float64) / sizes
+
+
 def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     if not counts:
         return []

@@ -11,6 +11,7 @@ from reelkin.operators.skew import join_spread
 QUANTILE = 0.75
 TOLERANCE = 1.25
 SPARE_BITS = 256
+MAX_ECHO_SHARE = 0.5
 
 # Quantiles are read from a histogram over all documents, with this many steps to each doubling of perplexity.
 _STEPS_PER_BIT = 1024
@@ -29,26 +30,30 @@ def classify(
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
     spare_bits: float = SPARE_BITS,
+    max_echo_share: float = MAX_ECHO_SHARE,
 ) -> DataFrame:
-    """Per row: ``identity``, ``doc_id``, ``lang``, ``perplexity``, ``language_cutoff``, ``cutoff`` and ``keep``.
+    """Per row: ``identity``, ``doc_id``, ``lang``, ``perplexity``, ``echo_share``, both cutoffs and ``keep``.
 
-    The model is trained on every ``text`` of ``trusted``. A language's cutoff is ``tolerance`` times the ``quantile``
-    of the perplexities of all its documents, so a clean corpus loses nothing. A document's own cutoff grants it
-    ``spare_bits`` of surprise beyond that, since one unusual name or number would otherwise sink a short text. With a
-    tolerance of 1 and no spare bits, a fixed share of each language is kept.
+    The model is trained on every ``text`` of ``trusted``. ``language_cutoff`` is ``tolerance`` times the ``quantile``
+    of the perplexities of all a language's documents, so a clean corpus loses nothing. A document's own ``cutoff``
+    grants it ``spare_bits`` of surprise beyond that, since one unusual name or number would otherwise sink a short
+    text. With a tolerance of 1 and no spare bits, a fixed share of each language passes.
+
+    A likely word said over and over surprises no n-gram model. So a low perplexity counts only if at most
+    ``max_echo_share`` of the text's n-grams repeat one shortly before them; with 1, perplexity alone decides.
 
     Null and empty texts have no perplexity, count in no quantile and are not kept. A null language is a language of
     its own. Ties at the cutoff are kept, and repeated rows each count and get the same verdict. Without trusted text
-    all documents that have text are kept, and an empty table gives an empty result.
+    all texts are equally likely and pass the cutoff, and an empty table gives an empty result.
     """
     rows = texts(docs, identity(), F.struct("lang").alias("language"), F.octet_length(text_of()).alias("n_bytes"))
     scored = keep_result(docs.sparkSession, lambda: perplexities(rows, train(trusted, order)))
     scored = scored.withColumn("perplexity", F.expr("if(n_bytes > 0, perplexity, NULL)"))
     cutoffs = language_quantiles(scored, quantile).select("language", F.col("perplexity") * tolerance)
     return join_spread(scored, cutoffs.toDF("language", "language_cutoff"), ["language"], "left").selectExpr(
-        *("identity", "doc_id", "language.lang", "perplexity", "language_cutoff"),
+        *("identity", "doc_id", "language.lang", "perplexity", "echo_share", "language_cutoff"),
         f"language_cutoff * pow(2, double({spare_bits:f}) / (n_bytes + 1)) AS cutoff",
-        "coalesce(perplexity <= cutoff, false) AS keep",
+        f"coalesce(perplexity <= cutoff AND echo_share <= double({max_echo_share:f}), false) AS keep",
     )
 
 

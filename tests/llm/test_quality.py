@@ -20,6 +20,10 @@ def grams_of(text, order):
     return [tuple(symbols[at : at + order]) for at in range(len(symbols) - order + 1)]
 
 
+def echo_share(grams):
+    return sum(gram in grams[max(at - kneser_ney.ECHO_REACH, 0) : at] for at, gram in enumerate(grams)) / len(grams)
+
+
 def textbook_model(texts, order):
     """The chance of an n-gram's last symbol, from dictionaries of counts."""
     raw = {n: Counter(gram[-n:] for text in texts for gram in grams_of(text, order)) for n in range(1, order + 1)}
@@ -56,11 +60,12 @@ def test_perplexities_equal_the_textbook_model(table, tiny_blocks, order):
     texts = [*(prose(rng, 150) for _ in range(60)), *trusted, "", "\0unseen ÿ", "é🎬" * 5000]
     chance = textbook_model(trusted, order)
     model = kneser_ney.train(table("text string", list(zip([*trusted, None, ""]))), order)
-    found = dict(rows_of(kneser_ney.perplexities(table("doc_id long, text string", list(enumerate(texts))), model)))
+    scored = kneser_ney.perplexities(table("doc_id long, text string", list(enumerate(texts))), model)
+    found = {doc_id: scores for doc_id, *scores in rows_of(scored)}
     for doc_id, text in enumerate(texts):
         grams = Counter(grams_of(text, order))
         bits = -sum(count * math.log2(chance(gram)) for gram, count in grams.items()) / grams.total()
-        assert found[doc_id] == pytest.approx(2**bits, rel=1e-5)
+        assert found[doc_id] == pytest.approx([2**bits, echo_share(grams_of(text, order))], rel=1e-5)
 
 
 def test_the_chances_after_any_context_add_up_to_one(spark, table):
@@ -82,6 +87,15 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_verdict(documents):
     assert_rows(found, rows_of(documents(kept)))
 
 
+def test_a_likely_word_said_over_and_over_is_rejected(documents):
+    rng = random.Random(3)
+    clean = [(n, prose(rng, 80)) for n in range(20)]
+    # The stutter is made up for the test. A refrain repeats whole lines, and is ordinary text.
+    refrain, stutter = (20, f"{prose(rng, 12)}\n" * 6), (21, f"{prose(rng, 5)}\n{'the ' * 40}\n{'sen ' * 40}")
+    found = quality.classify(documents([*clean, refrain, stutter]), documents(clean))
+    assert_rows(found.where("NOT keep").selectExpr("doc_id", "perplexity <= cutoff"), [(21, True)])
+
+
 def test_quantiles_cover_all_rows_of_each_language(table):
     rows = [("a", float(n)) for n in range(1, 101)] + [("b", 7.0)] * 3 + [("b", None)] * 9
     found = dict(rows_of(quality.language_quantiles(table("language string, perplexity double", rows), 0.9)))
@@ -106,4 +120,4 @@ def test_held_out_labels(spark, medium_dir):
     verdicts = quality.classify(docs, quality.trusted_documents(docs, labels.where("doc_id % 2 = 0")))
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(rows_of(held_out.groupBy("quality").agg(F.expr("avg(int(keep))"))))
-    assert kept[1] == 1 and kept[0] <= 0.2
+    assert kept[1] == 1 and kept[0] <= 0.03
