@@ -7,19 +7,17 @@ supplies the zero scores.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import row_number, top_k
-from reelkin.operators.signatures import DOT_OF_WEIGHTS, SIGNATURE, buckets_of, grow_bucket, in_empty_bucket
+from reelkin.operators.signatures import DOT_OF_WEIGHTS, SIGNATURE, buckets_of, useful_stems
 from reelkin.operators.skew import fan_out, join_spread, settle
-from reelkin.settings import ROWS_PER_TASK
 from reelkin.sources.scratch import materialize
 
-# The subsets of a longer signature are never listed in one go.
-_MAX_LISTED_TOKENS = 16
+# A bucket needs an asker and a member, and is still of no use if all its askers strike out the title of all its members.
+_HAS_A_MATCH = "count(asker) BETWEEN 1 AND count(*) - 1 AND (count(title) < count(*) OR min(title) < max(title))"
 
 
 @dataclass(frozen=True)
@@ -66,21 +64,30 @@ def leading(members: DataFrame, group: list[str], search: Search, has_hot_title:
 def search_buckets(askers: DataFrame, members: DataFrame, search: Search, has_hot_title: bool) -> DataFrame:
     """For each asker, its ``key`` and the best ``entries`` among ``members``, scored by their ``common`` terms."""
     askers = askers.selectExpr("key", "excluded", "common", SIGNATURE)
-    distinct = askers.select("signature", "common").dropDuplicates(["signature"])
-    signatures = materialize(distinct.withColumn("asker", F.monotonically_increasing_id()))
-    leaders = _bucket_leaders(members, search, has_hot_title)
-    probes = _probes(fan_out(signatures.drop("signature"), "asker"), leaders)
-    shortlists = _shortlists(probes, leaders, search).join(signatures.drop("common"), "asker")
+    signatures = _asking_signatures(askers)
+    both = members.select("common", "title", "key").unionByName(signatures.drop("signature"), allowMissingColumns=True)
+    stems = useful_stems(both, _HAS_A_MATCH)
+    leaders = _bucket_leaders(stems.where("asker IS NULL").drop("asker"), search, has_hot_title)
+    probes = buckets_of(fan_out(stems.where("asker IS NOT NULL").drop("title", "key"), "asker"))
+    shortlists = _shortlists(probes, leaders, search).join(signatures.select("asker", "signature"), "asker")
     return join_spread(askers.drop("common"), shortlists, ["signature"]).selectExpr(
         "key", "filter(entries, entry -> NOT array_contains(excluded, entry.neighbor_title)) AS entries"
     )
 
 
-def _bucket_leaders(members: DataFrame, search: Search, has_hot_title: bool) -> DataFrame:
-    """Per bucket and ``kind`` of weights, the ``leaders``, and whether they are ``enough`` to fill any list."""
-    seated = buckets_of(fan_out(members.select("common", "title", "key"), "key")).withColumn(
-        "kind", F.xxhash64("weights")
+def _asking_signatures(askers: DataFrame) -> DataFrame:
+    """Each signature once, numbered as ``asker``, with a ``title`` that all who have it strike out, or else null."""
+    struck = askers.selectExpr("signature", "common", "try_element_at(excluded, 1) AS title")
+    distinct = struck.groupBy("signature").agg(
+        F.first("common").alias("common"),
+        F.expr("if(count(title) = count(*) AND min(title) = max(title), min(title), NULL) AS title"),
     )
+    return materialize(distinct.withColumn("asker", F.monotonically_increasing_id()))
+
+
+def _bucket_leaders(stems: DataFrame, search: Search, has_hot_title: bool) -> DataFrame:
+    """Per bucket and ``kind`` of weights, the ``leaders``, and whether they are ``enough`` to fill any list."""
+    seated = buckets_of(fan_out(stems, "key")).withColumn("kind", F.xxhash64("weights"))
     leaders = (
         leading(seated, ["bucket", "kind"], search, has_hot_title)
         .groupBy("bucket", "kind")
@@ -93,32 +100,6 @@ def _bucket_leaders(members: DataFrame, search: Search, has_hot_title: bool) ->
     return materialize(leaders.withColumn("kind", F.monotonically_increasing_id()))
 
 
-def _probes(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The buckets of the askers' signatures, which can be much longer than an item's.
-
-    While there are too many subsets to list outright, they grow a token at a time, and only as long as some item
-    has them. No item has more than a few common tokens, so that ends after a few steps.
-    """
-    budget = 4 * ROWS_PER_TASK.get(signatures.sparkSession)
-    frontier, found, occupied = in_empty_bucket(signatures), [], None
-    while True:
-        rows, longest, subsets = frontier.selectExpr(
-            "count(*)", "max(size(common))", "sum(pow(2, size(common)))"
-        ).first()
-        if not rows or (longest <= _MAX_LISTED_TOKENS and subsets <= budget + (8 if found else 128) * rows):
-            return reduce(DataFrame.unionByName, found, buckets_of(frontier))
-        if occupied is None:
-            occupied = materialize(leaders.select("bucket"))
-        found.append(frontier.drop("common"))
-        grown = frontier.selectExpr("*", "posexplode(common) AS (pos, term)").selectExpr(
-            "asker",
-            f"{grow_bucket('bucket', 'term.token')} AS bucket",
-            "array_append(weights, term.weight) AS weights",
-            "slice(common, pos + 2, size(common)) AS common",
-        )
-        frontier = materialize(join_spread(grown, occupied, ["bucket"], "left_semi"))
-
-
 def _shortlists(probes: DataFrame, leaders: DataFrame, search: Search) -> DataFrame:
     """Per ``asker``, the number of a signature, its best ``entries``: just enough for any item that has it."""
     offers = join_spread(probes, leaders.drop("leaders"), ["bucket"]).selectExpr(

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.bags import postings
 from reelkin.operators.blocks import shifts_in_blocks
-from reelkin.operators.signatures import SIGNATURE, CommonTokens, buckets_of, count_vectors, rare_token_seats
+from reelkin.operators.signatures import (
+    SIGNATURE,
+    CommonTokens,
+    buckets_of,
+    count_vectors,
+    rare_token_seats,
+    useful_stems,
+)
 from reelkin.operators.skew import fan_out, join_spread
 from reelkin.sources.scratch import materialize
 
@@ -39,7 +46,7 @@ def _counts_by_common_tokens(items: DataFrame) -> DataFrame:
     scoped = items.select("signature", "common").unionByName(namesakes.drop("key"), allowMissingColumns=True)
     signatures = scoped.groupBy("title", "signature").agg(F.first("common").alias("common"), F.count("*").alias("n"))
     kinds = (
-        buckets_of(fan_out(signatures, "signature"))
+        buckets_of(fan_out(useful_stems(signatures, "sum(if(title IS NULL, n, 0)) > 1"), "signature"))
         .groupBy("title", "bucket", F.col("weights").cast("array<int>").alias("counts"))
         .agg(F.sum("n").alias("n"))
         .groupBy("title", "bucket")

@@ -8,26 +8,33 @@ Joining items on their tokens is quadratic, because a genre is shared by a large
   signatures alone. Each subset of a signature names a *bucket*; any two items meet in the bucket of exactly the
   common tokens they share, and all members of a bucket with equal weights are interchangeable there.
 
-Top-k lists, threshold joins and score histograms can then be worked out per bucket instead of per pair. An item
-with n common tokens is in 2^n buckets, whatever the size of the catalog; the token recipes keep n small. Where the
+Top-k lists, threshold joins and score histograms can then be worked out per bucket instead of per pair. The larger the
+catalog, the more of an item's tokens are common, and n of them have 2^n subsets. So buckets grow a token at a time, and
+only while they hold a pair: an item is in about as many buckets as it has token sets in common with others. Where the
 line between rare and common is drawn changes the cost, never the result.
 
 A *vector* is a row with ``terms``, a list of ``token`` (a 64-bit hash) and ``weight``, sorted by token.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.blocks import seats
-from reelkin.operators.skew import join_spread
-from reelkin.settings import BLOCK_SIZE, INLINE_TOKENS
+from reelkin.operators.skew import join_spread, settle
+from reelkin.settings import BLOCK_SIZE, INLINE_TOKENS, ROWS_PER_TASK
 from reelkin.sources.scratch import materialize
 
 SIGNATURE = "concat(string(common.token), xxhash64(common.weight)) AS signature"
 DOT_OF_WEIGHTS = "aggregate(zip_with(weights, neighbor_weights, (a, b) -> a * b), 0D, (total, part) -> total + part)"
 
+# The subsets of a longer signature are never listed in one go.
+_MAX_LISTED_TOKENS = 16
+# Listing this many subsets per row costs less than growing them: before the first level, and after it.
+_LISTED_PER_SIGNATURE, _LISTED_PER_STEM = 128, 8
+
 
 def count_vectors(bags: DataFrame) -> DataFrame:
     """Replace the ``tokens`` of bags by ``terms`` that weigh each token by its count."""
@@ -88,22 +95,43 @@ def rare_token_seats(items: DataFrame, asks: bool = True, offered: bool = True,
     return seats(items, "explode(rare.token)", asks, offered, n_excluded)
 
 
-def grow_bucket(bucket: str, token: str) -> str:
-    """SQL for the name of a bucket with one more token."""
-    return f"concat({bucket}, unhex(hex({token})))"
+def useful_stems(signatures: DataFrame, is_useful: str) -> DataFrame:
+    """Grow the buckets of each row a token at a time, until so few are left that :func:`buckets_of` can list them.
+
+    A *stem* is a row in one ``bucket``, with its ``weights`` there and the ``common`` terms that may still be added.
+    ``is_useful`` is an SQL aggregate over the rows of a bucket. A bucket that fails it is dropped with all that would
+    grow from it, so a condition that fails for some rows must fail for every part of them.
+    """
+    frontier = settle(signatures).selectExpr("*", "X'' AS bucket", "CAST(array() AS array<double>) AS weights")
+    finished = []
+    while not _can_be_listed(frontier, _LISTED_PER_STEM if finished else _LISTED_PER_SIGNATURE):
+        finished.append(frontier.withColumn("common", F.slice("common", 1, 0)))
+        grown = frontier.selectExpr("*", "posexplode(common) AS (pos, term)").selectExpr(
+            "* EXCEPT (bucket, weights, common, pos, term)",
+            f"{_grow_bucket('bucket', 'term.token')} AS bucket",
+            "array_append(weights, term.weight) AS weights",
+            "slice(common, pos + 2, size(common)) AS common",
+        )
+        useful = grown.groupBy("bucket").agg(F.expr(is_useful).alias("useful")).where("useful").select("bucket")
+        frontier = materialize(join_spread(grown, useful, ["bucket"], "left_semi"))
+    return reduce(DataFrame.unionByName, finished, frontier)
+
+
+def buckets_of(stems: DataFrame) -> DataFrame:
+    """Extend each of :func:`useful_stems` by every subset of its ``common``, giving the ``bucket`` and ``weights``."""
+    grown = f"struct({_grow_bucket('s.bucket', 't.token')} AS bucket, array_append(s.weights, t.weight) AS weights)"
+    subsets = (
+        f"aggregate(common, array(struct(bucket, weights)), (so_far, t) -> so_far || transform(so_far, s -> {grown}))"
+    )
+    return stems.selectExpr("* EXCEPT (common, bucket, weights)", f"inline({subsets})")
 
 
-def in_empty_bucket(signatures: DataFrame) -> DataFrame:
-    """Start each signature in the bucket of no tokens, which holds every item."""
-    return signatures.selectExpr("*", "X'' AS bucket", "CAST(array() AS array<double>) AS weights")
+def _can_be_listed(stems: DataFrame, per_row: int) -> bool:
+    rows, longest, subsets = stems.selectExpr("count(*)", "max(size(common))", "sum(pow(2, size(common)))").first()
+    budget = 4 * ROWS_PER_TASK.get(stems.sparkSession) + per_row * rows
+    return not rows or (longest <= _MAX_LISTED_TOKENS and subsets <= budget)
 
 
-def buckets_of(signatures: DataFrame) -> DataFrame:
-    """One row per subset of ``common``, with its ``bucket`` and ``weights``. Rows that have a bucket extend it."""
-    if "bucket" not in signatures.columns:
-        signatures = in_empty_bucket(signatures)
-    grown = f"struct({grow_bucket('s.bucket', 't.token')} AS bucket, array_append(s.weights, t.weight) AS weights)"
-    subsets = (
-        f"aggregate(common, array(struct(bucket, weights)), (so_far, t) -> so_far || transform(so_far, s -> {grown}))"
-    )
-    return signatures.selectExpr("* EXCEPT (common, bucket, weights)", f"inline({subsets})")
+def _grow_bucket(bucket: str, token: str) -> str:
+    """SQL for the name of a bucket with one more token."""
+    return f"concat({bucket}, unhex(hex({token})))"

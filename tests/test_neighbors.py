@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from reelkin.operators.plots import plot_neighbors
 from reelkin.operators.profiles import recommend_by_profile
 from reelkin.operators.recommend import recommend_for_basket
 from reelkin.operators.score_counts import pair_counts, score_histogram
+from reelkin.operators.signatures import buckets_of, count_vectors, useful_stems
 from reelkin.plans import neighbors as queries
 from reelkin.plans.inputs import film_bags, seed_baskets
 from reelkin.sources.scratch import materialize
@@ -83,6 +85,31 @@ def test_strong_pairs_and_histogram(table, any_plan):
     assert_rows(score_histogram(table(BAGS, bags)), Counter(pair[-1] for pair in pairs).items())
 
 
+def long_bags():
+    """Bags of twenty tokens, each of which has several holders: a million subsets per bag, but few shared ones."""
+    rng = random.Random(9)
+    bags = [(key, f"t{key % 45}", [f"w{n}" for n in rng.choices(range(300), k=20)]) for key in range(60)]
+    return [*bags, (60, "t0", bags[0][2][:4]), (61, "other", bags[0][2][:4]), (62, "bare", [])]
+
+
+def test_buckets_grow_only_while_they_hold_a_pair(table, configure):
+    configure({settings.ROWS_PER_TASK.key: 5000})
+    signatures = count_vectors(table(BAGS, long_bags())).selectExpr("key", "terms AS common")
+    seated = rows_of(buckets_of(useful_stems(signatures, "count(*) > 1")).selectExpr("hex(bucket)", "key"))
+    overlaps = [sorted(set(a[2]) & set(b[2])) for a, b in combinations(long_bags(), 2)]
+    shared = {subset for tokens in overlaps for size in range(len(tokens) + 1) for subset in combinations(tokens, size)}
+    assert sum(n > 1 for n in Counter(bucket for bucket, _ in seated).values()) == len(shared)
+    assert len(seated) < sum(2 ** len(set(tokens)) for *_, tokens in long_bags()) / 1000
+
+
+def test_long_signatures_give_exact_lists_pairs_and_histograms(table, configure):
+    configure({settings.BLOCK_SIZE.key: 2, settings.ROWS_PER_TASK.key: 5000})
+    bags, pairs = long_bags(), scored_pairs(long_bags())
+    assert_rows(neighbors.all_neighbors(table(BAGS, bags), 3), neighbor_lists(bags, bags, 3))
+    assert_rows(strong_pairs(table(BAGS, bags), 4), [pair for pair in pairs if pair[-1] >= 4])
+    assert_rows(score_histogram(table(BAGS, bags)), Counter(pair[-1] for pair in pairs).items())
+
+
 def test_overlapping_pairs(table, any_plan):
     bags = random_bags(6)
     sets = [(key, set(tokens)) for key, _, tokens in bags if tokens]
