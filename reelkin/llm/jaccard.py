@@ -56,6 +56,19 @@ class SimilarityJoin:
         """
         return self._verify(self._candidates(self.postings, self.postings, F.expr("node < other_node")))
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``identity``, ``doc_id`` and ``n_links``, the number of other rows at or above the threshold.
+
+        Copies count by the size of their class and are never paired. A text without words has no links.
+        """
+        members = materialize(self.documents.where("node IS NOT NULL").select("identity", "doc_id", "node"))
+        classes = materialize(members.groupBy("node").agg(F.count("*").alias("copies")))
+        ends = materialize(self.links()).selectExpr("stack(2, node, other_node, other_node, node) AS (own, node)")
+        partners = join_spread(ends, classes, ["node"]).selectExpr("own AS node", "copies")
+        totals = partners.union(classes.selectExpr("node", "copies - 1")).groupBy("node").agg(F.sum("copies"))
+        linked = join_spread(members, totals.toDF("node", "n_links"), ["node"]).select("identity", "doc_id", "n_links")
+        return linked.union(self.documents.where("node IS NULL").selectExpr("identity", "doc_id", "0L"))
+
     def components(self) -> DataFrame:
         """Per linked ``node``, a ``root`` that it shares with exactly the nodes that chains of links reach.
 

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing every pair of shingle sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -76,6 +77,12 @@ def test_every_link_is_listed_once(documents):
     assert len(links) == len({frozenset(link[:2]) for link in links})
 
 
+def test_links_are_counted_per_document(documents):
+    ends = Counter(doc_id for pair in all_links(corpus(4), 0.8) for doc_id in pair)
+    found = jaccard.prepare_join(documents(corpus(4))).link_counts()
+    assert_rows(found.drop("identity"), [(doc_id, ends[doc_id]) for doc_id, _ in corpus(4)])
+
+
 def test_a_large_group_of_near_copies_takes_few_verifications(documents, monkeypatch):
     rng, verified, verify = random.Random(2), [], jaccard.SimilarityJoin._verify
 
