@@ -45,7 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    with build_session("tests", "local[4]", local) as session:
+    # As on a cluster, a task that fails is tried again.
+    with build_session("tests", "local[4,2]", local) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
