@@ -1,6 +1,7 @@
 """Small tables of documents, and limits under which they are split like a large corpus."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from reelkin.llm.blocks import BLOCK_BYTES
 from reelkin.llm.repeats import HOT_ANCHOR
 from tests.conftest import STRAINED
+from tests.llm.failures import fail_first_attempts
 from tests.llm.samples import CLASHING_COLUMNS
 
 
@@ -31,3 +33,11 @@ def tiny_blocks(configure: Callable[[dict], None]) -> None:
 def any_blocks(request: pytest.FixtureRequest) -> None:
     if request.param != "default":
         request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lose_tasks(monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> Iterator[Callable[[], None]]:
+    """Once called, tasks fail on their first attempt. The test passes only if some did."""
+    evidence = tmp_path / "a-task-was-lost"
+    yield lambda: fail_first_attempts(monkeypatch, evidence)
+    assert evidence.exists()

@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 CLASHING_COLUMNS = [
     f"'extra' AS {name}"
@@ -33,6 +35,14 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
 
 
+def write_corpus(folder: Path, table: Callable, docs: DataFrame, items: list[tuple]) -> None:
+    """Store documents and benchmark items, with labels that trust the ids 0 to 9."""
+    docs.write.parquet(str(folder / "documents.parquet"))
+    table("item_id long, text string", items).write.parquet(str(folder / "benchmark.parquet"))
+    labels = table("doc_id long, quality int, toxic int", [(n, 1, 0) for n in range(10)])
+    labels.write.parquet(str(folder / "labels.parquet"))
+
+
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a corpus table, read without Spark."""
     rows = pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns))

@@ -8,14 +8,7 @@ from reelkin.llm.queries import RANKS_FILE
 from reelkin.llm.vocabulary import tokenizer_file
 from reelkin.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.samples import edited, prose
-
-
-def write_corpus(folder, table, docs, items):
-    docs.write.parquet(str(folder / "documents.parquet"))
-    table("item_id long, text string", items).write.parquet(str(folder / "benchmark.parquet"))
-    labels = table("doc_id long, quality int, toxic int", [(n, 1, 0) for n in range(10)])
-    labels.write.parquet(str(folder / "labels.parquet"))
+from tests.llm.samples import edited, prose, write_corpus
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, documents, table, tmp_path):
