@@ -16,7 +16,7 @@ from reelkin.operators.signatures import DOT_OF_WEIGHTS, SIGNATURE, buckets_of,
 from reelkin.operators.skew import fan_out, join_spread, settle
 from reelkin.sources.scratch import materialize
 
-# A bucket needs an asker and a member, and is still of no use if all its askers strike out the title of all its members.
+# A bucket needs an asker and a member, and is of no use if all its askers strike out the title of all its members.
 _HAS_A_MATCH = "count(asker) BETWEEN 1 AND count(*) - 1 AND (count(title) < count(*) OR min(title) < max(title))"
 
 
