@@ -1,4 +1,4 @@
-"""A quality filter: documents that surprise a model of trusted text far more than others of their language go."""
+"""A quality filter: documents that surprise a model of trusted text far more than good ones of their language go."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,20 +7,21 @@ from reelkin.llm.blocks import keep_result
 from reelkin.llm.documents import identity, text_of, texts, without
 from reelkin.llm.kneser_ney import ORDER, perplexities, train
 from reelkin.operators.skew import join_spread
+from reelkin.sources.scratch import materialize
 
 QUANTILE = 0.75
 TOLERANCE = 1.25
 SPARE_BITS = 256
 MAX_ECHO_SHARE = 0.5
 
-# Quantiles are read from a histogram over all documents, with this many steps to each doubling of perplexity.
+# Quantiles are read from a histogram over all texts, with this many steps to each doubling of perplexity.
 _STEPS_PER_BIT = 1024
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of documents whose every label says ``quality`` 1, and none ``toxic`` 1."""
+    """``doc_id``, ``text`` and ``lang`` of documents whose every label says ``quality`` 1, and none ``toxic`` 1."""
     verdicts = labels.groupBy("doc_id").agg(F.expr("every(quality <=> 1 AND NOT toxic <=> 1) AS trusted"))
-    return join_spread(texts(docs), verdicts.where("trusted").select("doc_id"), ["doc_id"], "semi")
+    return join_spread(texts(docs, "lang"), verdicts.where("trusted").select("doc_id"), ["doc_id"], "semi")
 
 
 def classify(
@@ -35,21 +36,22 @@ def classify(
     """Per row: ``identity``, ``doc_id``, ``lang``, ``perplexity``, ``echo_share``, both cutoffs and ``keep``.
 
     The model is trained on every ``text`` of ``trusted``. ``language_cutoff`` is ``tolerance`` times the ``quantile``
-    of the perplexities of all a language's documents, so a clean corpus loses nothing. A document's own ``cutoff``
+    of the held-out perplexities of all distinct trusted texts of a ``lang``, so no amount of junk or copies in ``docs``
+    moves it. A language without trusted text is measured by its own :func:`typical_texts`. A document's own ``cutoff``
     grants it ``spare_bits`` of surprise beyond that, since one unusual name or number would otherwise sink a short
-    text. With a tolerance of 1 and no spare bits, a fixed share of each language passes.
+    text.
 
     A likely word said over and over surprises no n-gram model. So a low perplexity counts only if at most
     ``max_echo_share`` of the text's n-grams repeat one shortly before them; with 1, perplexity alone decides.
 
     Null and empty texts have no perplexity, count in no quantile and are not kept. A null language is a language of
-    its own. Ties at the cutoff are kept, and repeated rows each count and get the same verdict. Without trusted text
+    its own. Ties at the cutoff are kept, and repeated rows count once and get the same verdict. Without trusted text
     all texts are equally likely and pass the cutoff, and an empty table gives an empty result.
     """
-    rows = texts(docs, identity(), F.struct("lang").alias("language"), F.octet_length(text_of()).alias("n_bytes"))
-    scored = keep_result(docs.sparkSession, lambda: perplexities(rows, train(trusted, order)))
-    scored = scored.withColumn("perplexity", F.expr("if(n_bytes > 0, perplexity, NULL)"))
-    cutoffs = language_quantiles(scored, quantile).select("language", F.col("perplexity") * tolerance)
+    held_out, scored = held_out_scores(trusted, order), _scores(docs, trusted, order)
+    unvouched = join_spread(scored, held_out.select("language").distinct(), ["language"], "anti")
+    clean = held_out.unionByName(typical_texts(unvouched, tolerance, max_echo_share))
+    cutoffs = language_quantiles(clean, quantile).select("language", F.col("perplexity") * tolerance)
     return join_spread(scored, cutoffs.toDF("language", "language_cutoff"), ["language"], "left").selectExpr(
         *("identity", "doc_id", "language.lang", "perplexity", "echo_share", "language_cutoff"),
         f"language_cutoff * pow(2, double({spare_bits:f}) / (n_bytes + 1)) AS cutoff",
@@ -57,6 +59,26 @@ def classify(
     )
 
 
+def held_out_scores(trusted: DataFrame, order: int = ORDER) -> DataFrame:
+    """``language``, ``n_bytes`` and ``perplexity`` of every distinct trusted text, under a model that never saw it.
+
+    Each half of the texts is scored by a model of the other half. Copies of a text fall into the same half.
+    """
+    is_even = F.xxhash64(text_of()) % 2 == 0
+    even, odd = trusted.where(is_even), trusted.where(~is_even)
+    return _distinct_texts(_scores(even, odd, order).unionByName(_scores(odd, even, order)))
+
+
+def typical_texts(scored: DataFrame, tolerance: float, max_echo_share: float) -> DataFrame:
+    """The distinct texts that do not stutter and are within ``tolerance`` times their language's median perplexity.
+
+    They stand in for trusted texts as long as junk is under half of the distinct texts.
+    """
+    distinct = _distinct_texts(scored.where(F.col("echo_share") <= max_echo_share))
+    ranked = join_spread(distinct, language_quantiles(distinct, 0.5).toDF("language", "median"), ["language"])
+    return ranked.where(F.col("perplexity") <= F.col("median") * tolerance).drop("median")
+
+
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Per ``language``, the ``perplexity`` that this share of documents does not exceed, rounded up by under 0.1%."""
     step = f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY floor(log2(perplexity) * {_STEPS_PER_BIT}) + 1)"
@@ -66,3 +88,14 @@ def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options: float) -> DataFrame:
     """The rows that :func:`classify` keeps, with all their columns. Rows that share id and text go together."""
     return without(docs, classify(docs, trusted, **options).where("NOT keep"))
+
+
+def _scores(docs: DataFrame, trusted: DataFrame, order: int) -> DataFrame:
+    rows = texts(docs, identity(), F.struct("lang").alias("language"), F.octet_length(text_of()).alias("n_bytes"))
+    scored = keep_result(docs.sparkSession, lambda: perplexities(rows, train(trusted, order)))
+    return scored.withColumn("perplexity", F.expr("if(n_bytes > 0, perplexity, NULL)"))
+
+
+def _distinct_texts(scored: DataFrame) -> DataFrame:
+    copies = scored.where("n_bytes > 0").groupBy("language", "n_bytes", "identity.text_hash")
+    return materialize(copies.agg(F.min("perplexity").alias("perplexity")).drop("text_hash"))

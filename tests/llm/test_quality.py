@@ -96,6 +96,24 @@ def test_a_likely_word_said_over_and_over_is_rejected(documents):
     assert_rows(found.where("NOT keep").selectExpr("doc_id", "perplexity <= cutoff"), [(21, True)])
 
 
+@pytest.mark.parametrize("junk_texts", [1, 20], ids=["copies", "source"])
+def test_junk_in_a_third_of_the_rows_does_not_lift_the_cutoff(documents, junk_texts):
+    rng = random.Random(4)
+    # The shouted and half-shouted texts are junk made up for the test. Language xx has no trusted text.
+    clean, shouted = [prose(rng, 80) for _ in range(39)], [prose(rng, 80).upper() for _ in range(junk_texts)]
+    texts = [*clean, f"{prose(rng, 60)} {prose(rng, 20).upper()}", *shouted * (20 // junk_texts)]
+    docs = documents([(n, text, lang) for lang in ("en", "xx") for n, text in enumerate(texts)])
+    found = quality.classify(docs, docs.where("doc_id < 20 AND lang = 'en'"), order=3)
+    assert_rows(found.where("keep").select("doc_id", "lang"), [(n, lang) for lang in ("en", "xx") for n in range(39)])
+
+
+def test_each_distinct_trusted_text_is_scored_once_by_a_model_without_it(documents):
+    # No two texts share a letter, so only a model that saw a text can predict it.
+    trusted = documents(list(enumerate([letter * 50 for letter in "abcdefgh" + "a" * 20] + ["", None])))
+    scores = rows_of(quality.held_out_scores(trusted, order=2).select("perplexity"))
+    assert len(scores) == 8 and min(scores)[0] > 200
+
+
 def test_quantiles_cover_all_rows_of_each_language(table):
     rows = [("a", float(n)) for n in range(1, 101)] + [("b", 7.0)] * 3 + [("b", None)] * 9
     found = dict(rows_of(quality.language_quantiles(table("language string, perplexity double", rows), 0.9)))
