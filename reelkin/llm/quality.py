@@ -16,6 +16,10 @@ MAX_ECHO_SHARE = 0.5
 
 # Quantiles are read from a histogram over all texts, with this many steps to each doubling of perplexity.
 _STEPS_PER_BIT = 1024
+# Spare bits are measured per doubling of length, on at least this many held-out texts, and let this share of them pass.
+_LENGTH_CLASS = "int(log2(n_bytes + 1.5))"
+_LENGTH_CLASSES = 32
+_LEAST_TEXTS, _SPARED_SHARE = 20, 0.99
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -38,8 +42,9 @@ def classify(
     The model is trained on every ``text`` of ``trusted``. ``language_cutoff`` is ``tolerance`` times the ``quantile``
     of the held-out perplexities of all distinct trusted texts of a ``lang``, so no amount of junk or copies in ``docs``
     moves it. A language without trusted text is measured by its own :func:`typical_texts`. A document's own ``cutoff``
-    grants it ``spare_bits`` of surprise beyond that, since one unusual name or number would otherwise sink a short
-    text.
+    grants it as much surprise beyond that as held-out texts of its length need, since one unusual name or number would
+    otherwise sink a short text. That is at most ``spare_bits``, and all of them where a length or language has too
+    little trusted text to tell.
 
     A likely word said over and over surprises no n-gram model. So a low perplexity counts only if at most
     ``max_echo_share`` of the text's n-grams repeat one shortly before them; with 1, perplexity alone decides.
@@ -50,11 +55,19 @@ def classify(
     """
     held_out, scored = held_out_scores(trusted, order), _scores(docs, trusted, order)
     unvouched = join_spread(scored, held_out.select("language").distinct(), ["language"], "anti")
-    clean = held_out.unionByName(typical_texts(unvouched, tolerance, max_echo_share))
-    cutoffs = language_quantiles(clean, quantile).select("language", F.col("perplexity") * tolerance)
-    return join_spread(scored, cutoffs.toDF("language", "language_cutoff"), ["language"], "left").selectExpr(
+
+    def cutoffs_of(clean: DataFrame, is_vouched: bool) -> DataFrame:
+        cutoff = (F.col("perplexity") * tolerance).alias("language_cutoff")
+        return language_quantiles(clean, quantile).select("language", cutoff, F.lit(is_vouched).alias("is_vouched"))
+
+    vouched = materialize(cutoffs_of(held_out, True))
+    cutoffs = vouched.unionByName(cutoffs_of(typical_texts(unvouched, tolerance, max_echo_share), False))
+    measured = F.lit(spare_bits_by_length(join_spread(held_out, vouched, ["language"]), spare_bits))
+    spare = F.when(F.col("is_vouched"), measured[F.expr(_LENGTH_CLASS)]).otherwise(float(spare_bits))
+    judged = join_spread(scored, cutoffs, ["language"], "left").withColumn("spare_bits", spare)
+    return judged.selectExpr(
         *("identity", "doc_id", "language.lang", "perplexity", "echo_share", "language_cutoff"),
-        f"language_cutoff * pow(2, double({spare_bits:f}) / (n_bytes + 1)) AS cutoff",
+        "language_cutoff * pow(2, spare_bits / (n_bytes + 1)) AS cutoff",
         f"coalesce(perplexity <= cutoff AND echo_share <= double({max_echo_share:f}), false) AS keep",
     )
 
@@ -79,6 +92,27 @@ def typical_texts(scored: DataFrame, tolerance: float, max_echo_share: float) ->
     return ranked.where(F.col("perplexity") <= F.col("median") * tolerance).drop("median")
 
 
+def spare_bits_by_length(held_out: DataFrame, most: float) -> list[float]:
+    """Per doubling of ``n_bytes``, the bits beyond their ``language_cutoff`` that nearly all clean texts stay within.
+
+    An odd word that fits a short text also fits a longer one, so a length gets what was measured on shorter ones too.
+    A length with few texts is measured together with its two neighbours, and gets ``most`` if they are still too few.
+    """
+    excess = f"least(greatest(ceil(log2(perplexity / language_cutoff) * (n_bytes + 1)), 0), double({most:f}))"
+    needed = F.expr(f"percentile_disc({_SPARED_SHARE}) WITHIN GROUP (ORDER BY {excess})")
+    counts, bits = [0] * _LENGTH_CLASSES, [0.0] * _LENGTH_CLASSES
+    for length, count, need in held_out.groupBy(F.expr(_LENGTH_CLASS)).agg(F.count("*"), needed).collect():
+        counts[length], bits[length] = count, need
+
+    def spare(length: int) -> float:
+        for reach in (0, 1):
+            if sum(counts[max(length - reach, 0) : length + reach + 1]) >= _LEAST_TEXTS:
+                return max(bits[: length + reach + 1])
+        return float(most)
+
+    return [spare(length) for length in range(_LENGTH_CLASSES)]
+
+
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Per ``language``, the ``perplexity`` that this share of documents does not exceed, rounded up by under 0.1%."""
     step = f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY floor(log2(perplexity) * {_STEPS_PER_BIT}) + 1)"

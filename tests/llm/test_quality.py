@@ -114,6 +114,17 @@ def test_each_distinct_trusted_text_is_scored_once_by_a_model_without_it(documen
     assert len(scores) == 8 and min(scores)[0] > 200
 
 
+def test_short_texts_get_the_allowance_that_clean_ones_of_their_length_need(documents):
+    rng = random.Random(5)
+    clean = list(enumerate(prose(rng, n_words) for n_words in (3, 4, 8, 80) for _ in range(40)))
+    dated = [(200 + n, f"{prose(rng, 7)} {year}") for n, year in enumerate((1984, 2037, 1655, 1290, 471))]
+    # The short junk is made up for the test.
+    junk = [(300, "Taka*** dorli.###"), (301, "SENMO. | Xq#zz | THE$$$ vendor. |")]
+    found = quality.classify(documents(clean + dated + junk), documents(clean + dated[:-1]), order=3)
+    assert_rows(found.where("NOT keep").selectExpr("doc_id", "echo_share < 0.5"), [(300, True), (301, True)])
+    assert_rows(found.where("doc_id = 204").selectExpr("perplexity > language_cutoff", "keep"), [(True, True)])
+
+
 def test_quantiles_cover_all_rows_of_each_language(table):
     rows = [("a", float(n)) for n in range(1, 101)] + [("b", 7.0)] * 3 + [("b", None)] * 9
     found = dict(rows_of(quality.language_quantiles(table("language string, perplexity double", rows), 0.9)))
