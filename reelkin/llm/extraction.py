@@ -33,12 +33,19 @@ Weights = Mapping[tuple[str, str], float]
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFrame:
-    """Labelled pages for free: among at most ``max_pages``, those that mark their article, with it as ``text``."""
+    """Labelled pages for free: among at most ``max_pages``, those that mark their article, with it as ``text``.
+
+    A page with unmarked running text that may continue its article gets no label.
+    """
+
+    def label(tokens: list[Token]) -> str | None:
+        if any(token.zone == "plain" for token in tokens):
+            return None
+        return "\n".join(block_texts([token for token in tokens if token.zone == "article"]).values()) or None
 
     @F.arrow_udf("string")
     def marked_text(batch: pa.Array) -> pa.Array:
-        marked = ([token for token in tokenize(html.as_py()) if token.zone == "article"] for html in batch)
-        return pa.array(["\n".join(block_texts(tokens).values()) or None for tokens in marked], pa.string())
+        return pa.array([label(tokenize(html.as_py())) for html in batch], pa.string())
 
     sample = bounded_sample(pages.select("page_id", text_of("html")), ["page_id"], max_pages)
     return sample.select("html", marked_text("html").alias("text"))

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 WORD, LINK_WORD = "#word", "#link"
 
@@ -18,6 +18,10 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A passage is a run of words and these elements. A block of this many words is a paragraph of running text.
+_IN_PASSAGE = _INLINE | _HEADINGS | {WORD, LINK_WORD, *"blockquote br figcaption figure li ol p pre ul".split()}
+_PARAGRAPH_WORDS = 10
 # Elements, and words in class, id and role, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _FURNITURE_NAMES = re.compile(
@@ -27,6 +31,7 @@ _FURNITURE_NAMES = re.compile(
     r"|signup|social|sponsor[a-z]*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 _ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
+_BODY_NAMES = re.compile(r"(?<![a-z])(?:article|entry|post|story)[_-]+(?:body|content|text)(?![a-z])")
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"
@@ -43,7 +48,8 @@ class Token:
     """A tag such as ``p`` or ``/p``, or a run of ``text`` named :data:`WORD` or :data:`LINK_WORD`.
 
     ``size`` is the number of words, and 1 for a tag. The ``zone`` is ``furniture``, ``article`` or ``beside`` on a page
-    that marks its article, and ``furniture`` or ``plain`` on other pages.
+    that marks its article, and ``furniture`` or ``plain`` on other pages. Running text that may continue a marked
+    article is ``plain`` too.
     """
 
     name: str
@@ -142,6 +148,51 @@ def _mark_zones(tokens: list[Token], elements: list[_Element]) -> None:
         for place, token in enumerate(tokens):
             if token.zone != "furniture":
                 token.zone = "article" if -minus_first <= place < end else "beside"
+        if words[-1] > (size := words[end] - words[-minus_first]):
+            outside = [element for element in elements if element.end <= -minus_first or element.first >= end]
+            _mark_other_parts(tokens, outside, size)
+
+
+def _mark_other_parts(tokens: list[Token], outside: list[_Element], article_words: int) -> None:
+    """Find the rest of an article whose element holds only a part of it, such as the headline and the lead.
+
+    An element named as an article's body is ``article``. A passage is ``plain``, and so left to the scan, if it has
+    more words than the article's element, or if it has several paragraphs and is the next running text after a part
+    of the article. An ``<article>`` with a heading of its own is another story.
+    """
+    headings = list(accumulate((token.name in _HEADINGS for token in tokens), initial=0))
+    other_stories, done = set(), 0
+    for element in outside:
+        if element.first < done:
+            continue
+        if _BODY_NAMES.search(_names(element)):
+            done = element.end
+            for token in tokens[element.first : element.end]:
+                if token.zone == "beside":
+                    token.zone = "article"
+        elif element.name == "article" and headings[element.end] > headings[element.first]:
+            done = element.end
+            other_stories.update(range(element.first, element.end - 1))
+
+    def passage_zone(token: Token) -> str | None:
+        return token.zone if token.name.removeprefix("/") in _IN_PASSAGE else None
+
+    visible = [token for at, token in enumerate(tokens) if token.zone != "furniture" and at not in other_stories]
+    follows_article = False
+    for zone, run in groupby(visible, passage_zone):
+        if zone == "article":
+            follows_article = True
+        elif zone == "beside":
+            passage, sizes = list(run), Counter()
+            for token in passage:
+                sizes[token.block] += token.size * (token.name == WORD)
+            paragraphs = sum(size >= _PARAGRAPH_WORDS for size in sizes.values())
+            if sizes.total() > article_words or (follows_article and paragraphs > 1):
+                follows_article = True
+                for token in passage:
+                    token.zone = "plain"
+            elif paragraphs:
+                follows_article = False
 
 
 def _role(element: _Element) -> str | None:
@@ -149,9 +200,13 @@ def _role(element: _Element) -> str | None:
     if element.name in _FURNITURE_TAGS:
         return "furniture"
     if element.attributes and element.name not in ("html", "body", "main"):
-        names = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(_NAMING.findall(element.attributes))).lower()
+        names = _names(element)
         if _FURNITURE_NAMES.search(names) or _HIDDEN.search(element.attributes):
             return "furniture"
         if _ARTICLE_NAMES.search(names):
             return "article"
     return "article" if element.name in ("article", "main") else None
+
+
+def _names(element: _Element) -> str:
+    return re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(_NAMING.findall(element.attributes))).lower()

@@ -32,6 +32,16 @@ LAYOUTS = {
     "misnamed wrapper": f"<div class=nav-offset><main>{STORY}</main></div><div class=replies>{LONG * 9}</div>",
     "hidden parts": f"<title>T</title><script>a='<p>{LONG}'</script><!-- <p>{LONG} -->{STORY}<p hidden>{LONG}<style>",
 }
+LEAD, BODY = f"<article><h1>High water today</h1><p>{LONG}.</p></article>", f"<p>{LONG}</p>" * 4
+COMMENTS = f"<section>{f'<div><p>{LONG}</p></div>' * 9}</section>"
+SPLIT_BODIES = {
+    "named": f"<div class=article-body>{BODY}</div>",
+    "named, in wrapped paragraphs": f"<div itemprop=articleBody>{f'<div><p>{LONG}</p></div>' * 4}</div>",
+    "named, in parts": f"<div class=story__text><p>{LONG}</p></div>{ADVERT}" * 4,
+    "unnamed": f"<div><div>{BODY}</div></div>",
+    "unwrapped": BODY,
+    "second article": f"<article>{BODY}</article>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +66,24 @@ def test_layouts_that_the_weights_were_not_learned_on(weights, layout):
     assert extraction.main_text(LAYOUTS[layout], weights) == TEXT
 
 
+@pytest.mark.parametrize("body", SPLIT_BODIES)
+def test_a_body_outside_the_article_element_is_kept(weights, body):
+    for after in ("", MENU, COMMENTS, f"<article><h2>Next story</h2>{BODY}</article>"):
+        page = f"<div>{LEAD}{SPLIT_BODIES[body]}</div><div>{after}</div>"
+        assert extraction.main_text(page, weights) == f"High water today\n{LONG}." + f"\n{LONG}" * 4
+
+
+def test_paragraphs_that_follow_a_longer_article_element_are_kept(weights):
+    page = f"<article>{STORY}{BODY}</article><div>{BODY}</div>{COMMENTS}"
+    assert extraction.main_text(page, weights) == TEXT + f"\n{LONG}" * 8
+
+
+def test_split_articles_do_not_teach_that_a_body_is_no_content(table):
+    pages = table(PAGES, [(n, "u", LEAD + SPLIT_BODIES[body]) for n, body in enumerate(("named", "unnamed"))])
+    whole = f"High water today\n{LONG}." + f"\n{LONG}" * 4
+    assert_rows(extraction.label_by_markup(pages).select("text"), [(whole,), (None,)])
+
+
 def test_labels_change_the_region(table, weights):
     page, text = f"<p>{LONG}</p><ul><li>Salt</li><li>Rope</li></ul>", f"{LONG}\nSalt\nRope"
     taught = extraction.fit_weights(table("html string, text string", [(page, text)] * 20 + [(None, ""), (page, None)]))
