@@ -27,7 +27,10 @@ class Span(NamedTuple):
 
 
 class Generator(NamedTuple):
-    """A pattern whose last group, or else whole match, is a span. It is tried on lines that the quick ``gate`` hits."""
+    """A pattern whose last group, or else whole match, is a span. It is tried on lines that the quick ``gate`` hits.
+
+    The gate only saves time, so it must hit every line that the pattern matches.
+    """
 
     kind: str
     gate: str
@@ -46,16 +49,20 @@ _SECRET_NAMES = "password|passwd|pwd|secret|token|key|bearer"
 GENERATORS = (
     Generator(
         "email",
-        r"(?i)@|[\[({]at[\])}]| at [a-z0-9.-]+ ?[\[({ ]dot[\])} ]",
+        rf"(?i)@|[\[({{]at[\])}}]| at [^ .]+{_DOT}[^ .]",
         rf"(?i)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}",
     ),
     Generator("ip", r":[0-9A-Fa-f]*:", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", r"[0-9]{4}", r"(?<![\w])[0-9]{4}(?:[ .-]{0,3}[0-9]{4}){2}[ .-]{0,3}[0-9]{1,7}(?!\w)"),
-    Generator("phone", r"[0-9]{2}", r"(?<![\w])[+(]{0,2}[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?!\w)"),
+    Generator("phone", r"(?:[0-9][ ()./-]{0,2}){7}", r"(?<![\w])[+(]{0,2}[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?!\w)"),
     Generator("phone", r"[0-9]{4}", r"(?<![\w])\(?[0-9]{3}[ ).-]{1,2}[0-9]{3}[ .-][0-9]{4}(?!\w)"),
     Generator("account", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Generator("national_id", r"[0-9]{4}", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
-    Generator("secret", r"[0-9][A-Za-z]|[A-Za-z][0-9]", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
+    Generator(
+        "secret",
+        r"[0-9][\w+/-]{8}|[\w+/-]{8}[0-9]",
+        r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}",
+    ),
     Generator("secret", r"[A-Z]{20}", r"\b[A-Z]{20}\b"),
     Generator(
         "secret",
@@ -78,7 +85,12 @@ _CUES = (
     "date|time|since|year|page|total|price|sum|[$€£]",
 )
 _CUE_PATTERNS = [re.compile(cue) for cue in _CUES]
-# Forms of a whole span: prefixes of access keys, dates and years, UUIDs, hexadecimal, decimals and placeholders.
+# Words after which "at example.org" names a site, not a mailbox.
+BEFORE_SITES = (
+    "available found hosted published posted located archived listed look looking online live here more us me it them "
+    "details information docs site website page blog work works working is are or and"
+).split()
+# Forms of a whole span: prefixes of access keys, dates and years, UUIDs, hexadecimal, decimals, placeholders and sites.
 _FORMS = [
     re.compile(form)
     for form in (
@@ -89,6 +101,7 @@ _FORMS = [
         r"[0-9]+\.[0-9]+$|[0-9]{1,3}(?:[ .][0-9]{3})+$",
         r"[<{$%*\[]|(?i:none|null|true|false|xxx|your|example)",
         r"[+(0]",
+        rf"(?i)(?:{'|'.join(BEFORE_SITES)}) at [^ ]+$|[^ ]+ at www\.",
     )
 ]
 _CONTEXT_CHARS = 32

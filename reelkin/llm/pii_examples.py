@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.documents import bounded_sample, text_of
-from reelkin.llm.pii_candidates import iban_remainder, passes_luhn
+from reelkin.llm.pii_candidates import BEFORE_SITES, iban_remainder, passes_luhn
 
 EXAMPLES = 5000
 LABELLED = "text string, spans array<struct<start: int, end: int, kind: string>>"
@@ -33,6 +33,7 @@ _CLASSES = {
 _RECIPES = (
     ("email", "|mail: |write to |contact |Kontakt: |correo ", "?{6} [at] ?{7} [dot] com|?{4}.?{6}(at)?{5}.org"),
     ("email", "|e-mail |reach me: |courriel : ", "?{5} at ?{6} dot net|?{7}## @ ?{6}.de|?{3}é?{2}@?{4}ü?.fr"),
+    ("email", "||mail |write to |contact ", "?{3} at ?{7}.org|?{4}.?{5} at ?{6}.com|?{6}## at ?{5}.de|?{6} at ???.edu"),
     ("ip", "|host |IP: |client ", "2001:db8:~{4}:~{4}:~{3}:~{4}:~{2}:~{4}|2a0#:~{4}:~{3}::~{4}|fe80::~{4}:~{4}"),
     ("card", "|card |Visa |credit card: |Karte |tarjeta ", "4###.####.####.####|5###  ####  ####  ####"),
     ("phone", "|call |Tel. |phone: |fax |Tél : |móvil ", "(^##) ^##-####|^##-^##-####|^##.^##.####|1-800-^##-####"),
@@ -49,6 +50,8 @@ _RECIPES = (
     (None, "|on |date: |since |pages ", "202#-0^-1#|1#.0^.19##|0^/2#/20##|19##-20##|202#-1#-2# 1#:##|###-###|1#:##:##"),
     (None, "|total |price $|sum: |about ", "^ ### ###|^#.###.###|#.#{7}|#{6}.##|## ## ## ##|# # # # # # # #|1#{9}"),
     (None, "|version |build |v", "#.##.####.###|^#.#.#{5}|###.3##.##.9##|?{5}@#.#.##|?{4}@2x.png|?{3}::~{3}"),
+    (None, "||see |contact ", "|".join(f"{word} at ?{{7}}.{end}" for word in BEFORE_SITES for end in ("org", "de"))),
+    (None, "||see ", "?{5} at www.?{6}.com|?{3} at ?{4}.&?{3}|?{7} at ?{5}.&?{4}|?{6} at #.##|?{4} at 1#.3#"),
     (None, "|commit |sha256: |checksum |md5=|uuid ", "~{40}|~{64}|~{32}|~{8}-~{4}-4~{3}-~{4}-~{12}"),
     (None, "|see |file |path ", "?{6}-?{5}-?{4}-20##|?{4}/?{7}/?{5}#|&?{7}&?{8}##|?{6}_?{8}_v#|&{20}|&{20}"),
     (None, "password: |token = |key: |secret=|key=", "<your-key>|xxxxxxxx|$&{9}|example|?{7}|?{8}."),
