@@ -1,5 +1,6 @@
 """Batch jobs from files to stored tables, mostly through the command line, with restarts and repeated runs."""
 
+import gzip
 import json
 import random
 from datetime import datetime
@@ -71,6 +72,21 @@ def test_publishing_twice_leaves_the_same_pairs_in_table_and_files(run, stored,
     assert_rows(stored(tmp_path / "pairs"), rows_of(first))
 
 
+def test_published_scores_are_whole_and_take_few_bytes_per_pair(spark, run, tmp_path):
+    n = 600
+    films = spark.range(n).selectExpr("id", "md5(string(id)) AS title", "to_json(struct('Drama' AS name)) AS genres")
+    sink_jsonl(films, str(tmp_path / "films"))
+    sink_csv(films.selectExpr("id AS movie_id", "title", "'[]' AS cast", "'[]' AS crew"), str(tmp_path / "credits"))
+    command = "publish-pairs", tmp_path / "films", tmp_path / "credits", tmp_path / "out"
+    run(*command)
+    packed = [path.read_bytes() for path in tmp_path.glob("out/scores/part-*")]
+    assert sum(map(len, packed)) < 10 * n * (n - 1) / 2
+    lines = [line for part in packed for line in gzip.decompress(part).decode().splitlines()]
+    assert len(lines) == len(set(lines)) == n * (n - 1) / 2
+    run(*command, "--compression", "none")
+    assert sorted(lines_in(tmp_path / "out" / "scores")) == sorted(lines)
+
+
 def test_document_scoring_reports_all_pairs(spark, run, delivery, awkward_dir):
     titles = rows_of(read_table(spark, awkward_dir, "film_docs").select("title").dropna())
     assert run("score-documents", delivery / "docs")[1] == {"pairs": sum(a < b for a in titles for b in titles)}
