@@ -17,6 +17,9 @@ from reelkin.operators.skew import fan_out, tasks_for
 
 cloudpickle.register_pickle_by_value(block_kernels)
 
+# About the size in memory of a seat without its terms, of each term, and of one entry of a list.
+SEAT_BYTES, TERM_BYTES, ENTRY_BYTES = 176, 16, 80
+
 
 def seats(vectors: DataFrame, block: str, asks: bool, offered: bool, n_excluded: int = 1) -> DataFrame:
     """Seat vectors in the blocks that the SQL expression ``block`` gives or generates.
@@ -41,17 +44,26 @@ def seats(vectors: DataFrame, block: str, asks: bool, offered: bool, n_excluded:
     )
 
 
-def best_in_blocks(seated: DataFrame, k: int, decimals: int, distinct_titles: bool = False) -> DataFrame:
-    """Per asking seat, ``key`` and up to ``k`` ``entries``, best by score to ``decimals`` places, title and key."""
+def best_in_blocks(
+    seated: DataFrame, k: int, decimals: int, distinct_titles: bool = False, n_bytes: float = 0
+) -> DataFrame:
+    """Per asking seat, ``key`` and up to ``k`` ``entries``, best by score to ``decimals`` places, title and key.
+
+    ``n_bytes`` is the size of the seats, if it is known.
+    """
     key, title = _types(seated)
     entry = f"struct<cost:double, neighbor_title:{title}, neighbor_key:{key}, score:double>"
     kernel = partial(block_kernels.best_per_seat, k=k, decimals=decimals, distinct_titles=distinct_titles)
-    return _routed(seated).mapInArrow(kernel, f"key {key}, entries array<{entry}>")
+    return _routed(seated, n_bytes).mapInArrow(kernel, f"key {key}, entries array<{entry}>")
 
 
-def merge_entries(lists: DataFrame, k: int, by: str = "neighbor_key") -> DataFrame:
-    """Merge each key's few lists of ``entries`` into ranked rows. Of entries equal in ``by``, the best stays."""
-    merged = fan_out(lists, "key").groupBy("key").agg(F.expr("sort_array(flatten(collect_list(entries))) AS entries"))
+def merge_entries(lists: DataFrame, k: int, by: str = "neighbor_key", n_bytes: float = 0) -> DataFrame:
+    """Merge each key's few lists of ``entries`` into ranked rows. Of entries equal in ``by``, the best stays.
+
+    ``n_bytes`` is the size of the lists, if it is known.
+    """
+    by_key = fan_out(lists, "key", n_bytes=n_bytes).groupBy("key")
+    merged = by_key.agg(F.expr("sort_array(flatten(collect_list(entries))) AS entries"))
     firsts = (
         f"transform(slice(array_distinct(keys), 1, {k}), neighbor -> entries[int(array_position(keys, neighbor)) - 1])"
     )
@@ -78,8 +90,8 @@ def shifts_in_blocks(seated: DataFrame) -> DataFrame:
     return _routed(seated).mapInArrow(block_kernels.score_shifts, "score double, n_pairs bigint")
 
 
-def _routed(seated: DataFrame) -> DataFrame:
-    tasks = tasks_for(seated)
+def _routed(seated: DataFrame, n_bytes: float = 0) -> DataFrame:
+    tasks = tasks_for(seated, n_bytes)
     routed = seated.repartitionById(tasks, F.expr(f"int(pmod(block, {tasks}))"))
     return routed.sortWithinPartitions("block", F.desc("offered"), "title", "key")
 

@@ -11,14 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.blocks import ENTRY_BYTES
 from reelkin.operators.ranking import row_number, top_k
 from reelkin.operators.signatures import DOT_OF_WEIGHTS, SIGNATURE, buckets_of, useful_stems
-from reelkin.operators.skew import fan_out, join_spread, settle
+from reelkin.operators.skew import expected_bytes, fan_out, fits_broadcast, join_spread, settle
 from reelkin.sources.scratch import materialize
 
 # A bucket needs an asker and a member, and is of no use if all its askers strike out the title of all its members.
 _HAS_A_MATCH = "count(asker) BETWEEN 1 AND count(*) - 1 AND (count(title) < count(*) OR min(title) < max(title))"
 
+# About the size in memory of a row in one bucket.
+_PLACE_BYTES = 128
+# While a task ranks candidates, its hash tables and sorts hold each of them this many times.
+_RANKING_COPIES = 5
+
 
 @dataclass(frozen=True)
 class Search:
@@ -68,8 +74,8 @@ def search_buckets(askers: DataFrame, members: DataFrame, search: Search, has_ho
     both = members.select("common", "title", "key").unionByName(signatures.drop("signature"), allowMissingColumns=True)
     stems = useful_stems(both, _HAS_A_MATCH)
     leaders = _bucket_leaders(stems.where("asker IS NULL").drop("asker"), search, has_hot_title)
-    probes = buckets_of(fan_out(stems.where("asker IS NOT NULL").drop("title", "key"), "asker"))
-    shortlists = _shortlists(probes, leaders, search).join(signatures.select("asker", "signature"), "asker")
+    asking = stems.where("asker IS NOT NULL").drop("title", "key")
+    shortlists = _shortlists(asking, leaders, search).join(signatures.select("asker", "signature"), "asker")
     return join_spread(askers.drop("common"), shortlists, ["signature"]).selectExpr(
         "key", "filter(entries, entry -> NOT array_contains(excluded, entry.neighbor_title)) AS entries"
     )
@@ -85,9 +91,13 @@ def _asking_signatures(askers: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("asker", F.monotonically_increasing_id()))
 
 
+def _listed_bytes(stems: DataFrame) -> float:
+    return expected_bytes(stems, f"pow(2, size(common)) * {_PLACE_BYTES}")
+
+
 def _bucket_leaders(stems: DataFrame, search: Search, has_hot_title: bool) -> DataFrame:
     """Per bucket and ``kind`` of weights, the ``leaders``, and whether they are ``enough`` to fill any list."""
-    seated = buckets_of(fan_out(stems, "key")).withColumn("kind", F.xxhash64("weights"))
+    seated = buckets_of(fan_out(stems, "key", n_bytes=_listed_bytes(stems))).withColumn("kind", F.xxhash64("weights"))
     leaders = (
         leading(seated, ["bucket", "kind"], search, has_hot_title)
         .groupBy("bucket", "kind")
@@ -100,16 +110,21 @@ def _bucket_leaders(stems: DataFrame, search: Search, has_hot_title: bool) -> Da
     return materialize(leaders.withColumn("kind", F.monotonically_increasing_id()))
 
 
-def _shortlists(probes: DataFrame, leaders: DataFrame, search: Search) -> DataFrame:
+def _shortlists(stems: DataFrame, leaders: DataFrame, search: Search) -> DataFrame:
     """Per ``asker``, the number of a signature, its best ``entries``: just enough for any item that has it."""
-    offers = join_spread(probes, leaders.drop("leaders"), ["bucket"]).selectExpr(
-        "asker", "kind", "enough", f"{DOT_OF_WEIGHTS} AS score", f"0 - rint(score * 1e{search.decimals}D) AS cost"
-    )
+    probe_bytes = _listed_bytes(stems)
+    probes = buckets_of(fan_out(stems, "asker", n_bytes=probe_bytes))
+    kinds = materialize(leaders.selectExpr("* EXCEPT (leaders)", "size(leaders) AS n_leaders"))
+    scoring = f"{DOT_OF_WEIGHTS} AS score", f"0 - rint(score * 1e{search.decimals}D) AS cost"
+    offers = join_spread(probes, kinds, ["bucket"]).selectExpr("asker", "kind", "enough", "n_leaders", *scoring)
+    if not fits_broadcast(kinds):
+        offers = fan_out(offers, "asker", n_bytes=probe_bytes)
     # A bucket that can fill the list by itself makes all lower-scoring buckets pointless.
     offers = offers.withColumn("bar", F.expr("min(if(enough, cost, 0D)) OVER (PARTITION BY asker)"))
-    offers = settle(offers.where("cost <= bar").select("asker", "kind", "score", "cost"))
+    offers = settle(offers.where("cost <= bar").select("asker", "kind", "n_leaders", "score", "cost"))
+    ranked_bytes = expected_bytes(offers, f"n_leaders * {_RANKING_COPIES * ENTRY_BYTES}L")
     members = (
-        fan_out(join_spread(offers, leaders, ["kind"]), "asker")
+        fan_out(join_spread(offers, leaders, ["kind"]), "asker", n_bytes=ranked_bytes)
         .selectExpr("asker", "score", "cost", "inline(leaders)")
         .groupBy("asker", "neighbor_title", "neighbor_key")
         .agg(F.max("score").alias("score"), F.min("cost").alias("cost"))

@@ -9,21 +9,21 @@ score descending, then title, then key. Items without a title take no part.
 """
 
 import math
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.tokens import token_score
 from reelkin.operators.bags import postings
-from reelkin.operators.blocks import best_in_blocks, merge_entries, seats
+from reelkin.operators.blocks import ENTRY_BYTES, SEAT_BYTES, TERM_BYTES, best_in_blocks, merge_entries, seats
 from reelkin.operators.buckets import Search, leading, search_buckets
 from reelkin.operators.ranking import LIST_LENGTH, top_k
 from reelkin.operators.signatures import SIGNATURE, CommonTokens, count_vectors, fold_vectors, rare_token_seats
-from reelkin.operators.skew import Salting, fan_out, has_hot_key, join_spread, join_tiled, tasks_for
+from reelkin.operators.skew import Salting, expected_bytes, fan_out, has_hot_key, join_spread, join_tiled, tasks_for
 from reelkin.operators.vocabulary import with_rarity
 from reelkin.settings import BLOCK_SIZE, FEW_BEARERS
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, row_bytes
 
 # A query's vector goes to the block of each of its tokens. With more tokens than this, it scans the corpus instead.
 MAX_QUERY_TOKENS = 256
@@ -39,8 +39,7 @@ def all_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def nearest_titles(bags: DataFrame, k: int) -> DataFrame:
     """Like :func:`all_neighbors`, but each item lists ``k`` different titles, each by its best item."""
-    lists = _candidates(_corpus(count_vectors(bags)), None, Search(k, distinct_titles=True))
-    return merge_entries(lists, k, "neighbor_title")
+    return _among_themselves(count_vectors(bags), Search(k, distinct_titles=True))
 
 
 def cosine_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -65,7 +64,7 @@ def rarity_weighted_neighbors(bags: DataFrame, k: int = LIST_LENGTH) -> DataFram
 def neighbors_among(askers: DataFrame, bags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each bag in ``askers``, the ``k`` best of ``bags`` that have another title, zero scores included."""
     queries = askers.where("title IS NOT NULL").selectExpr("key", "array(title) AS excluded", "tokens")
-    return merge_entries(_candidates(_corpus(count_vectors(bags)), count_vectors(queries), Search(k)), k)
+    return _lists(_corpus(count_vectors(bags)), count_vectors(queries), Search(k))
 
 
 def search_neighbors(queries: DataFrame, bags: DataFrame, k: int, n_excluded: int) -> DataFrame:
@@ -77,13 +76,13 @@ def search_neighbors(queries: DataFrame, bags: DataFrame, k: int, n_excluded: in
     queries, corpus, search = materialize(queries), _corpus(count_vectors(bags)), Search(k, n_excluded)
     wide = queries.groupBy("key").count().where(f"count > {MAX_QUERY_TOKENS}").selectExpr("key", "true AS wide")
     if wide.isEmpty():
-        return merge_entries(_candidates(corpus, fold_vectors(queries), search), k)
+        return _lists(corpus, fold_vectors(queries), search)
     marked = join_spread(queries, materialize(wide), ["key"], "left")
     # Wide queries also take the usual way, without their tokens, which gives them their zero scores.
     emptied = marked.where("wide").select("key", "excluded").distinct()
     narrow = marked.where("wide IS NULL").drop("wide").unionByName(emptied, allowMissingColumns=True)
     scanned = _scan(marked.where("wide AND token IS NOT NULL").drop("wide"), corpus, search)
-    return merge_entries(_candidates(corpus, fold_vectors(narrow), search).union(scanned), k)
+    return _lists(corpus, fold_vectors(narrow), search, scanned)
 
 
 def recommend_for_item(bags: DataFrame, title: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -111,32 +110,49 @@ def as_film_lists(lists: DataFrame) -> DataFrame:
 
 
 def _among_themselves(vectors: DataFrame, search: Search) -> DataFrame:
-    return merge_entries(_candidates(_corpus(vectors), None, search), search.k)
+    return _lists(_corpus(vectors), None, search)
 
 
 def _corpus(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.where("title IS NOT NULL").select("key", "title", "terms"))
 
 
-def _candidates(corpus: DataFrame, queries: DataFrame | None, search: Search) -> DataFrame:
-    """A few lists of ``entries`` per query that together hold its top k. Without ``queries``, the corpus asks."""
+def _lists(corpus: DataFrame, queries: DataFrame | None, search: Search, found: DataFrame | None = None) -> DataFrame:
+    """Each query's top k, merged from a few lists of ``entries`` and any that were ``found`` otherwise.
+
+    Without ``queries``, the corpus asks. Seats and lists are many times the size of the vectors, and set the number of
+    tasks.
+    """
     common, title_is_hot = CommonTokens.of(corpus), has_hot_key(corpus, ["title"])
     items = common.split(corpus)
     if queries is None:
         askers, seated = items.withColumn("excluded", F.array("title")), rare_token_seats(items)
+        seat_bytes = _seat_bytes(items)
     else:
-        askers = common.split(materialize(queries))
-        seated = _query_seats(askers, items, search)
+        queries = materialize(queries)
+        askers = common.split(queries)
+        seated, seat_bytes = _query_seats(askers, items, search), _seat_bytes(items) + _seat_bytes(askers)
     signed = items.selectExpr("key", "title", "common", SIGNATURE)
     representatives = leading(signed, ["signature"], search, title_is_hot).select("key", "title", "common")
-    best_of = partial(best_in_blocks, k=search.k, decimals=search.decimals, distinct_titles=search.distinct_titles)
+
+    def merged(seated: DataFrame, *others: DataFrame | None) -> DataFrame:
+        best = best_in_blocks(seated, search.k, search.decimals, search.distinct_titles, seat_bytes)
+        lists = reduce(DataFrame.union, (other for other in others if other is not None), best)
+        list_bytes = expected_bytes(askers, f"(size(rare) + 1L) * {search.k * ENTRY_BYTES}")
+        by = "neighbor_title" if search.distinct_titles else "neighbor_key"
+        return merge_entries(lists, search.k, by, list_bytes)
+
     if common:
         representatives = materialize(representatives)
         if representatives.count() > _REPRESENTATIVE_BLOCKS * BLOCK_SIZE.get(corpus.sparkSession):
-            by_signature = search_buckets(askers, representatives, search, title_is_hot)
-            return best_of(seated).union(by_signature)
+            return merged(seated, search_buckets(askers, representatives, search, title_is_hot), found)
         representatives = fan_out(representatives, "key")
-    return best_of(seated.union(_open_seats(askers, representatives, search)))
+    tasks = tasks_for(askers, row_bytes(corpus if queries is None else queries))
+    return merged(seated.union(_open_seats(askers, representatives, search, tasks)), found)
+
+
+def _seat_bytes(vectors: DataFrame) -> float:
+    return expected_bytes(vectors, f"size(rare) * ({SEAT_BYTES}L + {TERM_BYTES}L * size(terms))")
 
 
 def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFrame:
@@ -148,9 +164,8 @@ def _query_seats(askers: DataFrame, items: DataFrame, search: Search) -> DataFra
     return salted.withColumn("block", F.xxhash64(*salting.join_keys)).drop("_salt")
 
 
-def _open_seats(askers: DataFrame, representatives: DataFrame, search: Search) -> DataFrame:
+def _open_seats(askers: DataFrame, representatives: DataFrame, search: Search, tasks: int) -> DataFrame:
     """One block per task, each with all representatives and a share of the askers, over common terms only."""
-    tasks = tasks_for(askers)
     askers, representatives = (side.withColumn("terms", F.col("common")) for side in (askers, representatives))
     asking = seats(askers, f"pmod(xxhash64(key), {tasks})", asks=True, offered=False, n_excluded=search.n_excluded)
     everywhere = f"explode(sequence(0L, {tasks - 1}L))"

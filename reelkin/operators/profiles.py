@@ -8,10 +8,13 @@ from reelkin.operators.bags import postings
 from reelkin.operators.neighbors import search_neighbors
 from reelkin.operators.pairs import pair_dot_product
 from reelkin.operators.ranking import PAGE_SIZE, top_k
-from reelkin.operators.skew import fan_out, is_small, join_spread, join_tiled, settle
+from reelkin.operators.skew import fan_out, is_small, join_spread, join_tiled, joined_bytes, settle
 from reelkin.settings import FEW_BEARERS
 from reelkin.sources.scratch import materialize
 
+# About the memory that one token of one seed takes while profiles are summed.
+_PART_BYTES = 400
+
 
 def recommend_by_profile(baskets: DataFrame, bags: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """Per basket, the ``k`` best items against the summed token counts of all items that bear one of its ``seeds``.
@@ -22,7 +25,9 @@ def recommend_by_profile(baskets: DataFrame, bags: DataFrame, k: int = PAGE_SIZE
     baskets = materialize(baskets.selectExpr("basket_id", "sort_array(seeds) AS excluded"))
     seed_sets = baskets.groupBy("excluded").agg(F.min("basket_id").alias("key"))
     seeds = settle(fan_out(seed_sets, "key").selectExpr("*", "explode(excluded) AS title"))
-    parts = join_tiled(seeds, _title_counts(bags, seeds, k), ["title"])
+    counts = _title_counts(bags, seeds, k)
+    part_bytes = joined_bytes(seeds, counts, ["title"], _PART_BYTES)
+    parts = fan_out(join_tiled(seeds, counts, ["title"]), "key", n_bytes=part_bytes)
     profiles = parts.groupBy("key", "excluded", "token").agg(F.sum("tf").alias("weight"))
     lists = search_neighbors(profiles, bags, k, MAX_SEEDS)
     keyed = settle(join_spread(baskets, seed_sets, ["excluded"]).drop("excluded"))

@@ -4,12 +4,13 @@ A row's salt is a hash of its values and of the partition it is in, which spread
 number or a row counter, neither changes when a lost task is run again, so no row is dropped or doubled.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from reelkin.settings import BROADCAST_BYTES, ROWS_PER_TASK, TASK_BYTES
 from reelkin.sources.scratch import checkpoint_with_totals, is_written, materialize, row_bytes
 
 # Hot keys are listed by one of this many hash slots, which bounds the broadcast list however many there are. The keys
@@ -26,18 +27,32 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", str(cores))))
 
 
-def tasks_for(df: DataFrame) -> int:
-    """:func:`task_count`, except that a small input gets only one task per core."""
+def tasks_for(df: DataFrame, n_bytes: float = 0) -> int:
+    """:func:`task_count`, except that a small input gets only one task per core.
+
+    A stage that is known to sort or group ``n_bytes`` gets more if it needs them, so that a task's share is bounded.
+    """
     tasks, cores = task_count(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
-    return cores if tasks > cores and is_small(df) else tasks
+    needed = math.ceil(n_bytes / TASK_BYTES.get(df.sparkSession))
+    return max(needed, cores if tasks > cores and is_small(df) else tasks)
 
 
-def fan_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, before a step that multiplies rows.
+def fan_out(df: DataFrame, *keys: str, n_bytes: float = 0) -> DataFrame:
+    """Partition by ``keys`` over all cores, before a step that multiplies rows, to ``n_bytes`` if that is known.
 
     Adaptive execution sizes a stage by its input, and would give a small input with a large output to one task.
     """
-    return df.repartition(tasks_for(df), *keys)
+    return df.repartition(tasks_for(df, n_bytes), *keys)
+
+
+def expected_bytes(df: DataFrame, per_row: str) -> float:
+    """The size that ``df`` grows to, from SQL for the bytes that come of one row. A small input counts as nothing."""
+    return 0 if is_small(df) else df.selectExpr(f"sum(double({per_row}))").first()[0] or 0
+
+
+def joined_bytes(left: DataFrame, right: DataFrame, keys: Sequence[str], per_row: int) -> float:
+    """:func:`expected_bytes` for an inner join with rows of that size, from the counts of its keys alone."""
+    return expected_bytes(_paired_counts(left, right, keys), f"double(n_left) * n_right * {per_row}")
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -122,8 +137,7 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The matches of such a key form a rectangle, which is cut into near-square tiles for many tasks. Keys are counted
     at every size, since two small tables can have a huge product.
     """
-    counts = _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right").hint("merge"), "_key")
-    grids = counts.selectExpr(
+    grids = _paired_counts(left, right, keys).selectExpr(
         "_key",
         f"{_parts('double(n_left) * n_right', left.sparkSession)} AS tiles",
         "int(least(tiles, ceil(sqrt(double(tiles) * n_left / n_right)))) AS _rows",
@@ -158,6 +172,10 @@ def _parts(rows: str, spark: SparkSession) -> str:
     return f"int(least(ceil({rows} / {ROWS_PER_TASK.get(spark)}), {_PARTS_PER_TASK * task_count(spark)}))"
 
 
+def _paired_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _key_counts(left, keys, "n_left").join(_key_counts(right, keys, "n_right").hint("merge"), "_key")
+
+
 def _key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(_key_hash(keys)).agg(F.count("*").alias(name))
 

@@ -20,6 +20,9 @@ class Limit:
 # How many rows of one key a single task may get before the key is split.
 ROWS_PER_TASK = Limit("spark.reelkin.rowsPerTask", 500_000)
 
+# About how many bytes of rows one task may sort or group. A stage with more is given more tasks.
+TASK_BYTES = Limit("spark.reelkin.taskBytes", 128 << 20)
+
 # The largest table, by the measured size of its rows in memory, that is broadcast.
 BROADCAST_BYTES = Limit("spark.reelkin.broadcastBytes", 16 << 20)
 

@@ -18,6 +18,7 @@ from reelkin.operators.profiles import recommend_by_profile
 from reelkin.operators.recommend import recommend_for_basket
 from reelkin.operators.score_counts import pair_counts, score_histogram
 from reelkin.operators.signatures import buckets_of, count_vectors, useful_stems
+from reelkin.operators.skew import fan_out, task_count
 from reelkin.plans import neighbors as queries
 from reelkin.plans.inputs import film_bags, seed_baskets
 from reelkin.sources.scratch import materialize
@@ -78,6 +79,24 @@ def test_a_crowded_seed_is_cut_to_its_deciding_tokens(table, configure, monkeypa
     assert sizes[0] < len(baskets) * len({token for _, title, tokens in bags if title == "hot" for token in tokens}) / 2
 
 
+def test_candidates_are_ranked_by_as_many_tasks_as_their_size_takes(table, configure, monkeypatch):
+    configure({settings.BLOCK_SIZE.key: 3, settings.ROWS_PER_TASK.key: 200, "spark.reelkin.taskBytes": 1 << 16})
+    bags, tasks = random_bags(4), []
+    titles = [title for _, title, _ in bags if title is not None]
+    baskets = [(n, sorted(set(random.Random(n).sample(titles, 3)))) for n in range(240)]
+
+    def measured_fan_out(df, *keys, **size):
+        spread = fan_out(df, *keys, **size)
+        if "leaders" in df.columns:
+            tasks.append(spread.rdd.getNumPartitions())
+        return spread
+
+    monkeypatch.setattr("reelkin.operators.buckets.fan_out", measured_fan_out)
+    found = recommend_by_profile(table(BASKETS, baskets), table(BAGS, bags), 3)
+    assert_rows(found, profile_lists(baskets, bags, 3))
+    assert tasks[0] > 2 * task_count(found.sparkSession)
+
+
 def test_strong_pairs_and_histogram(table, any_plan):
     bags = random_bags(5)
     pairs = scored_pairs(bags)
