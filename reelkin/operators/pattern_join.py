@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.patterns import fold_case, is_valid_pattern, required_literals, stack_safe, try_match
 from reelkin.operators.ranking import top_k
-from reelkin.operators.skew import fan_out, fits_broadcast, join_spread, join_tiled
-from reelkin.sources.scratch import materialize, materialize_parts
+from reelkin.operators.skew import fan_out, fits_broadcast, join_spread, join_tiled, settle
+from reelkin.sources.scratch import materialize, materialize_parts, row_bytes
 
 # Lengths in bytes of the pieces of text that patterns are joined on. Each uses the longest that it can.
 GRAM_SIZES = (2, 3, 4, 6, 10)
@@ -21,6 +21,9 @@ GRAM_SIZES = (2, 3, 4, 6, 10)
 # The characters of the patterns that are written into one scan.
 SCAN_BATCH_CHARS = 1 << 16
 
+# About the memory that a row takes in a hash table, without its texts.
+_ROW_BYTES = 64
+
 
 def match_patterns(
     patterns: DataFrame, texts: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda matches: matches
@@ -65,7 +68,11 @@ def _batches(patterns: DataFrame) -> Iterator[dict[str, str]]:
 
 
 def _indexed(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each pattern with the texts that hold the rarest piece of one of its alternatives."""
+    """Each pattern with the texts that hold the rarest piece of one of its alternatives.
+
+    Texts have several pieces per byte, so these are only streamed and counted. Repeats are dropped among the rarest
+    pieces alone, by as many tasks as their number takes.
+    """
     alternatives = patterns.selectExpr("query_text", "regex", "sizes", "posexplode(literals) AS (alternative, own)")
     literals = alternatives.selectExpr(
         "* EXCEPT (sizes, own)", "sizes[alternative] AS n", "explode(CAST(own AS array<binary>)) AS bytes"
@@ -73,11 +80,15 @@ def _indexed(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     needs = materialize(_pieces(literals))
     folded = fan_out(texts, "text_id").select("text_id", fold_case("text").cast("binary").alias("bytes"))
     grams = _pieces(folded.withColumn("n", F.explode(F.lit(list(GRAM_SIZES)))))
-    index = materialize(join_spread(grams, needs.select("gram").distinct(), ["gram"], "left_semi").distinct())
+    index = materialize(join_spread(grams, needs.select("gram").distinct(), ["gram"], "left_semi"))
     counted = join_spread(needs, index.groupBy("gram").count(), ["gram"], "left")
     rarest = top_k(counted, ["query_text", "alternative"], "count NULLS FIRST, gram", 1).where("count > 0")
-    pairs = join_tiled(index, materialize(rarest.select("query_text", "regex", "gram")), ["gram"])
-    candidates = fan_out(pairs.drop("gram"), "text_id").distinct()
+    rarest = materialize(rarest.select("query_text", "regex", "gram", "count"))
+    pair_bytes = f"count * ({_ROW_BYTES}D + octet_length(query_text) + octet_length(regex))"
+    n_bytes = row_bytes(texts) + (rarest.selectExpr(f"sum({pair_bytes})").first()[0] or 0)
+    held = join_spread(index, rarest.select("gram").distinct(), ["gram"], "left_semi")
+    pairs = join_tiled(settle(fan_out(held, "text_id", n_bytes=n_bytes).distinct()), rarest, ["gram"])
+    candidates = fan_out(pairs.drop("gram", "count"), "text_id", n_bytes=n_bytes).distinct()
     return candidates.join(texts.hint("broadcast" if fits_broadcast(texts) else "merge"), "text_id")
 
 

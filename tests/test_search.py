@@ -106,6 +106,19 @@ def test_first_documents_in_any_field(spark, request, monkeypatch, folder, first
     assert_rows(any_field_search(spark, data_dir), rows_of(expected.where("rank <= 10")))
 
 
+def test_more_text_is_matched_by_more_tasks(spark, table, configure):
+    configure({"spark.reelkin.taskBytes": 1 << 16})
+
+    def largest_share(n_texts):
+        texts = spark.range(n_texts).selectExpr("id", "concat('tide after tide ', id) AS text")
+        patterns = table("query_text string", [("tide|after",)])
+        found = match_patterns(patterns, texts, lambda matches: matches.withColumn("task", F.spark_partition_id()))
+        assert_rows(found.select("id"), zip(range(n_texts)))
+        return found.groupBy("task").count().agg(F.max("count")).first()[0]
+
+    assert largest_share(4000) < 1.5 * largest_share(1000)
+
+
 def test_a_match_at_the_end_of_a_long_text_is_found(table):
     texts = table("id int, text string", [(1, "é" * 300_000 + " lighthouse")])
     assert_rows(match_patterns(table("query_text string", [("LIGHTHOUSE$",)]), texts), [("LIGHTHOUSE$", 1, False)])
