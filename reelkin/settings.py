@@ -26,6 +26,9 @@ TASK_BYTES = Limit("spark.reelkin.taskBytes", 128 << 20)
 # The largest table, by the measured size of its rows in memory, that is broadcast.
 BROADCAST_BYTES = Limit("spark.reelkin.broadcastBytes", 16 << 20)
 
+# About the most bytes of rows in one CSV file. Such a file cannot be split, so one task has to read all of it.
+CSV_FILE_BYTES = Limit("spark.reelkin.csvFileBytes", 16 << 20)
+
 # The most holders that a token can have for them to be scored directly, as one block.
 BLOCK_SIZE = Limit("spark.reelkin.blockSize", 4096)
 

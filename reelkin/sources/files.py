@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelkin.functions.sizes import total_bytes
+from reelkin.settings import CSV_FILE_BYTES
+
 Schema = StructType | str
 
 # Spark's default formats stop at milliseconds.
@@ -18,6 +21,9 @@ _MICROSECONDS = {
 }
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Rows are measured in runs of this many, so that a stretch of long rows is noticed and a single one is not overrated.
+_RUN_ROWS = 1024
+
 
 def as_struct(schema: Schema) -> StructType:
     """A schema object from either form of declaration."""
@@ -44,6 +50,8 @@ def scan_csv_multiline(
 
     An empty cell is null and ``""`` is empty text. Spark keeps the two apart only if the null marker is some
     other text, so it gets one that no file can contain.
+
+    Such files do not split, so deliver many, as :func:`sink_csv` does.
     """
     renames = dict(renames or {})
     options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
@@ -67,8 +75,21 @@ def source_literal_rows(spark: SparkSession, rows: Iterable[Sequence | Mapping],
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder, with a header in each file."""
-    df.write.options(**_CSV_DIALECT, **_MICROSECONDS).csv(path, mode="overwrite")
+    """Overwrite a CSV folder, with a header in each file.
+
+    Line breaks inside cells keep a reader from splitting a file, so the rows are measured first and the files are cut
+    to about ``spark.reelkin.csvFileBytes``, however ``df`` is partitioned.
+    """
+    rows_per_file = _rows_within(df, CSV_FILE_BYTES.get(df.sparkSession))
+    df.write.options(**_CSV_DIALECT, **_MICROSECONDS, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
+
+
+def _rows_within(df: DataFrame, n_bytes: int) -> int:
+    """How many consecutive rows fit in ``n_bytes`` where the rows are longest."""
+    runs = df.groupBy(F.expr(f"monotonically_increasing_id() DIV {_RUN_ROWS} AS run"))
+    sizes = runs.agg(F.count("*").alias("n_rows"), total_bytes(df.schema).alias("size"))
+    fitting = f"min(if(size > {n_bytes}, n_rows, {_RUN_ROWS}) * {n_bytes}L DIV size)"
+    return sizes.selectExpr(fitting).first()[0] or 1
 
 
 def sink_text_column(df: DataFrame, column: str, path: str) -> None:

@@ -44,6 +44,15 @@ def test_other_tools_read_the_csv(table, tmp_path):
         assert [record["text"] for record in csv.DictReader(file)] == [text or "" for text in TRICKY]
 
 
+def test_a_large_partition_becomes_csv_files_of_bounded_size(spark, configure, tmp_path):
+    configure({"spark.reelkin.csvFileBytes": 200_000})
+    text = "repeat('a,\\n', if(id < 8192, 1, 300)) AS text"
+    df = spark.range(10_000, numPartitions=1).selectExpr("id", text)
+    files.sink_csv(df, str(tmp_path))
+    assert max(path.stat().st_size for path in tmp_path.glob("*.csv")) <= 200_000
+    assert_rows(files.scan_csv_multiline(spark, str(tmp_path)), df.collect())
+
+
 def test_csv_columns_are_bound_by_their_header(spark, tmp_path):
     assert read_credits(spark, str(tmp_path)).isEmpty()
     (tmp_path / "credits.csv").write_text("crew,extra,title,movie_id,cast\nthe crew,x,Tide,7,the cast\n")
